@@ -1,0 +1,37 @@
+"""Quoting of names and values that go into expression text."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+Sql = str
+
+
+def literal(text: str) -> Sql:
+    """A string constant, safe from both escape processing and variable substitution."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
+    return f"'{escaped}'"
+
+
+def literals(texts: Iterable[str]) -> Sql:
+    """Comma-separated string constants, for ``IN (...)`` or ``array(...)``."""
+    return ", ".join(literal(text) for text in texts)
+
+
+def optional_int(value: int | None) -> Sql:
+    return "CAST(NULL AS INT)" if value is None else str(int(value))
+
+
+def identifier(name: str) -> Sql:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def let(variable: str, value: Sql, body: Sql) -> Sql:
+    """Evaluate ``value`` once and use it in ``body``, where a projection can't, as in a lambda."""
+    return f"transform(array({value}), {variable} -> {body})[0]"
+
+
+def named(**expressions: Sql) -> list[Column]:
+    """Aliased columns for ``select`` or ``agg``, in the order given."""
+    return [F.expr(f"{text} AS {identifier(name)}") for name, text in expressions.items()]
