@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,9 @@ DATE_OUTPUT = "Pvm"
 TIME_OUTPUT = "Kello"
 GROUP_NUMBER_SOURCE = "PARConcern"
 
+# What the weighing system can send beside the base columns: vehicle, bin count and distance.
+OPTIONAL_SOURCES = ("TAPAuto", "TAPAstiat", "TAPMatka")
+
 # What identifies a weighing in clean rows and in the history.
 EVENT_ID = EVENT_ID_OUTPUT.lower()
 EVENT_KEY = ["tenant", EVENT_ID]
@@ -34,6 +38,10 @@ class Kind(Enum):
     NUMBER = "number"
 
 
+def _column_name(name: str) -> str:
+    return re.sub(r"\W", "_", name.lower())
+
+
 @dataclass(frozen=True)
 class FeedColumn:
     """One entry of the column list."""
@@ -52,12 +60,12 @@ class FeedColumn:
     @property
     def raw(self) -> str:
         """The column's name in raw records."""
-        return self.source_name.lower()
+        return _column_name(self.source_name)
 
     @property
     def stored(self) -> str:
         """The column's name in clean rows and in the history."""
-        return self.output_name.lower()
+        return _column_name(self.output_name)
 
     @property
     def kind(self) -> Kind:
@@ -74,12 +82,18 @@ class FeedColumn:
         return {Kind.INTEGER: "bigint", Kind.DATE: "date"}.get(self.kind, "string")
 
 
+@dataclass(frozen=True)
 class ColumnList:
-    """The ordered base columns. It describes a schema, so it doesn't grow with the data."""
+    """The ordered base columns, and any further source columns that tenants may ask for.
+
+    It describes a schema, so it doesn't grow with the data.
+    """
+
+    base: tuple[FeedColumn, ...]
+    further_sources: tuple[str, ...] = ()
 
-    def __init__(self, columns: Iterable[FeedColumn]) -> None:
-        self._columns = tuple(columns)
-        if not self._columns:
+    def __post_init__(self) -> None:
+        if not self.base:
             raise ValueError("The base column list is empty")
         for names in (self.stored_names, [column.raw for column in self]):
             repeated = sorted(name for name, count in Counter(names).items() if count > 1)
@@ -91,8 +105,10 @@ class ColumnList:
         """Read the list from a table with one row per column and an ``ordinal``."""
         rows = sorted(base_columns.collect(), key=lambda row: row.ordinal)
         return cls(
-            FeedColumn(row.source_name, row.output_name, row.dtype, row.max_length, row.decimals)
-            for row in rows
+            tuple(
+                FeedColumn(row.source_name, row.output_name, row.dtype, row.max_length, row.decimals)
+                for row in rows
+            )
         )
 
     @classmethod
@@ -100,32 +116,39 @@ class ColumnList:
         """Read ``{"base_columns": {source: {name, dtype, length?, decimals?, nullable?}}}``."""
         entries = json.loads(text).get("base_columns", {}) if text.strip() else {}
         return cls(
-            FeedColumn(
-                source_name,
-                entry["name"],
-                entry["dtype"],
-                entry.get("length"),
-                entry.get("decimals"),
-                entry.get("nullable", True),
+            tuple(
+                FeedColumn(
+                    source_name,
+                    entry["name"],
+                    entry["dtype"],
+                    entry.get("length"),
+                    entry.get("decimals"),
+                    entry.get("nullable", True),
+                )
+                for source_name, entry in entries.items()
             )
-            for source_name, entry in entries.items()
         )
 
     def __iter__(self) -> Iterator[FeedColumn]:
-        return iter(self._columns)
+        return iter(self.base)
 
     @property
     def source_names(self) -> list[str]:
         return [column.source_name for column in self]
 
-    @property
-    def output_names(self) -> list[str]:
-        return [column.output_name for column in self]
-
     @property
     def stored_names(self) -> list[str]:
         return [column.stored for column in self]
 
+    @property
+    def raw_names(self) -> dict[str, str]:
+        """The raw-record column of every source name that is read. Any other name reads as null."""
+        names = {source: _column_name(source) for source in self.source_names}
+        for position, source in enumerate((*OPTIONAL_SOURCES, *self.further_sources)):
+            keeps_name = source in OPTIONAL_SOURCES and _column_name(source) not in names.values()
+            names.setdefault(source, _column_name(source) if keeps_name else f"source_{position}")
+        return names
+
     @property
     def event_id(self) -> FeedColumn:
         """The column that holds the business key."""
@@ -136,5 +159,5 @@ class ColumnList:
 
     def widened(self, added: Iterable[FeedColumn]) -> ColumnList:
         """This list followed by those of the added columns that it lacks."""
-        known = set(self.source_names)
-        return ColumnList([*self, *(column for column in added if column.source_name not in known)])
+        lacking = [column for column in added if column.source_name not in self.source_names]
+        return replace(self, base=(*self.base, *lacking))

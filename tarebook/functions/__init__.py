@@ -1,7 +1 @@
-"""Scalar rules as Spark SQL expressions.
-
-Every function takes expression text and returns expression text, for use in ``selectExpr``,
-``where`` or ``F.expr``. A rule is applied to some thirty columns at once, and as text such a
-projection reaches the JVM in one call per column instead of one per operator. Nothing here runs
-in Python at execution time.
-"""
+"""Scalar rules as ``Column`` expressions of Spark built-ins. Nothing here runs Python per row."""

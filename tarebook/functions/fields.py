@@ -4,8 +4,13 @@ A reader gives null for a missing or unreadable field and never raises, so one t
 stop another tenant's load. A value depends on its own field alone.
 """
 
+from decimal import Decimal
+from functools import cache
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from tarebook.columns import DECIMAL_DIGITS, FeedColumn, Kind
-from tarebook.functions.sql import Sql, identifier, literal, literals
 
 # Texts that spreadsheet and dataframe tools write in place of a value.
 MISSING_TOKENS = (
@@ -14,9 +19,9 @@ MISSING_TOKENS = (
 )
 
 
-def _whole_field(pattern: str) -> Sql:
+def _whole_field(pattern: str) -> str:
     """A pattern that must cover the field, outer spaces aside."""
-    return literal(rf"(?s)\A *+(?:{pattern}) *+\z")
+    return rf"(?s)\A *+(?:{pattern}) *+\z"
 
 
 _NUMBER = _whole_field(r"[+-]?(?:\d++[.,]?+\d*+|[.,]\d++)(?:[eE][+-]?\d++)?")
@@ -28,114 +33,102 @@ _ISO_DATE = _whole_field(rf"{_YEAR}-\d\d-\d\d")
 _DAY_MONTH_YEAR = _whole_field(r"(\d+)\D(\d+)\D(\d+).*")
 _TIME = _whole_field(r"\d++:\d++(?::.*)?")
 _PADDED_TIME = _whole_field(r"0*(\d{2,}):0*(\d{2,}).*")
+_NO_TIME = _whole_field("(?i)nan")
+
+
+@cache
+def _missing_tokens() -> list[Column]:
+    return [F.lit(token) for token in MISSING_TOKENS]
 
 
-def is_missing(raw: Sql) -> Sql:
-    return f"({raw} IS NULL OR {raw} IN ({literals(MISSING_TOKENS)}))"
+def is_missing(raw: Column) -> Column:
+    return F.isnull(raw) | raw.isin(_missing_tokens())
 
 
-def is_present(raw: Sql) -> Sql:
-    return f"(NOT {is_missing(raw)})"
+def is_present(raw: Column) -> Column:
+    return ~is_missing(raw)
 
 
-def is_missing_time(raw: Sql) -> Sql:
+def is_missing_time(raw: Column) -> Column:
     """Clock times also count as missing when they say ``nan`` in any case."""
-    return f"({is_missing(raw)} OR {raw} RLIKE {_whole_field('(?i)nan')})"
+    return is_missing(raw) | raw.rlike(_NO_TIME)
 
 
-def text(raw: Sql) -> Sql:
+def text(raw: Column) -> Column:
     """The field verbatim, or null if it is missing."""
-    return f"IF({raw} IN ({literals(MISSING_TOKENS)}), NULL, {raw})"
+    return F.when(~raw.isin(_missing_tokens()), raw)
 
 
-def _nearest_double(raw: Sql) -> Sql:
-    return f"CAST(IF({raw} RLIKE {_NUMBER}, replace({raw}, ',', '.'), NULL) AS DOUBLE)"
+def _nearest_double(raw: Column) -> Column:
+    return F.when(raw.rlike(_NUMBER), F.replace(raw, F.lit(","), F.lit("."))).cast("double")
 
 
-def number(raw: Sql) -> Sql:
+def number(raw: Column) -> Column:
     """A finite double, written with a decimal comma or point and an optional exponent."""
     value = _nearest_double(raw)
-    return f"IF(abs({value}) < double('Infinity'), {value}, NULL)"
+    return F.when(F.abs(value) < float("inf"), value)
 
 
-def scaled(raw: Sql, decimals: Sql | int) -> Sql:
-    """The number in units of its last decimal place, null if that takes more than 16 digits.
+def _last_place_units(raw: Column, decimals: int) -> Column:
+    units = F.rint(_nearest_double(raw) * float(10**decimals))
+    return units.try_cast("bigint").try_cast(f"decimal({DECIMAL_DIGITS},0)")
 
-    The double is scaled first and then rounded half to even, so ``1,015`` at two places is 101.
-    """
-    units = f"try_cast(rint({_nearest_double(raw)} * pow(10, {decimals})) AS BIGINT)"
-    return f"try_cast({units} AS DECIMAL({DECIMAL_DIGITS},0))"
 
+def decimal(raw: Column, decimals: int) -> Column:
+    """The number as ``decimal(16, decimals)``, if it fits.
 
-def decimal(raw: Sql, decimals: int) -> Sql:
-    """The number rounded to ``decimal(16, decimals)``."""
-    return f"CAST({scaled(raw, decimals)} * 1E-{decimals}BD AS DECIMAL({DECIMAL_DIGITS},{decimals}))"
+    The double is scaled first and then rounded half to even, so ``1,015`` at two places is 1.01.
+    """
+    scaled_back = _last_place_units(raw, decimals) * F.lit(Decimal(10) ** -decimals)
+    return scaled_back.cast(f"decimal({DECIMAL_DIGITS},{decimals})")
 
 
-def integer(raw: Sql) -> Sql:
+def integer(raw: Column) -> Column:
     """The number cut toward zero, if it fits 64 bits."""
     value = _nearest_double(raw)
-    return f"IF({value} < pow(2, 63), try_cast({value} AS BIGINT), NULL)"
+    return F.when(value < 2.0**63, value.try_cast("bigint"))
 
 
-def date(raw: Sql) -> Sql:
+def date(raw: Column) -> Column:
     """A real day, written day first or as ``yyyy-MM-dd``. A clock time after it is dropped."""
-    return f"""try_cast(CASE
-        WHEN {raw} RLIKE {_DAY_FIRST_DATE} THEN regexp_replace({raw}, {_DAY_MONTH_YEAR}, '$3-$2-$1')
-        WHEN {raw} RLIKE {_ISO_DATE} THEN {raw}
-    END AS DATE)"""
+    year_first = F.regexp_replace(raw, _DAY_MONTH_YEAR, "$3-$2-$1")
+    return F.when(raw.rlike(_DAY_FIRST_DATE), year_first).when(raw.rlike(_ISO_DATE), raw).try_cast("date")
 
 
-def time(raw: Sql) -> Sql:
+def time(raw: Column) -> Column:
     """Hours and minutes as text, each padded to two digits. There is no range check."""
-    zero_led = f"concat('0', replace(ltrim({raw}), ':', ':0'))"
-    return f"IF({raw} RLIKE {_TIME}, regexp_replace({zero_led}, {_PADDED_TIME}, '$1:$2'), NULL)"
+    zero_led = F.concat(F.lit("0"), F.replace(F.ltrim(raw), F.lit(":"), F.lit(":0")))
+    return F.when(raw.rlike(_TIME), F.regexp_replace(zero_led, _PADDED_TIME, "$1:$2"))
 
 
-def read(column: FeedColumn) -> Sql:
-    """The typed value of a base column in a raw record."""
-    raw = identifier(column.raw)
+def read(raw: Column, column: FeedColumn) -> Column:
+    """The field as a value of its configured type."""
     if column.kind is Kind.NUMBER:
         return number(raw) if column.decimals is None else decimal(raw, column.decimals)
-    readers = {Kind.TEXT: text, Kind.DATE: date, Kind.TIME: time, Kind.INTEGER: integer}
-    return readers[column.kind](raw)
+    return {Kind.TEXT: text, Kind.DATE: date, Kind.TIME: time, Kind.INTEGER: integer}[column.kind](raw)
 
 
-def is_too_long(value: Sql, max_length: int | None) -> Sql:
+def is_too_long(value: Column, max_length: int | None) -> Column:
     """Whether a text has more code points than allowed. Most are cleared by their byte count."""
     if max_length is None:
-        return "false"
-    return f"(octet_length({value}) > {max_length} AND char_length({value}) > {max_length})"
+        return F.lit(False)
+    return (F.octet_length(value) > max_length) & (F.length(value) > max_length)
 
 
-def fault(column: FeedColumn) -> Sql:
-    """Why a base column of a raw record can't be stored; null if it can."""
-    raw = identifier(column.raw)
+def fault(raw: Column, column: FeedColumn) -> Column:
+    """Why the field can't be stored in its column; null if it can.
+
+    Missing values pass, except as integers and in columns that aren't nullable.
+    """
     if column.kind is Kind.TEXT:
-        reasons = {"too_long": f"{is_too_long(raw, column.max_length)} AND {is_present(raw)}"}
+        reason = F.when(is_too_long(raw, column.max_length) & is_present(raw), "too_long")
     elif column.kind is Kind.TIME:
-        reasons = {"bad_time": f"{raw} NOT RLIKE {_TIME} AND NOT {is_missing_time(raw)}"}
+        reason = F.when(~raw.rlike(_TIME) & ~is_missing_time(raw), "bad_time")
     elif column.kind is Kind.INTEGER:
-        reasons = {"bad_integer": f"{read(column)} IS NULL"}
+        reason = F.when(F.isnull(integer(raw)), "bad_integer")
+    elif column.kind is Kind.DATE:
+        reason = F.when(F.isnull(date(raw)) & is_present(raw), "bad_date")
     else:
-        reasons = {f"bad_{column.kind.value}": f"{read(column)} IS NULL AND {is_present(raw)}"}
-    if not column.nullable:
-        reasons["missing_value"] = f"{read(column)} IS NULL"
-    branches = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in reasons.items())
-    return f"CASE {branches} END"
-
-
-def extra_fault(raw: Sql, extra: Sql) -> Sql:
-    """Like :func:`fault`, for a tenant's extra column, whose type is a value in the row."""
-    unreadable = (
-        f"IF({extra}.decimals IS NULL, {number(raw)} IS NULL, {scaled(raw, f'{extra}.decimals')} IS NULL)"
-    )
-    return f"""CASE
-        WHEN startswith({extra}.dtype, 'int') AND {integer(raw)} IS NULL THEN 'bad_integer'
-        WHEN startswith({extra}.dtype, 'float') AND {unreadable} AND {is_present(raw)} THEN 'bad_number'
-    END"""
-
-
-def is_foreign_group(group_no: Sql, allowed: Sql) -> Sql:
-    """Whether a group number is null or not on an allow-list. A null list allows nothing."""
-    return f"(array_contains({allowed}, {group_no}) IS NOT TRUE)"
+        value = number(raw) if column.decimals is None else _last_place_units(raw, column.decimals)
+        reason = F.when(F.isnull(value) & is_present(raw), "bad_number")
+    return reason if column.nullable else reason.when(F.isnull(read(raw, column)), "missing_value")

@@ -2,67 +2,76 @@
 
 from datetime import UTC, datetime
 
-from tarebook.functions.sql import Sql, literal, literals
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+# Names and values that the tenants' receiving systems expect.
 LOCAL_ZONE = "Europe/Helsinki"
 EXPORT_PREFIX = "tapahtumat_"
 REPORT_NAME = "esrs_report.json"
 ARCHIVE_FOLDER = "history/"
-SINGLE_BYTE_CHARSETS = ("iso-8859-1", "windows-1252")
+STAGING_SUFFIX = "_stg"
+SINGLE_BYTE_CHARSETS = ["iso-8859-1", "windows-1252"]
 DEFAULT_CHARSET = "utf-8"
 
 
-def folder(container: Sql) -> Sql:
+def folder(container: Column | str) -> Column:
     """A configured container, ending in exactly one slash."""
-    return f"concat(trim(TRAILING '/' FROM {container}), '/')"
+    return F.concat(F.rtrim(container, F.lit("/")), F.lit("/"))
 
 
-def file_name(path: Sql) -> Sql:
-    return f"substring_index({path}, '/', -1)"
+def file_name(path: Column | str) -> Column:
+    return F.substring_index(path, "/", -1)
 
 
-def parent_folder(path: Sql) -> Sql:
+def parent_folder(path: Column | str) -> Column:
     """All of a path up to and including its last slash."""
-    return f"substring({path}, 1, length({path}) - length({file_name(path)}))"
+    return F.left(path, F.length(path) - F.length(file_name(path)))
 
 
-def has_suffix(path: Sql, extension: str) -> Sql:
+def archive_path(path: Column | str) -> Column:
+    """Where a consumed file is kept: under its own name, in the archive of its folder."""
+    return F.concat(parent_folder(path), F.lit(ARCHIVE_FOLDER), file_name(path))
+
+
+def has_suffix(path: Column | str, extension: str) -> Column:
     """Whether a path ends in a point and the extension, in any case."""
-    return rf"({path} RLIKE r'(?i)\.{extension}\z')"
+    return F.regexp_like(path, F.lit(rf"(?i)\.{extension}\z"))
 
 
-def instant(moment: datetime) -> Sql:
+def instant(moment: datetime) -> Column:
     """A moment as a zoneless UTC timestamp. A naive ``datetime`` is taken to be UTC already."""
     if moment.tzinfo is not None:
         moment = moment.astimezone(UTC).replace(tzinfo=None)
-    return f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'"
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def local_stamp(utc_instant: Sql, zone: str = LOCAL_ZONE) -> Sql:
+def local_stamp(utc_instant: Column, zone: str = LOCAL_ZONE) -> Column:
     """The local time as ``yyyy-MM-dd_HHmm``.
 
     It is cut from text because ``date_format`` would route it through the session's time zone.
     """
-    local = f"string(convert_timezone('UTC', {literal(zone)}, {utc_instant}))"
-    return f"translate(substring({local}, 1, 16), ' :', '_')"
+    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_instant).cast("string")
+    return F.translate(F.substring_index(local, ":", 2), " :", "_")
 
 
-def export_name(utc_instant: Sql, file_format: Sql = "file_format", tag: Sql = "''") -> Sql:
+def export_name(utc_instant: Column, file_format: Column | str, tag: Column | None = None) -> Column:
     """The file name of an export made at an instant. A ``tag`` tells apart those of one minute."""
-    return f"concat('{EXPORT_PREFIX}', {local_stamp(utc_instant)}, {tag}, '.', lower({file_format}))"
+    stamp = local_stamp(utc_instant) if tag is None else F.concat_ws("_", local_stamp(utc_instant), tag)
+    return F.concat(F.lit(EXPORT_PREFIX), stamp, F.lit("."), F.lower(file_format))
 
 
-def charset(file_encoding: Sql) -> Sql:
+def charset(file_encoding: Column | str) -> Column:
     """The charset that a tenant's exports are written in; unknown encodings mean UTF-8."""
-    wanted = f"lower({file_encoding})"
-    return f"IF({wanted} IN ({literals(SINGLE_BYTE_CHARSETS)}), {wanted}, '{DEFAULT_CHARSET}')"
+    wanted = F.lower(file_encoding)
+    return F.when(wanted.isin(SINGLE_BYTE_CHARSETS), wanted).otherwise(DEFAULT_CHARSET)
 
 
-def content_type(file_format: Sql, charset_name: Sql) -> Sql:
-    media_type = f"IF(lower({file_format}) = 'csv', 'text/csv', 'application/octet-stream')"
-    return f"concat({media_type}, '; charset=', {charset_name})"
+def content_type(file_format: Column | str, charset_name: Column | str) -> Column:
+    media_type = F.when(F.lower(file_format) == "csv", "text/csv").otherwise("application/octet-stream")
+    return F.concat(media_type, F.lit("; charset="), charset_name)
 
 
-def table_name(tenant: Sql) -> Sql:
+def table_name(tenant: Column | str) -> Column:
     """A tenant's name as a database table: hyphens and spaces become underscores."""
-    return f"translate({tenant}, '- ', '__')"
+    return F.translate(tenant, "- ", "__")

@@ -1,143 +1,133 @@
-"""How typed values are spelled in CSV and JSON exports."""
+"""How typed values are spelled in CSV and JSON exports.
+
+Every tenant has its own columns, names and decimals. Spark's CSV and JSON writers take one schema
+per job, so lines are built from expressions instead, and one job serves all tenants.
+"""
 
 import json
-from collections.abc import Iterable
+from abc import ABC, abstractmethod
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from tarebook.columns import DATE_OUTPUT, DECIMAL_DIGITS, MAX_DECIMALS, TIME_OUTPUT, FeedColumn, Kind
-from tarebook.functions import fields
-from tarebook.functions.sql import Sql, identifier, let, literal, literals
+from tarebook.columns import FeedColumn, Kind
 
 _CONTROL_ESCAPES = [json.dumps(chr(code))[1:-1] for code in range(0x20)]
 
 
-def plain(value: Sql) -> Sql:
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once for ``body``. Spark shares no subexpressions inside a branch."""
+    return F.transform(F.array(value), body)[0]
+
+
+def plain(value: Column) -> Column:
     """A date, integer, decimal or text as text. Decimals keep their scale and get no exponent."""
-    return f"try_cast({value} AS STRING)"
+    return value.try_cast("string")
+
+
+def _without_exponent(scientific: Column) -> Column:
+    digits = F.replace(F.substring_index(scientific, "e", 1), F.lit("."))
+    point = F.substring_index(scientific, "e", -1).cast("int") + 1
+    return (
+        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+        .when(point >= F.length(digits), F.concat(F.rpad(digits, point, F.lit("0")), F.lit(".0")))
+        .otherwise(F.overlay(digits, F.lit("."), point + 1, 0))
+    )
 
 
-def shortest_double(value: Sql) -> Sql:
+def _shortest_double(value: Column) -> Column:
     """A double without exponent, in the fewest digits that read back as the same value.
 
     The JVM's own spelling is used where it is short and plain. Elsewhere it has an exponent or may
     carry surplus digits, so the digits are found by trial and the point is placed by hand.
     """
-    scientific = """filter(
-        transform(sequence(0, 17), places -> format_string(concat('%.', places, 'e'), abs(x))),
-        attempt -> double(attempt) = abs(x))[0]"""
-    parts = """named_struct(
-        'digits', replace(substring_index(sci, 'e', 1), '.', ''),
-        'point', int(substring_index(sci, 'e', -1)) + 1)"""
-    positional = """CASE
-        WHEN p.point <= 0 THEN concat('0.', repeat('0', -p.point), p.digits)
-        WHEN p.point >= length(p.digits) THEN concat(rpad(p.digits, p.point, '0'), '.0')
-        ELSE overlay(p.digits, '.', p.point + 1, 0)
-    END"""
-    by_hand = let("sci", scientific, let("p", parts, positional))
-    return let(
-        "x",
-        value,
-        f"""CASE
-            WHEN x = 0 THEN '0.0'
-            WHEN length(string(x)) <= 16 AND NOT contains(string(x), 'E') THEN string(x)
-            WHEN x IS NOT NULL THEN concat(IF(x < 0, '-', ''), {by_hand})
-        END""",
+    native, size = value.cast("string"), F.abs(value)
+    attempts = F.transform(F.lit([f"%.{places}e" for places in range(18)]), lambda form: F.printf(form, size))
+    scientific = F.filter(attempts, lambda attempt: attempt.cast("double") == size)[0]
+    by_hand = F.concat(F.when(value < 0, "-").otherwise(""), _let(scientific, _without_exponent))
+    return (
+        F.when(value == 0, "0.0")
+        .when((F.length(native) <= 16) & ~native.contains("E"), native)
+        .when(value.isNotNull(), by_hand)
     )
 
 
-def fixed_point(raw: Sql, decimals: Sql) -> Sql:
-    """A raw number with exactly ``decimals`` places, where that count varies from row to row."""
-    unit = f"CAST(concat('1E-', {decimals}) AS DECIMAL({DECIMAL_DIGITS},{MAX_DECIMALS}))"
-    surplus_zeros = f"concat('[.]?0{{', {MAX_DECIMALS} - {decimals}, '}}$')"
-    return f"regexp_replace({plain(f'{fields.scaled(raw, decimals)} * {unit}')}, {surplus_zeros}, '')"
-
-
-class Spelling:
+class Spelling(ABC):
     """The part of an export format that turns one row into one line."""
 
-    def text(self, value: Sql) -> Sql:
-        raise NotImplementedError
-
-    def rounded(self, fixed: Sql) -> Sql:
+    def value(self, typed: Column, column: FeedColumn) -> Column:
+        """A value of a column as text; null stays null."""
+        if column.kind is Kind.INTEGER:
+            return plain(typed)
+        if column.kind is not Kind.NUMBER:
+            return self.text(plain(typed))
+        if column.decimals is None:
+            return _let(typed, _shortest_double)
+        return self.rounded(plain(typed), column.decimals)
+
+    @abstractmethod
+    def text(self, value: Column) -> Column:
+        """A text, quoted and escaped as the format needs it."""
+
+    @abstractmethod
+    def rounded(self, fixed: Column, decimals: int) -> Column:
         """A number, given as text with exactly its column's decimals."""
-        raise NotImplementedError
 
-    def field(self, name: Sql, spelled: Sql) -> Sql:
+    @abstractmethod
+    def field(self, name: Column, spelled: Column) -> Column:
         """A spelled value, or null, as it stands in the line."""
-        raise NotImplementedError
 
-    def line(self, parts: Iterable[Sql]) -> Sql:
+    @abstractmethod
+    def line(self, *parts: Column) -> Column:
         """Join fields and arrays of fields. A null part is a hidden column and is left out."""
-        raise NotImplementedError
-
-    def base_field(self, column: FeedColumn) -> Sql:
-        """The field for a base column of a typed row."""
-        value = identifier(column.stored)
-        if column.kind is Kind.NUMBER:
-            spelled = shortest_double(value) if column.decimals is None else self.rounded(plain(value))
-        elif column.kind is Kind.INTEGER:
-            spelled = plain(value)
-        else:
-            spelled = self.text(plain(value))
-        return self.field(literal(column.output_name), spelled)
-
-    def extra_field(self, raw: Sql, extra: Sql) -> Sql:
-        """The field for a tenant's extra column, read from raw text by the extra's own type."""
-        as_text = f"""CASE {extra}.output_name
-            WHEN '{DATE_OUTPUT}' THEN {plain(fields.date(raw))}
-            WHEN '{TIME_OUTPUT}' THEN {fields.time(raw)}
-            ELSE {fields.text(raw)}
-        END"""
-        spelled = f"""CASE
-            WHEN startswith({extra}.dtype, 'int') THEN {plain(fields.integer(raw))}
-            WHEN NOT startswith({extra}.dtype, 'float') THEN {let("t", as_text, self.text("t"))}
-            WHEN {extra}.decimals IS NULL THEN {shortest_double(fields.number(raw))}
-            ELSE {self.rounded(fixed_point(raw, f"{extra}.decimals"))}
-        END"""
-        return self.field(f"{extra}.output_name", spelled)
 
 
 class CsvSpelling(Spelling):
     """Semicolons, a decimal point, empty nulls, and quotes only where they are needed."""
 
-    def text(self, value: Sql) -> Sql:
-        quoted = f"""concat('"', replace({value}, '"', '""'), '"')"""
-        return rf"""IF({value} RLIKE '[;"\r\n]', {quoted}, {value})"""
+    def text(self, value: Column) -> Column:
+        quote = F.lit('"')
+        quoted = F.concat(quote, F.replace(value, quote, F.lit('""')), quote)
+        return F.when(value.rlike(r'[;"\r\n]'), quoted).otherwise(value)
 
-    def rounded(self, fixed: Sql) -> Sql:
-        trimmed = f"regexp_replace({fixed}, '(?<=[0-9])0+$', '')"
-        return f"IF(contains({fixed}, '.'), {trimmed}, concat({fixed}, '.0'))"
+    def rounded(self, fixed: Column, decimals: int) -> Column:
+        return F.regexp_replace(fixed, r"(?<=\d)0+\z", "") if decimals else F.concat(fixed, F.lit(".0"))
 
-    def field(self, name: Sql, spelled: Sql) -> Sql:
-        return f"coalesce({spelled}, '')"
+    def field(self, name: Column, spelled: Column) -> Column:
+        return F.coalesce(spelled, F.lit(""))
 
-    def line(self, parts: Iterable[Sql]) -> Sql:
-        return f"concat_ws(';', {', '.join(parts)})"
+    def line(self, *parts: Column) -> Column:
+        return F.concat_ws(";", *parts)
 
-    def header(self, names: Sql) -> Sql:
-        return self.line([f"transform({names}, name -> {self.text('name')})"])
+    def header(self, names: Column) -> Column:
+        return self.line(F.transform(names, self.text))
 
 
 class JsonSpelling(Spelling):
     """One compact object with explicit nulls and fixed-scale numbers. Non-ASCII stays as it is."""
 
-    def text(self, value: Sql) -> Sql:
-        return rf"""concat('"', replace(replace({value}, '\\', '\\\\'), '"', '\\"'), '"')"""
+    def text(self, value: Column) -> Column:
+        quote = F.lit('"')
+        escaped = F.replace(F.replace(value, F.lit("\\"), F.lit("\\\\")), quote, F.lit('\\"'))
+        return F.concat(quote, escaped, quote)
 
-    def rounded(self, fixed: Sql) -> Sql:
+    def rounded(self, fixed: Column, decimals: int) -> Column:
         return fixed
 
-    def field(self, name: Sql, spelled: Sql) -> Sql:
-        return f"concat({self.text(name)}, ':', coalesce({spelled}, 'null'))"
-
-    def line(self, parts: Iterable[Sql]) -> Sql:
-        # Control characters can only stand inside strings, so one test per line finds them all.
-        escaped = f"""aggregate(sequence(0, {len(_CONTROL_ESCAPES) - 1}), body,
-            (done, code) -> replace(done, chr(code), array({literals(_CONTROL_ESCAPES)})[code]))"""
-        return let(
-            "body",
-            f"concat('{{', concat_ws(',', {', '.join(parts)}), '}}')",
-            rf"IF(body RLIKE r'[\x00-\x1f]', {escaped}, body)",
-        )
+    def field(self, name: Column, spelled: Column) -> Column:
+        return F.concat(self.text(name), F.lit(":"), F.coalesce(spelled, F.lit("null")))
+
+    def line(self, *parts: Column) -> Column:
+        return _let(F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}")), self._escape_controls)
+
+    @staticmethod
+    def _escape_controls(line: Column) -> Column:
+        """Control characters can only stand inside strings, so one test per line finds them all."""
+        escapes = F.lit(_CONTROL_ESCAPES)
+        codes = F.sequence(F.lit(0), F.lit(len(_CONTROL_ESCAPES) - 1))
+        escaped = F.aggregate(codes, line, lambda done, code: F.replace(done, F.char(code), escapes[code]))
+        return F.when(line.rlike(r"[\x00-\x1f]"), escaped).otherwise(line)
 
 
 CSV = CsvSpelling()

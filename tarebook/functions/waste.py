@@ -8,109 +8,115 @@ Masses are exact decimals in hundredths of a tonne, which is what tonnes times p
 Dividing by 100 before summing would push Spark's decimals past 38 digits and lose a place.
 """
 
-from tarebook.functions.sql import Sql, literals
+from decimal import Decimal
+from functools import cache
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tarebook.functions.sums import rounded_ratio
 
 # Product groups that go to final disposal: asbestos, landfill waste and mineral wool.
-DISPOSAL_GROUPS = ("AS", "KAA", "VI")
+DISPOSAL_GROUPS = ["AS", "KAA", "VI"]
 
+DISPOSAL_ROUTES = ["landfilled", "otherwise_disposed", "unassigned"]
 REPORT_INPUTS = ["pvm", "tuoteryhma", "ewckoodi", "paino", "materiaalihyotyaste", "energiahyotyaste"]
 
-HAZARDOUS = "coalesce(contains(ewckoodi, '*'), false)"
-IN_DISPOSAL_GROUP = f"coalesce(tuoteryhma IN ({literals(DISPOSAL_GROUPS)}), false)"
+_HUNDREDTH = Decimal("0.01")
 
-# The six digits of the waste code without spaces and star; null if that isn't what remains.
-WASTE_CODE = r"nullif(regexp_extract(replace(replace(ewckoodi, ' '), '*'), r'\A\d{6}\z', 0), '')"
 
-# The product group with stray spaces and lower case put right.
-TIDY_PRODUCT_GROUP = "upper(trim(tuoteryhma))"
+def is_hazardous() -> Column:
+    """A star anywhere in the waste code marks hazardous waste; no code means non-hazardous."""
+    return F.coalesce(F.col("ewckoodi").contains("*"), F.lit(False))
 
-_RATE = "(materiaalihyotyaste + energiahyotyaste)"
-ROUTE = f"""CASE
-    WHEN NOT {IN_DISPOSAL_GROUP} THEN IF({_RATE} IS NULL, 'unrated', 'recovered')
-    WHEN {_RATE} IN (0, 100) THEN 'landfilled'
-    WHEN {_RATE} BETWEEN 0 AND 100 THEN 'otherwise_disposed'
-    ELSE 'unassigned'
-END"""
-DISPOSAL_ROUTES = ("landfilled", "otherwise_disposed", "unassigned")
 
-MASSES = {
-    "mass": "paino * 100",
-    "material_mass": "paino * materiaalihyotyaste",
-    "energy_mass": "paino * energiahyotyaste",
-}
+def in_disposal_group() -> Column:
+    return F.coalesce(F.col("tuoteryhma").isin(DISPOSAL_GROUPS), F.lit(False))
 
 
-def on_routes(mass: Sql, *routes: str) -> Sql:
-    return f"IF(route IN ({literals(routes)}), {mass}, NULL)"
+def waste_code() -> Column:
+    """The six digits of the waste code without spaces and star; null if that isn't what remains."""
+    digits = F.replace(F.replace("ewckoodi", F.lit(" ")), F.lit("*"))
+    return F.regexp_substr(digits, F.lit(r"\A\d{6}\z"))
 
 
-# What the masses of one route add to each figure. The breakdowns cover all routes, so they need
-# not add up to the totals: energy recovered from a disposal group counts twice as non-recycled.
-CONTRIBUTIONS = {
-    "recovery": on_routes("material_mass + energy_mass", "recovered"),
-    "disposal": on_routes("mass", *DISPOSAL_ROUTES),
-    "recycling": "material_mass",
-    "other_recovery": "energy_mass",
-    "landfilling": on_routes("mass", "landfilled"),
-    "other_disposal": on_routes("mass", "otherwise_disposed"),
-}
+def tidy_product_group() -> Column:
+    """The product group with stray spaces and lower case put right."""
+    return F.upper(F.trim("tuoteryhma"))
 
 
-def total(amount: Sql, where: Sql | None = None) -> Sql:
-    """An exact sum that skips nulls and is 0 when nothing is left."""
-    condition = f" FILTER (WHERE {where})" if where else ""
-    return f"coalesce(sum({amount}){condition}, 0)"
+def route() -> Column:
+    """Where a weighing went, judged by its product group and the sum of its two recovery rates."""
+    rate = F.col("materiaalihyotyaste") + F.col("energiahyotyaste")
+    return (
+        F.when(~in_disposal_group(), F.when(rate.isNull(), "unrated").otherwise("recovered"))
+        .when(rate.isin(0, 100), "landfilled")
+        .when(rate.between(0, 100), "otherwise_disposed")
+        .otherwise("unassigned")
+    )
 
 
-def total_as_double(amount: Sql, where: Sql | None = None) -> Sql:
-    return f"double({total(amount, where)})"
+def masses() -> dict[str, Column]:
+    """The three masses of one weighing."""
+    weight = F.col("paino")
+    return {
+        "mass": (weight * 100).cast("decimal(33,5)"),
+        "material_mass": weight * F.col("materiaalihyotyaste"),
+        "energy_mass": weight * F.col("energiahyotyaste"),
+    }
 
 
-def exact_tonnes(mass: Sql) -> Sql:
-    return f"double(CAST({mass} AS DECIMAL(35,5)) * 0.01)"
+def on_routes(*routes: str) -> Column:
+    return F.col("route").isin(*routes)
 
 
-def rounded_tonnes(mass: Sql) -> Sql:
-    """A mass in tonnes, rounded half to even to three places."""
-    return f"double(bround({mass}, 1) * 0.01)"
+def contributions() -> dict[str, Column]:
+    """What the masses of one ``route`` add to each figure; null where they add nothing.
 
+    The breakdowns cover all routes, so they need not add up to the totals: energy recovered from a
+    disposal group counts twice as non-recycled.
+    """
+    mass, material, energy = F.col("mass"), F.col("material_mass"), F.col("energy_mass")
+    return {
+        "recovery": F.when(on_routes("recovered"), material + energy),
+        "disposal": F.when(on_routes(*DISPOSAL_ROUTES), mass),
+        "recycling": material,
+        "other_recovery": energy,
+        "landfilling": F.when(on_routes("landfilled"), mass),
+        "other_disposal": F.when(on_routes("otherwise_disposed"), mass),
+    }
 
-def rounded_ratio(dividend: Sql, divisor: Sql) -> Sql:
-    """The exact quotient of two decimals, rounded half to even to two places; 0 for divisor 0.
 
-    Decimal division rounds on its own and would turn near ties into ties. So the quotient is split
-    into an even number of hundredths and an exact remainder, which decides the last step.
+def exact_tonnes(mass: Column) -> Column:
+    return (mass.cast("decimal(35,5)") * F.lit(_HUNDREDTH)).cast("double")
+
+
+def rounded_tonnes(mass: Column | str) -> Column:
+    """A mass in tonnes, rounded half to even to three places."""
+    return (F.bround(mass, 1) * F.lit(_HUNDREDTH)).cast("double")
+
+
+@cache
+def _published() -> dict[str, Column]:
+    non_recycled = F.col("other_recovery") + F.col("landfilling") + F.col("other_disposal")
+    generated = F.col("recovery") + F.col("disposal")
+    return {
+        "recovery": rounded_tonnes("recovery"),
+        "disposal": rounded_tonnes("disposal"),
+        "preparation_for_reuse": F.lit(0.0),
+        "recycling": rounded_tonnes("recycling"),
+        "other_recovery": rounded_tonnes("other_recovery"),
+        "incineration": F.lit(0.0),
+        "landfilling": rounded_tonnes("landfilling"),
+        "other_disposal": rounded_tonnes("other_disposal"),
+        "non_recycled": rounded_tonnes(non_recycled),
+        "non_recycled_pct": rounded_ratio(non_recycled * 100, generated).cast("double"),
+    }
+
+
+def figures(*names: str) -> list[Column]:
+    """The named published figures, or all ten, from summed contributions.
+
+    The feed can't tell reuse or incineration, so these two are always 0.
     """
-    hundredths, size = f"abs({dividend}) * 100", f"abs({divisor})"
-    rest = f"({hundredths} % ({size} * 2))"
-    even_part = f"CAST(({hundredths} - {rest}) / {size} AS DECIMAL(32,0))"
-    last_step = f"CASE WHEN {rest} * 2 <= {size} THEN 0 WHEN {rest} * 2 < {size} * 3 THEN 1 ELSE 2 END"
-    unit = f"IF(({dividend} < 0) = ({divisor} < 0), 0.01, -0.01)"
-    return f"IF({divisor} = 0, 0, ({even_part} + {last_step}) * {unit})"
-
-
-def percent(part: Sql, whole: Sql) -> Sql:
-    """An unrounded percentage; null if the whole is 0."""
-    return f"try_divide(double({part} * 100), double({whole}))"
-
-
-_NON_RECYCLED = "(other_recovery + landfilling + other_disposal)"
-
-# The published figures, from summed contributions. The feed can't tell reuse or incineration.
-FIGURES = {
-    "recovery": rounded_tonnes("recovery"),
-    "disposal": rounded_tonnes("disposal"),
-    "preparation_for_reuse": "0D",
-    "recycling": rounded_tonnes("recycling"),
-    "other_recovery": rounded_tonnes("other_recovery"),
-    "incineration": "0D",
-    "landfilling": rounded_tonnes("landfilling"),
-    "other_disposal": rounded_tonnes("other_disposal"),
-    "non_recycled": rounded_tonnes(_NON_RECYCLED),
-    "non_recycled_pct": f"double({rounded_ratio(f'({_NON_RECYCLED} * 100)', '(recovery + disposal)')})",
-}
-
-
-def figures(*names: str) -> dict[str, Sql]:
-    """The chosen entries of :data:`FIGURES`."""
-    return {name: FIGURES[name] for name in names}
+    return [_published()[name].alias(name) for name in names or _published()]

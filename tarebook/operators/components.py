@@ -8,8 +8,8 @@ component is ever gathered in one place.
 from itertools import batched
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tarebook.functions.sql import named
 from tarebook.operators.joins import attach
 from tarebook.operators.tasks import Rows, map_rows
 from tarebook.storage.scratch import materialize
@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame, edges_per_shortcut: int = EDGES_PER_S
     links = (
         edges.toDF("a", "b")
         .where("a != b")
-        .selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
+        .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
         .distinct()
     )
     links = materialize(map_rows(links, lambda rows: _shortcut(rows, edges_per_shortcut), links.schema))
@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame, edges_per_shortcut: int = EDGES_PER_S
 
 
 def _shortcut(links: Rows, batch_size: int) -> Rows:
-    """Collapse the chains within each bounded batch of links, which saves most passes."""
+    """Collapse the chains within each bounded batch of links, which saves passes."""
     for batch in batched(links, batch_size):
         parents = {}
         for link in batch:
@@ -48,33 +48,31 @@ def _shortcut(links: Rows, batch_size: int) -> Rows:
 
 def _root(parents: dict, node: object) -> object:
     while node in parents:
-        parent = parents[node]
-        parents[node] = parents.get(parent, parent)
-        node = parent
+        parents[node] = parents.get(parents[node], parents[node])
+        node = parents[node]
     return node
 
 
 def _lowest_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(*named(lowest="min(parent)"))
+    return links.groupBy("node").agg(F.min("parent").alias("lowest"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every link at the lowest neighbour of its parent."""
     grandparents = _lowest_parents(links).withColumnRenamed("node", "parent")
     moved = attach(links, grandparents, ["parent"], "left")
-    return materialize(moved.selectExpr("node", "coalesce(lowest, parent) AS parent").distinct())
+    return materialize(moved.select("node", F.coalesce("lowest", "parent").alias("parent")).distinct())
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Leave every node its lowest parent, and hang its other parents under that one."""
+    child = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
     moved = attach(links, _lowest_parents(links), ["node"])
-    return materialize(
-        moved.selectExpr("IF(parent = lowest, node, parent) AS node", "lowest AS parent").distinct()
-    )
+    return materialize(moved.select(child.alias("node"), F.col("lowest").alias("parent")).distinct())
 
 
 def _is_forest_of_stars(links: DataFrame) -> bool:
     """Whether every node with a parent has no other link."""
     ends = links.selectExpr("stack(2, node, true, parent, false) AS (node, has_parent)")
-    tangled = ends.groupBy("node").agg(*named(tangled="bool_or(has_parent) AND count(*) > 1"))
+    tangled = ends.groupBy("node").agg((F.bool_or("has_parent") & (F.count("*") > 1)).alias("tangled"))
     return tangled.where("tangled").isEmpty()

@@ -5,22 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarebook.storage.scratch import materialize
-
-
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join in which null is a key like any other."""
-    aliases = {key: f"right_{key}" for key in keys}
-    condition = " AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
-    return left.join(right.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
-
 
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a table with one row per key to rows in which one key may be very common.
 
-    The summary is written first, so Spark broadcasts it only if its measured size allows, and the
-    rows then aren't shuffled at all. Beyond that size both sides get an exchange of their own,
-    which adaptive execution needs in order to split the common key: it can't split a join that
-    reads straight from an aggregate.
+    Null is a key like any other. Comparing that way also gives the summary an exchange of its own,
+    which adaptive execution needs in order to broadcast it by its measured size or, beyond that
+    size, to split the common key: it can't split a join that reads straight from an aggregate.
     """
-    return join_null_safe(rows, materialize(summary), keys, how)
+    aliases = {key: f"summary_{key}" for key in keys}
+    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return rows.join(summary.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())

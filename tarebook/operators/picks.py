@@ -1,43 +1,31 @@
-"""Picking the first, last or top rows of each group, with the groups thinned before the shuffle."""
+"""Picking the first or top rows of each group, with the groups thinned before the shuffle."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarebook.functions.sql import Sql, identifier
+Order = Sequence[Column | str]
 
 
-def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[Sql], aggregate: str) -> DataFrame:
-    others = ", ".join(identifier(name) for name in rows.columns if name not in keys)
-    picked = F.expr(f"{aggregate}(struct({others}), struct({', '.join(order)})) AS picked")
-    return rows.groupBy(*keys).agg(picked).select(*keys, "picked.*")
-
-
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Sql]) -> DataFrame:
-    """The row of each key that comes first in ascending ``order``."""
-    return _pick(rows, keys, order, "min_by")
-
-
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Sql]) -> DataFrame:
-    """The row of each key that comes last in ascending ``order``."""
-    return _pick(rows, keys, order, "max_by")
-
-
-def top_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Sql], count: int, rank: str
-) -> DataFrame:
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, count: int, rank: str) -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1 in the column ``rank``.
 
-    Every input partition passes on only its own top rows. Spark does that by itself up to a
+    Every input partition passes on only its own top rows, so a common key costs the shuffle at most
+    ``count`` rows per partition. Spark plans that cut by itself (``WindowGroupLimit``) up to a
     configured count; above it, the cut is spelled out.
     """
 
     def ranked(candidates: DataFrame, groups: Sequence[str]) -> DataFrame:
-        window = f"PARTITION BY {', '.join(groups)} ORDER BY {', '.join(order)}"
-        return candidates.selectExpr("*", f"row_number() OVER ({window}) AS {rank}").where(f"{rank} <= {count}")
+        place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        return candidates.withColumn(rank, place).where(F.col(rank) <= count)
 
     if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         by_origin = rows.withColumn("origin", F.spark_partition_id())
         rows = ranked(by_origin, [*keys, "origin"]).drop("origin", rank)
     return ranked(rows, keys)
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """The row of each key that comes first in ``order``."""
+    return top_per_key(rows, keys, order, 1, "place").drop("place")

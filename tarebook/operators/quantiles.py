@@ -1,33 +1,31 @@
 """Exact order statistics from value counts, so that no group's rows are ever gathered."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tarebook.functions.sql import named
-from tarebook.operators.windows import SLICE, group_sum, over_slices, running_sum, slice_by_value
+from tarebook.operators.joins import attach
+from tarebook.operators.windows import RunningSum, over_groups
 
-# With three decimals, a slice of this width holds at most 100,000 distinct values.
-_VALUE_SLICE_WIDTH = 100
 
+def cumulative_counts(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Extend a ``count`` per group and distinct non-null value, which should be materialized.
 
-def cumulative_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row per group and distinct value of a non-null decimal column.
-
-    ``ties`` counts the rows with this value, ``at_most`` those that don't exceed it, and
-    ``group_rows`` all rows of the group.
+    ``at_most`` counts the group's rows that don't exceed the value, and ``group_rows`` all of them.
     """
-    counts = rows.groupBy(*keys, value).agg(*named(ties="count(*)"))
-    sliced = slice_by_value(counts, value, _VALUE_SLICE_WIDTH)
-    measures = {"at_most": running_sum("ties"), "group_rows": group_sum("ties")}
-    return over_slices(sliced, keys, [value], **measures).drop(SLICE)
-
-
-def medians(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each group's exact ``median`` and ``group_rows``, from :func:`cumulative_counts`."""
-    in_the_middle = "at_most * 2 >= group_rows AND (at_most - ties) * 2 <= group_rows"
-    return (
-        counts.where(in_the_middle)
-        .groupBy(*keys)
-        .agg(*named(median=f"(min({value}) + max({value})) * 0.5", group_rows="max(group_rows)"))
-    )
+    sizes = counts.groupBy(*keys).agg(F.sum("count").alias("group_rows"))
+    return attach(over_groups(counts, keys, [value], at_most=RunningSum(F.col("count"))), sizes, keys)
+
+
+def median(value: str) -> Column:
+    """Aggregates a group's :func:`cumulative_counts` to its middle value, or the mean of the two."""
+    at_most, group_rows = F.col("at_most"), F.col("group_rows")
+    middle = F.when((at_most * 2 >= group_rows) & ((at_most - F.col("count")) * 2 <= group_rows), F.col(value))
+    return (F.min(middle) + F.max(middle)) * F.lit(Decimal("0.5"))
+
+
+def percentile(value: str, percent: int) -> Column:
+    """Aggregates a group's :func:`cumulative_counts` to the smallest value that covers a share of it."""
+    return F.min(F.when(F.col("at_most") * 100 >= F.col("group_rows") * percent, F.col(value)))

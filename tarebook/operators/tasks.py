@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 Rows = Iterator[dict]
+Batches = Iterator[pa.RecordBatch]
 
 _BATCH_ROWS = 10_000
 _BATCH_BYTES = 32 << 20
@@ -30,17 +31,21 @@ def _in_batches(rows: Iterable[dict]) -> Iterator[list[dict]]:
         yield batch
 
 
-def map_rows(rows: DataFrame, helper: Callable[[Rows], Iterable[dict]], schema: str | StructType) -> DataFrame:
-    """Stream each partition through ``helper`` as dicts, in Arrow batches of bounded size.
+def map_batches(rows: DataFrame, helper: Callable[[Batches], Rows], schema: str | StructType) -> DataFrame:
+    """Stream each partition's Arrow batches through ``helper``, and pack its rows into bounded batches.
 
     Of the dicts that it yields, keys outside ``schema`` are ignored and absent ones are null.
     """
     result_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(result_type)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = helper(row for batch in batches for row in batch.to_pylist())
-        for batch in _in_batches(results):
+    def run(batches: Batches) -> Batches:
+        for batch in _in_batches(helper(batches)):
             yield pa.RecordBatch.from_pylist(batch, schema=arrow_schema)
 
     return rows.mapInArrow(run, result_type)
+
+
+def map_rows(rows: DataFrame, helper: Callable[[Rows], Rows], schema: str | StructType) -> DataFrame:
+    """Like :func:`map_batches`, for a helper that takes its rows as dicts."""
+    return map_batches(rows, lambda batches: helper(row for batch in batches for row in batch.to_pylist()), schema)

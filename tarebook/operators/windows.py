@@ -1,122 +1,130 @@
-"""Running sums and neighbouring values over groups that are too large for one task.
+"""Running sums and neighbouring values over groups that may be too large for one task.
 
-A plain window sends each group to a single task. Here a group is cut into consecutive *slices*.
-The window runs inside each slice, and a second, small window over one summary row per slice
-carries sums and edge values across the cuts. The result is exactly that of the plain window.
+A plain window sends each group to a single task. Here the groups are counted first. Ordinary ones
+get the plain window. A *crowded* one is cut into consecutive slices: the window runs inside each
+slice, and a second, small window over one summary row per slice carries sums and edge values across
+the cuts. The result is exactly that of the plain window.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tarebook.functions.sql import Sql, named
+from tarebook.operators.joins import attach
+from tarebook.session import SMALL_GROUP_ROWS, shuffle_partitions
 from tarebook.storage.scratch import materialize
 
-SLICE = "slice_no"
-SLICE_WIDTH = 100_000
+_SLICE = "slice_no"
 
 
 @dataclass(frozen=True)
-class Measure:
-    """A window function in three steps, as templates.
+class Measure(ABC):
+    """A window function of ``value``, in three steps."""
 
-    ``summary`` aggregates a slice, ``carry`` runs over the summaries (window ``across``), and
-    ``result`` combines the carry with the rows of the slice (window ``within``).
-    """
+    value: Column
 
-    value: Sql
-    summary: str
-    carry: str
-    result: str
+    @abstractmethod
+    def summary(self, position: Column) -> Column:
+        """What other slices need to know of a slice, as an aggregate."""
 
+    @abstractmethod
+    def carry(self, summary: Column, across: WindowSpec) -> Column:
+        """What a slice takes over from the summaries of the others."""
 
-def running_sum(value: Sql) -> Measure:
-    """The sum of a non-null value over this row and all before it."""
-    return Measure(
-        value,
-        summary="sum({value})",
-        carry="sum({name}) OVER ({across} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
-        result="coalesce({name}, 0) + sum({value}) OVER ({within} ROWS UNBOUNDED PRECEDING)",
-    )
+    @abstractmethod
+    def result(self, carried: Column, within: WindowSpec) -> Column:
+        """The value for one row. ``carried`` is null where there is nothing to take over."""
 
 
-def row_number() -> Measure:
-    return running_sum("1")
+class RunningSum(Measure):
+    """The sum of a non-null value over this row and all before it."""
 
+    def summary(self, position: Column) -> Column:
+        return F.sum(self.value)
 
-def group_sum(value: Sql) -> Measure:
-    """The sum of a non-null value over the whole group."""
-    everything = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    return Measure(
-        value,
-        summary="sum({value})",
-        carry=f"sum({{name}}) OVER ({{across}} {everything})",
-        result=f"coalesce({{name}}, sum({{value}}) OVER ({{within}} {everything}))",
-    )
+    def carry(self, summary: Column, across: WindowSpec) -> Column:
+        return F.sum(summary).over(across.rowsBetween(Window.unboundedPreceding, -1))
 
+    def result(self, carried: Column, within: WindowSpec) -> Column:
+        so_far = F.sum(self.value).over(within.rowsBetween(Window.unboundedPreceding, 0))
+        return F.coalesce(carried, F.lit(0)) + so_far
 
-def previous(value: Sql) -> Measure:
+
+class Previous(Measure):
     """The value in the row before; null in a group's first row."""
-    return Measure(
-        value,
-        summary="max_by({value}, struct({order}))",
-        carry="lag({name}) OVER ({across})",
-        result="lag({value}, 1, {name}) OVER ({within})",
-    )
 
+    def summary(self, position: Column) -> Column:
+        return F.max_by(self.value, position)
 
-def following(value: Sql) -> Measure:
+    def carry(self, summary: Column, across: WindowSpec) -> Column:
+        return F.lag(summary).over(across)
+
+    def result(self, carried: Column, within: WindowSpec) -> Column:
+        return F.when(F.lag(F.lit(True)).over(within), F.lag(self.value).over(within)).otherwise(carried)
+
+
+class Following(Measure):
     """The value in the row after; null in a group's last row."""
-    return Measure(
-        value,
-        summary="min_by({value}, struct({order}))",
-        carry="lead({name}) OVER ({across})",
-        result="lead({value}, 1, {name}) OVER ({within})",
-    )
 
+    def summary(self, position: Column) -> Column:
+        return F.min_by(self.value, position)
 
-def slice_by_value(rows: DataFrame, position: Sql, width: int = SLICE_WIDTH) -> DataFrame:
-    """Cut slices of equal width from a number that is unique within its group."""
-    return rows.selectExpr("*", f"{position} DIV {width} AS {SLICE}")
+    def carry(self, summary: Column, across: WindowSpec) -> Column:
+        return F.lead(summary).over(across)
 
+    def result(self, carried: Column, within: WindowSpec) -> Column:
+        return F.when(F.lead(F.lit(True)).over(within), F.lead(self.value).over(within)).otherwise(carried)
 
-def slice_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Cut slices of about equal size for any order. The cuts are sampled, so they are written down."""
-    return materialize(rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))
+
+def row_number() -> Measure:
+    return RunningSum(F.lit(1))
 
 
-def over_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
+def over_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
     """Add a column per measure, computed per ``keys`` in ascending ``order``, nulls first.
 
-    ``rows`` must have a :data:`SLICE` column that never decreases along that order.
+    ``order`` must be unique within a group. Counting the groups runs a job over the key columns.
     """
-    key_list, order_list = ", ".join(keys), ", ".join(order)
-    slice_key = f"struct({key_list}, {SLICE}) AS slice_key"
-    terms = {
-        "order": order_list,
-        "across": f"PARTITION BY {key_list} ORDER BY {SLICE}",
-        "within": f"PARTITION BY slice_key ORDER BY {order_list}",
-    }
-    summaries, carries, results = {}, {}, {}
-    for name, measure in measures.items():
-        carried = f"carried_{name}"
-        filled = {**terms, "value": measure.value, "name": carried}
-        summaries[carried] = measure.summary.format(**filled)
-        carries[carried] = measure.carry.format(**filled)
-        results[name] = measure.result.format(**filled)
-
-    across_cuts = (
-        rows.groupBy(*keys, SLICE)
-        .agg(*named(**summaries))
-        .select(F.expr(slice_key), *named(slices=f"count(*) OVER (PARTITION BY {key_list})", **carries))
-        .where("slices > 1")
-        .drop("slices")
-    )
-    return (
-        rows.selectExpr("*", slice_key)
-        .join(across_cuts, "slice_key", "left")
-        .select("*", *named(**results))
-        .drop("slice_key", *carries)
+    crowded = _crowded_groups(rows, keys)
+    if crowded is None:
+        return _whole_groups(rows, keys, order, measures)
+    ordinary = _whole_groups(attach(rows, crowded, keys, "left_anti"), keys, order, measures)
+    return ordinary.unionByName(_sliced_groups(attach(rows, crowded, keys, "left_semi"), keys, order, measures))
+
+
+def _crowded_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys with more rows than an average shuffle partition, so fewer than there are partitions."""
+    spark = rows.sparkSession
+    sizes = rows.groupBy(*keys).count()
+    largest, all_rows = sizes.agg(F.max("count"), F.sum("count")).first()
+    fair_share = max(SMALL_GROUP_ROWS.of(spark), (all_rows or 0) // shuffle_partitions(spark))
+    if largest is None or largest <= fair_share:
+        return None
+    return materialize(sizes.where(F.col("count") > fair_share).select(*keys))
+
+
+def _whole_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
+) -> DataFrame:
+    within = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumns({name: measure.result(F.lit(None), within) for name, measure in measures.items()})
+
+
+def _sliced_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
+) -> DataFrame:
+    # The cuts are sampled, so they are written down before they are used twice.
+    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
+    across = Window.partitionBy(*keys).orderBy(_SLICE)
+    within = Window.partitionBy(*keys, _SLICE).orderBy(*order)
+    carried = {f"carried_{name}": measure for name, measure in measures.items()}
+    carries = (
+        sliced.groupBy(*keys, _SLICE)
+        .agg(*(measure.summary(F.struct(*order)).alias(name) for name, measure in carried.items()))
+        .withColumns({name: measure.carry(F.col(name), across) for name, measure in carried.items()})
     )
+    results = {name: measure.result(F.col(f"carried_{name}"), within) for name, measure in measures.items()}
+    return attach(sliced, materialize(carries), [*keys, _SLICE]).withColumns(results).drop(*carried)

@@ -1,25 +1,54 @@
-"""Spark session settings that the jobs rely on."""
+"""Spark session settings that the jobs rely on, and the library's own tuning settings."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-# One tenant or drop may hold a third of all rows. Joins against a side that is too big to
-# broadcast depend on adaptive execution to split that key, even where this costs a shuffle.
-SKEW_SETTINGS = {
+SESSION_DEFAULTS = {
+    # One tenant or drop may hold a third of all rows. Joins against a side that is too big to
+    # broadcast depend on adaptive execution to split that key, even where this costs a shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, and reading thirty fields at once can produce one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
+@dataclass(frozen=True)
+class Setting:
+    """A whole number in the session's configuration. It changes how work is cut, never a result."""
+
+    key: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.key, str(self.default)))
+
+
+# Input files are parsed in blocks of about this size.
+BLOCK_BYTES = Setting("spark.tarebook.blockBytes", 1 << 20)
+# An export with more lines is written in parts, by several tasks.
+PART_LINES = Setting("spark.tarebook.partLines", 20_000)
+# A group up to this size is left to one task even if it holds most of a table.
+SMALL_GROUP_ROWS = Setting("spark.tarebook.smallGroupRows", 20_000)
+# Folders of a newly created tenant table; 0 means one for each core of the cluster.
+TENANT_BUCKETS = Setting("spark.tarebook.tenantBuckets", 0)
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own JVM."""
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Fill in the settings that the session leaves unset; explicit choices always stay."""
-    defaults = dict(SKEW_SETTINGS)
+    defaults = dict(SESSION_DEFAULTS)
     if is_single_process(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     for key, value in defaults.items():

@@ -1,0 +1,210 @@
+"""The history in an SQL database: Spark bulk-loads a staging table, and the database merges it.
+
+All tenants share one table, so a load is one statement however many tenants it has. Rows are
+matched on a digest of tenant and event id. That keeps the match exact in databases that ignore case
+or trailing spaces, and keeps apart tenants whose names would make the same table name.
+"""
+
+import re
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager, suppress
+from itertools import pairwise
+
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tarebook.columns import EVENT_KEY, ColumnList
+from tarebook.functions.naming import STAGING_SUFFIX
+from tarebook.history.store import tenant_totals, with_new_ids
+from tarebook.operators.schema import require_columns
+from tarebook.session import is_single_process
+from tarebook.storage.scratch import materialize, scratch_path
+
+CHUNK_ROWS = 2000
+CONNECTIONS = 8
+
+_KEY = "event_key"
+_KEY_PREFIXES = 16**4
+_LOAD_ATTEMPTS = 3
+
+
+def _quoted(name: str) -> str:
+    return f'"{name}"'
+
+
+class SqlHistory:
+    """A history table at a JDBC ``url``, in any database that knows standard ``MERGE``.
+
+    ``properties`` go to the JDBC connection. At most ``connections`` tasks use the database at once.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        url: str,
+        columns: ColumnList,
+        table: str = "weighing_history",
+        properties: Mapping[str, str] | None = None,
+        connections: int = CONNECTIONS,
+    ) -> None:
+        if not re.fullmatch(r"\w+(\.\w+)*", table):
+            raise ValueError(f"Not a plain table name: {table!r}")
+        self.spark, self.url, self.columns = spark, url, columns
+        self.table, self.staging = table, table + STAGING_SUFFIX
+        self.properties = dict(properties or {})
+        self.connections = connections
+
+    def exists(self, table: str | None = None) -> bool:
+        return bool(self._column_types(table or self.table))
+
+    def read(self) -> DataFrame:
+        return self._read(self.table).drop(_KEY)
+
+    def start_with(self, rows: DataFrame) -> None:
+        """Fill the table with stored rows, all or none of them, unless it already has any."""
+        if self.exists() and self._count(self.table):
+            return
+        names = ", ".join(self._stage(rows))
+        self._finish(f"INSERT INTO {self.table} ({names}) SELECT {names} FROM {self.staging}")
+
+    def merge(self, batch: DataFrame) -> DataFrame:
+        """Upsert a batch with unique keys, and return each tenant's staged, matched and inserted rows."""
+        require_columns(batch, [*EVENT_KEY, *self.columns.stored_names], "The batch")
+        stored = self.read() if self.exists() else self.spark.createDataFrame([], "tenant string, id bigint")
+        greatest_ids = materialize(stored.groupBy("tenant").agg(F.max("id").alias("id")))
+        names = self._stage(materialize(with_new_ids(batch, greatest_ids)))
+
+        same_event = f"target.{_quoted(_KEY)} = staged.{_quoted(_KEY)}"
+        lookup = self._read(
+            f'(SELECT staged.{_quoted(_KEY)}, staged."tenant", target."id" '
+            f"FROM {self.staging} staged LEFT JOIN {self.table} target ON {same_event}) lookup"
+        )
+        counts = materialize(
+            lookup.groupBy("tenant").agg(
+                F.count("*").alias("staged_rows"),
+                F.count("id").alias("matched_rows"),
+                F.count_if(F.isnull("id")).alias("inserted_rows"),
+            )
+        )
+        overwrites = (f"{_quoted(name)} = staged.{_quoted(name)}" for name in self.columns.stored_names)
+        self._finish(
+            f"MERGE INTO {self.table} target USING {self.staging} staged ON {same_event} "
+            f"WHEN MATCHED THEN UPDATE SET {', '.join(overwrites)} "
+            f"WHEN NOT MATCHED THEN INSERT ({', '.join(names)}) "
+            f"VALUES ({', '.join(f'staged.{name}' for name in names)})"
+        )
+        return counts
+
+    def merge_and_count(self, batch: DataFrame, tenants: DataFrame) -> DataFrame:
+        """Merge, and give each of the tenants its merge counts and its totals in the database afterwards."""
+        counts = self.merge(batch)
+        totals = tenant_totals(self.read()).selectExpr(
+            "tenant", "stored_rows AS history_rows", "unweighed_rows", "tonnes AS history_tonnes"
+        )
+        return materialize(
+            tenants.select("tenant").join(counts, "tenant", "left").join(totals, "tenant", "left").fillna(0)
+        )
+
+    def _stage(self, rows: DataFrame) -> list[str]:
+        """Replace the staging table with the rows, fit the target to it, and return its quoted columns.
+
+        A task whose executor is lost right after its commit is run again and loads its rows twice.
+        So the load is counted, and repeated if the count is off.
+        """
+        event_key = F.sha2(F.to_json(F.struct(*EVENT_KEY)), 256).alias(_KEY)
+        keyed = rows.select(event_key, "tenant", "id", *self.columns.stored_names)
+        expected = rows.count()
+        for _ in range(_LOAD_ATTEMPTS):
+            self._write(keyed.repartition(self.connections, _KEY), self.staging, "overwrite")
+            if self._count(self.staging) == expected:
+                self._fit_target(keyed)
+                return [_quoted(name) for name in keyed.columns]
+        raise RuntimeError(f"{self.staging} didn't receive exactly {expected} rows in {_LOAD_ATTEMPTS} attempts")
+
+    def _fit_target(self, keyed: DataFrame) -> None:
+        """Create the target if it is absent, or add the columns that it lacks. None is dropped or retyped."""
+        present = self._column_types(self.table)
+        if not present:
+            self._write(keyed.limit(0), self.table, "errorifexists")
+            index = f"{self.table.rpartition('.')[2]}_{_KEY}"
+            self._execute(f"CREATE UNIQUE INDEX {index} ON {self.table} ({_quoted(_KEY)})")
+            return
+        for name, sql_type in self._column_types(self.staging).items():
+            if name not in present:
+                self._execute(f"ALTER TABLE {self.table} ADD {_quoted(name)} {sql_type}")
+
+    def _finish(self, statement: str) -> None:
+        """Apply the staged rows and remove the staging table, both or neither."""
+        terminator = ";" if self.url.startswith("jdbc:sqlserver") else ""
+        self._execute(statement + terminator, f"DROP TABLE {self.staging}")
+
+    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
+        writer = rows.write.options(batchsize=CHUNK_ROWS, createTableColumnTypes=f"{_KEY} CHAR(64)")
+        writer.jdbc(self.url, table, mode, self.properties)
+
+    def _read(self, table: str) -> DataFrame:
+        """A table read in even ranges of the key digest, one for each connection."""
+        cuts = [f"{_KEY_PREFIXES * index // self.connections:04x}" for index in range(self.connections)]
+        ranges = [f"{_quoted(_KEY)} >= '{low}' AND {_quoted(_KEY)} < '{high}'" for low, high in pairwise([*cuts, "g"])]
+        return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=self.properties)
+
+    def _connect(self) -> closing[JavaObject]:
+        """A connection for the statements that Spark's JDBC source has no call for."""
+        jvm = self.spark.sparkContext._jvm
+        properties = jvm.java.util.Properties()
+        properties.putAll(self.properties)
+        return closing(jvm.java.sql.DriverManager.getConnection(self.url, properties))
+
+    def _execute(self, *statements: str) -> None:
+        with self._connect() as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
+
+    def _count(self, table: str) -> int:
+        with self._connect() as connection:
+            result = connection.createStatement().executeQuery(f"SELECT SUM(CAST(1 AS BIGINT)) FROM {table}")
+            result.next()
+            return result.getLong(1)
+
+    def _column_types(self, table: str) -> dict[str, str]:
+        """The database's own type for each column of a table; nothing if there is no such table."""
+        with self._connect() as connection:
+            try:
+                details = connection.createStatement().executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
+            except Py4JJavaError:
+                return {}
+            positions = range(1, details.getColumnCount() + 1)
+            return {details.getColumnName(position): _declared_type(details, position) for position in positions}
+
+
+def _declared_type(details: JavaObject, position: int) -> str:
+    name = details.getColumnTypeName(position).upper()
+    if name in ("DECIMAL", "NUMERIC"):
+        return f"{name}({details.getPrecision(position)},{details.getScale(position)})"
+    return "NVARCHAR(MAX)" if name == "NVARCHAR" else name
+
+
+@contextmanager
+def embedded_database(spark: SparkSession) -> Iterator[str]:
+    """The URL of a new Derby database inside this process, for trying the load without a server.
+
+    It opens no port, so only a session whose tasks run in this same process can use it.
+    """
+    folder = scratch_path(spark, "database").removeprefix("file:")
+    if not is_single_process(spark) or not folder.startswith("/"):
+        raise RuntimeError("An embedded database needs a local session; give the JDBC URL of a shared database")
+    spark.sparkContext.setSystemProperty("derby.stream.error.file", f"{folder}.log")
+    try:
+        yield f"jdbc:derby:/{folder.lstrip('/')};create=true"
+    finally:
+        # Derby reports a successful shutdown by raising.
+        with suppress(Py4JJavaError):
+            spark.sparkContext._jvm.java.sql.DriverManager.getConnection(f"jdbc:derby:/{folder.lstrip('/')};shutdown=true")

@@ -1 +1 @@
-"""Readers: Parquet tables, file stores, CSV files and JSON settings documents."""
+"""Readers: Parquet tables, file stores, CSV files, the tenants' inboxes and JSON settings documents."""

@@ -1,13 +1,16 @@
 """Single files on the shared file system, reachable from tasks as well as from job code."""
 
+import io
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
+from typing import BinaryIO
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
 _COPY_BYTES = 8 << 20
+_READ_AHEAD_BYTES = 64 << 10
 
 # URI schemes that Hadoop and Arrow spell differently.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -33,6 +36,7 @@ class Folder:
     """A folder given by a qualified path. Names are relative to it and may hold slashes."""
 
     def __init__(self, uri: str) -> None:
+        self.uri = uri
         scheme, _, rest = uri.partition(":")
         if uri.startswith("/"):
             self._files, self._root = fs.LocalFileSystem(), uri
@@ -42,16 +46,20 @@ class Folder:
             self._files, self._root = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
 
     def _path(self, name: str) -> str:
-        return f"{self._root}/{name}".rstrip("/")
+        """Names come from tenant settings, so a ``..`` in one is escaped and can't leave the folder."""
+        steps = ["%2E%2E" if step == ".." else step for step in name.split("/") if step not in ("", ".")]
+        return "/".join([self._root, *steps])
 
     def entries(self, name: str = "", recursive: bool = False) -> Iterator[tuple[str, fs.FileInfo]]:
         """The name and details of all that lies in a subfolder; nothing if it doesn't exist."""
-        selector = fs.FileSelector(self._path(name), allow_not_found=True, recursive=recursive)
-        for info in self._files.get_file_info(selector):
-            yield posixpath.relpath(info.path, self._root), info
+        path = self._path(name)
+        selector = fs.FileSelector(path, allow_not_found=True, recursive=recursive)
+        for details in self._files.get_file_info(selector):
+            yield posixpath.join(name, details.path[len(path) :].lstrip("/")), details
 
-    def details(self, name: str) -> fs.FileInfo:
-        return self._files.get_file_info(self._path(name))
+    def open(self, name: str) -> BinaryIO:
+        """A file for reading from any position."""
+        return io.BufferedReader(self._files.open_input_file(self._path(name)), _READ_AHEAD_BYTES)
 
     def stream(self, name: str) -> Iterator[bytes]:
         with self._files.open_input_stream(self._path(name), compression=None) as source:
@@ -84,14 +92,14 @@ class Folder:
         """Create a subfolder under a name that nothing else knows."""
         name = f"{prefix}-{uuid.uuid4().hex}"
         self._files.create_dir(self._path(name))
-        return PrivateFolder(name, self._files, self._path(name))
+        return PrivateFolder(f"{self.uri}/{name}", self._files, self._path(name))
 
 
 class PrivateFolder:
     """A folder that this process made for itself, and so may remove again."""
 
-    def __init__(self, name: str, files: fs.FileSystem, path: str) -> None:
-        self.name = name
+    def __init__(self, uri: str, files: fs.FileSystem, path: str) -> None:
+        self.uri = uri
         self._files, self._path = files, path
 
     def remove(self) -> None:

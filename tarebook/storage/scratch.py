@@ -3,6 +3,9 @@
 import atexit
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tarebook.session import is_single_process
 from tarebook.storage.filesystem import Folder, qualify
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -23,15 +28,26 @@ def _shared_folder(spark: SparkSession) -> str:
 @cache
 def _own_folder(shared: str) -> str:
     """This process's own subfolder of the shared one. It is removed when the process ends."""
-    parent = qualify(SparkSession.active(), shared)
-    private = Folder(parent).make_private("tarebook")
+    private = Folder(qualify(SparkSession.active(), shared)).make_private("tarebook")
     atexit.register(private.remove)
-    return f"{parent}/{private.name}"
+    return private.uri
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path that nothing has used yet and that lasts as long as this process."""
-    return f"{_own_folder(_shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    """A path that nothing has used yet. It lasts as long as this process or the enclosing scope."""
+    return f"{_scope_folder.get() or _own_folder(_shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch data made inside the block at its end, so a long stream doesn't pile it up."""
+    private = Folder(_own_folder(_shared_folder(spark))).make_private("scope")
+    token = _scope_folder.set(private.uri)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        private.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -42,5 +58,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

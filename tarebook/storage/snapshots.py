@@ -1,35 +1,37 @@
 """Parquet tables whose readers see the old state or the new one, never a mix.
 
 Spark's own overwrite deletes first and can't replace files that the same job reads. Here every
-write goes to a fresh folder, and a small numbered JSON file, written last, lists the folders that
-make up the table. A stop before that leaves the previous state in force. Nothing is ever deleted,
-so a DataFrame keeps showing the state it was read from. A table takes one writer at a time.
+write is an ordinary Parquet write to a fresh folder, and a small numbered JSON file, written last,
+lists the folders that make up the table. A stop before that leaves the previous state in force.
+Nothing is ever deleted, so a DataFrame keeps showing the state it was read from. A table takes one
+writer at a time.
 """
 
 import json
 import uuid
 import zlib
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tarebook.session import TENANT_BUCKETS
 from tarebook.storage.filesystem import Folder, qualify
-from tarebook.storage.scratch import materialize
 
 BUCKET = "tenant_bucket"
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One state of a table."""
+    """One state of a table. Number 0 is that of a table that has never been written."""
 
-    number: int
-    schema: dict
-    folders: list[str]
+    number: int = 0
+    schema: dict = field(default_factory=StructType().jsonValue)
+    folders: Sequence[str] = ()
     buckets: int | None = None
+    last_batch: int = -1
 
 
 class SnapshotTable:
@@ -40,50 +42,49 @@ class SnapshotTable:
         self.path = qualify(spark, path)
         self._folder = Folder(self.path)
 
-    def exists(self) -> bool:
-        return bool(self._snapshot_files())
+    @property
+    def snapshot(self) -> Snapshot:
+        names = [name for name, _ in self._folder.entries("snapshots") if name.endswith(".json")]
+        return Snapshot(**json.loads(self._folder.read(max(names)))) if names else Snapshot()
 
     @property
     def schema(self) -> StructType:
-        return StructType.fromJson(self._current().schema)
+        return StructType.fromJson(self.snapshot.schema)
+
+    def exists(self) -> bool:
+        return self.snapshot.number > 0
 
     def read(self) -> DataFrame:
-        snapshot = self._current()
+        snapshot = self.snapshot
         return self._read(snapshot, snapshot.folders)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's content, and return them as written."""
-        self._commit(rows.schema, [self._write(rows)])
+        self._commit(rows.schema, folders=[self._write(rows)])
         return self.read()
 
     def append(self, rows: DataFrame) -> None:
-        earlier = self._current().folders if self.exists() else []
-        self._commit(self._widened(rows.schema), [*earlier, self._write(rows)])
+        self._commit(self._widened(rows.schema), folders=[*self.snapshot.folders, self._write(rows)])
 
     def add_columns(self, schema: StructType) -> None:
         """Append the columns that the table lacks. Stored rows aren't rewritten; they read null."""
-        snapshot, wider = self._current(), self._widened(schema)
+        wider = self._widened(schema)
         if len(wider) > len(self.schema):
-            self._publish(replace(snapshot, number=snapshot.number + 1, schema=wider.jsonValue()))
+            self._commit(wider)
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Those of the rows whose key the table doesn't hold."""
-        return rows.join(self.read().select(*keys), list(keys), "left_anti") if self.exists() else rows
-
-    def _snapshot_files(self) -> list[str]:
-        return [name for name, _ in self._folder.entries("snapshots") if name.endswith(".json")]
-
-    def _current(self) -> Snapshot:
-        names = self._snapshot_files()
-        if not names:
-            raise FileNotFoundError(f"No table has been written at {self.path}")
-        return Snapshot(**json.loads(self._folder.read(max(names))))
+        if not self.exists():
+            return rows
+        return rows.join(self.read().select(*keys).distinct(), list(keys), "left_anti")
 
     def _widened(self, schema: StructType) -> StructType:
-        stored = self.schema if self.exists() else StructType()
-        return StructType([*stored, *(field for field in schema if field.name not in stored.names)])
+        stored = self.schema
+        return StructType([*stored, *(column for column in schema if column.name not in stored.names)])
 
     def _read(self, snapshot: Snapshot, folders: Sequence[str]) -> DataFrame:
+        if not snapshot.number:
+            raise FileNotFoundError(f"No table has been written at {self.path}")
         reader = self.spark.read.schema(StructType.fromJson(snapshot.schema))
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
@@ -92,11 +93,9 @@ class SnapshotTable:
         rows.write.partitionBy(*partition_columns).parquet(f"{self.path}/{folder}")
         return folder
 
-    def _commit(self, schema: StructType, folders: list[str], buckets: int | None = None) -> None:
-        number = self._current().number + 1 if self.exists() else 1
-        self._publish(Snapshot(number, schema.jsonValue(), folders, buckets))
-
-    def _publish(self, snapshot: Snapshot) -> None:
+    def _commit(self, schema: StructType, **changes: object) -> None:
+        earlier = self.snapshot
+        snapshot = replace(earlier, number=earlier.number + 1, schema=schema.jsonValue(), **changes)
         self._folder.write(f"snapshots/{snapshot.number:010d}.json", [json.dumps(asdict(snapshot)).encode()])
 
 
@@ -105,70 +104,68 @@ class TenantTable(SnapshotTable):
 
     A folder per tenant would mean millions of tiny files. Instead each tenant lives in one of a
     fixed number of bucket folders, and files are sorted by tenant so that Parquet statistics skip
-    its neighbours. A large tenant simply fills many files of its bucket. ``buckets`` counts only
-    when the table is created and defaults to the cluster's cores.
+    its neighbours. ``keys`` identify a row and start with the tenant; a large tenant is cut along
+    them into many files, written by many tasks.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
         super().__init__(spark, path)
-        self._initial_buckets = buckets or spark.sparkContext.defaultParallelism
+        self.keys = list(keys)
+        self._initial_buckets = TENANT_BUCKETS.of(spark) or spark.sparkContext.defaultParallelism
 
     @property
-    def buckets(self) -> int:
-        return self._current().buckets if self.exists() else self._initial_buckets
+    def buckets(self) -> range:
+        return range(self.snapshot.buckets or self._initial_buckets)
 
-    def with_bucket(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"crc32(binary(tenant)) % {self.buckets} AS {BUCKET}")
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(BUCKET, F.crc32(F.col("tenant").cast("binary")) % len(self.buckets))
 
-    def clustered(self, rows: DataFrame) -> DataFrame:
-        """Rows gathered by bucket for writing. Rebalancing splits a large bucket over many tasks."""
-        return self.with_bucket(rows).hint("rebalance", BUCKET).drop(BUCKET)
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """Rows in the table's order, in even ranges. Work per bucket and key needs no other shuffle."""
+        return self._with_bucket(rows).repartitionByRange(BUCKET, *self.keys)
 
     def buckets_of(self, rows: DataFrame) -> set[int]:
-        """The buckets in which the rows' tenants live: at most :attr:`buckets` numbers."""
-        return {row[BUCKET] for row in self.with_bucket(rows).select(BUCKET).distinct().collect()}
+        """The buckets in which the rows' tenants live: no more numbers than the table has buckets."""
+        return {row[BUCKET] for row in self._with_bucket(rows).select(BUCKET).distinct().collect()}
 
     def read_buckets(self, buckets: Collection[int]) -> DataFrame:
-        snapshot = self._current()
+        snapshot = self.snapshot
         return self._read(snapshot, [name for name in snapshot.folders if _bucket_in(name) in buckets])
 
     def read_tenant(self, tenant: str) -> DataFrame:
-        bucket = zlib.crc32(tenant.encode()) % self.buckets
+        bucket = zlib.crc32(tenant.encode()) % len(self.buckets)
         return self.read_buckets({bucket}).where(F.col("tenant") == tenant)
 
-    def read_tenants(self, tenants: DataFrame) -> DataFrame:
-        names = tenants.select("tenant")
-        return self.read_buckets(self.buckets_of(names)).join(names, "tenant", "left_semi")
-
     def overwrite(self, rows: DataFrame) -> DataFrame:
-        self.replace_buckets(range(self.buckets), self.clustered(rows))
+        self.replace_buckets(self.buckets, self.arranged(rows))
         return self.read()
 
-    def append(self, rows: DataFrame) -> None:
-        self.replace_buckets((), self.clustered(rows))
-
-    def replace_buckets(self, buckets: Collection[int], rows: DataFrame) -> None:
-        """Swap the content of some buckets for ``rows``, which are written without a shuffle."""
-        written = self._write(self.with_bucket(rows).sortWithinPartitions(BUCKET, "tenant"), BUCKET)
-        fresh = [name for name, _ in self._folder.entries(written) if f"/{BUCKET}=" in name]
-        earlier = self._current().folders if self.exists() else []
-        kept = [name for name in earlier if _bucket_in(name) not in buckets]
-        self._commit(self._widened(rows.schema), sorted(kept + fresh), self.buckets)
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        self.replace_buckets((), self.arranged(rows), batch_id)
 
-    def replace_where(self, scope: DataFrame, rows: DataFrame) -> None:
-        """Swap the stored rows that match a row of ``scope``, on all its columns, for ``rows``."""
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert rows, replacing stored ones with the same key. ``rows`` is evaluated repeatedly."""
         if not self.exists():
             self.append(rows)
             return
-        buckets = self.buckets_of(scope)
-        kept = self.read_buckets(buckets).join(scope, scope.columns, "left_anti")
-        self.replace_buckets(buckets, kept.unionByName(self.clustered(rows)))
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert rows, replacing all stored ones with the same key. The key includes the tenant."""
-        if self.exists():
-            rows = materialize(rows)
-        self.replace_where(rows.select(*keys), rows)
+        touched = self.buckets_of(rows)
+        kept = self.read_buckets(touched).join(rows.select(*self.keys), self.keys, "left_anti")
+        self.replace_buckets(touched, self.arranged(kept.unionByName(rows)))
+
+    def replace_buckets(self, buckets: Collection[int], arranged: DataFrame, batch_id: int | None = None) -> None:
+        """Swap the content of some buckets for :meth:`arranged` rows.
+
+        A stream's ``batch_id`` is recorded in the same step, so a repeated batch can be recognised.
+        """
+        written = self._write(arranged.sortWithinPartitions(BUCKET, *self.keys), BUCKET)
+        fresh = [name for name, _ in self._folder.entries(written) if f"/{BUCKET}=" in name]
+        earlier = self.snapshot
+        self._commit(
+            self._widened(arranged.drop(BUCKET).schema),
+            folders=[*(name for name in earlier.folders if _bucket_in(name) not in buckets), *sorted(fresh)],
+            buckets=len(self.buckets),
+            last_batch=earlier.last_batch if batch_id is None else batch_id,
+        )
 
 
 def _bucket_in(folder: str) -> int:
