@@ -9,6 +9,7 @@ from tarebook.columns import GROUP_NUMBER_SOURCE
 from tarebook.functions import fields
 
 RAW_EVENT_ID = "tapweightguid"
+RAW_GROUP_NO = GROUP_NUMBER_SOURCE.lower()
 WEIGHT_DECIMALS = 3
 
 # The record after the header is a lead-in, often a row of dashes. It is never data.
@@ -37,7 +38,7 @@ def raw_date() -> Column:
 
 
 def raw_group_no() -> Column:
-    return fields.integer(F.col(GROUP_NUMBER_SOURCE.lower()))
+    return fields.integer(F.col(RAW_GROUP_NO))
 
 
 @dataclass(frozen=True)

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from tarebook.columns import ColumnList
 from tarebook.feed.drops import Drops, raw_group_no
-from tarebook.feed.verdicts import base_faults
+from tarebook.feed.records import base_faults, has_base_fault
 from tarebook.functions import fields
-from tarebook.operators.joins import attach
 from tarebook.registry.ownership import is_foreign, with_owners
 from tarebook.registry.tenants import Registry, extra_columns
 from tarebook.storage.scratch import materialize
@@ -31,7 +30,7 @@ def _base_faults(drops: Drops, columns: ColumnList) -> DataFrame:
     reasons = base_faults(columns)
     findings = [_finding(column.source_name, reason, F.col(column.raw)) for column, reason in zip(columns, reasons)]
     return (
-        drops.body.where(F.isnotnull(F.coalesce(*reasons)))
+        drops.body.where(has_base_fault(columns))
         .select("drop_id", "row_no", F.inline(F.array(*findings)))
         .where(F.isnotnull("reason"))
         .withColumnRenamed("checked", "source_name")

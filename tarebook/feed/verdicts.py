@@ -9,13 +9,13 @@ with those runs, which is even however large one drop is and however often one i
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarebook.columns import GROUP_NUMBER_SOURCE, ColumnList
-from tarebook.feed.drops import Drops, in_body, newest_drop_first, raw_group_no
+from tarebook.columns import ColumnList
+from tarebook.feed.drops import RAW_GROUP_NO, Drops, in_body, newest_drop_first, raw_group_no
+from tarebook.feed.records import failing_readings, has_base_fault, typed_values
 from tarebook.functions import fields
 from tarebook.operators.joins import attach
 from tarebook.operators.picks import first_per_key
@@ -65,7 +65,7 @@ class JudgedDrops:
         """The typed, renamed records of accepted drops whose event id is present and not repeated."""
         runs = self.runs.where(is_accepted()).select("drop_id", "run_no", "kept_mask", "tenant", "modified_at")
         kept = self._records(runs).where(_is_kept())
-        return kept.select("drop_id", "row_no", "tenant", "modified_at", *_typed_values(self.registry.columns))
+        return kept.select("drop_id", "row_no", "tenant", "modified_at", *typed_values(self.registry.columns))
 
     def storable_rows(self) -> DataFrame:
         """The clean rows that belong in the history: all but those that weigh exactly 0."""
@@ -137,17 +137,6 @@ def _is_kept() -> Column:
     return F.getbit("kept_mask", _place_in_run()) == 1
 
 
-@cache
-def _typed_values(columns: ColumnList) -> list[Column]:
-    return [fields.read(F.col(column.raw), column).alias(column.stored) for column in columns]
-
-
-@cache
-def base_faults(columns: ColumnList) -> list[Column]:
-    """For each base column, why a raw record's field can't be stored there; null if it can."""
-    return [fields.fault(F.col(column.raw), column) for column in columns]
-
-
 def _wanted_readings(registry: Registry) -> Column:
     """The keys of the readings for those extras of a tenant that a drop's header lists."""
     listed = F.filter(extra_columns(), lambda extra: F.array_contains("header_names", extra.source_name))
@@ -170,16 +159,15 @@ def _kept_masks(drops: Drops, columns: ColumnList) -> DataFrame:
 
 def _field_findings(drops: Drops, registry: Registry) -> DataFrame:
     """Per drop and group number, whether a base field is bad and which readings of extras would fail."""
-    readings = registry.numeric_readings
+    fails = {f"fails_{index}": entry for index, entry in enumerate(failing_readings(registry).items())}
     flags = drops.rows.select(
-        "drop_id",
+        *("drop_id", RAW_GROUP_NO),
         in_body().alias("in_body"),
-        raw_group_no().alias("group_no"),
-        F.isnotnull(F.coalesce(*base_faults(registry.columns))).alias("bad_base"),
-        *(F.isnotnull(fields.fault(r.raw, r.column)).alias(f"fails_{index}") for index, r in enumerate(readings)),
+        has_base_fault(registry.columns).alias("bad_base"),
+        *(failing.alias(flag) for flag, (_, failing) in fails.items()),
     )
-    failed = F.array(*(F.when(F.bool_or(f"fails_{index}"), r.key) for index, r in enumerate(readings)))
-    return flags.groupBy("drop_id", "in_body", "group_no").agg(
+    failed = F.array(*(F.when(F.bool_or(flag), key) for flag, (key, _) in fails.items()))
+    return flags.groupBy("drop_id", "in_body", RAW_GROUP_NO).agg(
         F.count("*").alias("records"),
         F.bool_or("bad_base").alias("bad_base"),
         failed.cast("array<string>").alias("failed_readings"),
@@ -207,7 +195,7 @@ def _drop_settings(drops: Drops, registry: Registry) -> DataFrame:
 
 
 def _verdicts(drops: Drops, registry: Registry, masks: DataFrame) -> DataFrame:
-    needed = [GROUP_NUMBER_SOURCE, *(column.raw for column in registry.columns)]
+    needed = [RAW_GROUP_NO, *(column.raw for column in registry.columns)]
     require_columns(drops.rows, ["drop_id", "row_no", *needed], "The table of raw records")
     is_bad = F.col("bad_base") | F.arrays_overlap("failed_readings", "wanted_readings")
     checked = (
@@ -216,7 +204,7 @@ def _verdicts(drops: Drops, registry: Registry, masks: DataFrame) -> DataFrame:
         .groupBy("drop_id", "tenant", "modified_at", "not_read", "not_exportable")
         .agg(
             F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
-            F.bool_or(F.col("in_body") & is_foreign(F.col("group_no"))).alias("foreign_group"),
+            F.bool_or(F.col("in_body") & is_foreign(raw_group_no())).alias("foreign_group"),
             F.bool_or(F.col("in_body") & is_bad).alias("bad_value"),
         )
     )

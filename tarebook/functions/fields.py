@@ -4,6 +4,8 @@ A reader gives null for a missing or unreadable field and never raises, so one t
 stop another tenant's load. A value depends on its own field alone.
 """
 
+import re
+from collections.abc import Sequence
 from decimal import Decimal
 from functools import cache
 
@@ -26,13 +28,14 @@ def _whole_field(pattern: str) -> str:
 
 _NUMBER = _whole_field(r"[+-]?(?:\d++[.,]?+\d*+|[.,]\d++)(?:[eE][+-]?\d++)?")
 _YEAR = r"(?!0000)\d{4}"
-_DAY_FIRST_DATE = _whole_field(
-    rf"\d\d?\.\d\d?\.{_YEAR}(?: \d\d?:\d\d(?::\d\d)?)?|\d\d?/\d\d?/{_YEAR}|\d\d?-\d\d?-{_YEAR}"
+_CLOCK_AFTER_DATE = r"(?: \d\d?:\d\d(?::\d\d)?)?"
+_DATE = _whole_field(
+    rf"\d\d?\.\d\d?\.{_YEAR}{_CLOCK_AFTER_DATE}|\d\d?/\d\d?/{_YEAR}|\d\d?-\d\d?-{_YEAR}|{_YEAR}-\d\d-\d\d"
 )
-_ISO_DATE = _whole_field(rf"{_YEAR}-\d\d-\d\d")
-_DAY_MONTH_YEAR = _whole_field(r"(\d+)\D(\d+)\D(\d+).*")
+_DAY_MONTH_YEAR = _whole_field(r"(\d\d?)\D(\d\d?)\D(\d{4}).*")
 _TIME = _whole_field(r"\d++:\d++(?::.*)?")
 _PADDED_TIME = _whole_field(r"0*(\d{2,}):0*(\d{2,}).*")
+_TIDY_TIME = r"\A\d\d:\d\d(?::|\z)"
 _NO_TIME = _whole_field("(?i)nan")
 
 
@@ -59,46 +62,36 @@ def text(raw: Column) -> Column:
     return F.when(~raw.isin(_missing_tokens()), raw)
 
 
-def _nearest_double(raw: Column) -> Column:
-    return F.when(raw.rlike(_NUMBER), F.replace(raw, F.lit(","), F.lit("."))).cast("double")
-
-
 def number(raw: Column) -> Column:
     """A finite double, written with a decimal comma or point and an optional exponent."""
-    value = _nearest_double(raw)
+    value = _to_double(_if_like(raw, _NUMBER))
     return F.when(F.abs(value) < float("inf"), value)
 
 
-def _last_place_units(raw: Column, decimals: int) -> Column:
-    units = F.rint(_nearest_double(raw) * float(10**decimals))
-    return units.try_cast("bigint").try_cast(f"decimal({DECIMAL_DIGITS},0)")
-
-
 def decimal(raw: Column, decimals: int) -> Column:
     """The number as ``decimal(16, decimals)``, if it fits.
 
     The double is scaled first and then rounded half to even, so ``1,015`` at two places is 1.01.
     """
-    scaled_back = _last_place_units(raw, decimals) * F.lit(Decimal(10) ** -decimals)
-    return scaled_back.cast(f"decimal({DECIMAL_DIGITS},{decimals})")
+    return _to_decimal(_if_like(raw, _NUMBER), decimals)
 
 
 def integer(raw: Column) -> Column:
     """The number cut toward zero, if it fits 64 bits."""
-    value = _nearest_double(raw)
+    value = _to_double(_if_like(raw, _NUMBER))
     return F.when(value < 2.0**63, value.try_cast("bigint"))
 
 
 def date(raw: Column) -> Column:
     """A real day, written day first or as ``yyyy-MM-dd``. A clock time after it is dropped."""
-    year_first = F.regexp_replace(raw, _DAY_MONTH_YEAR, "$3-$2-$1")
-    return F.when(raw.rlike(_DAY_FIRST_DATE), year_first).when(raw.rlike(_ISO_DATE), raw).try_cast("date")
+    return _to_date(_if_like(raw, _DATE))
 
 
 def time(raw: Column) -> Column:
     """Hours and minutes as text, each padded to two digits. There is no range check."""
-    zero_led = F.concat(F.lit("0"), F.replace(F.ltrim(raw), F.lit(":"), F.lit(":0")))
-    return F.when(raw.rlike(_TIME), F.regexp_replace(zero_led, _PADDED_TIME, "$1:$2"))
+    zero_led = F.concat(F.lit("0"), F.replace(F.ltrim(_if_like(raw, _TIME)), F.lit(":"), F.lit(":0")))
+    padded = F.regexp_replace(zero_led, _PADDED_TIME, "$1:$2")
+    return F.when(raw.rlike(_TIDY_TIME), F.left(raw, F.lit(5))).otherwise(padded)
 
 
 def read(raw: Column, column: FeedColumn) -> Column:
@@ -108,6 +101,13 @@ def read(raw: Column, column: FeedColumn) -> Column:
     return {Kind.TEXT: text, Kind.DATE: date, Kind.TIME: time, Kind.INTEGER: integer}[column.kind](raw)
 
 
+def read_faultless(raw: Column, column: FeedColumn) -> Column:
+    """Like :func:`read`, for a field known to have no :func:`fault`; its form isn't matched again."""
+    if column.kind is Kind.NUMBER:
+        return _to_double(text(raw)) if column.decimals is None else _to_decimal(text(raw), column.decimals)
+    return _to_date(text(raw)) if column.kind is Kind.DATE else read(raw, column)
+
+
 def is_too_long(value: Column, max_length: int | None) -> Column:
     """Whether a text has more code points than allowed. Most are cleared by their byte count."""
     if max_length is None:
@@ -121,14 +121,52 @@ def fault(raw: Column, column: FeedColumn) -> Column:
     Missing values pass, except as integers and in columns that aren't nullable.
     """
     if column.kind is Kind.TEXT:
-        reason = F.when(is_too_long(raw, column.max_length) & is_present(raw), "too_long")
+        token_fits = column.max_length is None or column.max_length >= max(map(len, MISSING_TOKENS))
+        reason = F.when(is_too_long(raw if token_fits else text(raw), column.max_length), "too_long")
     elif column.kind is Kind.TIME:
         reason = F.when(~raw.rlike(_TIME) & ~is_missing_time(raw), "bad_time")
     elif column.kind is Kind.INTEGER:
         reason = F.when(F.isnull(integer(raw)), "bad_integer")
-    elif column.kind is Kind.DATE:
-        reason = F.when(F.isnull(date(raw)) & is_present(raw), "bad_date")
     else:
-        value = number(raw) if column.decimals is None else _last_place_units(raw, column.decimals)
-        reason = F.when(F.isnull(value) & is_present(raw), "bad_number")
+        reason = F.when(F.isnull(read(raw, column)) & is_present(raw), f"bad_{column.kind.value}")
     return reason if column.nullable else reason.when(F.isnull(read(raw, column)), "missing_value")
+
+
+def all_ordinary(typed_fields: Sequence[tuple[Column, FeedColumn]]) -> Column:
+    """Whether numbers, dates and times are all missing or written in an everyday form that is surely readable.
+
+    One match over the joined fields clears nearly every record, which spares reading each of them.
+    """
+    missing = "|".join(map(re.escape, MISSING_TOKENS))
+    pattern = ";".join(f"(?:{_everyday_form(column)}|{missing})" for _, column in typed_fields)
+    return F.concat_ws(";", *(F.coalesce(raw, F.lit("")) for raw, _ in typed_fields)).rlike(rf"\A{pattern}\z")
+
+
+def _everyday_form(column: FeedColumn) -> str:
+    if column.kind is Kind.TIME:
+        return r"\d++:\d++(?::\d++)?"
+    if column.kind is Kind.DATE:
+        day, month = r"(?:1\d|2[0-8]|0?[1-9])", r"(?:1[0-2]|0?[1-9])"
+        return (
+            rf"{day}(?:\.{month}\.{_YEAR}{_CLOCK_AFTER_DATE}|/{month}/{_YEAR}|-{month}-{_YEAR})"
+            rf"|{_YEAR}-(?=\d\d-\d\d){month}-{day}"
+        )
+    safe_digits = DECIMAL_DIGITS - 1 - (column.decimals or 0)
+    return rf"-?(?=[.,]?\d)\d{{0,{safe_digits}}}+(?:[.,]\d*+)?"
+
+
+def _if_like(raw: Column, pattern: str) -> Column:
+    return F.when(raw.rlike(pattern), raw)
+
+
+def _to_double(numeral: Column) -> Column:
+    return F.replace(numeral, F.lit(","), F.lit(".")).try_cast("double")
+
+
+def _to_decimal(numeral: Column, decimals: int) -> Column:
+    units = F.rint(_to_double(numeral) * float(10**decimals)).try_cast("bigint")
+    return (units * F.lit(Decimal(10) ** -decimals)).try_cast(f"decimal({DECIMAL_DIGITS},{decimals})")
+
+
+def _to_date(written: Column) -> Column:
+    return F.regexp_replace(written, _DAY_MONTH_YEAR, "$3-$2-$1").try_cast("date")

@@ -7,6 +7,8 @@ per job, so lines are built from expressions instead, and one job serves all ten
 import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -89,7 +91,8 @@ class CsvSpelling(Spelling):
     def text(self, value: Column) -> Column:
         quote = F.lit('"')
         quoted = F.concat(quote, F.replace(value, quote, F.lit('""')), quote)
-        return F.when(value.rlike(r'[;"\r\n]'), quoted).otherwise(value)
+        needs_quotes = reduce(or_, (value.contains(special) for special in ';"\r\n'))
+        return F.when(needs_quotes, quoted).otherwise(value)
 
     def rounded(self, fixed: Column, decimals: int) -> Column:
         return F.regexp_replace(fixed, r"(?<=\d)0+\z", "") if decimals else F.concat(fixed, F.lit(".0"))
@@ -119,11 +122,11 @@ class JsonSpelling(Spelling):
         return F.concat(self.text(name), F.lit(":"), F.coalesce(spelled, F.lit("null")))
 
     def line(self, *parts: Column) -> Column:
-        return _let(F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}")), self._escape_controls)
+        return F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}"))
 
     @staticmethod
-    def _escape_controls(line: Column) -> Column:
-        """Control characters can only stand inside strings, so one test per line finds them all."""
+    def escape_controls(line: Column) -> Column:
+        """Finish a line. Control characters can only stand inside strings, so one test finds them all."""
         escapes = F.lit(_CONTROL_ESCAPES)
         codes = F.sequence(F.lit(0), F.lit(len(_CONTROL_ESCAPES) - 1))
         escaped = F.aggregate(codes, line, lambda done, code: F.replace(done, F.char(code), escapes[code]))

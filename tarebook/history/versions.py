@@ -9,7 +9,7 @@ from tarebook.columns import EVENT_ID, EVENT_KEY, ColumnList
 from tarebook.feed.drops import DROP_ORDER, newest_drop_first
 from tarebook.functions.spelling import plain
 from tarebook.operators.picks import first_per_key
-from tarebook.operators.windows import Following, Previous, over_groups, row_number
+from tarebook.operators.windows import Following, Groups, Previous, row_number
 from tarebook.storage.scratch import materialize
 
 
@@ -30,12 +30,14 @@ def newest_versions(versions: DataFrame) -> DataFrame:
 
 def version_periods(history: DataFrame, incoming: DataFrame, columns: ColumnList) -> DataFrame:
     """Every version that differs from the one before it, numbered and with its period of validity."""
-    content = F.struct(*_value_names(columns))
-    rows = materialize(all_versions(history, incoming, _value_names(columns)))
-    compared = over_groups(rows, EVENT_KEY, DROP_ORDER, earlier=Previous(content))
-    changes = materialize(compared.where(~content.eqNullSafe(F.col("earlier"))).drop("earlier"))
-    periods = over_groups(
-        changes, EVENT_KEY, DROP_ORDER, version_no=row_number(), valid_to=Following(F.col("modified_at"))
+    content = F.col("content")
+    rows = all_versions(history, incoming, _value_names(columns)).select(
+        *EVENT_KEY, *DROP_ORDER, F.struct(*_value_names(columns)).alias("content")
+    )
+    events = Groups(rows, EVENT_KEY)
+    changes = events.over(rows, DROP_ORDER, earlier=Previous(content)).where("NOT content <=> earlier")
+    periods = events.over(
+        changes.drop("earlier"), DROP_ORDER, version_no=row_number(), valid_to=Following(F.col("modified_at"))
     )
     return periods.select(
         *EVENT_KEY,
@@ -44,7 +46,7 @@ def version_periods(history: DataFrame, incoming: DataFrame, columns: ColumnList
         F.col("modified_at").alias("valid_from"),
         "valid_to",
         F.isnull("valid_to").alias("is_current"),
-        *_value_names(columns),
+        "content.*",
     )
 
 

@@ -83,16 +83,28 @@ def row_number() -> Measure:
     return RunningSum(F.lit(1))
 
 
-def over_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
-    """Add a column per measure, computed per ``keys`` in ascending ``order``, nulls first.
+class Groups:
+    """The groups of a table by ``keys``. Creating this runs a job that counts them, over those columns only."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        self.keys = keys
+        self._crowded = _crowded_groups(rows, keys)
+
+    def over(self, rows: DataFrame, order: Sequence[str], **measures: Measure) -> DataFrame:
+        """Add a column per measure to the counted rows, or to some of them.
 
-    ``order`` must be unique within a group. Counting the groups runs a job over the key columns.
-    """
-    crowded = _crowded_groups(rows, keys)
-    if crowded is None:
-        return _whole_groups(rows, keys, order, measures)
-    ordinary = _whole_groups(attach(rows, crowded, keys, "left_anti"), keys, order, measures)
-    return ordinary.unionByName(_sliced_groups(attach(rows, crowded, keys, "left_semi"), keys, order, measures))
+        Measures run in ascending ``order``, nulls first, which must be unique within a group.
+        """
+        if self._crowded is None:
+            return _whole_groups(rows, self.keys, order, measures)
+        ordinary, crowded = (attach(rows, self._crowded, self.keys, how) for how in ("left_anti", "left_semi"))
+        sliced = _sliced_groups(crowded, self.keys, order, measures)
+        return _whole_groups(ordinary, self.keys, order, measures).unionByName(sliced)
+
+
+def over_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
+    """Add a column per measure, computed per ``keys`` in ascending ``order``."""
+    return Groups(rows, keys).over(rows, order, **measures)
 
 
 def _crowded_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -127,4 +139,4 @@ def _sliced_groups(
         .withColumns({name: measure.carry(F.col(name), across) for name, measure in carried.items()})
     )
     results = {name: measure.result(F.col(f"carried_{name}"), within) for name, measure in measures.items()}
-    return attach(sliced, materialize(carries), [*keys, _SLICE]).withColumns(results).drop(*carried)
+    return attach(sliced, materialize(carries), [*keys, _SLICE]).withColumns(results).drop(_SLICE, *carried)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tarebook.feed.drops import Drops
 from tarebook.feed.verdicts import JudgedDrops, judge
+from tarebook.operators.concurrency import side_by_side
 from tarebook.plans.workspace import Workspace
 from tarebook.registry.tenants import Registry
 from tarebook.sources.settings import apply_documents
@@ -18,8 +19,11 @@ def load_drops(drops: Drops, registry: Registry, workspace: Workspace) -> Judged
     Every stored row remembers its drop, so drops may be loaded in any order and any number of times.
     """
     judged = judge(drops, registry)
-    workspace.history.merge(judged.storable_rows())
-    workspace.quarantine.update(judged)
+    side_by_side(
+        drops.files.sparkSession,
+        lambda: workspace.history.merge(judged.storable_rows()),
+        lambda: workspace.quarantine.update(judged),
+    )
     return judged
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tarebook.feed.verdicts import JudgedDrops, is_accepted, judge
 from tarebook.functions import naming
+from tarebook.operators.concurrency import side_by_side
 from tarebook.operators.joins import attach
 from tarebook.operators.picks import first_per_key
 from tarebook.plans.workspace import Workspace
@@ -80,9 +81,16 @@ class InboxRun:
         return Intake(claimed, judge(drops, self.registry))
 
     def publish(self, intake: Intake) -> DataFrame:
-        """Store, deliver and archive the accepted files, and return those for which all of it worked."""
-        self.store(intake)
-        return self.archive(self.deliver(intake))
+        """Store, report, export and archive the accepted files, and return those for which all of it worked."""
+
+        def store_and_report() -> DataFrame:
+            self.store(intake)
+            return self.report(intake)
+
+        receipts = side_by_side(intake.files.sparkSession, store_and_report, lambda: self.export(intake))
+        reports, exports = (written.where(F.isnull("error")) for written in receipts)
+        exported = intake.files.join(exports.select("drop_id", "export_name", "kept_rows"), "drop_id")
+        return self.archive(exported.join(reports, "tenant", "left_semi"))
 
     def store(self, intake: Intake) -> None:
         """Upsert the accepted files. Their drop ids mean nothing outside this run and aren't kept."""
@@ -101,12 +109,6 @@ class InboxRun:
         history = self.workspace.history.read_around(loaded)
         return publish_reports(history, self.registry.recipients.join(loaded, "tenant"), self.workspace.deliveries)
 
-    def deliver(self, intake: Intake) -> DataFrame:
-        """Export and report, and return the files for which both were written."""
-        exports, reports = (step(intake).where(F.isnull("error")) for step in (self.export, self.report))
-        exported = intake.files.join(exports.select("drop_id", "export_name", "kept_rows"), "drop_id")
-        return exported.join(reports, "tenant", "left_semi")
-
     def archive(self, delivered: DataFrame) -> DataFrame:
         """Copy delivered files to the archive, once each, then enter the copied ones in the ledger."""
         files = materialize(delivered.withColumn("path", naming.archive_path("file_path")))

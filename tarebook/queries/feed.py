@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarebook.feed import accounting, faults, parsing, profiles
 from tarebook.feed.verdicts import judge, verdicts
+from tarebook.operators.concurrency import side_by_side
 from tarebook.queries.outputs import output_folder
 from tarebook.sources.tables import Tables
 from tarebook.storage.snapshots import SnapshotTable
@@ -35,8 +36,11 @@ def quarantine_records(spark: SparkSession, data_dir: str, output: str | None =
     """Write publishable and withheld records apart, and return each withheld one with its reason."""
     tables, output = Tables(spark, data_dir), output_folder(spark, output)
     judged = judge(tables.backlog, tables.registry)
-    SnapshotTable(spark, f"{output}/publishable_records").overwrite(judged.clean_rows())
-    withheld = SnapshotTable(spark, f"{output}/withheld_records").overwrite(judged.withheld_records())
+    withheld, _ = side_by_side(
+        spark,
+        lambda: SnapshotTable(spark, f"{output}/withheld_records").overwrite(judged.withheld_records()),
+        lambda: SnapshotTable(spark, f"{output}/publishable_records").overwrite(judged.clean_rows()),
+    )
     return withheld.select("drop_id", "row_no", "tenant", "reason", "tapweightguid", "parconcern", "tappaino")
 
 

@@ -41,7 +41,7 @@ def figures_after_each_drop(history: DataFrame, judged: JudgedDrops) -> DataFram
     booked out at the drop that replaces it, and the figures are running sums of those bookings.
     """
     drop = F.struct(*DROP_ORDER)
-    versions = materialize(all_versions(history, judged.storable_rows(), waste.REPORT_INPUTS))
+    versions = all_versions(history, judged.storable_rows(), waste.REPORT_INPUTS)
     spans = over_groups(versions, EVENT_KEY, DROP_ORDER, replaced_by=Following(drop))
     booked_in, booked_out = drop.withField("sign", F.lit(1)), F.col("replaced_by").withField("sign", F.lit(-1))
     bookings = (

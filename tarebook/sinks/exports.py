@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tarebook.columns import ColumnList
 from tarebook.feed.drops import DROP_ORDER
+from tarebook.feed.records import typed_values
 from tarebook.feed.verdicts import JudgedDrops
 from tarebook.functions import fields, naming
-from tarebook.functions.spelling import CSV, SPELLINGS, Spelling
+from tarebook.functions.spelling import CSV, JSON, SPELLINGS, Spelling
 from tarebook.functions.sums import total_as_double
 from tarebook.operators.joins import attach
 from tarebook.operators.windows import over_groups, row_number
@@ -68,18 +69,24 @@ def export_lines(judged: JudgedDrops, plans: DataFrame, formats: tuple[str, ...]
     A JSON file is one array: ``[`` or a comma leads each record, and a last line closes it.
     """
     plans = plans.where(F.col("file_format").isin(*formats))
-    records = judged.numbered_records(plans.select(*_FILE, "file_format", "shown", "extras"))
     is_csv = F.col("file_format") == "csv"
-    lead = F.when(is_csv, "").when(F.col("line_no") == 1, "[").otherwise(",")
-    record = F.coalesce(
+    body = F.coalesce(
         *(F.when(F.col("file_format") == name, _record_line(judged.registry, SPELLINGS[name])) for name in formats)
     )
+    array_item = F.concat(F.when(F.col("line_no") == 1, "[").otherwise(","), JSON.escape_controls(F.col("body")))
+    layout = ["file_format", "shown", "extras"]
+    records = (
+        judged.numbered_records(plans.select(*_FILE, *layout))
+        .select(*_FILE, *layout, "line_no", *_values(judged.registry))
+        .select(*_FILE, "file_format", "line_no", body.alias("body"))
+        .select(*_FILE, "line_no", F.when(is_csv, F.col("body")).otherwise(array_item).alias("line"))
+    )
     frames = plans.select(
         *_FILE,
         F.when(is_csv, 0).otherwise(F.col("last_line_no")).alias("line_no"),
         F.when(is_csv, CSV.header(F.col("names"))).otherwise("]").alias("line"),
     )
-    return records.select(*_FILE, "line_no", F.concat(lead, record).alias("line")).unionByName(frames)
+    return records.unionByName(frames)
 
 
 def write_exports(judged: JudgedDrops, plans: DataFrame, root: str) -> DataFrame:
@@ -144,28 +151,37 @@ def deliver_history(history: DataFrame, registry: Registry, root: str, piece_row
 
     path = F.concat("destination", F.format_string(PIECE_NAME, "piece_no"))
     file = [path.alias("path"), "charset", F.lit(piece_rows).alias("last_line_no")]
-    record = CSV.line(*_base_fields(registry.columns, CSV, typed=True))
+    record = CSV.line(*_base_fields(registry.columns, CSV))
     records = rows.join(recipients, "tenant").select(*file, "line_no", record.alias("line"))
     require_written(write_lines(records.union(pieces.select(*file, F.lit(0), "header")), root))
     return pieces.select(*totals.columns, "header")
 
 
+def _values(registry: Registry) -> list[Column]:
+    """A record's typed base values, and as ``extra_<n>`` each reading that its tenant wants."""
+    wanted = F.col("extras")["reading"]
+    extras = (
+        F.when(F.array_contains(wanted, reading.key), fields.read_faultless(reading.raw, reading.column))
+        for reading in registry.readings
+    )
+    return [*typed_values(registry.columns), *(value.alias(f"extra_{index}") for index, value in enumerate(extras))]
+
+
 @cache
-def _base_fields(columns: ColumnList, spelling: Spelling, typed: bool) -> list[Column]:
-    """The field for each base column of a typed row or a raw record; null where it isn't ``shown``."""
-    parts = []
-    for index, column in enumerate(columns):
-        value = F.col(column.stored) if typed else fields.read(F.col(column.raw), column)
-        field = spelling.field(F.lit(column.output_name), spelling.value(value, column))
-        parts.append(F.when(F.get("shown", index), field))
-    return parts
+def _base_fields(columns: ColumnList, spelling: Spelling) -> list[Column]:
+    """The field for each base column of a typed row; null where it isn't ``shown``."""
+    spelled = (
+        spelling.field(F.lit(column.output_name), spelling.value(F.col(column.stored), column)) for column in columns
+    )
+    return [F.when(F.get("shown", index), field) for index, field in enumerate(spelled)]
 
 
 def _record_line(registry: Registry, spelling: Spelling) -> Column:
-    spelled = {r.key: spelling.value(fields.read(r.raw, r.column), r.column) for r in registry.readings}
-
     def extra_field(extra: Column) -> Column:
-        choices = (F.when(extra["reading"] == key, value) for key, value in spelled.items())
+        choices = (
+            F.when(extra["reading"] == reading.key, spelling.value(F.col(f"extra_{index}"), reading.column))
+            for index, reading in enumerate(registry.readings)
+        )
         return spelling.field(extra["name"], F.coalesce(*choices, F.lit(None).cast("string")))
 
-    return spelling.line(*_base_fields(registry.columns, spelling, typed=False), F.transform("extras", extra_field))
+    return spelling.line(*_base_fields(registry.columns, spelling), F.transform("extras", extra_field))
