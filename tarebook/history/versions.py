@@ -10,7 +10,6 @@ from tarebook.feed.drops import DROP_ORDER, newest_drop_first
 from tarebook.functions.spelling import plain
 from tarebook.operators.picks import first_per_key
 from tarebook.operators.windows import Following, Groups, Previous, row_number
-from tarebook.storage.scratch import materialize
 
 
 def _value_names(columns: ColumnList) -> list[str]:
@@ -76,12 +75,12 @@ def changed_values(history: DataFrame, incoming: DataFrame, columns: ColumnList)
 def zeroed_but_stored(history: DataFrame, clean_rows: DataFrame) -> DataFrame:
     """Events whose newest version weighs 0, so that an earlier version stays in the history."""
     version, drop = F.struct(*DROP_ORDER, "paino", "pvm"), F.struct(*DROP_ORDER)
-    weightless = F.col("paino").eqNullSafe(0)
+    is_stored = F.isnull("drop_id") | ~F.col("paino").eqNullSafe(0)
     return (
         all_versions(history, clean_rows, ["paino", "pvm"])
         .groupBy(*EVENT_KEY)
-        .agg(F.max_by(version, drop).alias("newest"), F.max_by(version, F.when(~weightless, drop)).alias("stale"))
-        .where("newest.paino = 0 AND stale IS NOT NULL")
+        .agg(F.max_by(version, drop).alias("newest"), F.max_by(version, F.when(is_stored, drop)).alias("stale"))
+        .where("newest.paino = 0 AND newest.drop_id IS NOT NULL AND stale IS NOT NULL")
         .selectExpr(
             *EVENT_KEY,
             "newest.drop_id AS zeroed_drop_id",

@@ -53,7 +53,7 @@ def list_malformed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_inbox_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, unmapped and repeated columns in the header of every pending file."""
     tables = Tables(spark, data_dir)
-    return inboxes.header_findings(tables.inbox, tables.registry)
+    return inboxes.header_findings(tables.inbox, tables.registry).drop("file_path")
 
 
 def reconcile_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

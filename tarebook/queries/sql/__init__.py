@@ -15,6 +15,10 @@ def stated_queries() -> list[str]:
 
 
 def statement(name: str) -> str:
-    """The complete SQL for a job, or for a step."""
-    text = _FOLDER.joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"@(\w+)", lambda step: "\n" + statement(f"steps/{step[1]}"), text).rstrip()
+    """The complete SQL for a job."""
+    return complete(_FOLDER.joinpath(f"{name}.sql").read_text(encoding="utf-8").rstrip())
+
+
+def complete(text: str) -> str:
+    """SQL with each ``@name`` replaced by that step."""
+    return re.sub(r"@(\w+)", lambda step: "\n" + statement(f"steps/{step[1]}"), text)

@@ -4,6 +4,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+# These can only be chosen before a session starts. The jobs build many plans, often the same ones.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 SESSION_DEFAULTS = {
     # One tenant or drop may hold a third of all rows. Joins against a side that is too big to
     # broadcast depend on adaptive execution to split that key, even where this costs a shuffle.
@@ -59,5 +66,4 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def open_session(app_name: str = "tarebook") -> SparkSession:
     """The session for a command-line run. Master and resources come from ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    return configure(builder.getOrCreate())
+    return configure(SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS).getOrCreate())

@@ -77,6 +77,11 @@ class FolderStore(FileStore):
         self.spark = spark
         self.root = qualify(spark, root)
 
+    def require_root(self) -> None:
+        """A tenant's folder may be absent, but a mistyped root mustn't pass for a day without files."""
+        if not Folder(self.root).exists():
+            raise FileNotFoundError(f"There is no folder {self.root}")
+
     def files(self) -> DataFrame:
         root = self.spark.range(1, numPartitions=1).select(F.lit("").alias("folder"))
         top = materialize(self._entries(root, recursive=False))

@@ -88,8 +88,8 @@ def header_findings(inbox: FileStore, registry: Registry) -> DataFrame:
     return (
         pending.join(headers, "file_id")
         .join(wanted, "tenant")
-        .select("tenant", "file_id", F.inline(F.array(*findings)))
-        .select("tenant", "file_id", "finding", F.explode("names").alias("column_name"), "severity")
+        .select("tenant", "file_id", "file_path", F.inline(F.array(*findings)))
+        .select("tenant", "file_id", "file_path", "finding", F.explode("names").alias("column_name"), "severity")
     )
 
 
