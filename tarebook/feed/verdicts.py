@@ -197,20 +197,20 @@ def _drop_settings(drops: Drops, registry: Registry) -> DataFrame:
 def _verdicts(drops: Drops, registry: Registry, masks: DataFrame) -> DataFrame:
     needed = [RAW_GROUP_NO, *(column.raw for column in registry.columns)]
     require_columns(drops.rows, ["drop_id", "row_no", *needed], "The table of raw records")
+    evidence = _field_findings(drops, registry).unionByName(masks, allowMissingColumns=True)
     is_bad = F.col("bad_base") | F.arrays_overlap("failed_readings", "wanted_readings")
     checked = (
         _drop_settings(drops, registry)
-        .join(_field_findings(drops, registry), "drop_id", "left")
+        .join(evidence, "drop_id", "left")
         .groupBy("drop_id", "tenant", "modified_at", "not_read", "not_exportable")
         .agg(
             F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
             F.bool_or(F.col("in_body") & is_foreign(raw_group_no())).alias("foreign_group"),
             F.bool_or(F.col("in_body") & is_bad).alias("bad_value"),
+            F.sum(F.bit_count("kept_mask")).alias("survivors"),
+            F.min("run_no").alias("first_run_no"),
         )
     )
-    survivors = masks.groupBy("drop_id").agg(
-        F.sum(F.bit_count("kept_mask")).alias("survivors"), F.min("run_no").alias("first_run_no")
-    )
     verdict = F.coalesce(
         "not_read",
         F.when(F.col("records") == 0, "no_data"),
@@ -221,8 +221,7 @@ def _verdicts(drops: Drops, registry: Registry, masks: DataFrame) -> DataFrame:
         .otherwise(ACCEPTED),
     )
     return (
-        attach(checked, survivors, ["drop_id"], "left")
-        .withColumn("verdict", verdict)
+        checked.withColumn("verdict", verdict)
         .withColumn("kept_rows", F.when(is_accepted(), F.col("survivors")).otherwise(0))
         .select("drop_id", "tenant", "modified_at", "records", "verdict", "kept_rows", "first_run_no")
     )

@@ -9,7 +9,6 @@ from tarebook.columns import EVENT_ID, EVENT_KEY
 from tarebook.feed.drops import RAW_EVENT_ID, Drops
 from tarebook.functions import fields
 from tarebook.functions.sums import total, total_as_double
-from tarebook.operators.joins import attach
 from tarebook.registry.ownership import is_foreign, with_owners
 from tarebook.storage.scratch import materialize
 

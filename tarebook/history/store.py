@@ -1,56 +1,54 @@
 """All tenants' weighings in one typed Parquet table, with the newest version of each event."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarebook.columns import EVENT_ID, EVENT_KEY, ColumnList
-from tarebook.feed.drops import DROP_ORDER, newest_drop_first
+from tarebook.feed.drops import DROP_ORDER
 from tarebook.functions import fields
 from tarebook.functions.sums import total_as_double
 from tarebook.history.versions import newest_versions
 from tarebook.operators.schema import require_columns
-from tarebook.operators.windows import RunningSum, over_groups
+from tarebook.operators.windows import Groups, RunningSum
 from tarebook.storage.scratch import materialize
-from tarebook.storage.snapshots import BUCKET, SnapshotTable, TenantTable
+from tarebook.storage.snapshots import SnapshotTable, TenantTable
+
+# The merge that wrote a row (0 for opening rows), and that which wrote the version it replaces.
+_LINEAGE = {"merge_no": "int", "replaces": "int"}
 
 
 class HistoryStore:
     """One row per tenant and event id, divided by tenant.
 
     A row has the surrogate ``id``, the base columns, and the ``modified_at`` and ``drop_id`` of the
-    drop that wrote it. ``opening`` holds rows kept elsewhere so far: until the store is first
-    written it reads as those rows, and the first write takes them over.
+    drop that wrote it. A merge appends only the rows that it inserts or updates, and readers leave out
+    the versions that these replace. Now and then a merge rewrites the table without those.
+
+    ``opening`` holds rows kept elsewhere so far: until the store is first written it reads as those
+    rows, and the first write takes them over.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, columns: ColumnList, opening: DataFrame | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, columns: ColumnList, opening: DataFrame | None = None) -> None:
         self.columns = columns
         self.table = TenantTable(spark, path, EVENT_KEY)
         self.refused = SnapshotTable(spark, f"{path}/refused")
-        self._opening = spark.createDataFrame([], self.schema) if opening is None else opening
-
-    @property
-    def _types(self) -> dict[str, str]:
-        base = {column.stored: column.sql_type for column in self.columns}
-        identity = {"tenant": "string", "id": "bigint", EVENT_ID: "string"}
-        return {**identity, **base, "modified_at": "timestamp_ntz", "drop_id": "bigint"}
+        self._opening = spark.createDataFrame([], "tenant string") if opening is None else opening
 
-    @property
-    def schema(self) -> StructType:
-        return StructType.fromDDL(", ".join(f"`{name}` {sql_type}" for name, sql_type in self._types.items()))
-
-    def read(self) -> DataFrame:
-        return self._read(self.table.buckets)
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The whole history, or at least the rows of some of the table's buckets."""
+        return self._current(buckets).drop(*_LINEAGE)
 
     def read_tenant(self, tenant: str) -> DataFrame:
         """One tenant's rows, read from its own bucket only."""
-        return self.table.read_tenant(tenant).drop("action")
+        return self.read({self.table.bucket_of(tenant)}).where(F.col("tenant") == tenant)
 
-    def read_around(self, tenants: DataFrame) -> DataFrame:
-        """The rows of all buckets in which the tenants live, their neighbours' included."""
-        return self._read(self.table.buckets_of(tenants))
+    def read_with_actions(self, merge_no: int) -> DataFrame:
+        """The whole history, with whether a merge ``inserted``, ``updated`` or ``kept`` each row."""
+        action = F.when(F.col("merge_no") != merge_no, "kept").when(F.isnull("replaces"), "inserted")
+        return self._current().withColumn("action", action.otherwise("updated")).drop(*_LINEAGE)
 
     def create(self, enforce_columns: bool = True) -> None:
         """Write the store from its opening rows, unless it exists.
@@ -60,52 +58,65 @@ class HistoryStore:
         """
         if self.table.exists():
             return
-        rows = self.read()
+        rows = self._current()
         if enforce_columns:
             checked = rows.withColumn("refused_for", self._violations())
-            self.refused.overwrite(checked.where("refused_for != ''"))
+            self.refused.overwrite(checked.where("refused_for != ''").drop(*_LINEAGE))
             rows = checked.where("refused_for = ''").drop("refused_for")
         self.table.overwrite(rows)
 
     def widen(self) -> None:
         """Add the base columns that the stored table lacks. No row is rewritten; old ones read null."""
         if self.table.exists():
-            self.table.add_columns(self.schema)
+            columns = (f"`{name}` {sql_type}" for name, sql_type in self._types().items())
+            self.table.add_columns(StructType.fromDDL(", ".join(columns)))
 
-    def merge(self, incoming: DataFrame) -> DataFrame:
-        """Upsert rows by tenant and event id, and return the whole history with each row's ``action``.
+    def merge(self, incoming: DataFrame) -> int:
+        """Upsert rows by tenant and event id in one step, and return the number of this merge.
 
         The newest version of an event overwrites all base columns, nulls included, and keeps the
-        stored ``id``; an older one changes nothing. A new event gets an id above its tenant's
-        others. Nothing is deleted, so merging the same rows again changes no value. Only the
-        buckets of the incoming tenants are rewritten, and their rows are shuffled once.
+        stored ``id``; an older one changes nothing. New events count on from their tenant's greatest
+        id. Nothing is deleted, so merging the same rows again changes no value.
         """
         require_columns(incoming, [*EVENT_KEY, *self.columns.stored_names, *DROP_ORDER], "The batch")
         self.widen()
-        batch = materialize(newest_versions(self._conformed(incoming)))
-        touched = self.table.buckets_of(batch) if self.table.exists() else set(self.table.buckets)
-        if touched:
-            stored = self._read(touched)
-            offered = with_new_ids(batch, stored).withColumn("is_incoming", F.lit(True))
-            both = self.table.arranged(stored.unionByName(offered, allowMissingColumns=True))
-            self.table.replace_buckets(touched, _keep_newest(both))
-        untouched = self._read(set(self.table.buckets) - touched).withColumn("action", F.lit("kept"))
-        return untouched.unionByName(self.table.read_buckets(touched), allowMissingColumns=True)
-
-    def _read(self, buckets: range | set[int]) -> DataFrame:
-        if self.table.exists():
-            return self.table.read_buckets(buckets).drop("action")
-        return self._conformed(self._opening)
+        merge_no, rewriting = self.table.snapshot.number + 1, self.table.is_due_for_rewrite()
+        stored = self._current(None if rewriting else self.table.buckets_of(incoming))
+
+        changes = materialize(_winning_rows(self._conformed(incoming), stored)).withColumn("merge_no", F.lit(merge_no))
+        updated, inserted = changes.where(F.isnotnull("id")), changes.where(F.isnull("id"))
+        written = self._conformed(updated.unionByName(with_new_ids(inserted, stored)))
+        if rewriting:
+            kept = stored.join(updated, EVENT_KEY, "left_anti").drop("replaces")
+            self.table.overwrite(written.unionByName(kept, allowMissingColumns=True))
+        else:
+            self.table.append(written)
+        return merge_no
+
+    def _current(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The rows that no later merge has replaced. The few replaced ones are broadcast if they fit."""
+        if not self.table.exists():
+            return self._conformed(self._opening.withColumn("merge_no", F.lit(0)))
+        state = self.table.snapshot
+        rows = self.table.read_buckets(self.table.buckets if buckets is None else buckets, state)
+        if not state.appends:
+            return rows
+        replaced = rows.where(F.isnotnull("replaces")).select("tenant", "id", F.col("replaces").alias("merge_no"))
+        return rows.join(materialize(replaced), replaced.columns, "left_anti").select(*rows.columns)
+
+    def _types(self) -> dict[str, str]:
+        """The table's columns as they are, followed by those that it should have and lacks."""
+        wanted = {"tenant": "string", "id": "bigint", EVENT_ID: "string"}
+        wanted |= {column.stored: column.sql_type for column in self.columns}
+        wanted |= {"modified_at": "timestamp_ntz", "drop_id": "bigint", **_LINEAGE}
+        stored = {column.name: column.dataType.simpleString() for column in self.table.schema}
+        return stored | {name: sql_type for name, sql_type in wanted.items() if name not in stored}
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        """Exactly the store's columns, in the types that it already has; absent ones are null."""
-        stored = {field.name: field.dataType.simpleString() for field in self.table.schema}
-        present = set(rows.columns)
+        """Exactly the store's columns and types; absent ones are null."""
+        values = {name.lower(): f"`{name}`" for name in rows.columns}
         return rows.selectExpr(
-            *(
-                f"CAST({f'`{name}`' if name in present else 'NULL'} AS {stored.get(name, sql_type)}) AS `{name}`"
-                for name, sql_type in self._types.items()
-            )
+            *(f"CAST({values.get(name, 'NULL')} AS {sql_type}) AS `{name}`" for name, sql_type in self._types().items())
         )
 
     def _violations(self) -> Column:
@@ -118,29 +129,33 @@ class HistoryStore:
         return F.concat_ws(",", *broken)
 
 
-def with_new_ids(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """Give each event of a batch the ``id`` that it takes if it is new: its tenant's greatest, counted on.
+def _winning_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each event's newest incoming row, unless the stored one is newer still, with any stored ``id``.
+
+    Of the history, only keys and versions are read.
+    """
+    known = stored.select(
+        *EVENT_KEY, "id", F.col("merge_no").alias("replaces"), F.struct(*DROP_ORDER).alias("stored_drop")
+    )
+    return (
+        newest_versions(incoming.drop("id", *_LINEAGE))
+        .join(known, EVENT_KEY, "left")
+        .where(F.isnull("id") | (F.struct(*DROP_ORDER) >= F.col("stored_drop")))
+        .drop("stored_drop")
+    )
+
+
+def with_new_ids(events: DataFrame, stored: DataFrame) -> DataFrame:
+    """Number distinct events in ``id``, counting on from the greatest id that their tenant has stored.
 
     The greatest id enters the count as a leading row, so no join gathers a large tenant.
     """
     starts = stored.groupBy("tenant").agg(F.max("id").alias("step"))
-    steps = batch.withColumn("step", F.lit(1)).unionByName(starts, allowMissingColumns=True)
-    counted = over_groups(steps, ["tenant"], [EVENT_ID], id=RunningSum(F.col("step")))
+    steps = events.withColumn("step", F.lit(1)).unionByName(starts, allowMissingColumns=True)
+    counted = Groups(events, ["tenant"]).over(steps, [EVENT_ID], id=RunningSum(F.col("step")))
     return counted.where(F.isnotnull(EVENT_ID)).drop("step")
 
 
-def _keep_newest(both: DataFrame) -> DataFrame:
-    """Of an event's stored and incoming row, the newer; the incoming one wins a tie."""
-    newest_first = Window.partitionBy(BUCKET, *EVENT_KEY).orderBy(*newest_drop_first(), F.desc("id"))
-    action = F.when(F.isnull("is_incoming"), "kept").when(F.isnull("other_id"), "inserted").otherwise("updated")
-    return (
-        both.withColumns({"beaten": F.lag(F.lit(True)).over(newest_first), "other_id": F.lead("id").over(newest_first)})
-        .where(F.isnull("beaten"))
-        .withColumns({"id": F.least("id", "other_id"), "action": action})
-        .drop("beaten", "other_id", "is_incoming")
-    )
-
-
 def tenant_totals(history: DataFrame) -> DataFrame:
     """What each tenant has stored: rows, tonnes, rows without weight, span of dates and greatest id."""
     return history.groupBy("tenant").agg(

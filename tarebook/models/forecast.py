@@ -1,7 +1,7 @@
-"""Monthly tonnage forecasts: each tenant's own yearly level, spread over a mostly shared season.
+"""Monthly tonnage forecasts: each tenant's own level, with a shared growth and a mostly shared season.
 
-One tenant's months are noisy, so the seasonal shape is learned from all tenants together and a
-tenant's own shape counts only as far as it has the weighings to back it.
+One tenant's months are noisy, so growth and seasonal shape are learned from all tenants together,
+and a tenant's own shape counts only as far as it has the weighings to back it.
 """
 
 from collections.abc import Sequence
@@ -17,8 +17,8 @@ from tarebook.storage.scratch import materialize
 YEARLY_DISCOUNT = 0.7
 # With this many past weighings, a tenant's own seasonal shape counts as much as the shared one.
 OWN_SEASON_WEIGHINGS = 5000
-
-_MONTHS = 12
+# Half of the last year's growth is expected to go on, within these limits.
+GROWTH_LIMITS = (0.9, 1.1)
 
 
 def forecast_tonnage(history: DataFrame, first_year: int, years: Sequence[int]) -> DataFrame:
@@ -36,21 +36,23 @@ def forecast_tonnage(history: DataFrame, first_year: int, years: Sequence[int])
 
     own_year = Window.partitionBy("tenant", "year")
     past_tonnes, past_weighings = F.sum("past_tonnes").over(own_year), F.sum("past_weighings").over(own_year)
-    years_known = F.col("year") - F.min("first_year").over(own_year)
-    discounted_years = (1 - F.pow(F.lit(YEARLY_DISCOUNT), years_known)) / (1 - YEARLY_DISCOUNT)
     trust = past_weighings / (past_weighings + OWN_SEASON_WEIGHINGS)
     in_month = trust * F.col("past_tonnes") + (1 - trust) * past_tonnes * F.col("shared_share")
-    return attach(evidence, _shared_season(evidence), ["year", "month"]).select(
+
+    # What the discounted past of a steadily growing tenant adds up to, per tonne of the forecast year.
+    years_known, growth = F.col("year") - F.min("first_year").over(own_year), F.col("growth")
+    past_per_tonne = (1 - F.pow(YEARLY_DISCOUNT / growth, years_known)) / (growth - YEARLY_DISCOUNT)
+    return attach(evidence, materialize(_shared_pattern(evidence)), ["year", "month"]).select(
         "tenant",
         F.make_date("year", "month", F.lit(1)).alias("month_start"),
         F.when(F.col("year") < max(years), F.col("actual_tonnes")).cast("double").alias("actual_tonnes"),
-        F.zeroifnull(F.try_divide(in_month, discounted_years)).alias("forecast_tonnes"),
+        F.zeroifnull(in_month / past_per_tonne).alias("forecast_tonnes"),
     )
 
 
 def _evidence(observed: DataFrame, years: Sequence[int]) -> DataFrame:
-    """For every tenant, forecast year and month: the discounted tonnes of that month in earlier years."""
-    every_month = observed.select("tenant").distinct().withColumn("month", F.explode(F.lit(list(range(1, _MONTHS + 1)))))
+    """For every tenant, forecast year and month: what was weighed in that month of earlier years."""
+    every_month = observed.select("tenant").distinct().withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
     age = F.col("year") - F.col("observed_year")
     return (
         observed.unionByName(every_month, allowMissingColumns=True)
@@ -60,23 +62,30 @@ def _evidence(observed: DataFrame, years: Sequence[int]) -> DataFrame:
             total(F.col("tonnes") * F.pow(F.lit(YEARLY_DISCOUNT), age - 1), age > 0).alias("past_tonnes"),
             total("weighings", age > 0).alias("past_weighings"),
             F.min(F.when(age > 0, F.col("observed_year"))).alias("first_year"),
+            total("tonnes", age == 2).alias("two_years_ago"),
+            total("tonnes", age == 1).alias("one_year_ago"),
             total("tonnes", age == 0).alias("actual_tonnes"),
         )
     )
 
 
-def _shared_season(evidence: DataFrame) -> DataFrame:
-    """Each month's share of a year over all tenants, smoothed with its neighbours: twelve rows a year."""
+def _shared_pattern(evidence: DataFrame) -> DataFrame:
+    """Twelve rows a year: its ``growth``, and each month's share of it, smoothed with its neighbours."""
     in_order = Window.partitionBy("year").orderBy("month")
     whole_year = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def neighbour(adjacent: Column, across_new_year: Column) -> Column:
         return F.coalesce(adjacent.over(in_order), across_new_year.over(whole_year))
 
-    tonnes = F.col("tonnes")
+    tonnes = F.col("past_tonnes")
     smoothed = neighbour(F.lag(tonnes), F.last(tonnes)) + 2 * tonnes + neighbour(F.lead(tonnes), F.first(tonnes))
+    share = F.try_divide(smoothed, 4 * F.sum(tonnes).over(whole_year))
+
+    last_growth = F.try_divide(F.sum("one_year_ago").over(whole_year), F.sum("two_years_ago").over(whole_year))
+    lowest, highest = map(F.lit, GROWTH_LIMITS)
+    growth = F.least(F.greatest(F.coalesce(F.sqrt(last_growth), F.lit(1.0)), lowest), highest)
     return (
         evidence.groupBy("year", "month")
-        .agg(F.sum("past_tonnes").alias("tonnes"))
-        .select("year", "month", F.try_divide(smoothed, 4 * F.sum(tonnes).over(whole_year)).alias("shared_share"))
+        .agg(*(F.sum(name).alias(name) for name in ("past_tonnes", "one_year_ago", "two_years_ago")))
+        .select("year", "month", share.alias("shared_share"), growth.alias("growth"))
     )

@@ -1,16 +1,16 @@
 """Estimates for the report inputs that a weighing lacks: product group, hazard class and recovery rates.
 
 Each model learns from the labelled weighings before a cut-off day and scores all others, so later
-labelled ones show how good it is. Features are hashed into a fixed width: the model's size doesn't
-depend on the data, null and unseen values lose no row, and scoring needs no shuffle.
+labelled ones show how good it is. Weighings with the same clues are merged into one weighted
+example first, so training iterates over far fewer rows than the history has. Clues are hashed into
+a fixed width: the model's size doesn't depend on the data, null and unseen values lose no row, and
+scoring needs no shuffle.
 """
 
-from collections.abc import Callable
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import FeatureHasher, IndexToString, StringIndexer
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -18,39 +18,62 @@ from pyspark.sql import functions as F
 
 from tarebook.columns import EVENT_KEY
 from tarebook.functions import waste
+from tarebook.operators.schema import column_values
+from tarebook.storage.scratch import materialize
 
 FEATURE_WIDTH = 1 << 15
 ITERATIONS = 25
 
 
+class _Split:
+    """The history divided into training rows and all others, described by the same clues."""
+
+    def __init__(self, history: DataFrame, labelled: Column, train_before: date, clues: list[Column]) -> None:
+        self._clues = {f"clue_{index}": clue for index, clue in enumerate(clues)}
+        self._hasher = FeatureHasher(inputCols=list(self._clues), outputCol="features", numFeatures=FEATURE_WIDTH)
+        self._rows = history.withColumns(self._clues)
+        self._trains = (labelled & (F.col("pvm") < F.lit(train_before.isoformat()).cast("date"))).eqNullSafe(True)
+
+    def examples(self, classes: list[Column], means: list[Column]) -> DataFrame:
+        """One row of ``features`` and ``weight`` per combination of clues and classes in the training rows."""
+        alike = self._rows.where(self._trains).groupBy(*self._clues, *classes)
+        return self._hasher.transform(materialize(alike.agg(F.count("*").alias("weight"), *means)))
+
+    @property
+    def others(self) -> DataFrame:
+        return self._hasher.transform(self._rows.where(~self._trains))
+
+
 def suggest_product_groups(history: DataFrame, train_before: date) -> DataFrame:
     """A product group and its confidence for each weighing outside the training rows, by naive Bayes."""
     label = F.nullif(waste.tidy_product_group(), F.lit(""))
-    rates = F.concat_ws("/", *(F.floor(F.col(name) / 10) for name in ("materiaalihyotyaste", "energiahyotyaste")))
+    rates = F.concat_ws("/", F.floor(F.col("materiaalihyotyaste") / 10), F.floor(F.col("energiahyotyaste") / 10))
     clues = [*_item_clues(), waste.waste_code(), F.col("kasittelytapa"), rates]
+    split = _Split(history, label.isNotNull(), train_before, clues)
+    examples = split.examples([label.alias("product_group")], [])
 
-    def predict(training: DataFrame, others: DataFrame) -> DataFrame:
-        indexer = StringIndexer(inputCol="actual_group", outputCol="label")
-        numbering, bayes = Pipeline(stages=[indexer, NaiveBayes(smoothing=0.01)]).fit(training).stages
-        naming = IndexToString(inputCol="prediction", outputCol="predicted_group", labels=numbering.labels)
-        scored = naming.transform(bayes.transform(others))
-        return scored.withColumn("confidence", F.array_max(vector_to_array(F.col("probability"))))
-
-    estimates = {"predicted_group": "string", "confidence": "double"}
-    return _estimate(history, train_before, label.isNotNull(), {"actual_group": label}, clues, predict, estimates)
+    scored, group, confidence = split.others, F.lit(None).cast("string"), _no_estimate()
+    if known := column_values(examples.select("product_group")):
+        groups = F.lit(known)
+        numbered = examples.withColumn("label", F.array_position(groups, F.col("product_group")) - 1)
+        scored = NaiveBayes(smoothing=0.01, weightCol="weight").fit(numbered).transform(scored)
+        group, confidence = groups[F.col("prediction").cast("int")], F.array_max(_class_probabilities())
+    return scored.select(
+        *EVENT_KEY, label.alias("actual_group"), group.alias("predicted_group"), confidence.alias("confidence")
+    )
 
 
 def estimate_hazard(history: DataFrame, train_before: date) -> DataFrame:
     """The probability that each weighing outside the training rows is hazardous, by logistic regression."""
     label = F.when(waste.waste_code().isNotNull(), waste.is_hazardous())
+    split = _Split(history, label.isNotNull(), train_before, [*_item_clues(), *_treatment_clues()])
+    examples = split.examples([label.cast("double").alias("label")], [])
 
-    def predict(training: DataFrame, others: DataFrame) -> DataFrame:
-        regression = LogisticRegression(maxIter=ITERATIONS, regParam=1e-4, standardization=False)
-        model = regression.fit(training.withColumn("label", F.col("actual_hazardous").cast("double")))
-        return model.transform(others).withColumn("hazard_probability", vector_to_array(F.col("probability"))[1])
-
-    clues, estimates = [*_item_clues(), *_treatment_clues()], {"hazard_probability": "double"}
-    return _estimate(history, train_before, label.isNotNull(), {"actual_hazardous": label}, clues, predict, estimates)
+    scored, probability = split.others, _no_estimate()
+    if not examples.isEmpty():
+        regression = LogisticRegression(weightCol="weight", maxIter=ITERATIONS, regParam=1e-4, standardization=False)
+        scored, probability = regression.fit(examples).transform(scored), _class_probabilities()[1]
+    return scored.select(*EVENT_KEY, label.alias("actual_hazardous"), probability.alias("hazard_probability"))
 
 
 def estimate_recovery_rates(history: DataFrame, train_before: date) -> DataFrame:
@@ -60,21 +83,32 @@ def estimate_recovery_rates(history: DataFrame, train_before: date) -> DataFrame
     """
     material, energy = F.col("materiaalihyotyaste"), F.col("energiahyotyaste")
     labelled = ((material >= 0) & (energy >= 0) & (material + energy <= 100)).eqNullSafe(True)
-    actuals = {"labelled": labelled, "actual_material": material, "actual_energy": energy}
+    split = _Split(history, labelled, train_before, [*_item_clues(), *_treatment_clues(), waste.waste_code()])
+    examples = split.examples([], [F.avg(material).alias("material"), F.avg(energy).alias("energy")])
+
+    scored, estimates = split.others, dict.fromkeys(["material", "energy"], _no_estimate())
+    if not examples.isEmpty():
+        regression, left_over = LinearRegression(weightCol="weight", maxIter=ITERATIONS, regParam=1.0), F.lit(100.0)
+        for rate in estimates:
+            scored = regression.setLabelCol(rate).setPredictionCol(f"raw_{rate}").fit(examples).transform(scored)
+            estimates[rate] = F.least(F.greatest(f"raw_{rate}", F.lit(0.0)), left_over)
+            left_over -= estimates[rate]
+    return scored.select(
+        *EVENT_KEY,
+        labelled.alias("labelled"),
+        material.alias("actual_material"),
+        energy.alias("actual_energy"),
+        *(estimate.alias(f"predicted_{rate}") for rate, estimate in estimates.items()),
+    )
+
 
-    def predict(training: DataFrame, others: DataFrame) -> DataFrame:
-        left_over = F.lit(100.0)
-        for rate in ("material", "energy"):
-            estimate = f"predicted_{rate}"
-            model = LinearRegression(labelCol=f"actual_{rate}", predictionCol=estimate, maxIter=ITERATIONS, regParam=1.0)
-            others = model.fit(training).transform(others)
-            others = others.withColumn(estimate, F.least(F.greatest(estimate, F.lit(0.0)), left_over))
-            left_over -= F.col(estimate)
-        return others
+def _no_estimate() -> Column:
+    """What every row gets if there is nothing to learn from."""
+    return F.lit(None).cast("double")
 
-    clues = [*_item_clues(), *_treatment_clues(), waste.waste_code()]
-    estimates = {"predicted_material": "double", "predicted_energy": "double"}
-    return _estimate(history, train_before, labelled, actuals, clues, predict, estimates)
+
+def _class_probabilities() -> Column:
+    return vector_to_array(F.col("probability"))
 
 
 def _item_clues() -> list[Column]:
@@ -85,25 +119,3 @@ def _item_clues() -> list[Column]:
 def _treatment_clues() -> list[Column]:
     group, method, receiver = waste.tidy_product_group(), F.col("kasittelytapa"), F.col("vopkoodi")
     return [group, method, F.concat(group, F.lit("/"), method), F.concat(group, F.lit("/"), receiver)]
-
-
-def _estimate(
-    history: DataFrame,
-    train_before: date,
-    labelled: Column,
-    actuals: dict[str, Column],
-    clues: list[Column],
-    predict: Callable[[DataFrame, DataFrame], DataFrame],
-    estimates: dict[str, str],
-) -> DataFrame:
-    """Split the history and let ``predict`` add the estimates. Without training rows they are null."""
-    named_clues = {f"clue_{index}": clue for index, clue in enumerate(clues)}
-    hasher = FeatureHasher(inputCols=list(named_clues), outputCol="features", numFeatures=FEATURE_WIDTH)
-    trains = (labelled & (F.col("pvm") < F.lit(train_before.isoformat()).cast("date"))).eqNullSafe(True)
-    rows = hasher.transform(history.withColumns({**actuals, **named_clues}))
-    training, others = rows.where(trains), rows.where(~trains)
-    if training.isEmpty():
-        scored = others.withColumns({name: F.lit(None).cast(sql_type) for name, sql_type in estimates.items()})
-    else:
-        scored = predict(training, others)
-    return scored.select(*EVENT_KEY, *actuals, *estimates)

@@ -31,8 +31,8 @@ def segment_by_waste_mix(history: DataFrame, segments: int = SEGMENTS, seed: int
         .agg(F.array_sort(F.collect_list(F.struct("index", "share")))["share"].alias("mean"))
     )
     squares = F.zip_with("profile", "mean", lambda own, mean: (own - mean) * (own - mean))
-    distance = F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
-    return attach(assigned, means, ["segment"]).select(*SITE, "weighings", "segment", distance.alias("squared_distance"))
+    distance = F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square).alias("squared_distance")
+    return attach(assigned, means, ["segment"]).select(*SITE, "weighings", "segment", distance)
 
 
 def _profiles(history: DataFrame) -> DataFrame:

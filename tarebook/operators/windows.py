@@ -91,7 +91,7 @@ class Groups:
         self._crowded = _crowded_groups(rows, keys)
 
     def over(self, rows: DataFrame, order: Sequence[str], **measures: Measure) -> DataFrame:
-        """Add a column per measure to the counted rows, or to some of them.
+        """Add a column per measure to rows whose groups are about as large as the counted ones, or smaller.
 
         Measures run in ascending ``order``, nulls first, which must be unique within a group.
         """

@@ -105,9 +105,9 @@ class InboxRun:
 
     def report(self, intake: Intake) -> DataFrame:
         """Overwrite the report of each tenant with an accepted file, and return the receipts."""
-        loaded = intake.judged.accepted.select("tenant").distinct()
-        history = self.workspace.history.read_around(loaded)
-        return publish_reports(history, self.registry.recipients.join(loaded, "tenant"), self.workspace.deliveries)
+        store, loaded = self.workspace.history, intake.judged.accepted
+        recipients = self.registry.recipients.join(loaded.select("tenant").distinct(), "tenant")
+        return publish_reports(store.read(store.table.buckets_of(loaded)), recipients, self.workspace.deliveries)
 
     def archive(self, delivered: DataFrame) -> DataFrame:
         """Copy delivered files to the archive, once each, then enter the copied ones in the ledger."""

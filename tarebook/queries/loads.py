@@ -8,13 +8,15 @@ from tarebook.columns import EVENT_KEY, FeedColumn
 from tarebook.feed.verdicts import judge
 from tarebook.functions.waste import REPORT_INPUTS
 from tarebook.history import versions
+from tarebook.history.sql_store import SqlHistory
 from tarebook.history.store import HistoryStore, reconcile_store
+from tarebook.operators.concurrency import side_by_side
 from tarebook.plans.backfill import backfill, replay_quarantine
 from tarebook.queries.outputs import open_workspace, output_folder
 from tarebook.registry.tenants import Registry
-from tarebook.sinks.database import SqlHistory, embedded_database
 from tarebook.sources.settings import read_documents
 from tarebook.sources.tables import Tables
+from tarebook.storage.database import Database, embedded_database
 from tarebook.storage.snapshots import SnapshotTable
 
 LARGEST_TENANT = "norvelma-ketju"
@@ -48,8 +50,8 @@ def upsert_history(spark: SparkSession, data_dir: str, output: str | None = None
     """Merge each tenant's newest accepted drop, and return the history with what happened to each row."""
     tables = Tables(spark, data_dir)
     batch = judge(tables.backlog, tables.registry).newest_accepted().storable_rows()
-    merged = open_workspace(tables, output).history.merge(batch)
-    return merged.select("tenant", "id", *tables.columns.stored_names, "action")
+    store = open_workspace(tables, output).history
+    return store.read_with_actions(store.merge(batch)).select("tenant", "id", *tables.columns.stored_names, "action")
 
 
 def backfill_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -94,11 +96,14 @@ def merge_through_staging(spark: SparkSession, data_dir: str, url: str | None =
     """
     tables = Tables(spark, data_dir)
     url = url or spark.conf.get(JDBC_URL_SETTING, None)
-    with nullcontext(url) if url else embedded_database(spark) as address:
-        newest = judge(tables.backlog, tables.registry).newest_accepted()
-        database = SqlHistory(spark, address, tables.columns)
-        database.start_with(tables.history)
-        return database.merge_and_count(newest.storable_rows(), newest.accepted)
+    with nullcontext(Database(spark, url)) if url else embedded_database(spark) as database:
+        store = SqlHistory(database, tables.columns)
+        newest, _ = side_by_side(
+            spark,
+            lambda: judge(tables.backlog, tables.registry).newest_accepted(),
+            lambda: store.start_with(tables.history),
+        )
+        return store.merge_and_count(newest.storable_rows(), newest.accepted)
 
 
 def preview_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:

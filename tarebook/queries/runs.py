@@ -36,7 +36,7 @@ def inbox_to_waste_report(
     intake = run.take_newest(run.registry.tenants)
     run.store(intake)
     require_written(run.report(intake))
-    return tenant_figures(run.workspace.history.read(), intake.judged.accepted)
+    return tenant_figures(run.workspace.history.read(), intake.judged.accepted.select("tenant"))
 
 
 def manual_run(spark: SparkSession, data_dir: str, output: str | None = None, run_at: datetime = RUN_AT) -> DataFrame:

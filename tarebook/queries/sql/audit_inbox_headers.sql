@@ -8,6 +8,7 @@ SELECT tenant, file_id, if(origin = 'extra', 'missing_extra', 'missing_base'), s
     if(origin = 'extra', 'warning', 'error')
 FROM headed JOIN layouts USING (tenant) WHERE NOT list_contains(header_names, source_name)
 UNION ALL
-SELECT DISTINCT tenant, file_id, 'unmapped', source_name, 'info' FROM listed ANTI JOIN layouts USING (tenant, source_name)
+SELECT DISTINCT tenant, file_id, 'unmapped', source_name, 'info'
+FROM listed ANTI JOIN layouts USING (tenant, source_name)
 UNION ALL
 SELECT tenant, file_id, 'repeated', source_name, 'warning' FROM listed GROUP BY ALL HAVING count(*) > 1

@@ -1,6 +1,7 @@
 WITH headers AS (
     SELECT tenant,
-        array_to_string([name FOR name IN names IF NOT list_contains(coalesce(exclude_columns, []), name)], ';') AS header
+        array_to_string([name FOR name IN names IF NOT list_contains(coalesce(exclude_columns, []), name)], ';')
+            AS header
     FROM (SELECT *, (SELECT list(output_name ORDER BY ordinal) FROM base_columns) AS names FROM tenants WHERE enabled)
 ),
 cut AS (

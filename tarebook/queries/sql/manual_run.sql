@@ -1,7 +1,8 @@
 WITH @newest_files,
 named AS (
     SELECT DISTINCT request_id,
-        lower(regexp_replace(unnest(string_split(name_list, ',')), '^[\s\v\pZ\x85]+|[\s\v\pZ\x85]+$', '', 'g')) AS tenant
+        lower(regexp_replace(unnest(string_split(name_list, ',')), '^[\s\v\pZ\x85]+|[\s\v\pZ\x85]+$', '', 'g'))
+            AS tenant
     FROM run_requests
 ),
 numbered AS (

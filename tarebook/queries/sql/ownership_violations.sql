@@ -5,4 +5,5 @@ offenders AS (
     WHERE raw_name = 'parconcern' AND NOT coalesce(list_contains(konserni, as_integer), false)
     GROUP BY ALL
 )
-SELECT offenders.*, coalesce(owner_count, 0) AS owner_count, first_owner FROM offenders LEFT JOIN owners USING (group_no)
+SELECT offenders.*, coalesce(owner_count, 0) AS owner_count, first_owner
+FROM offenders LEFT JOIN owners USING (group_no)

@@ -1,6 +1,7 @@
 WITH @weighing_terms,
 months AS (
-    SELECT tenant, unnest(generate_series(date_trunc('month', min(pvm)), max(pvm), INTERVAL 1 MONTH))::DATE AS month_start
+    SELECT tenant,
+        unnest(generate_series(date_trunc('month', min(pvm)), max(pvm), INTERVAL 1 MONTH))::DATE AS month_start
     FROM terms GROUP BY tenant
 ),
 sums AS (

@@ -19,4 +19,5 @@ compared AS (
     GROUP BY ALL
 )
 SELECT * FROM compared
-WHERE recovery_before != recovery_after OR disposal_before != disposal_after OR non_recycled_before != non_recycled_after
+WHERE recovery_before != recovery_after OR disposal_before != disposal_after
+    OR non_recycled_before != non_recycled_after

@@ -38,8 +38,9 @@ csv_records AS (
     SELECT * FROM (
         SELECT file_id, row_no, name, nullif(field, '') AS field
         FROM csv_fields
-        LEFT JOIN (SELECT file_id, field AS name, min(field_no) AS field_no FROM csv_fields WHERE row_no = 0 GROUP BY ALL)
-            USING (file_id, field_no)
+        LEFT JOIN (
+            SELECT file_id, field AS name, min(field_no) AS field_no FROM csv_fields WHERE row_no = 0 GROUP BY ALL
+        ) USING (file_id, field_no)
         ANTI JOIN csv_defects USING (file_id)
         WHERE row_no > 0
     ) PIVOT (max(field) FOR name IN (

@@ -21,14 +21,16 @@ export_values AS (
         repeat('0', -point) || digits[greatest(point, 0) + 1:] AS fraction,
         CASE
             WHEN dtype LIKE 'int%' THEN as_integer::VARCHAR
-            WHEN is_text THEN CASE output_name WHEN 'Pvm' THEN as_date::VARCHAR WHEN 'Kello' THEN as_time ELSE as_text END
+            WHEN is_text
+                THEN CASE output_name WHEN 'Pvm' THEN as_date::VARCHAR WHEN 'Kello' THEN as_time ELSE as_text END
             WHEN as_number IS NULL THEN NULL
             WHEN file_format = 'json' AND decimals IS NOT NULL THEN rtrim(whole || '.' || fraction, '.')
             ELSE whole || '.' || coalesce(nullif(rtrim(fraction, '0'), ''), '0')
         END AS value
     FROM export_digits
     UNION ALL BY NAME
-    SELECT drop_id, 0 AS row_no, file_format, ordinal, output_name AS value FROM export_columns WHERE file_format = 'csv'
+    SELECT drop_id, 0 AS row_no, file_format, ordinal, output_name AS value
+    FROM export_columns WHERE file_format = 'csv'
 ),
 export_fields AS (
     SELECT drop_id, row_no, ordinal, [

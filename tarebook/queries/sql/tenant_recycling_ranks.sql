@@ -10,7 +10,8 @@ rates AS (
         sign(weighted) * (whole + (2 * (abs(weighted) % weight) + whole % 2 > weight)::INT) AS hundredths
     FROM sums
 )
-SELECT tenant, report_year, tonnes, hundredths / 100 AS recycling_pct, count(*) OVER (PARTITION BY report_year) AS peers,
+SELECT tenant, report_year, tonnes, hundredths / 100 AS recycling_pct,
+    count(*) OVER (PARTITION BY report_year) AS peers,
     rank() OVER (PARTITION BY report_year ORDER BY hundredths DESC) AS recycling_rank,
     median(hundredths::DOUBLE) OVER (PARTITION BY report_year) / 100 AS peer_median_pct
 FROM rates

@@ -20,6 +20,9 @@ TENANT_SCHEMA = (
     f"extra_columns {EXTRAS_TYPE}, exclude_columns array<string>"
 )
 
+# A step of a path that leads nowhere, as in ``/a``, ``a//b`` or ``a/./b``.
+_EMPTY_STEP = r"(?<![^/])\.?/"
+
 
 def extra_columns() -> Column:
     """A tenant's extra columns, in order; null means none."""
@@ -96,8 +99,9 @@ class Registry:
         File names don't include the tenant. Where tenants share a container, each therefore gets a
         subfolder of it, so that none overwrites another's export or report.
         """
-        tenants = self.enabled.withColumn("container", naming.folder("destination_container"))
-        sharers = tenants.groupBy("container").agg(F.count("*").alias("sharers"))
-        subfolder = F.when(F.col("sharers") > 1, F.concat(F.url_encode("tenant"), F.lit("/"))).otherwise("")
-        located = attach(tenants, sharers, ["container"]).withColumn("destination", F.concat("container", subfolder))
-        return located.drop("container", "sharers")
+        container = F.regexp_replace(naming.folder("destination_container"), _EMPTY_STEP, "")
+        tenants = self.enabled.withColumn("container", container)
+        shared = tenants.groupBy("container").count().where("count > 1")
+        subfolder = F.when(F.isnotnull("count"), F.format_string("tenant=%s/", F.url_encode("tenant")))
+        destination = F.concat_ws("", "container", subfolder).alias("destination")
+        return attach(tenants, shared, ["container"], "left").select(*self.tenants.columns, destination)

@@ -67,21 +67,25 @@ def receiving_flows(history: DataFrame) -> DataFrame:
     A weighing that several tenants store counts once, as the tenant with the smallest name has it.
     """
     keys = ["vopkoodi", "kasittelytapa", "report_year"]
-    conditions = {"tonnes": None, "hazardous_tonnes": waste.is_hazardous(), "disposal_tonnes": waste.in_disposal_group()}
+    tonnages = {
+        "tonnes": total("paino"),
+        "hazardous_tonnes": total("paino", waste.is_hazardous()),
+        "disposal_tonnes": total("paino", waste.in_disposal_group()),
+    }
     cells = materialize(
         first_per_key(history, [EVENT_ID], ["tenant"])
         .withColumn("report_year", F.year("pvm"))
         .groupBy(*keys, "tenant", F.col("vastaanottopaikka").alias("site_name"))
-        .agg(F.count("*").alias("weighings"), *(total("paino", where).alias(name) for name, where in conditions.items()))
+        .agg(F.count("*").alias("weighings"), *(tonnes.alias(name) for name, tonnes in tonnages.items()))
     )
     flows = cells.groupBy(*keys).agg(
         F.sum("weighings").alias("weighings"),
         F.count_distinct("tenant").alias("tenant_count"),
-        *(total_as_double(name).alias(name) for name in conditions),
+        *(total_as_double(name).alias(name) for name in tonnages),
     )
     spellings = cells.dropna(subset="site_name").groupBy(*keys, "site_name").agg(F.sum("weighings").alias("uses"))
     names = first_per_key(spellings, keys, [F.desc("uses"), "site_name"])
-    return attach(flows, names, keys, "left").select(*keys, "site_name", "weighings", "tenant_count", *conditions)
+    return attach(flows, names, keys, "left").select(*keys, "site_name", "weighings", "tenant_count", *tonnages)
 
 
 def quarterly_charges(clean_rows: DataFrame) -> DataFrame:

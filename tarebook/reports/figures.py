@@ -54,12 +54,13 @@ def _class_figures(routes: DataFrame, keys: Sequence[str]) -> DataFrame:
 def tenant_figures(history: DataFrame, tenants: DataFrame | None = None) -> DataFrame:
     """The figures per tenant and hazard class over the whole history.
 
-    With ``tenants``, exactly those are reported, with zeros where they have no rows.
+    With ``tenants``, exactly those are reported, with zeros where they have no rows, and with all the
+    columns of that table.
     """
     routes = route_masses(history, ["tenant"])
-    if tenants is not None:
-        routes = tenants.select("tenant").join(routes, "tenant", "left")
-    return _class_figures(routes, ["tenant"])
+    if tenants is None:
+        return _class_figures(routes, ["tenant"])
+    return _class_figures(tenants.join(routes, "tenant", "left"), tenants.columns)
 
 
 def yearly_figures(history: DataFrame) -> DataFrame:

@@ -41,6 +41,8 @@ PART_LINES = Setting("spark.tarebook.partLines", 20_000)
 SMALL_GROUP_ROWS = Setting("spark.tarebook.smallGroupRows", 20_000)
 # Folders of a newly created tenant table; 0 means one for each core of the cluster.
 TENANT_BUCKETS = Setting("spark.tarebook.tenantBuckets", 0)
+# After this many appends a table is rewritten, which merges small files and sheds replaced rows.
+APPENDS_PER_REWRITE = Setting("spark.tarebook.appendsPerRewrite", 30)
 
 
 def is_single_process(spark: SparkSession) -> bool:

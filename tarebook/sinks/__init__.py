@@ -1 +1 @@
-"""Writers: named files, the tenants' exports and report documents, and an SQL database."""
+"""Writers: named files, and the tenants' exports and report documents."""

@@ -109,7 +109,7 @@ def deliver_drops(judged: JudgedDrops, root: str) -> DataFrame:
     Of a tenant's drops that get the same name only the newest is rendered; it would overwrite the rest.
     """
     plans = plan_exports(judged, naming.export_name(F.col("modified_at"), "file_format"))
-    winners = plans.groupBy("path").agg(
+    winners = plans.groupBy("tenant", "export_name").agg(
         F.max_by(F.struct(*plans.columns), F.struct(*DROP_ORDER)).alias("newest"),
         (F.count("*") - 1).alias("overwritten"),
     )

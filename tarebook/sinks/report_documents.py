@@ -34,9 +34,17 @@ def _nested(layout: dict) -> Column:
 
 
 def report_documents(history: DataFrame, recipients: DataFrame) -> DataFrame:
-    """The document of each recipient over its whole history; one without history gets zeros."""
-    hazardous, sections = F.col("hazardous"), _nested(SECTIONS)
-    classes = tenant_figures(history, recipients).groupBy("tenant", "reporting_period").agg(
+    """The document of each recipient over its whole history; one without history gets zeros.
+
+    ``report_path`` is where the settings put it, and ``path`` where it is written.
+    """
+    name, hazardous, sections = F.lit(naming.REPORT_NAME), F.col("hazardous"), _nested(SECTIONS)
+    paths = recipients.select(
+        "tenant",
+        F.concat(naming.folder("destination_container"), name).alias("report_path"),
+        F.concat("destination", name).alias("path"),
+    )
+    classes = tenant_figures(history, paths).groupBy(*paths.columns, "reporting_period").agg(
         F.max(F.when(~hazardous, sections)).alias("nonHazardous"),
         F.max(F.when(hazardous, sections)).alias("hazardous"),
     )
@@ -45,14 +53,14 @@ def report_documents(history: DataFrame, recipients: DataFrame) -> DataFrame:
         F.lit(UNIT).alias("unit"),
         F.struct("nonHazardous", "hazardous").alias("wasteByHazardousness"),
     )
-    return classes.join(recipients, "tenant").select(
+    return classes.select(
         "tenant",
-        F.concat(naming.folder("destination_container"), F.lit(naming.REPORT_NAME)).alias("report_path"),
+        "report_path",
         F.to_json(document, {"ignoreNullFields": "false"}).alias("report_json"),
         "reporting_period",
         F.col("nonHazardous.nonRecycled.percentage").alias("non_hazardous_pct"),
         F.col("hazardous.nonRecycled.percentage").alias("hazardous_pct"),
-        F.concat("destination", F.lit(naming.REPORT_NAME)).alias("path"),
+        "path",
     )
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tarebook.columns import ColumnList
 from tarebook.feed.drops import Drops
 from tarebook.functions import naming
-from tarebook.operators.joins import attach
 from tarebook.operators.picks import first_per_key
 from tarebook.operators.windows import over_groups, row_number
 from tarebook.registry.tenants import Registry, extra_columns

@@ -1 +1 @@
-"""Where jobs keep things: shared scratch space and Parquet tables that switch state at once."""
+"""Where jobs keep things: shared scratch space, Parquet tables that switch state at once, SQL databases."""

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tarebook.session import TENANT_BUCKETS
+from tarebook.session import APPENDS_PER_REWRITE, TENANT_BUCKETS
 from tarebook.storage.filesystem import Folder, qualify
 
 BUCKET = "tenant_bucket"
@@ -30,12 +30,17 @@ class Snapshot:
     number: int = 0
     schema: dict = field(default_factory=StructType().jsonValue)
     folders: Sequence[str] = ()
+    appends: int = 0
     buckets: int | None = None
     last_batch: int = -1
 
 
 class SnapshotTable:
-    """A table that is overwritten or appended to as a whole."""
+    """A table that is overwritten or appended to.
+
+    A write may name the stream's ``batch_id`` that it belongs to. The id is recorded in the same step
+    as the rows, so a batch that is repeated after a stop can be recognised.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -45,7 +50,7 @@ class SnapshotTable:
     @property
     def snapshot(self) -> Snapshot:
         names = [name for name, _ in self._folder.entries("snapshots") if name.endswith(".json")]
-        return Snapshot(**json.loads(self._folder.read(max(names)))) if names else Snapshot()
+        return Snapshot(**json.loads(self._folder.read(max(names)))) if names else self._unwritten()
 
     @property
     def schema(self) -> StructType:
@@ -54,17 +59,28 @@ class SnapshotTable:
     def exists(self) -> bool:
         return self.snapshot.number > 0
 
+    def is_due_for_rewrite(self) -> bool:
+        """Whether the next write should replace the table, as the first one does, to keep its files few."""
+        return not self.exists() or self.snapshot.appends >= APPENDS_PER_REWRITE.of(self.spark)
+
     def read(self) -> DataFrame:
         snapshot = self.snapshot
         return self._read(snapshot, snapshot.folders)
 
-    def overwrite(self, rows: DataFrame) -> DataFrame:
+    def overwrite(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Make ``rows`` the table's content, and return them as written."""
-        self._commit(rows.schema, folders=[self._write(rows)])
+        self._commit(rows.schema, batch_id, folders=self._write(rows), appends=0)
         return self.read()
 
-    def append(self, rows: DataFrame) -> None:
-        self._commit(self._widened(rows.schema), folders=[*self.snapshot.folders, self._write(rows)])
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        earlier = self.snapshot
+        if not earlier.number:
+            self.overwrite(rows, batch_id)
+        elif self.is_due_for_rewrite():
+            self.overwrite(self.read().unionByName(rows, allowMissingColumns=True), batch_id)
+        else:
+            folders = [*earlier.folders, *self._write(rows)]
+            self._commit(self._widened(rows.schema), batch_id, folders=folders, appends=earlier.appends + 1)
 
     def add_columns(self, schema: StructType) -> None:
         """Append the columns that the table lacks. Stored rows aren't rewritten; they read null."""
@@ -78,6 +94,14 @@ class SnapshotTable:
             return rows
         return rows.join(self.read().select(*keys).distinct(), list(keys), "left_anti")
 
+    def unused_folders(self) -> list[str]:
+        """What only earlier states and failed writes refer to. It can go once no job is running."""
+        in_use = {"/".join(name.split("/")[:2]) for name in self.snapshot.folders}
+        return sorted(f"{self.path}/{name}" for name, _ in self._folder.entries("data") if name not in in_use)
+
+    def _unwritten(self) -> Snapshot:
+        return Snapshot()
+
     def _widened(self, schema: StructType) -> StructType:
         stored = self.schema
         return StructType([*stored, *(column for column in schema if column.name not in stored.names)])
@@ -88,13 +112,15 @@ class SnapshotTable:
         reader = self.spark.read.schema(StructType.fromJson(snapshot.schema))
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-    def _write(self, rows: DataFrame, *partition_columns: str) -> str:
-        folder = f"data/{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_columns).parquet(f"{self.path}/{folder}")
-        return folder
+    def _write(self, rows: DataFrame) -> list[str]:
+        folder = _fresh_folder()
+        rows.write.parquet(f"{self.path}/{folder}")
+        return [folder]
 
-    def _commit(self, schema: StructType, **changes: object) -> None:
+    def _commit(self, schema: StructType, batch_id: int | None = None, **changes: object) -> None:
         earlier = self.snapshot
+        if batch_id is not None:
+            changes["last_batch"] = batch_id
         snapshot = replace(earlier, number=earlier.number + 1, schema=schema.jsonValue(), **changes)
         self._folder.write(f"snapshots/{snapshot.number:010d}.json", [json.dumps(asdict(snapshot)).encode()])
 
@@ -104,8 +130,8 @@ class TenantTable(SnapshotTable):
 
     A folder per tenant would mean millions of tiny files. Instead each tenant lives in one of a
     fixed number of bucket folders, and files are sorted by tenant so that Parquet statistics skip
-    its neighbours. ``keys`` identify a row and start with the tenant; a large tenant is cut along
-    them into many files, written by many tasks.
+    its neighbours. ``keys`` start with the tenant; a large tenant is cut along the others into many
+    files, written by many tasks.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
@@ -115,57 +141,39 @@ class TenantTable(SnapshotTable):
 
     @property
     def buckets(self) -> range:
-        return range(self.snapshot.buckets or self._initial_buckets)
-
-    def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(BUCKET, F.crc32(F.col("tenant").cast("binary")) % len(self.buckets))
+        return range(self.snapshot.buckets)
 
-    def arranged(self, rows: DataFrame) -> DataFrame:
-        """Rows in the table's order, in even ranges. Work per bucket and key needs no other shuffle."""
-        return self._with_bucket(rows).repartitionByRange(BUCKET, *self.keys)
+    def bucket_of(self, tenant: str) -> int:
+        return zlib.crc32(tenant.encode()) % len(self.buckets)
 
     def buckets_of(self, rows: DataFrame) -> set[int]:
         """The buckets in which the rows' tenants live: no more numbers than the table has buckets."""
         return {row[BUCKET] for row in self._with_bucket(rows).select(BUCKET).distinct().collect()}
 
-    def read_buckets(self, buckets: Collection[int]) -> DataFrame:
-        snapshot = self.snapshot
+    def read_buckets(self, buckets: Collection[int], snapshot: Snapshot | None = None) -> DataFrame:
+        snapshot = snapshot or self.snapshot
         return self._read(snapshot, [name for name in snapshot.folders if _bucket_in(name) in buckets])
 
-    def read_tenant(self, tenant: str) -> DataFrame:
-        bucket = zlib.crc32(tenant.encode()) % len(self.buckets)
-        return self.read_buckets({bucket}).where(F.col("tenant") == tenant)
+    def replace_buckets(self, buckets: Collection[int], rows: DataFrame, batch_id: int | None = None) -> None:
+        """Swap the content of some buckets for ``rows``, whose tenants live in them."""
+        kept = [name for name in self.snapshot.folders if _bucket_in(name) not in buckets]
+        self._commit(self._widened(rows.schema), batch_id, folders=[*kept, *self._write(rows)])
 
-    def overwrite(self, rows: DataFrame) -> DataFrame:
-        self.replace_buckets(self.buckets, self.arranged(rows))
-        return self.read()
+    def _unwritten(self) -> Snapshot:
+        return Snapshot(buckets=self._initial_buckets)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        self.replace_buckets((), self.arranged(rows), batch_id)
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(BUCKET, F.crc32(F.col("tenant").cast("binary")) % len(self.buckets))
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert rows, replacing stored ones with the same key. ``rows`` is evaluated repeatedly."""
-        if not self.exists():
-            self.append(rows)
-            return
-        touched = self.buckets_of(rows)
-        kept = self.read_buckets(touched).join(rows.select(*self.keys), self.keys, "left_anti")
-        self.replace_buckets(touched, self.arranged(kept.unionByName(rows)))
-
-    def replace_buckets(self, buckets: Collection[int], arranged: DataFrame, batch_id: int | None = None) -> None:
-        """Swap the content of some buckets for :meth:`arranged` rows.
-
-        A stream's ``batch_id`` is recorded in the same step, so a repeated batch can be recognised.
-        """
-        written = self._write(arranged.sortWithinPartitions(BUCKET, *self.keys), BUCKET)
-        fresh = [name for name, _ in self._folder.entries(written) if f"/{BUCKET}=" in name]
-        earlier = self.snapshot
-        self._commit(
-            self._widened(arranged.drop(BUCKET).schema),
-            folders=[*(name for name in earlier.folders if _bucket_in(name) not in buckets), *sorted(fresh)],
-            buckets=len(self.buckets),
-            last_batch=earlier.last_batch if batch_id is None else batch_id,
-        )
+    def _write(self, rows: DataFrame) -> list[str]:
+        folder, order = _fresh_folder(), [BUCKET, *self.keys]
+        in_even_ranges = self._with_bucket(rows).repartitionByRange(*order).sortWithinPartitions(*order)
+        in_even_ranges.write.partitionBy(BUCKET).parquet(f"{self.path}/{folder}")
+        return sorted(name for name, _ in self._folder.entries(folder) if f"/{BUCKET}=" in name)
+
+
+def _fresh_folder() -> str:
+    return f"data/{uuid.uuid4().hex}"
 
 
 def _bucket_in(folder: str) -> int:

@@ -37,9 +37,9 @@ def refresh_figures(workspace: Workspace, touched: DataFrame) -> None:
     They come from the history and not from increments, so a repeated batch can't count twice and a
     redated weighing can shorten the reporting period.
     """
-    figures, history = workspace.figures, workspace.history.table
-    if figures.exists() and figures.buckets == history.buckets:
-        buckets = history.buckets_of(touched)
-        figures.replace_buckets(buckets, figures.arranged(tenant_figures(history.read_buckets(buckets))))
+    figures, history = workspace.figures, workspace.history
+    if figures.exists() and figures.buckets == history.table.buckets:
+        buckets = figures.buckets_of(touched)
+        figures.replace_buckets(buckets, tenant_figures(history.read(buckets)))
     else:
-        figures.overwrite(tenant_figures(workspace.history.read()))
+        figures.overwrite(tenant_figures(history.read()))

@@ -14,7 +14,7 @@ from tarebook.operators.picks import first_per_key
 from tarebook.registry.ownership import is_foreign
 from tarebook.storage.filesystem import qualify
 from tarebook.storage.scratch import materialize
-from tarebook.storage.snapshots import BUCKET, TenantTable
+from tarebook.storage.snapshots import TenantTable
 from tarebook.streaming.landing import start
 
 # The fields of a record that the monitors look at.
@@ -51,7 +51,7 @@ class Monitor(ABC):
             touched = self.totals.buckets_of(rows)
             rows = rows.unionByName(self.totals.read_buckets(touched))
         amounts = [column for column in rows.schema if column.name not in self.keys]
-        summed = self.totals.arranged(rows).groupBy(BUCKET, *self.keys).agg(
+        summed = rows.groupBy(*self.keys).agg(
             *(F.sum(column.name).cast(column.dataType).alias(column.name) for column in amounts)
         )
         self.totals.replace_buckets(touched, summed.where(F.col(self.counter) > 0), batch_id)
@@ -91,7 +91,7 @@ class DailyTonnage(Monitor):
     """Provisional tonnage per tenant and weighing day, counting only each event's latest record.
 
     A record that becomes its event's latest is appended to a ``log``, and takes back what the one
-    before it had added. The log is only ever searched and appended to, never rewritten.
+    before it had added. A batch searches the log and writes only its own records.
     """
 
     keys = ["tenant", "pvm"]

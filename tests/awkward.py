@@ -142,7 +142,7 @@ def _inbox(rng):
         b"", b"\n\r\n" * 400, b'"never closed;A\n1\n', b"A;B", b"A;;A\n1\n;\n", b'A;B\n"x"y"z;"q""\n" r"\n""\n \n',
         sound + b"x;" * 40, sound + b'x;"open\n' + b"more\n" * 400, b"\n" * 2000 + sound.rstrip(b"\n"),
     ]
-    files += [inbox_file(f"{folders[index % 7]}/odd{index}.csv", content, early) for index, content in enumerate(damaged)]
+    files += [inbox_file(f"{folders[n % 7]}/odd{n}.csv", content, early) for n, content in enumerate(damaged)]
     return [*files, inbox_file("a/deep/x.csv", sound), inbox_file("a/x.csv.bak", sound), inbox_file("top.csv", sound)]
 
 

@@ -14,7 +14,8 @@ INPUTS = ("sample", "awkward", "empty")
 
 
 def job(name):
-    modules = (importlib.import_module(f"tarebook.queries.{found.name}") for found in pkgutil.iter_modules(queries.__path__))
+    found = pkgutil.iter_modules(queries.__path__, prefix="tarebook.queries.")
+    modules = (importlib.import_module(module.name) for module in found)
     return next(getattr(module, name) for module in modules if hasattr(module, name))
 
 

@@ -37,7 +37,8 @@ def parse(content):
 
 
 def table_store(spark, files, folder):
-    return TableStore(spark.createDataFrame([(n, path, NOON, files[path]) for n, path in enumerate(files)], FILE_SCHEMA))
+    rows = [(number, path, NOON, files[path]) for number, path in enumerate(files)]
+    return TableStore(spark.createDataFrame(rows, FILE_SCHEMA))
 
 
 def folder_store(spark, files, folder):

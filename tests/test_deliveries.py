@@ -3,7 +3,6 @@
 import csv
 import io
 import json
-from itertools import groupby
 
 import pytest
 
@@ -19,9 +18,9 @@ def hiding_all_but(*names):
 
 def test_files_written_in_parts_hold_exactly_their_lines(finely_cut, awkward_dir, tmp_path):
     manifest = deliveries.deliver_exports(finely_cut, awkward_dir, tmp_path).collect()
-    stated = "WITH @clean_backlog, @export_lines SELECT drop_id, line FROM export_lines ORDER BY drop_id, line_no"
-    lines = duck(awkward_dir).sql(complete(stated)).fetchall()
-    texts = {drop_id: "".join(f"{line}\n" for _, line in group) for drop_id, group in groupby(lines, lambda row: row[0])}
+    stated = """WITH @clean_backlog, @export_lines
+        SELECT drop_id, string_agg(line || chr(10), '' ORDER BY line_no) FROM export_lines GROUP BY drop_id"""
+    texts = dict(duck(awkward_dir).sql(complete(stated)).fetchall())
 
     expected = [(row.export_name, texts[row.drop_id].encode(row.charset, "replace")) for row in manifest]
     assert sorted((path.split("/")[-1], content) for path, content in files_under(tmp_path).items()) == sorted(expected)
@@ -36,7 +35,7 @@ def test_charsets_quoting_and_shared_destinations(spark, make_tables, tmp_path):
         tenants=[
             tenant("latin", file_encoding="ISO-8859-1", **settings),
             tenant("windows", file_encoding="windows-1252", file_format="json", **settings),
-            tenant("unknown", file_encoding="ebcdic", **settings),
+            tenant("unknown", file_encoding="ebcdic", **settings) | {"destination_container": "/./out//"},
         ],
         drops=[
             drop(number, name, [record("z", parmark='ä€😀;"'), record("a", tappaino="3")])
@@ -45,10 +44,10 @@ def test_charsets_quoting_and_shared_destinations(spark, make_tables, tmp_path):
     )
     deliveries.deliver_exports(spark, tables.folder, tmp_path)
     name = "tapahtumat_2025-06-01_1500"
-    assert files_under(tmp_path) == {
-        f"out/latin/{name}.csv": b'Paino;Viite\n1.5;"\xe4??;"""\n3.0;\n',
-        f"out/unknown/{name}.csv": 'Paino;Viite\n1.5;"ä€😀;"""\n3.0;\n'.encode(),
-        f"out/windows/{name}.json": b'[{"Paino":1.500,"Viite":"\xe4\x80?;\\""}\n,{"Paino":3.000,"Viite":null}\n]\n',
+    assert files_under(tmp_path / "out") == {
+        f"tenant=latin/{name}.csv": b'Paino;Viite\n1.5;"\xe4??;"""\n3.0;\n',
+        f"tenant=unknown/{name}.csv": 'Paino;Viite\n1.5;"ä€😀;"""\n3.0;\n'.encode(),
+        f"tenant=windows/{name}.json": b'[{"Paino":1.500,"Viite":"\xe4\x80?;\\""}\n,{"Paino":3.000,"Viite":null}\n]\n',
     }
 
 

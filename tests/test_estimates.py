@@ -2,7 +2,6 @@
 
 import math
 from bisect import bisect_left, bisect_right
-from datetime import date
 
 import numpy as np
 import pytest
@@ -113,7 +112,7 @@ def test_hazard_probabilities_halve_the_error_of_the_overall_share(spark, folder
 
 def test_recovery_rates_halve_the_error_of_the_mean(spark, folder):
     history = history_of(folder).rename(columns={"materiaalihyotyaste": "material", "energiahyotyaste": "energy"})
-    trained = history.early & (history.material >= 0) & (history.energy >= 0) & (history.material + history.energy < 100.001)
+    trained = history.eval("early and material >= 0 and energy >= 0 and material + energy < 100.001")
     rows = scored(estimates.learn_recovery_rates(spark, folder), history, trained)
     assert (rows.predicted_material + rows.predicted_energy <= 100).all()
 
@@ -127,7 +126,8 @@ def test_recovery_rates_halve_the_error_of_the_mean(spark, folder):
 @pytest.mark.parametrize("examples", [0, 1])
 def test_models_cope_with_one_training_row_or_none(spark, make_tables, examples):
     known = dict(tuoteryhma="bio ", ewckoodi="200108", materiaalihyotyaste="70", energiahyotyaste="30")
-    folder = make_tables(history=[stored("a", 1, "blank", pvm=None), *[stored("a", 2, "known", **known)] * examples]).folder
+    history = [stored("a", 1, "blank", pvm=None)] + [stored("a", 2, "known", **known)] * examples
+    folder = make_tables(history=history).folder
     found = [
         *estimates.learn_product_group(spark, folder).first()[-2:],
         estimates.learn_hazard_flag(spark, folder).first()[-1],
@@ -179,10 +179,7 @@ def test_segments_are_tight_and_settled(spark, folder):
 
 @pytest.mark.parametrize("distinct", [0, 1, 4])
 def test_few_distinct_profiles_get_a_segment_each(spark, make_tables, distinct):
-    history = [
-        stored("a", n, f"e{n}", asiakasnro=str(n), tuoteryhma=f"g{n % distinct}", pvm=date(2024, 1, 1))
-        for n in range(3 * distinct)
-    ]
+    history = [stored("a", n, f"e{n}", asiakasnro=str(n), tuoteryhma=f"g{n % distinct}") for n in range(3 * distinct)]
     sites = estimates.segment_sites(spark, make_tables(history=history).folder).collect()
     assert sorted(row.segment for row in sites) == sorted(list(range(1, distinct + 1)) * 3)
     assert all(row.squared_distance == 0 for row in sites)

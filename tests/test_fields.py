@@ -96,7 +96,12 @@ def test_doubles_are_spelled_with_the_fewest_digits_and_no_exponent(spark):
 
 @pytest.mark.parametrize(
     ("decimals", "raw", "in_csv", "in_json"),
-    [(3, "2,5", "2.5", "2.500"), (2, "100", "100.0", "100.00"), (0, "20", "20.0", "20"), (8, "-0", "0.0", "0.00000000")],
+    [
+        (3, "2,5", "2.5", "2.500"),
+        (2, "100", "100.0", "100.00"),
+        (0, "20", "20.0", "20"),
+        (8, "-0", "0.0", "0.00000000"),
+    ],
 )
 def test_decimals_are_short_in_csv_and_fixed_in_json(spark, decimals, raw, in_csv, in_json):
     column = FeedColumn("A", "A", "float", decimals=decimals)
@@ -114,5 +119,5 @@ def test_texts_are_escaped_as_each_format_needs(spark):
 
 def test_export_names_use_helsinki_time_whatever_the_session_zone(finely_cut):
     moments = [datetime(2025, 11, 15, 4), datetime(2025, 10, 26, 0, 30, tzinfo=UTC), datetime(2025, 10, 26, 1, 30, 59)]
-    names = finely_cut.range(1).select(*(naming.export_name(naming.instant(at), F.lit("CSV")) for at in moments)).first()
-    assert list(names) == ["tapahtumat_2025-11-15_0600.csv", *["tapahtumat_2025-10-26_0330.csv"] * 2]
+    names = finely_cut.range(1).select(*(naming.export_name(naming.instant(at), F.lit("CSV")) for at in moments))
+    assert list(names.first()) == ["tapahtumat_2025-11-15_0600.csv", *["tapahtumat_2025-10-26_0330.csv"] * 2]

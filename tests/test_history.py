@@ -11,6 +11,7 @@ from tarebook.operators.schema import MissingColumnsError
 from tarebook.queries import loads, runs
 from tarebook.queries.outputs import open_workspace
 from tarebook.queries.sql import complete
+from tarebook.session import APPENDS_PER_REWRITE
 from tarebook.sources.tables import Tables
 from tests.builders import assert_same_rows, duck, rows_of
 
@@ -40,19 +41,37 @@ def test_loads_give_the_stated_rows_and_sound_ids(finely_cut, awkward_dir, job):
         assert row.id == old_id if old_id else row.id > greatest.get(row.tenant, 0)
 
 
-def test_the_newest_version_wins_in_any_order_and_keeps_the_id(spark, tmp_path):
-    store = HistoryStore(spark, str(tmp_path), COLUMNS)
+@pytest.mark.parametrize("appends_per_rewrite", [0, 1, 30])
+def test_the_newest_version_wins_in_any_order_and_keeps_the_id(spark, tmp_path, appends_per_rewrite):
+    own = spark.newSession()
+    own.conf.set(APPENDS_PER_REWRITE.key, appends_per_rewrite)
+    store = HistoryStore(own, str(tmp_path), COLUMNS)
 
     def merge(*rows):
-        return rows_of(store.merge(spark.createDataFrame(rows, BATCH)), "tapahtumaid", "id", "a", "action")
+        merge_no = store.merge(own.createDataFrame(rows, BATCH))
+        return rows_of(store.read_with_actions(merge_no), "tapahtumaid", "id", "a", "action")
 
     merge(("t", "1", 10, LATE, 5), ("t", "2", 20, LATE, 5))
     second = [("t", "1", 11, EARLY, 9), ("t", "2", None, LATE, 6), ("t", "2 ", 30, EARLY, 9)]
-    assert merge(*second) == [("1", 1, 10, "kept"), ("2 ", 5, 30, "inserted"), ("2", 2, None, "updated")]
+    assert merge(*second) == [("1", 1, 10, "kept"), ("2 ", 3, 30, "inserted"), ("2", 2, None, "updated")]
     before = rows_of(store.read())
     merge(*second)
     assert rows_of(store.read()) == before
-    assert store.read().columns[:4] == ["tenant", "id", "tapahtumaid", "a"]
+    assert store.read().columns == ["tenant", "id", "tapahtumaid", "a", "modified_at", "drop_id"]
+    assert store.table.read().count() == (6 if appends_per_rewrite == 30 else 3)
+
+
+def test_a_small_merge_writes_only_its_own_rows(spark, tmp_path):
+    opening = spark.range(1, 1000).selectExpr("concat('t', id % 7) AS tenant", "id", "string(id) AS tapahtumaid")
+    store = HistoryStore(spark, str(tmp_path), COLUMNS, opening)
+    store.create()
+    before = set(store.table.read().inputFiles())
+    store.merge(spark.createDataFrame([("t1", "8", 5, LATE, 1), ("t1", "new", 6, LATE, 1)], BATCH))
+
+    added = set(store.table.read().inputFiles()) - before
+    assert spark.read.parquet(*added).count() == 2
+    assert store.read().count() == 1000
+    assert rows_of(store.read_tenant("t1").dropna(), "id", "a") == [(8, 5), (996, 6)]
 
 
 def test_a_batch_without_the_key_is_refused_before_any_write(spark, tmp_path):
@@ -63,7 +82,8 @@ def test_a_batch_without_the_key_is_refused_before_any_write(spark, tmp_path):
 
 
 def test_creating_and_widening_rewrite_nothing_the_second_time(spark, tmp_path):
-    opening = spark.createDataFrame([("t", 1, "😀😀😀", 5), ("t", 2, "long", 6)], "tenant string, id int, tapahtumaid string, a int")
+    rows = [("t", 1, "😀😀😀", 5), ("t", 2, "long", 6)]
+    opening = spark.createDataFrame(rows, "tenant string, id int, tapahtumaid string, a int")
     store = HistoryStore(spark, str(tmp_path), COLUMNS, opening)
     store.create()
     written = store.table.snapshot
@@ -82,8 +102,8 @@ def test_replay_loads_what_corrected_settings_accept_and_keeps_the_rest(spark, a
 
     def judged_by(connection):
         verdicts = connection.sql(complete("WITH @clean_backlog SELECT drop_id, (tenant, verdict) FROM verdicts"))
-        rows = connection.sql(complete("WITH @clean_backlog SELECT modified_at, drop_id, tenant, tapahtumaid, paino FROM clean_rows"))
-        return dict(verdicts.fetchall()), rows.fetchall()
+        rows = connection.sql(complete("WITH @clean_backlog FROM clean_rows"))
+        return dict(verdicts.fetchall()), rows.select("modified_at, drop_id, (tenant, tapahtumaid), paino").fetchall()
 
     workspace = open_workspace(Tables(spark, awkward_dir), tmp_path)
     corrected = duck(awkward_dir)
@@ -91,7 +111,7 @@ def test_replay_loads_what_corrected_settings_accept_and_keeps_the_rest(spark, a
     (old, old_rows), (new, new_rows) = judged_by(duck(awkward_dir)), judged_by(corrected)
     rejected = [drop_id for drop_id, (_, verdict) in old.items() if verdict != "accepted"]
     recovered = [row for row in new_rows if row[1] in rejected]
-    winners = {(name, event): drop_id for _, drop_id, name, event, weight in sorted(old_rows + recovered) if weight != 0}
+    winners = {event: drop_id for _, drop_id, event, weight in sorted(old_rows + recovered) if weight != 0}
     recovered_rows, winning_rows = Counter(row[1] for row in recovered), Counter(winners.values())
 
     assert any(row.winning_rows for row in replayed)

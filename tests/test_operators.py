@@ -22,7 +22,8 @@ from tests.builders import assert_same_rows, rows_of
 def skewed_rows(spark):
     """A third of the rows share one key, and another third the null key."""
     rng = random.Random(0)
-    rows = [(["hot", None, f"k{n % 50}"][n % 3], n, rng.randint(-9, 9), rng.choice([None, "a", "b"])) for n in range(4000)]
+    keys = [["hot", None, f"k{number % 50}"][number % 3] for number in range(4000)]
+    rows = [(key, position, rng.randint(-9, 9), rng.choice([None, "a", "b"])) for position, key in enumerate(keys)]
     return spark.createDataFrame(rng.sample(rows, len(rows)), "key string, position int, amount int, label string")
 
 
@@ -31,14 +32,16 @@ def test_sliced_windows_equal_plain_ones(finely_cut):
     label = F.col("label")
     measures = dict(n=row_number(), so_far=RunningSum(F.col("amount")), before=Previous(label), after=Following(label))
     sliced = over_groups(rows, ["key"], ["position"], **measures)
-    expected = rows.select("*", *(f.over(plain) for f in (F.row_number(), F.sum("amount"), F.lag(label), F.lead(label))))
+    functions = [F.row_number(), F.sum("amount"), F.lag(label), F.lead(label)]
+    expected = rows.select("*", *(function.over(plain) for function in functions))
     assert sliced.inputFiles()
     assert_same_rows(sliced.collect(), expected.collect())
 
 
 def test_medians_from_counts_are_exact(finely_cut):
     rows = skewed_rows(finely_cut)
-    found = cumulative_counts(rows.groupBy("key", "amount").count(), ["key"], "amount").groupBy("key").agg(median("amount"))
+    counts = cumulative_counts(rows.groupBy("key", "amount").count(), ["key"], "amount")
+    found = counts.groupBy("key").agg(median("amount"))
     groups = rows.groupBy("key").agg(F.collect_list("amount")).collect()
     assert dict(found.collect()) == {key: statistics.median(amounts) for key, amounts in groups}
 
@@ -53,7 +56,8 @@ def test_top_rows_are_right_on_either_side_of_the_planner_limit(spark, count):
 @pytest.mark.parametrize("edges_per_shortcut", [1, 1000])
 def test_components_follow_long_chains_and_large_stars(spark, edges_per_shortcut):
     chain = random.Random(0).sample(range(100), 100)
-    edges = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 900)), (2000, 2000), (3000, 3001), (3001, 3000)]
+    star = [(999, leaf) for leaf in range(500, 900)]
+    edges = [*zip(chain, chain[1:]), *star, (2000, 2000), (3000, 3001), (3001, 3000)]
     found = connected_components(spark.createDataFrame(edges, "a int, b int"), edges_per_shortcut)
     expected = {**dict.fromkeys(range(1, 100), 0), **dict.fromkeys([*range(501, 900), 999], 500), 3001: 3000}
     assert_same_rows(found.collect(), expected.items())

@@ -78,4 +78,5 @@ def test_picks_are_cut_before_the_shuffle(spark, sample_dir, capsys):
     "job", [feed.validate_drops, feed.find_bad_values, settings.tenant_column_layouts, reports.tenant_recycling_ranks]
 )
 def test_plans_stay_in_the_jvm_and_never_pair_or_gather_everything(finely_cut, sample_dir, capsys, job):
-    assert not re.findall(r"Python|InArrow|Cartesian|NestedLoop|SinglePartition", plan_of(job(finely_cut, sample_dir), capsys))
+    plan = plan_of(job(finely_cut, sample_dir), capsys)
+    assert not re.findall(r"Python|InArrow|Cartesian|NestedLoop|SinglePartition", plan)

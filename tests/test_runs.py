@@ -1,17 +1,14 @@
 """Whole runs over an inbox: what they write, what they leave pending, and how they recover."""
 
-import json
-import os
 from datetime import datetime
 
 import pytest
 
-from tarebook import cli
 from tarebook.plans.daily import run_daily
 from tarebook.plans.inbox_run import InboxRun
 from tarebook.queries import runs
 from tarebook.queries.outputs import open_workspace
-from tests.builders import csv_bytes, document, files_under, inbox_file, record, rows_of, stored, tenant
+from tests.builders import csv_bytes, files_under, inbox_file, record, rows_of, stored, tenant
 
 EXPORT = "tapahtumat_2025-11-15_0600.csv"
 OLDER = datetime(2025, 1, 1)
@@ -81,7 +78,8 @@ def test_a_failing_destination_is_retried_twice_and_stops_no_other_tenant(tables
 
 
 def test_a_manual_run_leaves_tenants_after_the_first_failure_untouched(spark, tables, tmp_path):
-    assert rows_of(runs.manual_run(spark, tables.folder, tmp_path)) == [(1, 1, "a", "success"), (1, 2, "b", "Ajo epäonnistui")]
+    responses = runs.manual_run(spark, tables.folder, tmp_path)
+    assert rows_of(responses) == [(1, 1, "a", "success"), (1, 2, "b", "Ajo epäonnistui")]
     assert set(files_under(tmp_path / "deliveries")) == {f"a-out/{EXPORT}", "a-out/esrs_report.json"}
     assert weights(tables, tmp_path) == [("a", "e", 2)]
 
@@ -92,39 +90,3 @@ def test_draining_lets_the_file_loaded_last_win_and_consumes_nothing_twice(spark
     assert len(files_under(tmp_path / "deliveries" / "a-out")) == 3
     again = runs.drain_inbox(spark, tables.folder, tmp_path)
     assert rows_of(again, "file_id", "run_no", "outcome") == [(3, 1, "failed"), (4, None, "blocked")]
-
-
-def test_the_command_line_runs_on_plain_folders_with_any_column_list(spark, tmp_path, capsys):
-    sources = ["Key", "PARConcern", "Day", "Group", "Code", "Weight", "Material", "Energy"]
-    texts = [{"name": name, "dtype": "string"} for name in ("TapahtumaId", "Konserni", "Pvm", "Tuoteryhma", "EWCkoodi")]
-    numbers = [{"name": name, "dtype": "float", "decimals": 2} for name in ("Paino", "Materiaalihyotyaste", "Energiahyotyaste")]
-    settings = document(
-        "öljy",
-        file_format="json",
-        extra_columns={"Route no.": {"name": "Reitti", "dtype": "int"}},
-        exclude_columns=["Konserni", "Tuoteryhma", "EWCkoodi", "Materiaalihyotyaste", "Energiahyotyaste"],
-    )
-    sent = {"key": "e", "parconcern": "100", "day": "2.1.2025", "weight": "2,5", "material": "40", "route no.": "07"}
-    files = {
-        "settings/main_config.json": json.dumps({"base_columns": dict(zip(sources, texts + numbers))}).encode(),
-        "settings/customer_config/öljy.json": settings.encode(),
-        "settings/customer_config/cut-off.json": settings[:20].encode(),
-        "inbox/öljy/a.csv": b"",
-        "inbox/öljy/jäte 1.CSV": csv_bytes([sent], ["Route no.", *sources]),
-    }
-    for age, (path, content) in enumerate(reversed(files.items())):
-        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / path).write_bytes(content)
-        os.utime(tmp_path / path, (0, 1e9 - age))
-    command = ["daily", "--at=2025-07-01T04:00", *(f"--{name}={tmp_path / name}" for name in ("settings", "inbox", "output"))]
-
-    assert cli.main(command) == 2
-    assert "cut-off.json is corrupt" in capsys.readouterr().err
-    assert cli.main([*command, "--lenient"]) == 0
-    assert json.loads(capsys.readouterr().out)["success"] == 1
-
-    delivered = files_under(tmp_path / "output/deliveries/öljy-out")
-    assert delivered["tapahtumat_2025-07-01_0700.json"] == b'[{"TapahtumaId":"e","Pvm":"2025-01-02","Paino":2.50,"Reitti":7}\n]\n'
-    assert json.loads(delivered["esrs_report.json"])["wasteByHazardousness"]["nonHazardous"]["recovery"]["recycling"] == 1
-    assert files_under(tmp_path / "output/archive") == {"öljy/history/jäte 1.CSV": files["inbox/öljy/jäte 1.CSV"]}
-    assert len(files_under(tmp_path / "inbox")) == 2

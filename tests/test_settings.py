@@ -29,7 +29,11 @@ STATUSES = {
 
 
 def test_documents_are_flagged_instead_of_failing(spark, make_tables):
-    texts = {f"customer_config/{status}/{n}.JSON": text for status in STATUSES for n, text in enumerate(STATUSES[status])}
+    texts = {
+        f"customer_config/{status}/{number}.JSON": text
+        for status, examples in STATUSES.items()
+        for number, text in enumerate(examples)
+    }
     tables = make_tables(documents=[*texts.items(), ("other/a.json", SOUND), ("customer_config/a.json.bak", SOUND)])
     found = read_tenant_documents(spark, tables.folder).collect()
     assert {row.doc_path: row.status for row in found} == {path: path.split("/")[1] for path in texts}

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tarebook.session import APPENDS_PER_REWRITE
 from tarebook.storage import scratch
 from tarebook.storage.filesystem import Folder
 from tarebook.storage.snapshots import SnapshotTable, TenantTable
@@ -23,16 +24,26 @@ def test_a_reader_keeps_its_state_and_a_failed_write_changes_none(spark, tmp_pat
 def test_reading_and_rewriting_one_tenant_leaves_other_buckets_alone(spark, tmp_path):
     table = TenantTable(spark, str(tmp_path), ["tenant"])
     before = set(table.overwrite(spark.range(200).selectExpr("concat('ö', id) AS tenant", "id")).inputFiles())
-    own = table.read_tenant("ö7")
-    assert rows_of(own) == [("ö7", 7)]
-    assert len({path.split("/")[-2] for path in own.inputFiles()}) == 1
+    bucket = {table.bucket_of("ö7")}
+    own = table.read_buckets(bucket)
+    assert ("ö7", 7) in rows_of(own) and table.buckets_of(own) == bucket
 
-    table.upsert(own.withColumn("id", F.lit(-1).cast("bigint")))
+    table.replace_buckets(bucket, own.withColumn("id", -F.col("id")))
     assert before - set(table.read().inputFiles()) == set(own.inputFiles())
-    assert rows_of(table.read_tenant("ö7")) == [("ö7", -1)]
+    assert ("ö7", -7) in rows_of(table.read())
     assert table.read().count() == 200
 
 
+def test_many_appends_are_merged_and_the_folders_left_behind_are_listed(spark, tmp_path):
+    own = spark.newSession()
+    own.conf.set(APPENDS_PER_REWRITE.key, 2)
+    table = SnapshotTable(own, str(tmp_path))
+    for number in range(4):
+        table.append(own.range(number, number + 1), batch_id=number)
+    assert rows_of(table.read()) == [(0,), (1,), (2,), (3,)]
+    assert (len(table.snapshot.folders), len(table.unused_folders()), table.snapshot.last_batch) == (1, 3, 3)
+
+
 def test_an_interrupted_file_leaves_the_old_one_and_no_draft(tmp_path):
     def breaking_off():
         yield b"half"

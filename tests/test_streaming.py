@@ -41,7 +41,8 @@ def test_ingest_repeats_an_unfinished_batch_and_ignores_a_late_older_drop(spark,
     arrive_and_run("drop_id = 3")
 
     assert rows_of(workspace.history.read(), "tenant", "id", "drop_id") == [("a", 1, 1), ("untouched", 1, None)]
-    assert rows_of(workspace.figures.read().where("disposal != 0"), "tenant", "hazardous", "disposal", "reporting_period") == [
+    figures = workspace.figures.read().where("disposal != 0")
+    assert rows_of(figures, "tenant", "hazardous", "disposal", "reporting_period") == [
         ("a", True, 5, "2025-01-02 - 2025-01-02"),
         ("untouched", False, 1, "2024-01-01 - 2024-01-01"),
     ]

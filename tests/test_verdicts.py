@@ -46,7 +46,8 @@ def judged(make_tables):
         *(record("twice"), record(""), record("twice")),
         record(" ", tappaino="0,0004", tappvm=None, tapklo="16:30"),
     ]
-    tables = make_tables(tenants=[tenant("a")], drops=[drop(1, "a", body), drop(2, "a", [record("twice", tappaino="NA")])])
+    drops = [drop(1, "a", body), drop(2, "a", [record("twice", tappaino="NA")])]
+    tables = make_tables(tenants=[tenant("a")], drops=drops)
     return judge(tables.backlog, tables.registry)
 
 
