@@ -11,10 +11,11 @@ from enum import Enum
 
 from pyspark.sql import DataFrame
 
-# Columns that carry logic: three by their output name, the group number by its source name.
+# Columns that carry logic: four by their output name, the group number by its source name.
 EVENT_ID_OUTPUT = "TapahtumaId"
 DATE_OUTPUT = "Pvm"
 TIME_OUTPUT = "Kello"
+WEIGHT_OUTPUT = "Paino"
 GROUP_NUMBER_SOURCE = "PARConcern"
 
 # What the weighing system can send beside the base columns: vehicle, bin count and distance.
@@ -152,10 +153,17 @@ class ColumnList:
     @property
     def event_id(self) -> FeedColumn:
         """The column that holds the business key."""
+        return self._with_output(EVENT_ID_OUTPUT)
+
+    @property
+    def weight(self) -> FeedColumn:
+        return self._with_output(WEIGHT_OUTPUT)
+
+    def _with_output(self, output_name: str) -> FeedColumn:
         for column in self:
-            if column.output_name == EVENT_ID_OUTPUT:
+            if column.output_name == output_name:
                 return column
-        raise ValueError(f"The base column list lacks the key column {EVENT_ID_OUTPUT}")
+        raise ValueError(f"The base column list lacks the column {output_name}")
 
     def widened(self, added: Iterable[FeedColumn]) -> ColumnList:
         """This list followed by those of the added columns that it lacks."""

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from tarebook.columns import ColumnList, Kind
 from tarebook.functions import fields
-from tarebook.registry.tenants import Registry
+from tarebook.registry.tenants import Reading
 
 
 @cache
 def typed_values(columns: ColumnList) -> list[Column]:
-    """The base columns of a record without faults, typed and under their stored names."""
-    return [fields.read_faultless(F.col(column.raw), column).alias(column.stored) for column in columns]
+    """The base columns of a record that has an event id and no faults, typed and under their stored names."""
+    values = {column: fields.read_faultless(F.col(column.raw), column) for column in columns}
+    values[columns.event_id] = F.col(columns.event_id.raw)
+    return [value.alias(column.stored) for column, value in values.items()]
 
 
 @cache
@@ -34,9 +36,9 @@ def has_base_fault(columns: ColumnList) -> Column:
     return F.isnotnull(F.coalesce(*reasons))
 
 
-def failing_readings(registry: Registry) -> dict[str, Column]:
+@cache
+def failing_readings(readings: tuple[Reading, ...]) -> dict[str, Column]:
     """For each numeric reading of an extra, by its key, whether the record's field fails it."""
-    readings = registry.numeric_readings
     ordinary = fields.all_ordinary([(reading.raw, reading.column) for reading in readings])
     failing = {}
     for reading in readings:

@@ -63,20 +63,23 @@ class JudgedDrops:
 
     def clean_rows(self) -> DataFrame:
         """The typed, renamed records of accepted drops whose event id is present and not repeated."""
-        runs = self.runs.where(is_accepted()).select("drop_id", "run_no", "kept_mask", "tenant", "modified_at")
-        kept = self._records(runs).where(_is_kept())
-        return kept.select("drop_id", "row_no", "tenant", "modified_at", *typed_values(self.registry.columns))
+        return self._typed(self._kept_records())
 
     def storable_rows(self) -> DataFrame:
         """The clean rows that belong in the history: all but those that weigh exactly 0."""
-        return self.clean_rows().where(~F.col("paino").eqNullSafe(0)).drop("row_no")
+        return self._typed(self._storable_records()).drop("row_no")
+
+    def newest_storable_rows(self) -> DataFrame:
+        """Each event's storable row from the newest drop. Only these winners are typed."""
+        event = ["tenant", self.registry.columns.event_id.raw]
+        return self._typed(first_per_key(self._storable_records(), event, newest_drop_first())).drop("row_no")
 
     def numbered_records(self, details: DataFrame) -> DataFrame:
         """The raw form of the clean rows, numbered from 1 per drop in ``line_no``.
 
         ``details`` picks the drops, one row each, and adds its columns to their records.
         """
-        runs = self.runs.where(is_accepted()).select("drop_id", "run_no", "kept_mask")
+        runs = self._accepted_runs()
         counted = over_groups(runs, ["drop_id"], ["run_no"], kept_so_far=RunningSum(F.bit_count("kept_mask")))
         kept_from_here = F.bit_count(F.call_function("shiftrightunsigned", F.col("kept_mask"), _place_in_run()))
         return (
@@ -88,8 +91,7 @@ class JudgedDrops:
 
     def withheld_records(self) -> DataFrame:
         """Every raw record that isn't among the clean rows, with its ``tenant`` and the first ``reason``."""
-        runs = self.runs.where(is_accepted()).select("drop_id", "run_no", "kept_mask")
-        left_out = self._records(runs, "left").where(F.isnull("kept_mask") | ~_is_kept())
+        left_out = self._records(self._accepted_runs(), "left").where(F.isnull("kept_mask") | ~_is_kept())
         reason = (
             F.when(~in_body(), "lead_in")
             .when(~is_accepted(), F.col("verdict"))
@@ -99,9 +101,22 @@ class JudgedDrops:
         judged = left_out.join(self.verdicts.select("drop_id", "tenant", "verdict"), "drop_id")
         return judged.select(*self.drops.rows.columns, "tenant", reason.alias("reason"))
 
+    def _accepted_runs(self, *drop_columns: str) -> DataFrame:
+        return self.runs.where(is_accepted()).select("drop_id", "run_no", "kept_mask", *drop_columns)
+
     def _records(self, runs: DataFrame, how: str = "inner") -> DataFrame:
         return self.drops.rows.withColumn("run_no", _run_no()).join(runs, ["drop_id", "run_no"], how)
 
+    def _kept_records(self) -> DataFrame:
+        return self._records(self._accepted_runs("tenant", "modified_at")).where(_is_kept())
+
+    def _storable_records(self) -> DataFrame:
+        weight = self.registry.columns.weight
+        return self._kept_records().where(~fields.read(F.col(weight.raw), weight).eqNullSafe(0))
+
+    def _typed(self, records: DataFrame) -> DataFrame:
+        return records.select("drop_id", "row_no", "tenant", "modified_at", *typed_values(self.registry.columns))
+
 
 def judge(drops: Drops, registry: Registry) -> JudgedDrops:
     """Judge the drops once, for any number of later uses. See :func:`verdicts` for the rules."""
@@ -144,11 +159,15 @@ def _wanted_readings(registry: Registry) -> Column:
 
 
 def _kept_masks(drops: Drops, columns: ColumnList) -> DataFrame:
-    """Per drop and run, a bit for each record whose event id is present and unique in the body."""
+    """Per drop and run, a bit for each record whose event id is present and unique in the body.
+
+    The masks are used twice in one plan. Spelling out the null test that Spark would add to only one
+    of the uses keeps both alike, so that they share one scan and shuffle.
+    """
     event_id = F.col(columns.event_id.raw)
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), _place_in_run())
     return (
-        drops.body.where(fields.is_present(event_id))
+        drops.body.where(F.isnotnull("drop_id") & fields.is_present(event_id))
         .groupBy("drop_id", event_id)
         .agg(F.count("*").alias("copies"), F.min("row_no").alias("row_no"))
         .where("copies = 1")
@@ -159,14 +178,14 @@ def _kept_masks(drops: Drops, columns: ColumnList) -> DataFrame:
 
 def _field_findings(drops: Drops, registry: Registry) -> DataFrame:
     """Per drop and group number, whether a base field is bad and which readings of extras would fail."""
-    fails = {f"fails_{index}": entry for index, entry in enumerate(failing_readings(registry).items())}
+    failing = failing_readings(registry.numeric_readings)
     flags = drops.rows.select(
         *("drop_id", RAW_GROUP_NO),
         in_body().alias("in_body"),
         has_base_fault(registry.columns).alias("bad_base"),
-        *(failing.alias(flag) for flag, (_, failing) in fails.items()),
+        *(fails.alias(f"fails_{index}") for index, fails in enumerate(failing.values())),
     )
-    failed = F.array(*(F.when(F.bool_or(flag), key) for flag, (key, _) in fails.items()))
+    failed = F.array(*(F.when(F.bool_or(f"fails_{index}"), key) for index, key in enumerate(failing)))
     return flags.groupBy("drop_id", "in_body", RAW_GROUP_NO).agg(
         F.count("*").alias("records"),
         F.bool_or("bad_base").alias("bad_base"),

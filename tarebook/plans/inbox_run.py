@@ -94,7 +94,7 @@ class InboxRun:
 
     def store(self, intake: Intake) -> None:
         """Upsert the accepted files. Their drop ids mean nothing outside this run and aren't kept."""
-        self.workspace.history.merge(intake.judged.storable_rows().withColumn("drop_id", F.lit(None)))
+        self.workspace.history.merge(intake.judged.newest_storable_rows().withColumn("drop_id", F.lit(None)))
 
     def export(self, intake: Intake) -> DataFrame:
         """Write each accepted file's export, named by the run and any later turn, and return the receipts."""

@@ -49,7 +49,7 @@ def fetch_tenant_history(
 def upsert_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge each tenant's newest accepted drop, and return the history with what happened to each row."""
     tables = Tables(spark, data_dir)
-    batch = judge(tables.backlog, tables.registry).newest_accepted().storable_rows()
+    batch = judge(tables.backlog, tables.registry).newest_accepted().newest_storable_rows()
     store = open_workspace(tables, output).history
     return store.read_with_actions(store.merge(batch)).select("tenant", "id", *tables.columns.stored_names, "action")
 
@@ -84,7 +84,7 @@ def evolve_history_schema(
     columns = tables.columns.widened(added)
     wide = HistoryStore(spark, narrow.table.path, columns)
     wide.widen()
-    wide.merge(judge(tables.backlog, Registry(tables.tenants, columns)).storable_rows())
+    wide.merge(judge(tables.backlog, Registry(tables.tenants, columns)).newest_storable_rows())
     return wide.read().select("tenant", *columns.stored_names)
 
 
@@ -109,7 +109,7 @@ def merge_through_staging(spark: SparkSession, data_dir: str, url: str | None =
 def preview_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored value that a backfill would fill, erase or alter."""
     tables = Tables(spark, data_dir)
-    incoming = judge(tables.backlog, tables.registry).storable_rows()
+    incoming = judge(tables.backlog, tables.registry).newest_storable_rows()
     return versions.changed_values(tables.history, incoming, tables.columns)
 
 

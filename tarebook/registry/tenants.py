@@ -42,9 +42,13 @@ class Reading:
     """One way in which some tenants read a source column as an extra."""
 
     key: str
-    raw: Column
+    raw_name: str | None
     column: FeedColumn
 
+    @property
+    def raw(self) -> Column:
+        return F.col(self.raw_name) if self.raw_name else F.lit(None).cast("string")
+
 
 class Registry:
     """One row of settings per tenant, and the column list that all of them share."""
@@ -66,7 +70,7 @@ class Registry:
         return F.concat_ws(":", dtype, decimals, source)
 
     @cached_property
-    def readings(self) -> list[Reading]:
+    def readings(self) -> tuple[Reading, ...]:
         """The distinct readings among all extras.
 
         There are at most 19 per source column, however many tenants use them. So each becomes one
@@ -74,18 +78,18 @@ class Registry:
         """
         extras = self.tenants.select(F.explode("extra_columns").alias("extra"))
         keys = extras.select(self.reading_key(F.col("extra"))).distinct().collect()
-        return [self._reading(key) for (key,) in sorted(keys)]
+        return tuple(self._reading(key) for (key,) in sorted(keys))
 
     @property
-    def numeric_readings(self) -> list[Reading]:
+    def numeric_readings(self) -> tuple[Reading, ...]:
         """The readings that a field can fail."""
-        return [reading for reading in self.readings if reading.column.kind in (Kind.NUMBER, Kind.INTEGER)]
+        return tuple(reading for reading in self.readings if reading.column.kind in (Kind.NUMBER, Kind.INTEGER))
 
     def _reading(self, key: str) -> Reading:
         dtype, decimals, source = key.split(":", 2)
         output_name = next((column.output_name for column in self.columns if column.source_name == source), "")
-        raw = F.col(self.columns.raw_names[source]) if source else F.lit(None).cast("string")
-        return Reading(key, raw, FeedColumn(source, output_name, dtype, None, int(decimals) if decimals else None))
+        column = FeedColumn(source, output_name, dtype, decimals=int(decimals) if decimals else None)
+        return Reading(key, self.columns.raw_names.get(source), column)
 
     def with_all_sources(self) -> Registry:
         """This registry, set to read every source column that any tenant names as an extra."""

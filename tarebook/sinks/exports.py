@@ -19,8 +19,8 @@ from tarebook.functions.sums import total_as_double
 from tarebook.operators.joins import attach
 from tarebook.operators.windows import over_groups, row_number
 from tarebook.registry.layouts import base_entries, is_replaced
-from tarebook.registry.tenants import Registry, extra_columns, is_exported
-from tarebook.sinks.files import require_written, write_lines
+from tarebook.registry.tenants import Reading, Registry, extra_columns, is_exported
+from tarebook.sinks.files import by_part, require_written, write_lines
 from tarebook.storage.scratch import materialize
 
 PIECE_ROWS = 500
@@ -68,25 +68,26 @@ def export_lines(judged: JudgedDrops, plans: DataFrame, formats: tuple[str, ...]
     Records keep their order and are numbered from 1. A CSV file starts with its header as line 0.
     A JSON file is one array: ``[`` or a comma leads each record, and a last line closes it.
     """
-    plans = plans.where(F.col("file_format").isin(*formats))
-    is_csv = F.col("file_format") == "csv"
-    body = F.coalesce(
-        *(F.when(F.col("file_format") == name, _record_line(judged.registry, SPELLINGS[name])) for name in formats)
-    )
-    array_item = F.concat(F.when(F.col("line_no") == 1, "[").otherwise(","), JSON.escape_controls(F.col("body")))
-    layout = ["file_format", "shown", "extras"]
-    records = (
-        judged.numbered_records(plans.select(*_FILE, *layout))
-        .select(*_FILE, *layout, "line_no", *_values(judged.registry))
-        .select(*_FILE, "file_format", "line_no", body.alias("body"))
-        .select(*_FILE, "line_no", F.when(is_csv, F.col("body")).otherwise(array_item).alias("line"))
-    )
+    columns, readings = judged.registry.columns, judged.registry.readings
+    file_format, layout = F.col("file_format"), ["file_format", "shown", "extras"]
+    is_csv = file_format == "csv"
+    plans = plans.where(file_format.isin(*formats))
     frames = plans.select(
         *_FILE,
         F.when(is_csv, 0).otherwise(F.col("last_line_no")).alias("line_no"),
-        F.when(is_csv, CSV.header(F.col("names"))).otherwise("]").alias("line"),
+        F.when(is_csv, CSV.header(F.col("names"))).otherwise("]").alias("frame"),
+    )
+    records = judged.numbered_records(plans.select(*_FILE, *layout))
+
+    bodies = (F.when(file_format == name, _record_line(columns, readings, SPELLINGS[name])) for name in formats)
+    array_item = F.concat(F.when(F.col("line_no") == 1, "[").otherwise(","), JSON.escape_controls(F.col("body")))
+    line = F.coalesce("frame", F.when(is_csv, F.col("body")).otherwise(array_item))
+    return (
+        by_part(records.unionByName(frames, allowMissingColumns=True))
+        .select(*_FILE, *layout, "line_no", "frame", *_values(columns, readings))
+        .withColumn("body", F.coalesce(*bodies))
+        .select(*_FILE, "line_no", line.alias("line"))
     )
-    return records.unionByName(frames)
 
 
 def write_exports(judged: JudgedDrops, plans: DataFrame, root: str) -> DataFrame:
@@ -157,14 +158,15 @@ def deliver_history(history: DataFrame, registry: Registry, root: str, piece_row
     return pieces.select(*totals.columns, "header")
 
 
-def _values(registry: Registry) -> list[Column]:
+@cache
+def _values(columns: ColumnList, readings: tuple[Reading, ...]) -> list[Column]:
     """A record's typed base values, and as ``extra_<n>`` each reading that its tenant wants."""
     wanted = F.col("extras")["reading"]
     extras = (
         F.when(F.array_contains(wanted, reading.key), fields.read_faultless(reading.raw, reading.column))
-        for reading in registry.readings
+        for reading in readings
     )
-    return [*typed_values(registry.columns), *(value.alias(f"extra_{index}") for index, value in enumerate(extras))]
+    return [*typed_values(columns), *(value.alias(f"extra_{index}") for index, value in enumerate(extras))]
 
 
 @cache
@@ -176,12 +178,13 @@ def _base_fields(columns: ColumnList, spelling: Spelling) -> list[Column]:
     return [F.when(F.get("shown", index), field) for index, field in enumerate(spelled)]
 
 
-def _record_line(registry: Registry, spelling: Spelling) -> Column:
+@cache
+def _record_line(columns: ColumnList, readings: tuple[Reading, ...], spelling: Spelling) -> Column:
     def extra_field(extra: Column) -> Column:
         choices = (
             F.when(extra["reading"] == reading.key, spelling.value(F.col(f"extra_{index}"), reading.column))
-            for index, reading in enumerate(registry.readings)
+            for index, reading in enumerate(readings)
         )
         return spelling.field(extra["name"], F.coalesce(*choices, F.lit(None).cast("string")))
 
-    return spelling.line(*_base_fields(registry.columns, spelling), F.transform("extras", extra_field))
+    return spelling.line(*_base_fields(columns, spelling), F.transform("extras", extra_field))

@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarebook.operators.tasks import Rows, map_batches, map_rows
@@ -49,7 +49,7 @@ def write_lines(lines: DataFrame, root: str) -> DataFrame:
     part_lines = PART_LINES.of(lines.sparkSession)
     chunks = lines.select(
         *("path", "charset"),
-        F.floor(F.greatest(F.col("line_no") - 1, F.lit(0)) / part_lines).alias("part_no"),
+        _part_no(part_lines).alias("part_no"),
         (F.col("last_line_no") > part_lines).alias("in_parts"),
         F.col("line_no").alias("position"),
         F.concat("line", F.lit("\n")).cast("binary").alias("content"),
@@ -57,6 +57,12 @@ def write_lines(lines: DataFrame, root: str) -> DataFrame:
     return _write_chunks(chunks, root)
 
 
+def by_part(rows: DataFrame) -> DataFrame:
+    """Deal rows to tasks as :func:`write_lines` will, so that lines built from them need no other shuffle."""
+    spark = rows.sparkSession
+    return rows.repartition(shuffle_partitions(spark), "path", _part_no(PART_LINES.of(spark)))
+
+
 def copy_files(store: FileStore, files: DataFrame, root: str) -> DataFrame:
     """Copy listed files to their ``path`` below ``root``, and return receipts as :func:`write_lines` does."""
     block_bytes = BLOCK_BYTES.of(files.sparkSession)
@@ -79,6 +85,10 @@ def require_written(receipts: DataFrame) -> DataFrame:
     return receipts
 
 
+def _part_no(part_lines: int) -> Column:
+    return F.floor(F.greatest(F.col("line_no") - 1, F.lit(0)) / part_lines)
+
+
 def _write_chunks(chunks: DataFrame, root: str) -> DataFrame:
     spark = chunks.sparkSession
     folders = {"root": qualify(spark, root), "parts_root": scratch_path(spark, "parts")}
