@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarebook.history.sql_store import SqlHistory
 from tarebook.plans.daily import run_daily
 from tarebook.plans.drain import drain
 from tarebook.plans.inbox_run import FAILED, InboxRun
@@ -20,6 +21,7 @@ from tarebook.sinks.report_documents import publish_reports
 from tarebook.sources.file_stores import FolderStore
 from tarebook.sources.inbox import header_findings
 from tarebook.sources.settings import SettingsError, read_registry
+from tarebook.storage.database import Database
 from tarebook.storage.snapshots import SnapshotTable
 
 # The result column that tells how a command went, and its values that call for attention.
@@ -57,14 +59,16 @@ def _parser() -> argparse.ArgumentParser:
     folders.add_argument("--lenient", action="store_true", help="skip unusable tenant documents instead of failing")
     inbox = argparse.ArgumentParser(add_help=False, parents=[folders])
     inbox.add_argument("--inbox", required=True, help="folder that holds the tenants' source folders")
-    inbox.add_argument("--at", type=datetime.fromisoformat, help="run instant, UTC unless it has an offset")
+    load = argparse.ArgumentParser(add_help=False, parents=[inbox])
+    load.add_argument("--at", type=datetime.fromisoformat, help="run instant, UTC unless it has an offset")
+    load.add_argument("--jdbc-url", help="database in which to keep a copy of the history")
 
     parser = argparse.ArgumentParser(prog="tarebook", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("daily", parents=[inbox], help="load every tenant's newest file")
-    manual = commands.add_parser("manual", parents=[inbox], help="do so for some tenants, up to the first failure")
+    commands.add_parser("daily", parents=[load], help="load every tenant's newest file")
+    manual = commands.add_parser("manual", parents=[load], help="do so for some tenants, up to the first failure")
     manual.add_argument("names", nargs="+", help="tenant names")
-    commands.add_parser("drain", parents=[inbox], help="load all pending files, newest first")
+    commands.add_parser("drain", parents=[load], help="load all pending files, newest first")
     commands.add_parser("headers", parents=[inbox], help="compare pending headers with the configured columns")
     commands.add_parser("reports", parents=[folders], help="rewrite every enabled tenant's waste report")
     history = commands.add_parser("export-history", parents=[folders], help="deliver whole histories as CSV pieces")
@@ -85,7 +89,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     inbox.require_root()
     if options.command == "headers":
         return header_findings(inbox, registry)
-    run = InboxRun(inbox, registry, workspace, options.at or datetime.now(UTC))
+    sql_history = SqlHistory(Database(spark, options.jdbc_url), registry.columns) if options.jdbc_url else None
+    run = InboxRun(inbox, registry, workspace, options.at or datetime.now(UTC), sql_history)
     if options.command == "manual":
         return run_for_names(run, options.names)
     return drain(run) if options.command == "drain" else run_daily(run)

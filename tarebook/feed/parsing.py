@@ -45,7 +45,7 @@ def read_event_times(records: DataFrame) -> DataFrame:
 
     typed = records.where(in_body()).withColumns({"pvm": raw_date(), "kello": fields.time(F.col("tapklo"))})
     return typed.select(
-        *("drop_id", "row_no", "pvm", "kello"),
+        "drop_id", "row_no", "pvm", "kello",
         state("pvm", fields.is_missing(F.col("tappvm"))).alias("date_state"),
         state("kello", fields.is_missing_time(F.col("tapklo"))).alias("time_state"),
     )

@@ -180,7 +180,8 @@ def _field_findings(drops: Drops, registry: Registry) -> DataFrame:
     """Per drop and group number, whether a base field is bad and which readings of extras would fail."""
     failing = failing_readings(registry.numeric_readings)
     flags = drops.rows.select(
-        *("drop_id", RAW_GROUP_NO),
+        "drop_id",
+        RAW_GROUP_NO,
         in_body().alias("in_body"),
         has_base_fault(registry.columns).alias("bad_base"),
         *(fails.alias(f"fails_{index}") for index, fails in enumerate(failing.values())),
@@ -206,7 +207,7 @@ def _drop_settings(drops: Drops, registry: Registry) -> DataFrame:
     not_exportable = F.when(F.col("bad_config"), "bad_config").when(F.size(lacking) > 0, "missing_column")
     tenants = registry.tenants.withColumn("bad_config", has_bad_config(columns))
     return drops.files.drop("enabled").join(tenants, "tenant", "left").select(
-        *("drop_id", "tenant", "modified_at", "konserni"),
+        "drop_id", "tenant", "modified_at", "konserni",
         _wanted_readings(registry).alias("wanted_readings"),
         not_read.alias("not_read"),
         not_exportable.alias("not_exportable"),

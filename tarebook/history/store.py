@@ -71,20 +71,21 @@ class HistoryStore:
             columns = (f"`{name}` {sql_type}" for name, sql_type in self._types().items())
             self.table.add_columns(StructType.fromDDL(", ".join(columns)))
 
-    def merge(self, incoming: DataFrame) -> int:
+    def merge(self, incoming: DataFrame, tenants: DataFrame | None = None) -> int:
         """Upsert rows by tenant and event id in one step, and return the number of this merge.
 
         The newest version of an event overwrites all base columns, nulls included, and keeps the
         stored ``id``; an older one changes nothing. New events count on from their tenant's greatest
-        id. Nothing is deleted, so merging the same rows again changes no value.
+        id. Nothing is deleted, so merging the same rows again changes no value. ``tenants`` may name
+        the incoming tenants, where that is cheaper than finding them in the rows.
         """
         require_columns(incoming, [*EVENT_KEY, *self.columns.stored_names, *DROP_ORDER], "The batch")
         self.widen()
         merge_no, rewriting = self.table.snapshot.number + 1, self.table.is_due_for_rewrite()
-        stored = self._current(None if rewriting else self.table.buckets_of(incoming))
+        stored = self._current(None if rewriting else self.table.buckets_of(incoming if tenants is None else tenants))
 
         changes = materialize(_winning_rows(self._conformed(incoming), stored)).withColumn("merge_no", F.lit(merge_no))
-        updated, inserted = changes.where(F.isnotnull("id")), changes.where(F.isnull("id"))
+        updated, inserted = changes.where(F.isnotnull("replaces")), changes.where(F.isnull("replaces"))
         written = self._conformed(updated.unionByName(with_new_ids(inserted, stored)))
         if rewriting:
             kept = stored.join(updated, EVENT_KEY, "left_anti").drop("replaces")
@@ -101,7 +102,7 @@ class HistoryStore:
         rows = self.table.read_buckets(self.table.buckets if buckets is None else buckets, state)
         if not state.appends:
             return rows
-        replaced = rows.where(F.isnotnull("replaces")).select("tenant", "id", F.col("replaces").alias("merge_no"))
+        replaced = rows.where(F.isnotnull("replaces")).select(*EVENT_KEY, F.col("replaces").alias("merge_no"))
         return rows.join(materialize(replaced), replaced.columns, "left_anti").select(*rows.columns)
 
     def _types(self) -> dict[str, str]:
@@ -140,7 +141,7 @@ def _winning_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     return (
         newest_versions(incoming.drop("id", *_LINEAGE))
         .join(known, EVENT_KEY, "left")
-        .where(F.isnull("id") | (F.struct(*DROP_ORDER) >= F.col("stored_drop")))
+        .where(F.isnull("replaces") | (F.struct(*DROP_ORDER) >= F.col("stored_drop")))
         .drop("stored_drop")
     )
 

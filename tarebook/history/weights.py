@@ -34,7 +34,7 @@ def outliers(history: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFrame:
         attach(weighed, medians, ["tuoteryhma"])
         .where(size >= typical * F.lit(Decimal(str(factor))))
         .select(
-            *(*EVENT_KEY, "tuoteryhma", "paino"),
+            *EVENT_KEY, "tuoteryhma", "paino",
             typical.cast("double").alias("median_tonnes"),
             "group_rows",
             (size.cast("double") / typical.cast("double")).alias("ratio"),

@@ -21,7 +21,7 @@ def load_drops(drops: Drops, registry: Registry, workspace: Workspace) -> Judged
     judged = judge(drops, registry)
     side_by_side(
         drops.files.sparkSession,
-        lambda: workspace.history.merge(judged.newest_storable_rows()),
+        lambda: workspace.history.merge(judged.newest_storable_rows(), judged.accepted),
         lambda: workspace.quarantine.update(judged),
     )
     return judged

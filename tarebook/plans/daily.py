@@ -45,7 +45,7 @@ def _attempt(run: InboxRun, tenants: DataFrame) -> DataFrame:
         .select(
             "tenant",
             status.alias("status"),
-            *("file_id", "file_path", "verdict", "export_name", "exported_rows"),
+            "file_id", "file_path", "verdict", "export_name", "exported_rows",
             interrupted.alias("interrupted"),
         )
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tarebook.feed.verdicts import JudgedDrops, is_accepted, judge
 from tarebook.functions import naming
+from tarebook.history.sql_store import SqlHistory
 from tarebook.operators.concurrency import side_by_side
 from tarebook.operators.joins import attach
 from tarebook.operators.picks import first_per_key
@@ -57,12 +58,16 @@ class Intake:
 
 @dataclass(frozen=True)
 class InboxRun:
-    """One run over an inbox. ``run_at`` names its exports and dates the rows that it stores."""
+    """One run over an inbox. ``run_at`` names its exports and dates the rows that it stores.
+
+    With ``sql_history``, every batch is merged into that database table as well.
+    """
 
     inbox: FileStore
     registry: Registry
     workspace: Workspace
     run_at: datetime
+    sql_history: SqlHistory | None = None
 
     def pending(self, tenants: DataFrame) -> DataFrame:
         """The files that the enabled ones among some registry rows have not consumed yet."""
@@ -94,7 +99,11 @@ class InboxRun:
 
     def store(self, intake: Intake) -> None:
         """Upsert the accepted files. Their drop ids mean nothing outside this run and aren't kept."""
-        self.workspace.history.merge(intake.judged.newest_storable_rows().withColumn("drop_id", F.lit(None)))
+        rows = intake.judged.newest_storable_rows().withColumn("drop_id", F.lit(None))
+        if self.sql_history is not None:
+            self.sql_history.start_with(self.workspace.history.read())
+            self.sql_history.merge(rows)
+        self.workspace.history.merge(rows, intake.judged.accepted)
 
     def export(self, intake: Intake) -> DataFrame:
         """Write each accepted file's export, named by the run and any later turn, and return the receipts."""

@@ -24,9 +24,9 @@ def list_pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     pending = materialize(inboxes.pending_files(tables.inbox, tables.tenants))
     return inboxes.rank_newest_first(pending).select(
-        *("tenant", "file_id"),
+        "tenant", "file_id",
         naming.file_name("file_path").alias("file_name"),
-        *("modified_at", "size_bytes", "newest_rank"),
+        "modified_at", "size_bytes", "newest_rank",
         (F.col("enabled") & (F.col("newest_rank") == 1)).alias("is_next"),
     )
 

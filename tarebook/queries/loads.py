@@ -78,13 +78,15 @@ def evolve_history_schema(
 ) -> DataFrame:
     """Store the history, add columns to it, load the drops that carry them, and return the wider table."""
     tables = Tables(spark, data_dir)
-    narrow = open_workspace(tables, output).history
-    narrow.create(enforce_columns=False)
-
-    columns = tables.columns.widened(added)
+    narrow, columns = open_workspace(tables, output).history, tables.columns.widened(added)
+    judged, _ = side_by_side(
+        spark,
+        lambda: judge(tables.backlog, Registry(tables.tenants, columns)),
+        lambda: narrow.create(enforce_columns=False),
+    )
     wide = HistoryStore(spark, narrow.table.path, columns)
     wide.widen()
-    wide.merge(judge(tables.backlog, Registry(tables.tenants, columns)).newest_storable_rows())
+    wide.merge(judged.newest_storable_rows(), judged.accepted)
     return wide.read().select("tenant", *columns.stored_names)
 
 

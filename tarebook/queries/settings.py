@@ -12,8 +12,8 @@ from tarebook.sources.tables import Tables
 def read_tenant_documents(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Each saved settings file as typed settings, or flagged as corrupt or invalid. ``strict`` fails instead."""
     return read_documents(Tables(spark, data_dir).settings, strict).selectExpr(
-        *("doc_path", "status", "tenant", "enabled", "konserni"),
-        *("source_container", "destination_container", "file_format", "file_encoding"),
+        "doc_path", "status", "tenant", "enabled", "konserni",
+        "source_container", "destination_container", "file_format", "file_encoding",
         "extra_columns.source_name AS extra_sources",
         "extra_columns.output_name AS extra_names",
         "exclude_columns",

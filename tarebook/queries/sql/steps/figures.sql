@@ -26,13 +26,14 @@ report_rounded AS (
     SELECT group_key, [
         sign(f[1]) * (abs(f[1]) // f[2] + (2 * (abs(f[1]) % f[2]) + abs(f[1]) // f[2] % 2 > f[2])::INT)
         FOR f IN fractions
-    ] AS r
+    ] AS whole,
+    [(kilos || 'e-3')::DOUBLE FOR kilos IN whole] AS tonnes
     FROM report_fractions
 ),
 figures AS (
-    SELECT unnest(group_key), r[1] / 1000 AS recovery, r[2] / 1000 AS disposal, 0::DOUBLE AS preparation_for_reuse,
-        r[3] / 1000 AS recycling, r[4] / 1000 AS other_recovery, 0::DOUBLE AS incineration,
-        r[5] / 1000 AS landfilling, r[6] / 1000 AS other_disposal, r[7] / 1000 AS non_recycled,
-        r[8] / 100 AS non_recycled_pct
+    SELECT unnest(group_key), tonnes[1] AS recovery, tonnes[2] AS disposal, 0::DOUBLE AS preparation_for_reuse,
+        tonnes[3] AS recycling, tonnes[4] AS other_recovery, 0::DOUBLE AS incineration,
+        tonnes[5] AS landfilling, tonnes[6] AS other_disposal, tonnes[7] AS non_recycled,
+        (whole[8] || 'e-2')::DOUBLE AS non_recycled_pct
     FROM report_rounded
 )

@@ -63,7 +63,7 @@ def column_layouts(registry: Registry) -> DataFrame:
         "entry.source_name",
         (F.col("index") + 1).alias("ordinal"),
         origin.alias("origin"),
-        *("entry.output_name", "entry.dtype", "entry.decimals", "entry.max_length"),
+        "entry.output_name", "entry.dtype", "entry.decimals", "entry.max_length",
         is_exported(entry.output_name).alias("exported"),
         (namesakes > 1).alias("name_clash"),
     )

@@ -22,6 +22,6 @@ def route_tables(tenants: DataFrame, history: DataFrame) -> DataFrame:
         "tenant",
         "table_name",
         F.concat("table_name", F.lit(naming.STAGING_SUFFIX)).alias("staging_name"),
-        *("stored_rows", "sharing_tenants", "table_rows"),
+        "stored_rows", "sharing_tenants", "table_rows",
         (F.col("sharing_tenants") > 1).alias("collides"),
     )

@@ -34,7 +34,7 @@ def chapter_composition(history: DataFrame) -> DataFrame:
     tonnes = F.col("exact_tonnes")
     share = percent(tonnes, F.sum(tonnes).over(Window.partitionBy("tenant")))
     return chapters.select(
-        *("tenant", "chapter", "weighings", "codes"),
+        "tenant", "chapter", "weighings", "codes",
         tonnes.cast("double").alias("tonnes"),
         "hazardous_tonnes",
         share.alias("share_pct"),
@@ -55,7 +55,7 @@ def most_hazardous_sites(history: DataFrame, count: int = TOP_SITES) -> DataFram
     all_sites = sites.groupBy(*keys).agg(F.sum("tonnes").alias("all_tonnes"))
     top = top_per_key(sites, keys, [F.desc("tonnes"), "tyhjennyskohde"], count, "site_rank")
     return top.join(all_sites, keys).select(
-        *(*keys, "site_rank", "tyhjennyskohde", "weighings"),
+        *keys, "site_rank", "tyhjennyskohde", "weighings",
         F.col("tonnes").cast("double"),
         percent(F.col("tonnes"), F.col("all_tonnes")).alias("share_pct"),
     )

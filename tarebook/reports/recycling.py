@@ -37,7 +37,7 @@ def monthly_trend(history: DataFrame) -> DataFrame:
     trailing_tonnes = F.sum("weight").over(trailing).cast("double")
     trailing_pct = F.try_divide(F.sum("recycled_mass").over(trailing).cast("double"), trailing_tonnes)
     return months.select(
-        *("tenant", "month_start"),
+        "tenant", "month_start",
         F.col("weight").cast("double").alias("tonnes"),
         waste.exact_tonnes(F.col("recycled_mass")).alias("recycled"),
         F.sum("weight").over(this_year).cast("double").alias("year_to_date_tonnes"),
@@ -60,7 +60,7 @@ def yearly_ranks(history: DataFrame) -> DataFrame:
     standings = cumulative_counts(rates.groupBy("report_year", "rate").count(), ["report_year"], "rate")
     medians = standings.groupBy("report_year").agg(median("rate").alias("peer_median_pct"))
     return attach(rates, attach(standings, medians, ["report_year"]), ["report_year", "rate"]).select(
-        *("tenant", "report_year"),
+        "tenant", "report_year",
         F.col("tonnes").cast("double"),
         F.col("rate").cast("double").alias("recycling_pct"),
         F.col("group_rows").alias("peers"),

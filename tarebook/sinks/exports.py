@@ -9,7 +9,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarebook.columns import ColumnList
+from tarebook.columns import EVENT_ID, ColumnList
 from tarebook.feed.drops import DROP_ORDER
 from tarebook.feed.records import typed_values
 from tarebook.feed.verdicts import JudgedDrops
@@ -50,7 +50,7 @@ def plan_exports(judged: JudgedDrops, export_name: Column, details: DataFrame |
 
     extras = F.filter(extra_columns(), is_sent)
     return attach(drops, registry.recipients, ["tenant"]).select(
-        *("drop_id", "tenant", "modified_at", "kept_rows"),
+        "drop_id", "tenant", "modified_at", "kept_rows",
         export_name.alias("export_name"),
         F.concat("destination", export_name).alias("path"),
         F.lower("file_format").alias("file_format"),
@@ -117,7 +117,7 @@ def deliver_drops(judged: JudgedDrops, root: str) -> DataFrame:
     delivered = require_written(write_exports(judged, winners.select("newest.*", "overwritten"), root))
     line_end_after_array = (F.col("file_format") == "json").cast("int")
     return delivered.select(
-        *("tenant", "export_name", "drop_id", "overwritten"),
+        "tenant", "export_name", "drop_id", "overwritten",
         F.col("kept_rows").alias("exported_rows"),
         "charset",
         naming.content_type("file_format", "charset").alias("content_type"),
@@ -132,14 +132,14 @@ def deliver_history(history: DataFrame, registry: Registry, root: str, piece_row
     names = F.lit([column.output_name for column in registry.columns])
     recipients = materialize(
         registry.recipients.select(
-            *("tenant", "destination"),
+            "tenant", "destination",
             naming.charset("file_encoding").alias("charset"),
             F.transform(names, is_exported).alias("shown"),
             CSV.header(F.filter(names, is_exported)).alias("header"),
         )
     )
     rows_before = F.col("position") - 1
-    rows = over_groups(history, ["tenant"], ["id"], position=row_number()).withColumns(
+    rows = over_groups(history, ["tenant"], ["id", EVENT_ID], position=row_number()).withColumns(
         {"piece_no": (F.floor(rows_before / piece_rows) + 1).cast("int"), "line_no": rows_before % piece_rows + 1}
     )
     totals = rows.groupBy("tenant", "piece_no").agg(

@@ -48,7 +48,7 @@ def write_lines(lines: DataFrame, root: str) -> DataFrame:
     """
     part_lines = PART_LINES.of(lines.sparkSession)
     chunks = lines.select(
-        *("path", "charset"),
+        "path", "charset",
         _part_no(part_lines).alias("part_no"),
         (F.col("last_line_no") > part_lines).alias("in_parts"),
         F.col("line_no").alias("position"),

@@ -64,7 +64,7 @@ def read_csv_files(store: FileStore, files: DataFrame, raw_names: Mapping[str, s
         .withColumn("header", _split_fields(F.col("header_record")))
         .withColumns({"positions": positions, "width": F.size(header)})
         .select(
-            *("drop_id", "unreadable", "records_before", "positions", "width"),
+            "drop_id", "unreadable", "records_before", "positions", "width",
             F.posexplode_outer("records").alias("index", "record"),
         )
         .withColumns({"row_no": F.col("records_before") + F.col("index"), "fields": _split_fields(record)})
@@ -172,7 +172,7 @@ def _block_states(blocks: DataFrame) -> DataFrame:
         .withColumn("ends_open", (flips - F.coalesce(flips_before_settling, F.lit(0))) % 2 == 1)
         .withColumn("starts_open", F.lag("ends_open", 1, False).over(in_file))
         .select(
-            *("drop_id", "block_no", "starts_open"),
+            "drop_id", "block_no", "starts_open",
             F.max(starts_record).over(earlier).alias("owner"),
             (in_last_record & F.last("ends_open").over(whole_file)).alias("never_closed"),
         )
@@ -213,14 +213,14 @@ def _placed_in_file(pieces: DataFrame) -> DataFrame:
     )
     places = (
         pieces.select(
-            *("drop_id", "piece_no"),
+            "drop_id", "piece_no",
             F.regexp_count("text", F.lit(_RECORD)).alias("records"),
             _first_record().alias("first_record"),
         )
         .withColumn("telling_piece", telling_piece)
         .where(F.coalesce(piece_no == F.col("telling_piece"), records > 0))
         .select(
-            *("drop_id", "piece_no"),
+            "drop_id", "piece_no",
             F.first("first_record").over(in_file).alias("header_record"),
             F.coalesce(F.sum(records).over(in_file) - records, F.lit(0)).alias("records_before"),
         )

@@ -116,7 +116,7 @@ def archive_states(inbox: FileStore, tenants: DataFrame) -> DataFrame:
         F.when(F.isnull("archived"), "new").when(F.col("same_bytes"), "already_archived").otherwise("name_reused")
     )
     return _in_folders(paired.join(compared, "file_id", "left"), folders).select(
-        *("tenant", "file_id", "file_path", "modified_at", "archive_path"),
+        "tenant", "file_id", "file_path", "modified_at", "archive_path",
         F.col("archived.file_id").alias("archived_file_id"),
         state.alias("state"),
     )

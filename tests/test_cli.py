@@ -6,7 +6,8 @@ import os
 import pytest
 
 from tarebook import cli
-from tests.builders import csv_bytes, document, files_under
+from tarebook.storage.database import embedded_database
+from tests.builders import csv_bytes, document, files_under, rows_of
 
 TEXTS = {"Key": "TapahtumaId", "PARConcern": "Konserni", "Day": "Pvm", "Group": "Tuoteryhma", "Code": "EWCkoodi"}
 NUMBERS = {"Weight": "Paino", "Material": "Materiaalihyotyaste", "Energy": "Energiahyotyaste"}
@@ -45,8 +46,10 @@ def run(spark, tmp_path, capsys):
     return run_command
 
 
-def test_a_daily_run_delivers_archives_and_moves_on_to_the_next_file(run, tmp_path):
-    status, printed = run("daily", "--at=2025-07-01T04:00")
+def test_a_daily_run_delivers_archives_and_moves_on_to_the_next_file(spark, run, tmp_path):
+    with embedded_database(spark) as database:
+        status, printed = run("daily", "--at=2025-07-01T04:00", f"--jdbc-url={database.url}")
+        assert rows_of(spark.read.jdbc(database.url, "weighing_history"), "tenant", "paino") == [("öljy", 2.5)]
     assert (status, json.loads(printed)["success"]) == (0, 1)
 
     delivered = files_under(tmp_path / "output/deliveries/öljy-out")
