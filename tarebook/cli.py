@@ -15,8 +15,8 @@ from tarebook.plans.inbox_run import FAILED, InboxRun
 from tarebook.plans.manual import NO_SUCH_TENANT, RESPONSES, run_for_names
 from tarebook.plans.workspace import Workspace
 from tarebook.session import open_session
-from tarebook.sinks.exports import PIECE_ROWS, deliver_history
 from tarebook.sinks.files import require_written
+from tarebook.sinks.history_pieces import PIECE_ROWS, deliver_history
 from tarebook.sinks.report_documents import publish_reports
 from tarebook.sources.file_stores import FolderStore
 from tarebook.sources.inbox import header_findings

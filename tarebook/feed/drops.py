@@ -1,6 +1,8 @@
 """Drops: the files that the weighing system sends, split into fields and otherwise raw."""
 
-from dataclasses import dataclass
+from __future__ import annotations
+
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,3 +64,12 @@ class Drops:
         """Some fields of every body record, with its drop's ``tenant`` and ``modified_at``."""
         origins = self.files.select("drop_id", "tenant", "modified_at")
         return self.body.select("drop_id", "row_no", *fields).join(origins, "drop_id")
+
+    def with_lead_in(self, records: int) -> Drops:
+        """These drops, for a sender whose files start with another number of lead-in records, or none."""
+        return replace(self, rows=self.rows.withColumn("row_no", F.col("row_no") + (LEAD_IN_ROWS - records)))
+
+    def tolerating_absent(self, *source_names: str) -> Drops:
+        """These drops, with some columns read as null where a header lacks them instead of being missed."""
+        header = F.array_union("header_names", F.lit(list(source_names)))
+        return replace(self, files=self.files.withColumn("header_names", header))

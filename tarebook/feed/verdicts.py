@@ -1,9 +1,8 @@
 """All-or-nothing verdicts on drops, and the clean rows of the drops that pass.
 
 Judging shuffles no wide rows. One scan condenses the fields to a few flags per drop and group
-number before any tenant's settings are joined. Another counts the event ids, and notes the records
-that survive as one bit each in a mask per *run* of 64 records. Clean rows then take a single join
-with those runs, which is even however large one drop is and however often one id repeats.
+number before any tenant's settings are joined. Another counts the event ids and notes the records
+that survive, page by page. Clean rows then take a single join with those pages.
 """
 
 from __future__ import annotations
@@ -13,8 +12,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarebook.columns import ColumnList
 from tarebook.feed.drops import RAW_GROUP_NO, Drops, in_body, newest_drop_first, raw_group_no
+from tarebook.feed.pages import is_kept, kept_later_on_page, kept_masks, kept_on_page, with_pages
 from tarebook.feed.records import failing_readings, has_base_fault, typed_values
 from tarebook.functions import fields
 from tarebook.operators.joins import attach
@@ -28,9 +27,6 @@ from tarebook.storage.scratch import materialize
 
 ACCEPTED = "accepted"
 
-_RUN_BITS = 6
-_RUN_LENGTH = 1 << _RUN_BITS
-
 
 def is_accepted() -> Column:
     return F.col("verdict") == ACCEPTED
@@ -38,16 +34,20 @@ def is_accepted() -> Column:
 
 @dataclass(frozen=True)
 class JudgedDrops:
-    """Drops with their verdicts, as made by :func:`judge`."""
+    """Drops with their verdicts, as made by :func:`judge`.
+
+    ``pages`` has a row for each page of an accepted drop and one row for any other drop. Every row
+    carries its drop's verdict, and ``opens_drop`` marks one row per drop.
+    """
 
     drops: Drops
     registry: Registry
-    runs: DataFrame
+    pages: DataFrame
 
     @property
     def verdicts(self) -> DataFrame:
         """One row per drop. ``kept_rows`` counts its clean rows, and is 0 unless it is accepted."""
-        return self.runs.where("opens_drop").drop("opens_drop", "run_no", "kept_mask")
+        return self.pages.where("opens_drop").drop("opens_drop", "page_no", "kept_mask")
 
     @property
     def accepted(self) -> DataFrame:
@@ -55,7 +55,7 @@ class JudgedDrops:
 
     def only(self, chosen: DataFrame) -> JudgedDrops:
         """The drops whose ``drop_id`` is among the chosen."""
-        return replace(self, runs=materialize(attach(self.runs, chosen.select("drop_id"), ["drop_id"], "left_semi")))
+        return replace(self, pages=materialize(attach(self.pages, chosen.select("drop_id"), ["drop_id"], "left_semi")))
 
     def newest_accepted(self) -> JudgedDrops:
         """Each tenant's newest accepted drop."""
@@ -79,19 +79,17 @@ class JudgedDrops:
 
         ``details`` picks the drops, one row each, and adds its columns to their records.
         """
-        runs = self._accepted_runs()
-        counted = over_groups(runs, ["drop_id"], ["run_no"], kept_so_far=RunningSum(F.bit_count("kept_mask")))
-        kept_from_here = F.bit_count(F.call_function("shiftrightunsigned", F.col("kept_mask"), _place_in_run()))
+        counted = over_groups(self._accepted_pages(), ["drop_id"], ["page_no"], kept_so_far=RunningSum(kept_on_page()))
         return (
-            self._records(materialize(attach(counted, details, ["drop_id"])))
-            .where(_is_kept())
-            .withColumn("line_no", F.col("kept_so_far") - kept_from_here + 1)
-            .drop("run_no", "kept_mask", "kept_so_far")
+            with_pages(self.drops.rows, materialize(attach(counted, details, ["drop_id"])))
+            .where(is_kept())
+            .withColumn("line_no", F.col("kept_so_far") - kept_later_on_page())
+            .drop("page_no", "kept_mask", "kept_so_far")
         )
 
     def withheld_records(self) -> DataFrame:
         """Every raw record that isn't among the clean rows, with its ``tenant`` and the first ``reason``."""
-        left_out = self._records(self._accepted_runs(), "left").where(F.isnull("kept_mask") | ~_is_kept())
+        left_out = with_pages(self.drops.rows, self._accepted_pages(), "left").where(~is_kept())
         reason = (
             F.when(~in_body(), "lead_in")
             .when(~is_accepted(), F.col("verdict"))
@@ -101,14 +99,11 @@ class JudgedDrops:
         judged = left_out.join(self.verdicts.select("drop_id", "tenant", "verdict"), "drop_id")
         return judged.select(*self.drops.rows.columns, "tenant", reason.alias("reason"))
 
-    def _accepted_runs(self, *drop_columns: str) -> DataFrame:
-        return self.runs.where(is_accepted()).select("drop_id", "run_no", "kept_mask", *drop_columns)
-
-    def _records(self, runs: DataFrame, how: str = "inner") -> DataFrame:
-        return self.drops.rows.withColumn("run_no", _run_no()).join(runs, ["drop_id", "run_no"], how)
+    def _accepted_pages(self, *drop_columns: str) -> DataFrame:
+        return self.pages.where(is_accepted()).select("drop_id", "page_no", "kept_mask", *drop_columns)
 
     def _kept_records(self) -> DataFrame:
-        return self._records(self._accepted_runs("tenant", "modified_at")).where(_is_kept())
+        return with_pages(self.drops.rows, self._accepted_pages("tenant", "modified_at")).where(is_kept())
 
     def _storable_records(self) -> DataFrame:
         weight = self.registry.columns.weight
@@ -120,11 +115,11 @@ class JudgedDrops:
 
 def judge(drops: Drops, registry: Registry) -> JudgedDrops:
     """Judge the drops once, for any number of later uses. See :func:`verdicts` for the rules."""
-    masks = _kept_masks(drops, registry.columns)
-    runs = attach(_verdicts(drops, registry, masks), masks, ["drop_id"], "left")
-    opens_drop = F.col("run_no").eqNullSafe(F.col("first_run_no"))
-    needed = runs.withColumn("opens_drop", opens_drop).where(is_accepted() | F.col("opens_drop"))
-    return JudgedDrops(drops, registry, materialize(needed.drop("first_run_no")))
+    masks = kept_masks(drops, registry.columns.event_id.raw)
+    pages = attach(_verdicts(drops, registry, masks), masks, ["drop_id"], "left")
+    opens_drop = F.col("page_no").eqNullSafe(F.col("first_page_no"))
+    needed = pages.withColumn("opens_drop", opens_drop).where(is_accepted() | F.col("opens_drop"))
+    return JudgedDrops(drops, registry, materialize(needed.drop("first_page_no")))
 
 
 def verdicts(drops: Drops, registry: Registry) -> DataFrame:
@@ -137,19 +132,7 @@ def verdicts(drops: Drops, registry: Registry) -> DataFrame:
     id. Otherwise ``accepted``. The lead-in is never checked; every other record is, even one that
     key cleaning would remove.
     """
-    return _verdicts(drops, registry, _kept_masks(drops, registry.columns)).drop("first_run_no")
-
-
-def _run_no() -> Column:
-    return F.shiftright("row_no", _RUN_BITS)
-
-
-def _place_in_run() -> Column:
-    return F.pmod("row_no", F.lit(_RUN_LENGTH)).cast("int")
-
-
-def _is_kept() -> Column:
-    return F.getbit("kept_mask", _place_in_run()) == 1
+    return _verdicts(drops, registry, kept_masks(drops, registry.columns.event_id.raw)).drop("first_page_no")
 
 
 def _wanted_readings(registry: Registry) -> Column:
@@ -158,24 +141,6 @@ def _wanted_readings(registry: Registry) -> Column:
     return F.transform(listed, registry.reading_key)
 
 
-def _kept_masks(drops: Drops, columns: ColumnList) -> DataFrame:
-    """Per drop and run, a bit for each record whose event id is present and unique in the body.
-
-    The masks are used twice in one plan. Spelling out the null test that Spark would add to only one
-    of the uses keeps both alike, so that they share one scan and shuffle.
-    """
-    event_id = F.col(columns.event_id.raw)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), _place_in_run())
-    return (
-        drops.body.where(F.isnotnull("drop_id") & fields.is_present(event_id))
-        .groupBy("drop_id", event_id)
-        .agg(F.count("*").alias("copies"), F.min("row_no").alias("row_no"))
-        .where("copies = 1")
-        .groupBy("drop_id", _run_no().alias("run_no"))
-        .agg(F.bit_or(bit).alias("kept_mask"))
-    )
-
-
 def _field_findings(drops: Drops, registry: Registry) -> DataFrame:
     """Per drop and group number, whether a base field is bad and which readings of extras would fail."""
     failing = failing_readings(registry.numeric_readings)
@@ -227,8 +192,8 @@ def _verdicts(drops: Drops, registry: Registry, masks: DataFrame) -> DataFrame:
             F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
             F.bool_or(F.col("in_body") & is_foreign(raw_group_no())).alias("foreign_group"),
             F.bool_or(F.col("in_body") & is_bad).alias("bad_value"),
-            F.sum(F.bit_count("kept_mask")).alias("survivors"),
-            F.min("run_no").alias("first_run_no"),
+            F.sum(kept_on_page()).alias("survivors"),
+            F.min("page_no").alias("first_page_no"),
         )
     )
     verdict = F.coalesce(
@@ -243,5 +208,5 @@ def _verdicts(drops: Drops, registry: Registry, masks: DataFrame) -> DataFrame:
     return (
         checked.withColumn("verdict", verdict)
         .withColumn("kept_rows", F.when(is_accepted(), F.col("survivors")).otherwise(0))
-        .select("drop_id", "tenant", "modified_at", "records", "verdict", "kept_rows", "first_run_no")
+        .select("drop_id", "tenant", "modified_at", "records", "verdict", "kept_rows", "first_page_no")
     )

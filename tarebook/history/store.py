@@ -81,12 +81,14 @@ class HistoryStore:
         """
         require_columns(incoming, [*EVENT_KEY, *self.columns.stored_names, *DROP_ORDER], "The batch")
         self.widen()
-        merge_no, rewriting = self.table.snapshot.number + 1, self.table.is_due_for_rewrite()
+        state = self.table.snapshot
+        merge_no, rewriting = state.number + 1, self.table.is_due_for_rewrite()
         stored = self._current(None if rewriting else self.table.buckets_of(incoming if tenants is None else tenants))
 
         changes = materialize(_winning_rows(self._conformed(incoming), stored)).withColumn("merge_no", F.lit(merge_no))
         updated, inserted = changes.where(F.isnotnull("replaces")), changes.where(F.isnull("replaces"))
         written = self._conformed(updated.unionByName(with_new_ids(inserted, stored)))
+        self.table.require_state(state)
         if rewriting:
             kept = stored.join(updated, EVENT_KEY, "left_anti").drop("replaces")
             self.table.overwrite(written.unionByName(kept, allowMissingColumns=True))

@@ -18,6 +18,8 @@ from tarebook.session import SMALL_GROUP_ROWS, shuffle_partitions
 from tarebook.storage.scratch import materialize
 
 _SLICE = "slice_no"
+# Slices are dealt to tasks by hash, which is even only if there are several for each task.
+_SLICES_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
@@ -129,7 +131,8 @@ def _sliced_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
 ) -> DataFrame:
     # The cuts are sampled, so they are written down before they are used twice.
-    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
+    slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    sliced = materialize(rows.repartitionByRange(slices, *keys, *order).withColumn(_SLICE, F.spark_partition_id()))
     across = Window.partitionBy(*keys).orderBy(_SLICE)
     within = Window.partitionBy(*keys, _SLICE).orderBy(*order)
     carried = {f"carried_{name}": measure for name, measure in measures.items()}

@@ -1,5 +1,7 @@
 """The scheduled job: every tenant's newest file, from the inbox to history, export and report."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,19 +11,23 @@ from tarebook.storage.scratch import materialize
 
 RETRIES = 2
 
+logger = logging.getLogger(__name__)
+
 
 def run_daily(run: InboxRun, retries: int = RETRIES) -> DataFrame:
     """Process each tenant's newest pending file, and return one outcome per registered tenant.
 
+    A failure comes with the file's ``verdict`` or the ``error`` of a write, and affects no other tenant.
     A tenant whose file couldn't be read, delivered or archived is tried again, up to ``retries``
-    times. A rejected file isn't, because its verdict can't change. No tenant's failure affects another.
+    times. A rejected file isn't, because its verdict can't change.
     """
     tenants = run.registry.tenants
     outcomes = _attempt(run, tenants)
     for _ in range(retries):
         interrupted = outcomes.where("interrupted")
-        if not interrupted.count():
+        if not (count := interrupted.count()):
             break
+        logger.warning("Retrying %d tenants whose files could not be read or written", count)
         again = _attempt(run, tenants.join(interrupted, "tenant", "left_semi"))
         outcomes = outcomes.where("NOT interrupted").union(again)
     return outcomes.drop("interrupted")
@@ -35,17 +41,16 @@ def with_history_totals(outcomes: DataFrame, history: DataFrame) -> DataFrame:
 
 def _attempt(run: InboxRun, tenants: DataFrame) -> DataFrame:
     intake = run.take_newest(tenants)
-    published = run.publish(intake).select("tenant", "export_name", F.col("kept_rows").alias("exported_rows"))
-    interrupted = F.expr("verdict IN ('accepted', 'unreadable') AND export_name IS NULL").eqNullSafe(True)
+    files = intake.verdicts.join(run.publish(intake), "drop_id", "left")
+    interrupted = F.isnotnull("error") | F.col("verdict").eqNullSafe("unreadable")
     status = F.when(~F.col("enabled"), DISABLED).when(interrupted, FAILED).otherwise(file_status())
     return materialize(
-        tenants.join(intake.verdicts, "tenant", "left")
-        .join(published, "tenant", "left")
+        tenants.join(files, "tenant", "left")
         .fillna(0, ["exported_rows"])
         .select(
             "tenant",
             status.alias("status"),
-            "file_id", "file_path", "verdict", "export_name", "exported_rows",
+            "file_id", "file_path", "verdict", "error", "export_name", "exported_rows",
             interrupted.alias("interrupted"),
         )
     )

@@ -16,7 +16,8 @@ def drain(run: InboxRun) -> DataFrame:
 
     A verdict doesn't depend on the history, so all files are judged together and loaded in one
     merge. The work is that of a single run, however long the longest queue is. As in repeated runs,
-    the file loaded last wins, and a file that stays pending blocks the older ones.
+    the file loaded last wins, and a rejected file blocks the older ones. One that is stored but can't
+    be delivered fails and stays pending without blocking them.
     """
     queued = rank_newest_first(materialize(run.pending(run.registry.tenants)))
     intake = run.take(queued.withColumnRenamed("newest_rank", "turn"))
@@ -33,16 +34,16 @@ def drain(run: InboxRun) -> DataFrame:
         .groupBy("drop_id")
         .agg(F.count("*").alias("inserted_rows"))
     )
-    archived = run.publish(reachable).select("drop_id", F.col("kept_rows").alias("exported_rows"))
+    published = run.publish(reachable)
 
     outcome = (
         F.when(turn > stuck_at, "blocked")
-        .when(F.isnotnull("exported_rows"), "archived")
-        .when(is_accepted(), FAILED)
+        .when(F.isnotnull("error"), FAILED)
+        .when(is_accepted(), "archived")
         .otherwise(file_status())
     )
     return (
-        files.join(archived.join(insertions, "drop_id", "left"), "drop_id", "left")
+        files.join(published.join(insertions, "drop_id", "left"), "drop_id", "left")
         .withColumn("outcome", outcome)
         .withColumn("run_no", F.when(F.col("outcome") != "blocked", turn))
         .select("tenant", "file_id", "file_path", "run_no", "outcome", "exported_rows", "inserted_rows")

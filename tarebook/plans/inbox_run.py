@@ -86,16 +86,23 @@ class InboxRun:
         return Intake(claimed, judge(drops, self.registry))
 
     def publish(self, intake: Intake) -> DataFrame:
-        """Store, report, export and archive the accepted files, and return those for which all of it worked."""
+        """Store, report, export and archive the accepted files.
+
+        Returns each with its ``export_name`` and ``exported_rows``, or with the ``error`` that leaves it pending.
+        """
 
         def store_and_report() -> DataFrame:
             self.store(intake)
             return self.report(intake)
 
-        receipts = side_by_side(intake.files.sparkSession, store_and_report, lambda: self.export(intake))
-        reports, exports = (written.where(F.isnull("error")) for written in receipts)
-        exported = intake.files.join(exports.select("drop_id", "export_name", "kept_rows"), "drop_id")
-        return self.archive(exported.join(reports, "tenant", "left_semi"))
+        reports, exports = side_by_side(intake.files.sparkSession, store_and_report, lambda: self.export(intake))
+        exported = intake.files.join(exports.select("drop_id", "export_name", "kept_rows", "error"), "drop_id")
+        done = F.isnull("error")
+        return self.archive(_with_errors(exported, reports, "tenant")).select(
+            "drop_id", "error",
+            F.when(done, F.col("export_name")).alias("export_name"),
+            F.when(done, F.col("kept_rows")).alias("exported_rows"),
+        )
 
     def store(self, intake: Intake) -> None:
         """Upsert the accepted files. Their drop ids mean nothing outside this run and aren't kept."""
@@ -119,10 +126,16 @@ class InboxRun:
         return publish_reports(store.read(store.table.buckets_of(loaded)), recipients, self.workspace.deliveries)
 
     def archive(self, delivered: DataFrame) -> DataFrame:
-        """Copy delivered files to the archive, once each, then enter the copied ones in the ledger."""
+        """Copy the files without an ``error`` to the archive, once each, then enter them in the ledger."""
         files = materialize(delivered.withColumn("path", naming.archive_path("file_path")))
-        receipts = copy_files(self.inbox, first_per_key(files, ["path"], ["file_id"]), self.workspace.archive)
-        archived = attach(files, receipts.where(F.isnull("error")), ["path"], "left_semi")
-        run_at = naming.instant(self.run_at).alias("run_at")
-        self.workspace.consumed_files.append(archived.select(*FILE_IDENTITY, run_at, "export_name", "kept_rows"))
+        to_copy = first_per_key(files.where(F.isnull("error")), ["path"], ["file_id"])
+        archived = _with_errors(files, copy_files(self.inbox, to_copy, self.workspace.archive), "path")
+        consumed = archived.where(F.isnull("error")).withColumn("run_at", naming.instant(self.run_at))
+        self.workspace.consumed_files.append(consumed.select(*FILE_IDENTITY, "run_at", "export_name", "kept_rows"))
         return archived
+
+
+def _with_errors(files: DataFrame, receipts: DataFrame, key: str) -> DataFrame:
+    """Give the files that have no ``error`` yet that of a later step's receipt."""
+    joined = attach(files, receipts.select(key, F.col("error").alias("later_error")), [key], "left")
+    return joined.withColumn("error", F.coalesce("error", "later_error")).drop("later_error")

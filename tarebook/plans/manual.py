@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarebook.operators.joins import attach
 from tarebook.plans.inbox_run import DISABLED, FAILED, NO_DATA, SUCCESS, InboxRun, file_status
 from tarebook.storage.scratch import materialize
 
@@ -48,9 +49,9 @@ def run_requests(run: InboxRun, requests: DataFrame) -> DataFrame:
     )
     published = run.publish(intake.only(handled.where(status == SUCCESS).select("drop_id").distinct()))
 
-    final_status = F.when((status == SUCCESS) & F.isnull("export_name"), FAILED).otherwise(status)
+    final_status = F.when(F.isnotnull("error"), FAILED).otherwise(status)
     return (
-        requests.join(handled.join(published.select("tenant", "export_name"), "tenant", "left"), "request_id", "left")
+        requests.join(attach(handled, published, ["drop_id"], "left"), "request_id", "left")
         .select("request_id", "run", "tenant", final_status.alias("response"))
         .replace(RESPONSES, subset="response")
         .fillna({"run": 0, "response": NO_SUCH_TENANT})

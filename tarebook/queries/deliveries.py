@@ -6,6 +6,7 @@ from tarebook.feed.verdicts import judge
 from tarebook.queries.outputs import output_folder
 from tarebook.sinks import exports
 from tarebook.sinks.files import require_written
+from tarebook.sinks.history_pieces import PIECE_ROWS, deliver_history
 from tarebook.sinks.report_documents import publish_reports
 from tarebook.sources.tables import Tables
 
@@ -29,11 +30,11 @@ def deliver_exports(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def export_full_history(
-    spark: SparkSession, data_dir: str, output: str | None = None, piece_rows: int = exports.PIECE_ROWS
+    spark: SparkSession, data_dir: str, output: str | None = None, piece_rows: int = PIECE_ROWS
 ) -> DataFrame:
     """Deliver each enabled tenant's whole history as CSV pieces of bounded size, and list the pieces."""
     tables = Tables(spark, data_dir)
-    return exports.deliver_history(tables.history, tables.registry, output_folder(spark, output), piece_rows)
+    return deliver_history(tables.history, tables.registry, output_folder(spark, output), piece_rows)
 
 
 def publish_report_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ def _open_run(tables: Tables, output: str | None, run_at: datetime) -> InboxRun:
 def daily_run(spark: SparkSession, data_dir: str, output: str | None = None, run_at: datetime = RUN_AT) -> DataFrame:
     """Take each tenant's newest file to history, export, report and archive, and give every outcome."""
     run = _open_run(Tables(spark, data_dir), output, run_at)
-    outcomes = run_daily(run).drop("file_path", "verdict")
+    outcomes = run_daily(run).drop("file_path", "verdict", "error")
     return with_history_totals(outcomes, run.workspace.history.read())
 
 

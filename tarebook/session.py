@@ -17,6 +17,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark takes a table's size on disk for its size in a broadcast, and these tables compress well.
+    "spark.sql.sources.fileCompressionFactor": "8",
     # The JVM never compiles a longer method, and reading thirty fields at once can produce one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }

@@ -1,31 +1,20 @@
-"""The tenants' exports: accepted drops, or a whole history, in each tenant's own columns and format.
-
-A tenant's layout travels as data beside its records: a flag per base column and a short list of
-extras. One expression per format therefore renders every tenant, however many layouts there are.
-"""
-
-from functools import cache
+"""Accepted drops as exports, each in its tenant's own columns, format and charset."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarebook.columns import EVENT_ID, ColumnList
 from tarebook.feed.drops import DROP_ORDER
 from tarebook.feed.records import typed_values
 from tarebook.feed.verdicts import JudgedDrops
-from tarebook.functions import fields, naming
-from tarebook.functions.spelling import CSV, JSON, SPELLINGS, Spelling
-from tarebook.functions.sums import total_as_double
+from tarebook.functions import naming
+from tarebook.functions.spelling import CSV, JSON, SPELLINGS
 from tarebook.operators.joins import attach
-from tarebook.operators.windows import over_groups, row_number
 from tarebook.registry.layouts import base_entries, is_replaced
-from tarebook.registry.tenants import Reading, Registry, extra_columns, is_exported
+from tarebook.registry.tenants import extra_columns, is_exported
 from tarebook.sinks.files import by_part, require_written, write_lines
+from tarebook.sinks.lines import extra_values, full_line
 from tarebook.storage.scratch import materialize
 
-PIECE_ROWS = 500
-PIECE_NAME = "historia_%06d.csv"
-
 _FILE = ["drop_id", "tenant", "path", "charset", "last_line_no"]
 
 
@@ -79,12 +68,12 @@ def export_lines(judged: JudgedDrops, plans: DataFrame, formats: tuple[str, ...]
     )
     records = judged.numbered_records(plans.select(*_FILE, *layout))
 
-    bodies = (F.when(file_format == name, _record_line(columns, readings, SPELLINGS[name])) for name in formats)
+    bodies = (F.when(file_format == name, full_line(columns, readings, SPELLINGS[name])) for name in formats)
     array_item = F.concat(F.when(F.col("line_no") == 1, "[").otherwise(","), JSON.escape_controls(F.col("body")))
     line = F.coalesce("frame", F.when(is_csv, F.col("body")).otherwise(array_item))
     return (
         by_part(records.unionByName(frames, allowMissingColumns=True))
-        .select(*_FILE, *layout, "line_no", "frame", *_values(columns, readings))
+        .select(*_FILE, *layout, "line_no", "frame", *typed_values(columns), *extra_values(readings))
         .withColumn("body", F.coalesce(*bodies))
         .select(*_FILE, "line_no", line.alias("line"))
     )
@@ -123,68 +112,3 @@ def deliver_drops(judged: JudgedDrops, root: str) -> DataFrame:
         naming.content_type("file_format", "charset").alias("content_type"),
         (F.col("size_bytes") - line_end_after_array).alias("size_bytes"),
     )
-
-
-def deliver_history(history: DataFrame, registry: Registry, root: str, piece_rows: int = PIECE_ROWS) -> DataFrame:
-    """Deliver each enabled tenant's whole history in id order as CSV pieces, and list the pieces."""
-    if piece_rows < 1:
-        raise ValueError("A piece must hold at least one row")
-    names = F.lit([column.output_name for column in registry.columns])
-    recipients = materialize(
-        registry.recipients.select(
-            "tenant", "destination",
-            naming.charset("file_encoding").alias("charset"),
-            F.transform(names, is_exported).alias("shown"),
-            CSV.header(F.filter(names, is_exported)).alias("header"),
-        )
-    )
-    rows_before = F.col("position") - 1
-    rows = over_groups(history, ["tenant"], ["id", EVENT_ID], position=row_number()).withColumns(
-        {"piece_no": (F.floor(rows_before / piece_rows) + 1).cast("int"), "line_no": rows_before % piece_rows + 1}
-    )
-    totals = rows.groupBy("tenant", "piece_no").agg(
-        F.count("*").alias("row_count"),
-        F.min("id").alias("first_id"),
-        F.max("id").alias("last_id"),
-        total_as_double("paino").alias("tonnes"),
-    )
-    pieces = materialize(totals).join(recipients, "tenant")
-
-    path = F.concat("destination", F.format_string(PIECE_NAME, "piece_no"))
-    file = [path.alias("path"), "charset", F.lit(piece_rows).alias("last_line_no")]
-    record = CSV.line(*_base_fields(registry.columns, CSV))
-    records = rows.join(recipients, "tenant").select(*file, "line_no", record.alias("line"))
-    require_written(write_lines(records.union(pieces.select(*file, F.lit(0), "header")), root))
-    return pieces.select(*totals.columns, "header")
-
-
-@cache
-def _values(columns: ColumnList, readings: tuple[Reading, ...]) -> list[Column]:
-    """A record's typed base values, and as ``extra_<n>`` each reading that its tenant wants."""
-    wanted = F.col("extras")["reading"]
-    extras = (
-        F.when(F.array_contains(wanted, reading.key), fields.read_faultless(reading.raw, reading.column))
-        for reading in readings
-    )
-    return [*typed_values(columns), *(value.alias(f"extra_{index}") for index, value in enumerate(extras))]
-
-
-@cache
-def _base_fields(columns: ColumnList, spelling: Spelling) -> list[Column]:
-    """The field for each base column of a typed row; null where it isn't ``shown``."""
-    spelled = (
-        spelling.field(F.lit(column.output_name), spelling.value(F.col(column.stored), column)) for column in columns
-    )
-    return [F.when(F.get("shown", index), field) for index, field in enumerate(spelled)]
-
-
-@cache
-def _record_line(columns: ColumnList, readings: tuple[Reading, ...], spelling: Spelling) -> Column:
-    def extra_field(extra: Column) -> Column:
-        choices = (
-            F.when(extra["reading"] == reading.key, spelling.value(F.col(f"extra_{index}"), reading.column))
-            for index, reading in enumerate(readings)
-        )
-        return spelling.field(extra["name"], F.coalesce(*choices, F.lit(None).cast("string")))
-
-    return spelling.line(*_base_fields(columns, spelling), F.transform("extras", extra_field))

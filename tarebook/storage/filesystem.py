@@ -50,8 +50,8 @@ class Folder:
         steps = ["%2E%2E" if step == ".." else step for step in name.split("/") if step not in ("", ".")]
         return "/".join([self._root, *steps])
 
-    def exists(self) -> bool:
-        return self._files.get_file_info(self._root).type == fs.FileType.Directory
+    def exists(self, name: str = "") -> bool:
+        return self._files.get_file_info(self._path(name)).type != fs.FileType.NotFound
 
     def entries(self, name: str = "", recursive: bool = False) -> Iterator[tuple[str, fs.FileInfo]]:
         """The name and details of all that lies in a subfolder; nothing if it doesn't exist."""

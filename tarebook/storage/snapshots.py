@@ -4,7 +4,7 @@ Spark's own overwrite deletes first and can't replace files that the same job re
 write is an ordinary Parquet write to a fresh folder, and a small numbered JSON file, written last,
 lists the folders that make up the table. A stop before that leaves the previous state in force.
 Nothing is ever deleted, so a DataFrame keeps showing the state it was read from. A table takes one
-writer at a time.
+writer at a time; one that finds that another has committed in the meantime fails.
 """
 
 import json
@@ -23,6 +23,10 @@ from tarebook.storage.filesystem import Folder, qualify
 BUCKET = "tenant_bucket"
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another writer changed a table while this one was working from its earlier state."""
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """One state of a table. Number 0 is that of a table that has never been written."""
@@ -46,11 +50,15 @@ class SnapshotTable:
         self.spark = spark
         self.path = qualify(spark, path)
         self._folder = Folder(self.path)
+        self._known = Snapshot()
 
     @property
     def snapshot(self) -> Snapshot:
-        names = [name for name, _ in self._folder.entries("snapshots") if name.endswith(".json")]
-        return Snapshot(**json.loads(self._folder.read(max(names)))) if names else self._unwritten()
+        """The state in force. Once one is known, a single probe tells whether it still is."""
+        if not self._known.number or self._folder.exists(_snapshot_file(self._known.number + 1)):
+            if names := [name for name, _ in self._folder.entries("snapshots") if name.endswith(".json")]:
+                self._known = Snapshot(**json.loads(self._folder.read(max(names))))
+        return self._known
 
     @property
     def schema(self) -> StructType:
@@ -69,7 +77,8 @@ class SnapshotTable:
 
     def overwrite(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Make ``rows`` the table's content, and return them as written."""
-        self._commit(rows.schema, batch_id, folders=self._write(rows), appends=0)
+        earlier = self.snapshot
+        self._commit(earlier, rows.schema, batch_id, folders=self._write(rows), appends=0)
         return self.read()
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
@@ -80,13 +89,13 @@ class SnapshotTable:
             self.overwrite(self.read().unionByName(rows, allowMissingColumns=True), batch_id)
         else:
             folders = [*earlier.folders, *self._write(rows)]
-            self._commit(self._widened(rows.schema), batch_id, folders=folders, appends=earlier.appends + 1)
+            self._commit(earlier, self._widened(rows.schema), batch_id, folders=folders, appends=earlier.appends + 1)
 
     def add_columns(self, schema: StructType) -> None:
         """Append the columns that the table lacks. Stored rows aren't rewritten; they read null."""
         wider = self._widened(schema)
         if len(wider) > len(self.schema):
-            self._commit(wider)
+            self._commit(self.snapshot, wider)
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Those of the rows whose key the table doesn't hold."""
@@ -99,8 +108,9 @@ class SnapshotTable:
         in_use = {"/".join(name.split("/")[:2]) for name in self.snapshot.folders}
         return sorted(f"{self.path}/{name}" for name, _ in self._folder.entries("data") if name not in in_use)
 
-    def _unwritten(self) -> Snapshot:
-        return Snapshot()
+    def require_state(self, expected: Snapshot) -> None:
+        if self.snapshot.number != expected.number:
+            raise ConcurrentWriteError(f"Another job has written {self.path} in the meantime")
 
     def _widened(self, schema: StructType) -> StructType:
         stored = self.schema
@@ -117,12 +127,12 @@ class SnapshotTable:
         rows.write.parquet(f"{self.path}/{folder}")
         return [folder]
 
-    def _commit(self, schema: StructType, batch_id: int | None = None, **changes: object) -> None:
-        earlier = self.snapshot
+    def _commit(self, earlier: Snapshot, schema: StructType, batch_id: int | None = None, **changes: object) -> None:
+        self.require_state(earlier)
         if batch_id is not None:
             changes["last_batch"] = batch_id
         snapshot = replace(earlier, number=earlier.number + 1, schema=schema.jsonValue(), **changes)
-        self._folder.write(f"snapshots/{snapshot.number:010d}.json", [json.dumps(asdict(snapshot)).encode()])
+        self._folder.write(_snapshot_file(snapshot.number), [json.dumps(asdict(snapshot)).encode()])
 
 
 class TenantTable(SnapshotTable):
@@ -137,7 +147,7 @@ class TenantTable(SnapshotTable):
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
         super().__init__(spark, path)
         self.keys = list(keys)
-        self._initial_buckets = TENANT_BUCKETS.of(spark) or spark.sparkContext.defaultParallelism
+        self._known = Snapshot(buckets=TENANT_BUCKETS.of(spark) or spark.sparkContext.defaultParallelism)
 
     @property
     def buckets(self) -> range:
@@ -156,11 +166,9 @@ class TenantTable(SnapshotTable):
 
     def replace_buckets(self, buckets: Collection[int], rows: DataFrame, batch_id: int | None = None) -> None:
         """Swap the content of some buckets for ``rows``, whose tenants live in them."""
-        kept = [name for name in self.snapshot.folders if _bucket_in(name) not in buckets]
-        self._commit(self._widened(rows.schema), batch_id, folders=[*kept, *self._write(rows)])
-
-    def _unwritten(self) -> Snapshot:
-        return Snapshot(buckets=self._initial_buckets)
+        earlier = self.snapshot
+        kept = [name for name in earlier.folders if _bucket_in(name) not in buckets]
+        self._commit(earlier, self._widened(rows.schema), batch_id, folders=[*kept, *self._write(rows)])
 
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(BUCKET, F.crc32(F.col("tenant").cast("binary")) % len(self.buckets))
@@ -172,6 +180,10 @@ class TenantTable(SnapshotTable):
         return sorted(name for name, _ in self._folder.entries(folder) if f"/{BUCKET}=" in name)
 
 
+def _snapshot_file(number: int) -> str:
+    return f"snapshots/{number:010d}.json"
+
+
 def _fresh_folder() -> str:
     return f"data/{uuid.uuid4().hex}"
 

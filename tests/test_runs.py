@@ -73,6 +73,7 @@ def test_a_failing_destination_is_retried_twice_and_stops_no_other_tenant(tables
     assert rows_of(outcomes, "tenant", "status", "exported_rows")[:3] == [
         ("a", "success", 2), ("b", "failed", 0), ("c", "failed", 0),
     ]
+    assert "c-out" in outcomes.where("tenant = 'c'").first().error
     assert rows_of(workspace.consumed_files.read(), "file_path") == [("a/new.csv",)]
     assert list(files_under(tmp_path / "archive")) == ["a/history/new.csv"]
 

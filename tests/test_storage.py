@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tarebook.session import APPENDS_PER_REWRITE
 from tarebook.storage import scratch
 from tarebook.storage.filesystem import Folder
-from tarebook.storage.snapshots import SnapshotTable, TenantTable
+from tarebook.storage.snapshots import ConcurrentWriteError, SnapshotTable, TenantTable
 from tests.builders import files_under, rows_of
 
 
@@ -21,6 +21,18 @@ def test_a_reader_keeps_its_state_and_a_failed_write_changes_none(spark, tmp_pat
     assert rows_of(SnapshotTable(spark, str(tmp_path)).read()) == [(10,), (11,), (12,)]
 
 
+def test_a_writer_that_was_overtaken_fails_instead_of_undoing_the_other(spark, tmp_path):
+    class Overtaken(SnapshotTable):
+        def _write(self, rows):
+            SnapshotTable(spark, self.path).append(spark.range(1))
+            return super()._write(rows)
+
+    table = Overtaken(spark, str(tmp_path))
+    with pytest.raises(ConcurrentWriteError):
+        table.append(spark.range(5, 6))
+    assert rows_of(table.read()) == [(0,)]
+
+
 def test_reading_and_rewriting_one_tenant_leaves_other_buckets_alone(spark, tmp_path):
     table = TenantTable(spark, str(tmp_path), ["tenant"])
     before = set(table.overwrite(spark.range(200).selectExpr("concat('ö', id) AS tenant", "id")).inputFiles())

@@ -9,7 +9,7 @@ from tarebook.feed.accounting import IntegrityError, verify_clean_rows
 from tarebook.feed.drops import Drops
 from tarebook.feed.verdicts import judge, verdicts
 from tarebook.operators.schema import MissingColumnsError
-from tests.builders import drop, extra, record, rows_of, tenant
+from tests.builders import drop, extra, full_header, record, rows_of, tenant
 
 
 def test_the_first_verdict_that_applies_wins(make_tables):
@@ -67,6 +67,20 @@ def test_the_final_check_names_drops_that_lost_or_doubled_a_row(judged):
         verify_clean_rows(judged, clean.union(clean).where("drop_id = 1"))
 
 
+def test_the_lead_in_and_a_lacking_column_can_be_waived(make_tables):
+    header = [name for name in full_header() if name != "PARMark"]
+    sent = drop(1, "a", [], header_names=header) | {"records": [record("first"), record("second"), record("third")]}
+    tables = make_tables(tenants=[tenant("a")], drops=[sent])
+
+    def kept(drops):
+        return rows_of(judge(drops, tables.registry).clean_rows(), "tapahtumaid", "viite")
+
+    lenient = tables.backlog.tolerating_absent("PARMark")
+    assert kept(tables.backlog) == []
+    assert kept(lenient.with_lead_in(0)) == [("first", None), ("second", None), ("third", None)]
+    assert kept(lenient.with_lead_in(2)) == [("third", None)]
+
+
 def test_raw_records_must_have_the_base_columns(make_tables):
     tables = make_tables()
     with pytest.raises(MissingColumnsError, match="tappaino"):
