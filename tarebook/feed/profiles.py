@@ -9,6 +9,7 @@ from tarebook.functions import fields
 from tarebook.functions.sums import total
 from tarebook.operators.picks import first_per_key
 from tarebook.operators.quantiles import cumulative_counts, percentile
+from tarebook.operators.sketches import in_few_scans
 from tarebook.storage.scratch import materialize
 
 # 2^14 registers give a standard error below 1%. Small sets are held exactly, in a few bytes.
@@ -48,17 +49,18 @@ def profile_columns(drops: Drops, columns: ColumnList) -> DataFrame:
 def estimate_cardinalities(drops: Drops) -> DataFrame:
     """Records, and estimated distinct events and customer numbers, per tenant, per month and overall.
 
-    The records are read once into a HyperLogLog sketch per tenant and month; the levels are unions.
+    The records are read once into a HyperLogLog sketch per drop; the levels are unions of those.
     """
     counted = {"distinct_events": RAW_EVENT_ID, "distinct_customers": "tapasnro"}
-    month = F.trunc(F.col("modified_at").cast("date"), "month")
-    sketches = drops.body_with_origin(*counted.values()).groupBy("tenant", month.alias("month_start")).agg(
+    files = drops.files.withColumn("month_start", F.trunc(F.col("modified_at").cast("date"), "month"))
+    sketches = drops.body.groupBy("drop_id").agg(
         F.count("*").alias("records"),
         *(F.hll_sketch_agg(fields.text(F.col(raw)), SKETCH_REGISTER_BITS).alias(raw) for raw in counted.values()),
     )
     level = F.when(F.grouping("tenant") == 0, "tenant").when(F.grouping("month_start") == 0, "month")
     return (
-        sketches.groupingSets([["tenant"], ["month_start"], []], "tenant", "month_start")
+        sketches.join(files, "drop_id")
+        .groupingSets([["tenant"], ["month_start"], []], "tenant", "month_start")
         .agg(
             level.otherwise("all").alias("level"),
             F.sum("records").alias("records"),
@@ -83,7 +85,8 @@ def frequent_flows(records: DataFrame, min_share: float = 0.01) -> DataFrame:
     )
     pair = F.from_json("item", "array<string>")
     return (
-        flows.agg(commonest.alias("commonest"), F.count("*").alias("total_records"))
+        in_few_scans(flows)
+        .agg(commonest.alias("commonest"), F.count("*").alias("total_records"))
         .select(F.inline("commonest"), "total_records")
         .where(F.col("count") >= F.col("total_records") * cutoff)
         .select(

@@ -36,8 +36,8 @@ def is_accepted() -> Column:
 class JudgedDrops:
     """Drops with their verdicts, as made by :func:`judge`.
 
-    ``pages`` has a row for each page of an accepted drop and one row for any other drop. Every row
-    carries its drop's verdict, and ``opens_drop`` marks one row per drop.
+    ``pages`` has one row without a page for every drop, and one more for each page of an accepted
+    drop. Every row carries its drop's verdict.
     """
 
     drops: Drops
@@ -47,7 +47,7 @@ class JudgedDrops:
     @property
     def verdicts(self) -> DataFrame:
         """One row per drop. ``kept_rows`` counts its clean rows, and is 0 unless it is accepted."""
-        return self.pages.where("opens_drop").drop("opens_drop", "page_no", "kept_mask")
+        return self.pages.where(F.isnull("page_no")).drop("page_no", "kept_mask")
 
     @property
     def accepted(self) -> DataFrame:
@@ -100,7 +100,7 @@ class JudgedDrops:
         return judged.select(*self.drops.rows.columns, "tenant", reason.alias("reason"))
 
     def _accepted_pages(self, *drop_columns: str) -> DataFrame:
-        return self.pages.where(is_accepted()).select("drop_id", "page_no", "kept_mask", *drop_columns)
+        return self.pages.where(F.isnotnull("page_no")).select("drop_id", "page_no", "kept_mask", *drop_columns)
 
     def _kept_records(self) -> DataFrame:
         return with_pages(self.drops.rows, self._accepted_pages("tenant", "modified_at")).where(is_kept())
@@ -116,10 +116,8 @@ class JudgedDrops:
 def judge(drops: Drops, registry: Registry) -> JudgedDrops:
     """Judge the drops once, for any number of later uses. See :func:`verdicts` for the rules."""
     masks = kept_masks(drops, registry.columns.event_id.raw)
-    pages = attach(_verdicts(drops, registry, masks), masks, ["drop_id"], "left")
-    opens_drop = F.col("page_no").eqNullSafe(F.col("first_page_no"))
-    needed = pages.withColumn("opens_drop", opens_drop).where(is_accepted() | F.col("opens_drop"))
-    return JudgedDrops(drops, registry, materialize(needed.drop("first_page_no")))
+    pages = attach(_for_every_drop(drops, masks), _verdicts(drops, registry, masks), ["drop_id"])
+    return JudgedDrops(drops, registry, materialize(pages.where(F.isnull("page_no") | is_accepted())))
 
 
 def verdicts(drops: Drops, registry: Registry) -> DataFrame:
@@ -132,7 +130,15 @@ def verdicts(drops: Drops, registry: Registry) -> DataFrame:
     id. Otherwise ``accepted``. The lead-in is never checked; every other record is, even one that
     key cleaning would remove.
     """
-    return _verdicts(drops, registry, kept_masks(drops, registry.columns.event_id.raw)).drop("first_page_no")
+    return _verdicts(drops, registry, kept_masks(drops, registry.columns.event_id.raw))
+
+
+def _for_every_drop(drops: Drops, rows: DataFrame) -> DataFrame:
+    """The rows and a blank one per drop, so that an inner join keeps the drops that have none.
+
+    An outer join would do so too, but Spark can't split a large drop on its optional side.
+    """
+    return rows.unionByName(drops.files.select("drop_id"), allowMissingColumns=True)
 
 
 def _wanted_readings(registry: Registry) -> Column:
@@ -182,18 +188,17 @@ def _drop_settings(drops: Drops, registry: Registry) -> DataFrame:
 def _verdicts(drops: Drops, registry: Registry, masks: DataFrame) -> DataFrame:
     needed = [RAW_GROUP_NO, *(column.raw for column in registry.columns)]
     require_columns(drops.rows, ["drop_id", "row_no", *needed], "The table of raw records")
-    evidence = _field_findings(drops, registry).unionByName(masks, allowMissingColumns=True)
+    evidence = _for_every_drop(drops, _field_findings(drops, registry).unionByName(masks, allowMissingColumns=True))
     is_bad = F.col("bad_base") | F.arrays_overlap("failed_readings", "wanted_readings")
     checked = (
         _drop_settings(drops, registry)
-        .join(evidence, "drop_id", "left")
+        .join(evidence, "drop_id")
         .groupBy("drop_id", "tenant", "modified_at", "not_read", "not_exportable")
         .agg(
             F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
             F.bool_or(F.col("in_body") & is_foreign(raw_group_no())).alias("foreign_group"),
             F.bool_or(F.col("in_body") & is_bad).alias("bad_value"),
             F.sum(kept_on_page()).alias("survivors"),
-            F.min("page_no").alias("first_page_no"),
         )
     )
     verdict = F.coalesce(
@@ -208,5 +213,5 @@ def _verdicts(drops: Drops, registry: Registry, masks: DataFrame) -> DataFrame:
     return (
         checked.withColumn("verdict", verdict)
         .withColumn("kept_rows", F.when(is_accepted(), F.col("survivors")).otherwise(0))
-        .select("drop_id", "tenant", "modified_at", "records", "verdict", "kept_rows", "first_page_no")
+        .select("drop_id", "tenant", "modified_at", "records", "verdict", "kept_rows")
     )

@@ -17,7 +17,7 @@ DEFAULT_CHARSET = "utf-8"
 
 def folder(container: Column | str) -> Column:
     """A configured container, ending in exactly one slash."""
-    return F.concat(F.rtrim(container, F.lit("/")), F.lit("/"))
+    return F.concat(F.regexp_replace(container, r"/+\z", ""), F.lit("/"))
 
 
 def file_name(path: Column | str) -> Column:

@@ -10,6 +10,7 @@ from tarebook.functions import waste
 from tarebook.operators.joins import attach
 from tarebook.operators.picks import top_per_key
 from tarebook.operators.quantiles import cumulative_counts, median
+from tarebook.operators.sketches import in_few_scans
 from tarebook.storage.scratch import materialize
 
 OUTLIER_FACTOR = 100
@@ -46,7 +47,7 @@ def estimate_spread(history: DataFrame) -> DataFrame:
     """Estimated percentiles of positive weights per product group and hazard class, from one pass."""
     weight = F.col("paino").cast("double")
     estimates = F.percentile_approx(weight, [percent / 100 for percent in PERCENTILES], PERCENTILE_ACCURACY)
-    return history.where("paino > 0").groupBy("tuoteryhma", waste.is_hazardous().alias("hazardous")).agg(
+    return in_few_scans(history.where("paino > 0")).groupBy("tuoteryhma", waste.is_hazardous().alias("hazardous")).agg(
         F.count("*").alias("weighings"),
         F.min(weight).alias("min_tonnes"),
         *(estimates[index].alias(f"p{percent}") for index, percent in enumerate(PERCENTILES)),

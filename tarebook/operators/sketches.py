@@ -1,0 +1,14 @@
+"""Keeping the merge of large sketches bounded."""
+
+from pyspark.sql import DataFrame
+
+from tarebook.session import shuffle_partitions
+
+
+def in_few_scans(rows: DataFrame) -> DataFrame:
+    """Read rows in no more tasks than there are shuffle partitions, without shuffling them.
+
+    Every task sends its own sketch of a group to the one task that merges them. Their number should
+    follow the size of the cluster, not that of the input.
+    """
+    return rows.coalesce(shuffle_partitions(rows.sparkSession))

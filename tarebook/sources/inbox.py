@@ -62,7 +62,7 @@ def claim(pending: DataFrame) -> DataFrame:
 def read_drops(inbox: FileStore, claimed: DataFrame, columns: ColumnList) -> Drops:
     """Parse claimed files into drops. A file that can't be parsed becomes a drop with a ``defect``."""
     parsed = read_csv_files(inbox, claimed, columns.raw_names)
-    return Drops(claimed.join(parsed.files, "drop_id"), parsed.rows)
+    return Drops(claimed.join(parsed.files, "drop_id", "left"), parsed.rows)
 
 
 def header_findings(inbox: FileStore, registry: Registry) -> DataFrame:

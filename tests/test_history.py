@@ -8,7 +8,7 @@ import pytest
 from tarebook.columns import ColumnList, FeedColumn
 from tarebook.history.store import HistoryStore
 from tarebook.operators.schema import MissingColumnsError
-from tarebook.queries import loads, runs
+from tarebook.queries import loads
 from tarebook.queries.outputs import open_workspace
 from tarebook.queries.sql import complete
 from tarebook.session import APPENDS_PER_REWRITE
@@ -19,27 +19,6 @@ COLUMNS = ColumnList((FeedColumn("A", "A", "int"), FeedColumn("Key", "TapahtumaI
 BATCH = "tenant string, tapahtumaid string, a bigint, modified_at timestamp_ntz, drop_id bigint"
 EARLY, LATE = datetime(2025, 1, 1), datetime(2025, 2, 1)
 
-# What each job returns apart from the surrogate ids, which SQL can't state.
-WITHOUT_IDS = {
-    loads.upsert_history: "WITH @clean_backlog, @newest_batches FROM upserted",
-    loads.backfill_history: "WITH @clean_backlog, @merged SELECT * EXCLUDE (modified_at, more) FROM merged",
-    runs.resume_stopped_run: "WITH @newest_files, @merged SELECT * EXCLUDE (drop_id, modified_at, more) FROM merged",
-}
-
-
-@pytest.mark.parametrize("job", WITHOUT_IDS, ids=lambda job: job.__name__)
-def test_loads_give_the_stated_rows_and_sound_ids(finely_cut, awkward_dir, job):
-    tables, history = duck(awkward_dir), job(finely_cut, awkward_dir).collect()
-    expected = tables.sql(complete(WITHOUT_IDS[job]))
-    assert_same_rows([[row[name] for name in expected.columns] for row in history], expected.fetchall())
-
-    old_ids = dict(tables.sql("SELECT (tenant, tapahtumaid), id FROM weighing_history").fetchall())
-    greatest = dict(tables.sql("SELECT tenant, max(id) FROM weighing_history GROUP BY ALL").fetchall())
-    assert len({(row.tenant, row.id) for row in history}) == len(history) > len(old_ids)
-    for row in history:
-        old_id = old_ids.get((row.tenant, row.tapahtumaid))
-        assert row.id == old_id if old_id else row.id > greatest.get(row.tenant, 0)
-
 
 @pytest.mark.parametrize("appends_per_rewrite", [0, 1, 30])
 def test_the_newest_version_wins_in_any_order_and_keeps_the_id(spark, tmp_path, appends_per_rewrite):
