@@ -1,11 +1,15 @@
 """Peer groups of customer sites with a similar mix of product groups, by k-means."""
 
+from functools import partial
+from itertools import batched
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarebook.functions import waste
+from tarebook.operators.concurrency import side_by_side
 from tarebook.operators.joins import attach
 from tarebook.operators.schema import column_values
 from tarebook.storage.scratch import materialize
@@ -13,7 +17,8 @@ from tarebook.storage.scratch import materialize
 SEGMENTS = 6
 SITE = ["tenant", "asiakasnro"]
 
-_SEEDS_TRIED = 10
+_STARTS = 3
+_MAX_STARTS = 12
 
 
 def segment_by_waste_mix(history: DataFrame, segments: int = SEGMENTS, seed: int = 0) -> DataFrame:
@@ -54,13 +59,18 @@ def _profiles(history: DataFrame) -> DataFrame:
 
 
 def _assign(sites: DataFrame, segments: int, seed: int) -> DataFrame:
-    """Number the sites' segments from 1. K-means can leave one empty; then another seed is tried."""
+    """Number the sites' segments from 1.
+
+    K-means can settle poorly or leave a segment empty, so the best full result of a few starts is taken.
+    """
     wanted = min(segments, sites.select("profile").distinct().count())
     if wanted < 2:
         return sites.withColumn("segment", F.lit(1))
     points = sites.withColumn("features", array_to_vector(F.col("profile")))
-    for attempt in range(_SEEDS_TRIED):
-        model = KMeans(k=wanted, seed=seed + attempt, initSteps=wanted - 1, maxIter=100).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
-            return model.transform(points).select(*sites.columns, (F.col("prediction") + 1).alias("segment"))
-    raise RuntimeError(f"K-means found no {wanted} non-empty segments with {_SEEDS_TRIED} seeds")
+    k_means = partial(KMeans, k=wanted, initSteps=wanted - 1, maxIter=100)
+    for seeds in batched(range(seed, seed + _MAX_STARTS), _STARTS):
+        models = side_by_side(sites.sparkSession, *(partial(k_means(seed=start).fit, points) for start in seeds))
+        if full := [model for model in models if sum(size > 0 for size in model.summary.clusterSizes) == wanted]:
+            best = min(full, key=lambda model: model.summary.trainingCost)
+            return best.transform(points).select(*sites.columns, (F.col("prediction") + 1).alias("segment"))
+    raise RuntimeError(f"K-means found no {wanted} non-empty segments in {_MAX_STARTS} starts")

@@ -12,7 +12,8 @@ class UnpackedStore(FolderStore):
     """The files of a table, written out below ``root``, then listed and read from there.
 
     A table may hold names that a file system can't, such as one path twice. So each file is written
-    into its own folder under a digest of its id, and keeps its id, path and time from the table.
+    under a digest of its id, in a folder named after its own, and keeps its id, path and time from
+    the table.
     """
 
     def __init__(self, packed: TableStore, root: str) -> None:
@@ -29,4 +30,5 @@ class UnpackedStore(FolderStore):
         return self.files()
 
     def _location(self) -> Column:
-        return F.concat(naming.parent_folder("file_path"), F.sha2(F.col("file_id").cast("string"), 256))
+        plain_folder = F.regexp_replace(naming.parent_folder("file_path"), r"([\w-]{0,100})[^/]*", "$1")
+        return F.concat(plain_folder, F.sha2(F.col("file_id").cast("string"), 256))

@@ -5,6 +5,7 @@ import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
 from typing import BinaryIO
+from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -43,7 +44,8 @@ class Folder:
         elif scheme == "file":
             self._files, self._root = fs.LocalFileSystem(), "/" + rest.lstrip("/")
         else:
-            self._files, self._root = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
+            arrow_uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
+            self._files, self._root = fs.FileSystem.from_uri(arrow_uri)
 
     def _path(self, name: str) -> str:
         """Names come from tenant settings, so a ``..`` in one is escaped and can't leave the folder."""

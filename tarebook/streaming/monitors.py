@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarebook.columns import EVENT_ID, EVENT_KEY
-from tarebook.feed.drops import DROP_ORDER, RAW_EVENT_ID, Drops, in_body, raw_date, raw_group_no, raw_weight
+from tarebook.feed.drops import DROP_ORDER, RAW_EVENT_ID, in_body, raw_date, raw_group_no, raw_weight
 from tarebook.functions import fields
 from tarebook.functions.sums import total
 from tarebook.operators.picks import first_per_key
@@ -28,7 +28,8 @@ class Monitor(ABC):
     """A table of ``totals`` to which each batch adds its changes exactly once.
 
     The table records the last batch in the same step as the new totals, so a repeated batch is
-    skipped. ``drop_files`` must know a drop by the time its first record arrives.
+    skipped. A record of a drop that ``drop_files`` lacks fails its batch, which a restart with newer
+    ``drop_files`` then takes up again.
     """
 
     keys: list[str]
@@ -60,6 +61,10 @@ class Monitor(ABC):
     def changes(self, records: DataFrame, batch_id: int) -> DataFrame:
         """What a batch adds to the totals, one row per key. A key whose ``counter`` falls to 0 goes."""
 
+    def _with_drop(self, rows: DataFrame) -> DataFrame:
+        unknown = F.raise_error(F.format_string("Records arrived for the unknown drop %s", "drop_id"))
+        return rows.join(self.drop_files, "drop_id", "left").withColumn("tenant", F.coalesce("tenant", unknown))
+
 
 class FeedQuality(Monitor):
     """Per tenant and week of arrival: records with a foreign group or without id, weight or date."""
@@ -78,7 +83,7 @@ class FeedQuality(Monitor):
             F.count_if(F.isnull(raw_date())).alias("no_date"),
         )
         week_start = F.trunc(F.col("modified_at").cast("date"), "week").alias("week_start")
-        return counts.join(self.drop_files, "drop_id").groupBy("tenant", week_start).agg(
+        return self._with_drop(counts).groupBy("tenant", week_start).agg(
             total("records").alias("records"),
             total("blank_keys").alias("blank_keys"),
             total("records", is_foreign(F.col("group_no"))).alias("foreign_groups"),
@@ -122,14 +127,15 @@ class DailyTonnage(Monitor):
 
     def _latest_in(self, records: DataFrame) -> DataFrame:
         """Each event's latest ``version`` in a batch. Versions sort from older to newer."""
-        readings = Drops(self.drop_files, records).body_with_origin(
+        readings = records.where(in_body()).select(
+            "drop_id", "row_no",
             fields.text(F.col(RAW_EVENT_ID)).alias(EVENT_ID),
             raw_date().alias("pvm"),
             raw_weight().alias("paino"),
             F.col("tapjkoodi").contains("*").alias("hazardous"),
         )
         version = F.struct(*DROP_ORDER, "row_no", "pvm", "paino", "hazardous").alias("version")
-        return _latest(readings.dropna(subset=EVENT_ID).select(*EVENT_KEY, version))
+        return _latest(self._with_drop(readings.dropna(subset=EVENT_ID)).select(*EVENT_KEY, version))
 
     def _with_replaced(self, arrived: DataFrame, batch_id: int) -> DataFrame:
         """The arrived versions that beat all of earlier batches, each with the one that it ``replaced``."""

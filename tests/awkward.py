@@ -113,7 +113,7 @@ def _sent_at(rng):
     return rng.choice([*TIMES_SENT, *(datetime(2025, 1, 1) + timedelta(hours=rng.randrange(7000)) for _ in range(5))])
 
 
-def _drops(rng):
+def awkward_drops(rng):
     names = [*SENDERS[:1] * 20, *SENDERS[:7] * 7, *SENDERS, "unregistered"]
     drops = [
         drop(number, name, _body(rng, rng.choice([0, 2, 9, 25])), modified_at=_sent_at(rng), header_names=_header(rng))
@@ -181,4 +181,4 @@ def write_awkward_tables(folder, seed=0):
         ("customer_config/off.json", document("off")[:-9]),
         ("customer_config/norvelma-ketju.json", document("norvelma-ketju", enabled=False)),
     ]
-    return write_tables(folder, TENANTS, _drops(rng), _history(rng), _inbox(rng), documents, requests)
+    return write_tables(folder, TENANTS, awkward_drops(rng), _history(rng), _inbox(rng), documents, requests)

@@ -81,7 +81,7 @@ def test_a_file_that_vanishes_after_listing_stops_no_other(finely_cut, tmp_path)
 
 
 def test_unpacking_keeps_files_apart_that_a_file_system_would_merge(spark, tmp_path):
-    paths = ["a/x.csv", "a/x.csv", "a//x.csv", "a/x.csv/y.csv", "../x.csv"]
+    paths = ["a/x.csv", "a/x.csv", "a//x.csv", "a/x.csv/y.csv", "../x.csv", "\0/" + "ä" * 300 + "/x.csv"]
     rows = [(number, path, NOON, str(number).encode()) for number, path in enumerate(paths)]
     store = UnpackedStore(TableStore(spark.createDataFrame(rows, FILE_SCHEMA)), str(tmp_path / "tree"))
     assert rows_of(store.blocks(store.files(), 100), "file_id", "file_path", "modified_at", "content") == rows

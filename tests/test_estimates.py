@@ -1,6 +1,7 @@
 """Sketches and samples stay within their error, and models beat simple guesses on held-out rows."""
 
 import math
+import random
 from bisect import bisect_left, bisect_right
 
 import numpy as np
@@ -8,17 +9,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarebook.history.weights import assurance_sample
+from tarebook.models import gaps
 from tarebook.models.forecast import forecast_tonnage
 from tarebook.queries import audits, estimates, feed
 from tarebook.queries.sql import complete
 from tarebook.sources.tables import Tables
-from tests.builders import duck, rows_of, stored
+from tests.awkward import awkward_drops
+from tests.builders import duck, rows_of, stored, write_tables
+from tests.learnable import learnable_history
 
 KEY = ["tenant", "tapahtumaid"]
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "sf0.01"])
-def folder(request, data_dir):
+@pytest.fixture(scope="module", params=["built", "sf0.001", "sf0.01"])
+def folder(request, data_dir, tmp_path_factory):
+    if request.param == "built":
+        drops = awkward_drops(random.Random(0))
+        return write_tables(tmp_path_factory.mktemp("learnable"), drops=drops, history=learnable_history())
     return str(data_dir / request.param)
 
 
@@ -72,17 +79,17 @@ def test_percentiles_stand_near_their_true_position(spark, folder):
     assert not groups
 
 
-def test_the_sample_is_complete_even_and_repeatable(spark, sample_dir):
-    history = history_of(sample_dir)
+def test_the_sample_is_complete_even_and_repeatable(spark, folder):
+    history = history_of(folder)
     strata = history.groupby(["tenant", history.ewckoodi.str.contains("*", regex=False, na=False)]).id
     history = history.assign(rows=strata.transform("size"), lower=strata.rank() <= strata.transform("size") // 2)
-    sample = audits.sample_for_assurance(spark, sample_dir)
+    sample = audits.sample_for_assurance(spark, folder)
     drawn = sample.toPandas().merge(history, on=KEY, validate="1:1")
 
     assert len(drawn) == strata.size().clip(upper=25).sum()
     assert (drawn.stratum_rows == drawn.rows).all() and drawn.sample_weight.sum() == pytest.approx(len(history))
     assert abs(drawn.lower.sum() - (drawn.rows // 2 / drawn.rows).sum()) < 2 * math.sqrt(len(drawn))
-    shuffled = Tables(spark, sample_dir).history.repartition(5, "paino")
+    shuffled = Tables(spark, folder).history.repartition(5, "paino")
     assert rows_of(assurance_sample(shuffled)) == rows_of(sample) != rows_of(assurance_sample(shuffled, seed=1))
 
 
@@ -123,6 +130,23 @@ def test_recovery_rates_halve_the_error_of_the_mean(spark, folder):
         assert (held_out[f"predicted_{rate}"] - held_out[rate]).abs().mean() <= error_of_mean / 2
 
 
+@pytest.mark.parametrize(
+    ("model", "label", "other_value"),
+    [
+        (gaps.suggest_product_groups, "tuoteryhma", "NEW"),
+        (gaps.estimate_hazard, "ewckoodi", "999999*"),
+        (gaps.estimate_recovery_rates, "energiahyotyaste", 1),
+    ],
+)
+def test_labels_of_scored_rows_never_reach_the_model(make_tables, model, label, other_value):
+    history = make_tables(history=learnable_history(300)).history
+    relabelled = history.withColumn(label, F.when(F.col("pvm") < "2024-07-01", F.col(label)).otherwise(other_value))
+    honest, tempted = (
+        {row[:2]: row[-1] for row in model(rows, estimates.TRAIN_BEFORE).collect()} for rows in (history, relabelled)
+    )
+    assert honest == tempted
+
+
 @pytest.mark.parametrize("examples", [0, 1])
 def test_models_cope_with_one_training_row_or_none(spark, make_tables, examples):
     known = dict(tuoteryhma="bio ", ewckoodi="200108", materiaalihyotyaste="70", energiahyotyaste="30")

@@ -73,6 +73,15 @@ def test_quality_counts_skip_a_repeated_batch(spark, make_tables, tmp_path):
     assert rows_of(monitor.totals.read()) == [("a", date(2025, 5, 26), 2, 1, 1, 0, 0)]
 
 
+def test_records_of_an_unknown_drop_fail_their_batch_instead_of_vanishing(spark, make_tables, tmp_path):
+    backlog = make_tables(drops=[drop(1, "a", [record("e")]), drop(2, "a", [record("f")])]).backlog
+    with pytest.raises(Exception, match="unknown drop 2"):
+        DailyTonnage(spark, str(tmp_path), backlog.files.where("drop_id = 1")).handle(backlog.rows, 0)
+    restarted = DailyTonnage(spark, str(tmp_path), backlog.files)
+    restarted.handle(backlog.rows, 0)
+    assert rows_of(restarted.totals.read(), "weighings") == [(2,)]
+
+
 def test_a_file_in_the_ledger_is_not_delivered_again(spark, make_tables, tmp_path):
     content = csv_bytes([record("e")])
     tables = make_tables(tenants=[tenant("a")], inbox=[inbox_file("a/1.csv", content), inbox_file("a/2.csv", content)])
