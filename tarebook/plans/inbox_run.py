@@ -1,8 +1,8 @@
 """The steps that take inbox files to history, exports, reports and archive, for all tenants at once.
 
-The order is what makes a run safe to stop anywhere. Files are judged before anything is written.
-Storing and delivering can be repeated without harm. A file counts as consumed only once the ledger
-lists it, and the ledger is written last. The inbox itself is never changed.
+The order is what makes a run safe to stop anywhere. Files are judged before anything is written,
+and stored before anything is delivered. Both steps can be repeated without harm. A file counts as
+consumed only once the ledger lists it, and the ledger is written last. The inbox is never changed.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from tarebook.operators.joins import attach
 from tarebook.operators.picks import first_per_key
 from tarebook.plans.workspace import Workspace
 from tarebook.registry.tenants import Registry
-from tarebook.sinks.exports import plan_exports, write_exports
+from tarebook.sinks.exports import Exports, plan_exports, render
 from tarebook.sinks.files import copy_files
 from tarebook.sinks.report_documents import publish_reports
 from tarebook.sources import inbox as inboxes
@@ -90,13 +90,10 @@ class InboxRun:
 
         Returns each with its ``export_name`` and ``exported_rows``, or with the ``error`` that leaves it pending.
         """
-
-        def store_and_report() -> DataFrame:
-            self.store(intake)
-            return self.report(intake)
-
-        reports, exports = side_by_side(intake.files.sparkSession, store_and_report, lambda: self.export(intake))
-        exported = intake.files.join(exports.select("drop_id", "export_name", "kept_rows", "error"), "drop_id")
+        spark, root = intake.files.sparkSession, self.workspace.deliveries
+        _, exports = side_by_side(spark, lambda: self.store(intake), lambda: self.prepare_exports(intake))
+        reports, receipts = side_by_side(spark, lambda: self.report(intake), lambda: exports.write(root))
+        exported = intake.files.join(receipts.select("drop_id", "export_name", "kept_rows", "error"), "drop_id")
         done = F.isnull("error")
         return self.archive(_with_errors(exported, reports, "tenant")).select(
             "drop_id", "error",
@@ -112,12 +109,12 @@ class InboxRun:
             self.sql_history.merge(rows)
         self.workspace.history.merge(rows, intake.judged.accepted)
 
-    def export(self, intake: Intake) -> DataFrame:
-        """Write each accepted file's export, named by the run and any later turn, and return the receipts."""
+    def prepare_exports(self, intake: Intake) -> Exports:
+        """Each accepted file's export, named by the run and any later turn. Nothing is delivered yet."""
         later_turn = F.when(F.col("turn") > 1, F.col("turn"))
         name = naming.export_name(naming.instant(self.run_at), "file_format", tag=later_turn)
         plans = plan_exports(intake.judged, name, intake.files.select("drop_id", "turn"))
-        return write_exports(intake.judged, plans, self.workspace.deliveries)
+        return render(intake.judged, plans)
 
     def report(self, intake: Intake) -> DataFrame:
         """Overwrite the report of each tenant with an accepted file, and return the receipts."""

@@ -1,5 +1,7 @@
 """Accepted drops as exports, each in its tenant's own columns, format and charset."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,18 @@ from tarebook.storage.scratch import materialize
 _FILE = ["drop_id", "tenant", "path", "charset", "last_line_no"]
 
 
+@dataclass(frozen=True)
+class Exports:
+    """Exports that are ready to be written: one row of ``plans`` for each file, and all their ``lines``."""
+
+    plans: DataFrame
+    lines: DataFrame
+
+    def write(self, root: str) -> DataFrame:
+        """Write the files, and return the plans with each file's ``size_bytes`` or ``error``."""
+        return self.plans.join(write_lines(self.lines, root), "path")
+
+
 def plan_exports(judged: JudgedDrops, export_name: Column, details: DataFrame | None = None) -> DataFrame:
     """One row per accepted drop with its export's ``export_name``, ``path``, ``charset`` and layout.
 
@@ -51,8 +65,8 @@ def plan_exports(judged: JudgedDrops, export_name: Column, details: DataFrame |
     )
 
 
-def export_lines(judged: JudgedDrops, plans: DataFrame, formats: tuple[str, ...] = tuple(SPELLINGS)) -> DataFrame:
-    """The lines of the planned exports of some formats, ready for :func:`write_lines`.
+def render(judged: JudgedDrops, plans: DataFrame, formats: tuple[str, ...] = tuple(SPELLINGS)) -> Exports:
+    """The planned exports of some formats.
 
     Records keep their order and are numbered from 1. A CSV file starts with its header as line 0.
     A JSON file is one array: ``[`` or a comma leads each record, and a last line closes it.
@@ -60,7 +74,7 @@ def export_lines(judged: JudgedDrops, plans: DataFrame, formats: tuple[str, ...]
     columns, readings = judged.registry.columns, judged.registry.readings
     file_format, layout = F.col("file_format"), ["file_format", "shown", "extras"]
     is_csv = file_format == "csv"
-    plans = plans.where(file_format.isin(*formats))
+    plans = materialize(plans.where(file_format.isin(*formats)))
     frames = plans.select(
         *_FILE,
         F.when(is_csv, 0).otherwise(F.col("last_line_no")).alias("line_no"),
@@ -71,24 +85,19 @@ def export_lines(judged: JudgedDrops, plans: DataFrame, formats: tuple[str, ...]
     bodies = (F.when(file_format == name, full_line(columns, readings, SPELLINGS[name])) for name in formats)
     array_item = F.concat(F.when(F.col("line_no") == 1, "[").otherwise(","), JSON.escape_controls(F.col("body")))
     line = F.coalesce("frame", F.when(is_csv, F.col("body")).otherwise(array_item))
-    return (
+    lines = (
         by_part(records.unionByName(frames, allowMissingColumns=True))
         .select(*_FILE, *layout, "line_no", "frame", *typed_values(columns), *extra_values(readings))
         .withColumn("body", F.coalesce(*bodies))
         .select(*_FILE, "line_no", line.alias("line"))
     )
-
-
-def write_exports(judged: JudgedDrops, plans: DataFrame, root: str) -> DataFrame:
-    """Write the planned exports, and return the plans with each file's ``size_bytes`` or ``error``."""
-    plans = materialize(plans)
-    return plans.join(write_lines(export_lines(judged, plans), root), "path")
+    return Exports(plans, lines)
 
 
 def write_drop_files(judged: JudgedDrops, file_format: str, root: str) -> DataFrame:
     """Write one file per accepted drop of a format, named by time and drop id, and return the lines."""
     name = naming.export_name(F.col("modified_at"), "file_format", tag=F.col("drop_id"))
-    lines = materialize(export_lines(judged, materialize(plan_exports(judged, name)), (file_format,)))
+    lines = materialize(render(judged, plan_exports(judged, name), (file_format,)).lines)
     require_written(write_lines(lines, root))
     return lines.select("drop_id", "line_no", "tenant", "line")
 
@@ -103,7 +112,7 @@ def deliver_drops(judged: JudgedDrops, root: str) -> DataFrame:
         F.max_by(F.struct(*plans.columns), F.struct(*DROP_ORDER)).alias("newest"),
         (F.count("*") - 1).alias("overwritten"),
     )
-    delivered = require_written(write_exports(judged, winners.select("newest.*", "overwritten"), root))
+    delivered = require_written(render(judged, winners.select("newest.*", "overwritten")).write(root))
     line_end_after_array = (F.col("file_format") == "json").cast("int")
     return delivered.select(
         "tenant", "export_name", "drop_id", "overwritten",

@@ -8,7 +8,7 @@ from tarebook.feed.verdicts import judge
 from tarebook.functions import naming
 from tarebook.functions.sums import total_as_double
 from tarebook.registry.tenants import Registry
-from tarebook.sinks.exports import plan_exports, write_exports
+from tarebook.sinks.exports import plan_exports, render
 from tarebook.sinks.files import require_written
 from tarebook.sources import inbox as inboxes
 from tarebook.sources.file_stores import TableStore
@@ -40,7 +40,7 @@ class InboxDeliveries:
 
         file_ids = claimed.select("drop_id", "file_id")
         name = naming.export_name(F.col("modified_at"), "file_format", tag=F.col("file_id"))
-        require_written(write_exports(judged, plan_exports(judged, name, file_ids), f"{self.root}/deliveries"))
+        require_written(render(judged, plan_exports(judged, name, file_ids)).write(f"{self.root}/deliveries"))
 
         tonnes = judged.clean_rows().groupBy("drop_id").agg(total_as_double("paino").alias("exported_tonnes"))
         self.ledger.append(

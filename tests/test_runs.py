@@ -78,6 +78,16 @@ def test_a_failing_destination_is_retried_twice_and_stops_no_other_tenant(tables
     assert list(files_under(tmp_path / "archive")) == ["a/history/new.csv"]
 
 
+def test_nothing_is_delivered_or_consumed_if_the_history_cannot_be_written(tables, tmp_path):
+    class Unstorable(InboxRun):
+        def store(self, intake):
+            raise OSError("history is full")
+
+    with pytest.raises(OSError, match="history is full"):
+        run_daily(Unstorable(tables.inbox, tables.registry, open_workspace(tables, tmp_path), runs.RUN_AT))
+    assert not files_under(tmp_path)
+
+
 def test_a_manual_run_leaves_tenants_after_the_first_failure_untouched(spark, tables, tmp_path):
     responses = runs.manual_run(spark, tables.folder, tmp_path)
     assert rows_of(responses) == [(1, 1, "a", "success"), (1, 2, "b", "Ajo epäonnistui")]
