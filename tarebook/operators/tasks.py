@@ -14,11 +14,18 @@ Batches = Iterator[pa.RecordBatch]
 
 _BATCH_ROWS = 10_000
 _BATCH_BYTES = 32 << 20
+_TASKS_PER_CORE = 2
 
 # Helpers travel with their tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__.partition(".")[0]])
 
 
+def spread_work(work: DataFrame, *keys: str) -> DataFrame:
+    """Deal small rows that each stand for much I/O to all cores, which Spark wouldn't do for their size."""
+    tasks = _TASKS_PER_CORE * work.sparkSession.sparkContext.defaultParallelism
+    return work.repartition(tasks, *(keys or work.columns))
+
+
 def _in_batches(rows: Iterable[dict]) -> Iterator[list[dict]]:
     batch, size = [], 0
     for row in rows:

@@ -18,8 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarebook.operators.tasks import Rows, map_batches, map_rows
-from tarebook.session import BLOCK_BYTES, PART_LINES, shuffle_partitions
+from tarebook.operators.tasks import Rows, map_batches, map_rows, spread_work
+from tarebook.session import BLOCK_BYTES, PART_LINES
 from tarebook.sources.file_stores import FILE_COLUMNS, FileStore
 from tarebook.storage.filesystem import Folder, qualify
 from tarebook.storage.scratch import materialize, scratch_path
@@ -59,8 +59,7 @@ def write_lines(lines: DataFrame, root: str) -> DataFrame:
 
 def by_part(rows: DataFrame) -> DataFrame:
     """Deal rows to tasks as :func:`write_lines` will, so that lines built from them need no other shuffle."""
-    spark = rows.sparkSession
-    return rows.repartition(shuffle_partitions(spark), "path", _part_no(PART_LINES.of(spark)))
+    return rows.repartition("path", _part_no(PART_LINES.of(rows.sparkSession)))
 
 
 def copy_files(store: FileStore, files: DataFrame, root: str) -> DataFrame:
@@ -93,16 +92,15 @@ def _write_chunks(chunks: DataFrame, root: str) -> DataFrame:
     spark = chunks.sparkSession
     folders = {"root": qualify(spark, root), "parts_root": scratch_path(spark, "parts")}
     part_name = F.when(F.col("in_parts"), F.concat_ws("/", F.sha2("path", 256), "part_no"))
-    # Creating a file costs more than its few bytes suggest, so the task count is not coalesced.
     ordered = (
-        chunks.repartition(shuffle_partitions(spark), "path", "part_no")
+        chunks.repartition("path", "part_no")
         .sortWithinPartitions("path", "position")
         .select("path", "part_no", part_name.alias("part_name"), "charset", "content")
     )
     written = materialize(map_batches(ordered, partial(_write_parts, **folders), _RECEIPT_SCHEMA))
     receipts, parts = written.where(F.isnull("part_name")), written.where(F.isnotnull("part_name"))
     if parts.count():
-        files = parts.repartition(shuffle_partitions(spark), "path").groupBy("path").agg(
+        files = spread_work(parts, "path").groupBy("path").agg(
             F.sha2("path", 256).alias("parts_folder"), F.count("*").alias("parts"), F.max("error").alias("error")
         )
         receipts = receipts.union(materialize(map_rows(files, partial(_join_parts, **folders), _RECEIPT_SCHEMA)))

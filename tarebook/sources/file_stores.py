@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
-from tarebook.operators.tasks import Rows, map_rows
-from tarebook.session import shuffle_partitions
+from tarebook.operators.tasks import Rows, map_rows, spread_work
 from tarebook.storage.filesystem import Folder, qualify
 from tarebook.storage.scratch import materialize
 
@@ -85,11 +84,11 @@ class FolderStore(FileStore):
     def files(self) -> DataFrame:
         root = self.spark.range(1, numPartitions=1).select(F.lit("").alias("folder"))
         top = materialize(self._entries(root, recursive=False))
-        below = self._entries(self._spread(top.where("is_folder").selectExpr("file_path AS folder")), True)
+        below = self._entries(spread_work(top.where("is_folder").selectExpr("file_path AS folder")), True)
         return self._numbered(top.unionByName(below))
 
     def files_in(self, folders: DataFrame) -> DataFrame:
-        return self._numbered(self._entries(self._spread(folders.select("folder")).distinct(), False))
+        return self._numbered(self._entries(spread_work(folders.select("folder")).distinct(), False))
 
     def blocks(self, files: DataFrame, block_bytes: int) -> DataFrame:
         last_block = F.floor(F.greatest(F.col("size_bytes") - 1, F.lit(0)) / block_bytes).cast("int")
@@ -97,16 +96,12 @@ class FolderStore(FileStore):
         ranges = files.select("*", self._location().alias("location"), block_no.alias("block_no"))
         schema = StructType(list(ranges.schema)).add("content", BinaryType())
         read = partial(_read_blocks, root=self.root, block_bytes=block_bytes)
-        return map_rows(self._spread(ranges), read, schema).drop("location")
+        return map_rows(spread_work(ranges), read, schema).drop("location")
 
     def _location(self) -> Column:
         """Where a listed file lies below the root."""
         return F.col("file_path")
 
-    def _spread(self, work: DataFrame) -> DataFrame:
-        """A row here is small but stands for much I/O, so the task count is fixed, not coalesced."""
-        return work.repartition(shuffle_partitions(self.spark), *work.columns)
-
     def _entries(self, folders: DataFrame, recursive: bool) -> DataFrame:
         return map_rows(folders, partial(_list_folders, root=self.root, recursive=recursive), _ENTRY_SCHEMA)
 
