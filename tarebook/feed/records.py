@@ -1,16 +1,15 @@
 """The field rules applied to a whole raw record. The expressions are long, so each is built only once."""
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tarebook.columns import ColumnList, Kind
 from tarebook.functions import fields
+from tarebook.functions.reuse import built_once
 from tarebook.registry.tenants import Reading
 
 
-@cache
+@built_once
 def typed_values(columns: ColumnList) -> list[Column]:
     """The base columns of a record that has an event id and no faults, typed and under their stored names."""
     values = {column: fields.read_faultless(F.col(column.raw), column) for column in columns}
@@ -18,13 +17,13 @@ def typed_values(columns: ColumnList) -> list[Column]:
     return [value.alias(column.stored) for column, value in values.items()]
 
 
-@cache
+@built_once
 def base_faults(columns: ColumnList) -> list[Column]:
     """For each base column, why the record's field can't be stored there; null if it can."""
     return [fields.fault(F.col(column.raw), column) for column in columns]
 
 
-@cache
+@built_once
 def has_base_fault(columns: ColumnList) -> Column:
     """Whether any base field has a fault. Only records that aren't ordinary are read field by field."""
     screened = [column for column in columns if column.nullable and column.kind not in (Kind.TEXT, Kind.INTEGER)]
@@ -36,7 +35,7 @@ def has_base_fault(columns: ColumnList) -> Column:
     return F.isnotnull(F.coalesce(*reasons))
 
 
-@cache
+@built_once
 def failing_readings(readings: tuple[Reading, ...]) -> dict[str, Column]:
     """For each numeric reading of an extra, by its key, whether the record's field fails it."""
     ordinary = fields.all_ordinary([(reading.raw, reading.column) for reading in readings])

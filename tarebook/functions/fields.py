@@ -7,12 +7,12 @@ stop another tenant's load. A value depends on its own field alone.
 import re
 from collections.abc import Sequence
 from decimal import Decimal
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tarebook.columns import DECIMAL_DIGITS, FeedColumn, Kind
+from tarebook.functions.reuse import built_once
 
 # Texts that spreadsheet and dataframe tools write in place of a value.
 MISSING_TOKENS = (
@@ -39,7 +39,7 @@ _TIDY_TIME = r"\A\d\d:\d\d(?::|\z)"
 _NO_TIME = _whole_field("(?i)nan")
 
 
-@cache
+@built_once
 def _missing_tokens() -> list[Column]:
     return [F.lit(token) for token in MISSING_TOKENS]
 

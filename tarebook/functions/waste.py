@@ -9,11 +9,11 @@ Dividing by 100 before summing would push Spark's decimals past 38 digits and lo
 """
 
 from decimal import Decimal
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tarebook.functions.reuse import built_once
 from tarebook.functions.sums import rounded_ratio
 
 # Product groups that go to final disposal: asbestos, landfill waste and mineral wool.
@@ -96,7 +96,7 @@ def rounded_tonnes(mass: Column | str) -> Column:
     return (F.bround(mass, 1) * F.lit(_HUNDREDTH)).cast("double")
 
 
-@cache
+@built_once
 def _published() -> dict[str, Column]:
     non_recycled = F.col("other_recovery") + F.col("landfilling") + F.col("other_disposal")
     generated = F.col("recovery") + F.col("disposal")

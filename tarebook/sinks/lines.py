@@ -5,18 +5,17 @@ A tenant's layout travels as data beside its rows: ``shown`` has a flag for each
 renders every tenant, however many layouts there are.
 """
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tarebook.columns import ColumnList
 from tarebook.functions import fields
+from tarebook.functions.reuse import built_once
 from tarebook.functions.spelling import Spelling
 from tarebook.registry.tenants import Reading
 
 
-@cache
+@built_once
 def extra_values(readings: tuple[Reading, ...]) -> list[Column]:
     """Each reading of a raw record that its tenant wants, typed, as ``extra_<n>``."""
     wanted = F.col("extras")["reading"]
@@ -27,7 +26,7 @@ def extra_values(readings: tuple[Reading, ...]) -> list[Column]:
     return [value.alias(f"extra_{index}") for index, value in enumerate(values)]
 
 
-@cache
+@built_once
 def base_fields(columns: ColumnList, spelling: Spelling) -> list[Column]:
     """The field for each base column of a typed row; null where it isn't ``shown``."""
     spelled = (
@@ -36,7 +35,7 @@ def base_fields(columns: ColumnList, spelling: Spelling) -> list[Column]:
     return [F.when(F.get("shown", index), field) for index, field in enumerate(spelled)]
 
 
-@cache
+@built_once
 def full_line(columns: ColumnList, readings: tuple[Reading, ...], spelling: Spelling) -> Column:
     """The base fields of a typed row, followed by those of its :func:`extra_values`."""
 
