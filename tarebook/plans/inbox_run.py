@@ -76,7 +76,11 @@ class InboxRun:
 
     def take_newest(self, tenants: DataFrame) -> Intake:
         """Read and judge each tenant's newest pending file."""
-        return self.take(inboxes.newest_files(self.pending(tenants)).withColumn("turn", F.lit(1)))
+        if self.workspace.consumed_files.exists():
+            newest = inboxes.newest_files(self.pending(tenants))
+        else:
+            newest = inboxes.newest_in_folders(self.inbox, tenants.where("enabled")).drop("enabled")
+        return self.take(newest.withColumn("turn", F.lit(1)))
 
     def take(self, files: DataFrame) -> Intake:
         """Read and judge pending files. Of a tenant's files, that with the last ``turn`` wins."""

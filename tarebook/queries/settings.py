@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tarebook.registry.layouts import column_layouts
 from tarebook.registry.ownership import ownership_clusters
 from tarebook.registry.routing import route_tables
-from tarebook.sources.settings import read_documents
+from tarebook.sources.settings import changed_settings, read_documents
 from tarebook.sources.tables import Tables
 
 
@@ -20,6 +20,12 @@ def read_tenant_documents(spark: SparkSession, data_dir: str, strict: bool = Fal
     )
 
 
+def preview_settings_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tenant setting that the saved documents would change or add, before they are put in force."""
+    tables = Tables(spark, data_dir)
+    return changed_settings(tables.tenants, read_documents(tables.settings))
+
+
 def tenant_column_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tenant's ordered columns, once its extras and exclusions are laid over the base list."""
     return column_layouts(Tables(spark, data_dir).registry)

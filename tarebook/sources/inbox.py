@@ -31,19 +31,25 @@ def _source_folders(tenants: DataFrame) -> DataFrame:
     return tenants.select("tenant", "enabled", naming.folder("source_container").alias("folder"))
 
 
-def _in_folders(files: DataFrame, folders: DataFrame) -> DataFrame:
-    return csv_files(files).withColumn("folder", naming.parent_folder("file_path")).join(folders, "folder")
+def _by_folder(files: DataFrame) -> DataFrame:
+    return csv_files(files).withColumn("folder", naming.parent_folder("file_path"))
 
 
 def pending_files(inbox: FileStore, tenants: DataFrame) -> DataFrame:
     """The CSV files directly in each tenant's folder. Tenants that share a folder each list them."""
     folders = _source_folders(tenants)
-    return _in_folders(inbox.files_in(folders), folders).drop("folder")
+    return _by_folder(inbox.files_in(folders)).join(folders, "folder").drop("folder")
 
 
-def newest_files(pending: DataFrame) -> DataFrame:
-    """Each tenant's most recently modified file; of tied ones, that with the smallest path."""
-    return first_per_key(pending, ["tenant"], [F.desc("modified_at"), "file_path", "file_id"])
+def newest_files(files: DataFrame, per: str = "tenant") -> DataFrame:
+    """Each tenant's or folder's most recently modified file; of tied ones, that with the smallest path."""
+    return first_per_key(files, [per], [F.desc("modified_at"), "file_path", "file_id"])
+
+
+def newest_in_folders(inbox: FileStore, tenants: DataFrame) -> DataFrame:
+    """The newest of each tenant's :func:`pending_files`, picked once per folder however many share it."""
+    folders = _source_folders(tenants)
+    return newest_files(_by_folder(inbox.files_in(folders)), "folder").join(folders, "folder").drop("folder")
 
 
 def rank_newest_first(pending: DataFrame) -> DataFrame:
@@ -115,7 +121,7 @@ def archive_states(inbox: FileStore, tenants: DataFrame) -> DataFrame:
     state = (
         F.when(F.isnull("archived"), "new").when(F.col("same_bytes"), "already_archived").otherwise("name_reused")
     )
-    return _in_folders(paired.join(compared, "file_id", "left"), folders).select(
+    return _by_folder(paired.join(compared, "file_id", "left")).join(folders, "folder").select(
         "tenant", "file_id", "file_path", "modified_at", "archive_path",
         F.col("archived.file_id").alias("archived_file_id"),
         state.alias("state"),

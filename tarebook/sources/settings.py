@@ -3,7 +3,7 @@
 import json
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarebook.columns import MAX_DECIMALS, ColumnList
@@ -62,6 +62,26 @@ def apply_documents(tenants: DataFrame, documents: DataFrame) -> DataFrame:
     return first_per_key(both, ["tenant"], [F.desc("saved")]).drop("saved")
 
 
+def changed_settings(tenants: DataFrame, documents: DataFrame) -> DataFrame:
+    """Each setting that :func:`apply_documents` would change, before and after; lists are given as JSON.
+
+    A new tenant has all its settings listed. A null list and an empty one are the same setting.
+    """
+
+    def as_text(name: str, kind: str) -> Column:
+        return F.coalesce(F.to_json(name), F.lit("[]")) if kind.startswith("array") else F.col(name).cast("string")
+
+    def as_texts(registry_rows: DataFrame, value_name: str) -> DataFrame:
+        texts = [as_text(name, kind).alias(name) for name, kind in registry_rows.drop("tenant").dtypes]
+        return registry_rows.unpivot("tenant", texts, "setting", value_name)
+
+    return (
+        as_texts(tenants, "old_value")
+        .join(as_texts(latest_settings(documents), "new_value"), ["tenant", "setting"], "right")
+        .where("NOT old_value <=> new_value")
+    )
+
+
 def read_registry(spark: SparkSession, folder: str, strict: bool = True) -> Registry:
     """The registry in a settings folder. Every source column that a tenant asks for will be read."""
     store = FolderStore(spark, folder)

@@ -34,8 +34,10 @@ def spark(tmp_path_factory):
 def finely_cut(spark):
     """A session that treats tiny files, exports and groups as large, broadcasts nothing and isn't on UTC."""
     strained = spark.newSession()
-    for setting, value in {session.BLOCK_BYTES: 700, session.PART_LINES: 7, session.SMALL_GROUP_ROWS: 1}.items():
-        strained.conf.set(setting.key, value)
+    strained.conf.set(session.BLOCK_BYTES.key, 700)
+    strained.conf.set(session.PART_LINES.key, 7)
+    strained.conf.set(session.SMALL_GROUP_ROWS.key, 1)
+    strained.conf.set(session.APPENDS_PER_REWRITE.key, 1)
     strained.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     strained.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
     return session.configure(strained)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarebook.columns import ColumnList, FeedColumn
-from tarebook.queries.settings import read_tenant_documents
+from tarebook.queries.settings import preview_settings_changes, read_tenant_documents
 from tarebook.sources.settings import SettingsError, apply_documents, read_documents
 from tests.builders import document, duck, rows_of, tenant
 
@@ -67,6 +67,27 @@ def test_the_latest_usable_document_replaces_or_adds_its_tenant(make_tables):
     assert updated == [("a", [1], []), ("b", [100], None), ("new", [5], [])]
 
 
+def test_the_preview_lists_exactly_what_would_change(spark, make_tables):
+    extras = {"A": {"name": "Ä", "dtype": "int"}}
+    saved = {
+        "same": document("same", exclude_columns=[]),
+        "edited": document("edited", enabled=False, konserni=[100, 7], extra_columns=extras),
+        "broken": document("broken", enabled="no"),
+        "new": document("new"),
+    }
+    tables = make_tables(
+        tenants=[tenant(name) for name in ("same", "edited", "broken", "unsaved")],
+        documents=[(f"customer_config/{name}.json", text) for name, text in saved.items()],
+    )
+    changes = rows_of(preview_settings_changes(spark, tables.folder))
+    assert changes[:3] == [
+        ("edited", "enabled", "true", "false"),
+        ("edited", "extra_columns", "[]", '[{"source_name":"A","output_name":"Ä","dtype":"int"}]'),
+        ("edited", "konserni", "[100]", "[100,7]"),
+    ]
+    assert [(name, old_value) for name, _, old_value, _ in changes[3:]] == [("new", None)] * 8
+
+
 def test_the_column_list_keeps_document_order_and_only_widens():
     entries = {"B": {"name": "TapahtumaId", "dtype": "string", "length": 9}, "A": {"name": "W.kg", "dtype": "float"}}
     columns = ColumnList.from_document(json.dumps({"base_columns": entries}))

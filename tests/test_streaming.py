@@ -9,8 +9,8 @@ from tarebook.feed.drops import Drops
 from tarebook.queries.outputs import open_workspace
 from tarebook.streaming import ingest
 from tarebook.streaming.deliveries import InboxDeliveries
-from tarebook.streaming.landing import DropLanding
-from tarebook.streaming.monitors import DailyTonnage, FeedQuality
+from tarebook.streaming.landing import DropLanding, Landing
+from tarebook.streaming.monitors import RECORD_SCHEMA, DailyTonnage, FeedQuality
 from tests.builders import csv_bytes, drop, inbox_file, record, rows_of, stored, tenant
 
 
@@ -73,6 +73,24 @@ def test_quality_counts_skip_a_repeated_batch(spark, make_tables, tmp_path):
     assert rows_of(monitor.totals.read()) == [("a", date(2025, 5, 26), 2, 1, 1, 0, 0)]
 
 
+def test_a_stream_with_an_interval_keeps_taking_arrivals(spark, make_tables, tmp_path):
+    backlog = make_tables(drops=[drop(1, "a", [record("e"), record("f")])]).backlog
+    landing = Landing(spark, str(tmp_path / "landing"), RECORD_SCHEMA)
+    monitor = DailyTonnage(spark, str(tmp_path / "monitor"), backlog.files)
+    landing.put(backlog.rows.where("row_no < 3"))
+    running = monitor.start(landing.stream(), every="1 second")
+    try:
+        running.processAllAvailable()
+        assert rows_of(monitor.totals.read(), "weighings") == [(1,)]
+        landing.put(backlog.rows.where("row_no = 3"))
+        # The first wait may be ended by a trigger that listed the folder just before the arrival.
+        for _ in range(2):
+            running.processAllAvailable()
+        assert rows_of(monitor.totals.read(), "weighings") == [(2,)]
+    finally:
+        running.stop()
+
+
 def test_records_of_an_unknown_drop_fail_their_batch_instead_of_vanishing(spark, make_tables, tmp_path):
     backlog = make_tables(drops=[drop(1, "a", [record("e")]), drop(2, "a", [record("f")])]).backlog
     with pytest.raises(Exception, match="unknown drop 2"):
