@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarebook.llm import decontamination, packing, quality, simhash, suffix_dedup
+from tarebook.llm import decontamination, main_text, packing, quality, simhash, suffix_dedup, toxicity
 from tarebook.llm.inputs import read_table, tokenizer_file
 from tarebook.llm.token_counts import with_token_counts
 from tarebook.llm.token_ids import with_token_ids
@@ -12,6 +12,7 @@ COUNTING_TOKENIZER = "word_bpe_49k.json"
 TOKEN_LIMIT = 2048
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 2
+TOXIC_SCORE = 0.7
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -27,6 +28,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge_quality(docs, quality.fit_references(docs)).drop("text", "lang")
 
 
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, with weights learnt from the pages that mark their article."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    extracted = main_text.with_main_text(pages, main_text.fit_weights(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats earlier ones, and a digest of what remains."""
     return suffix_dedup.remove_repeats(read_table(spark, data_dir, "documents")).select(
@@ -63,6 +71,20 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. A third of the ids is held out from learning, so that accuracy can be measured."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic"))
+    return toxicity.with_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+        F.to_json("spans").alias("offending_spans"),
+    )
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the smallest id among its near duplicates."""
     groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
