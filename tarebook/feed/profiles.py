@@ -1,5 +1,7 @@
 """The shape of the raw feed: column statistics, cardinalities, dominant flows and lateness."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,15 +11,11 @@ from tarebook.functions import fields
 from tarebook.functions.sums import total
 from tarebook.operators.picks import first_per_key
 from tarebook.operators.quantiles import cumulative_counts, percentile
-from tarebook.operators.sketches import in_few_scans
 from tarebook.storage.scratch import materialize
 
 # 2^14 registers give a standard error below 1%. Small sets are held exactly, in a few bytes.
 SKETCH_REGISTER_BITS = 14
 
-# A frequent-items sketch of this size is off by less than 0.04% of all records.
-FLOWS_TRACKED = 10_000
-
 LATE_AFTER_DAYS = 30
 
 
@@ -73,29 +71,14 @@ def estimate_cardinalities(drops: Drops) -> DataFrame:
 def frequent_flows(records: DataFrame, min_share: float = 0.01) -> DataFrame:
     """The pairs of waste code and receiving site that make up at least ``min_share`` of body records.
 
-    One pass fills a mergeable sketch of fixed size. Pairs within a tenth below the share may appear too.
+    Every scan task counts its own pairs before the shuffle, so the counts are exact and no pair is hot.
     """
-    if min_share * FLOWS_TRACKED < 50:
-        raise ValueError(f"A share of {min_share} is below what the sketch can resolve")
-    code, site = F.col("tapjkoodi"), F.col("tapkaatop")
-    cutoff = 0.9 * min_share
-    flows = records.where(in_body() & fields.is_present(code) & fields.is_present(site))
-    commonest = F.call_function(
-        "approx_top_k", F.to_json(F.array(code, site)), F.lit(int(2 / cutoff)), F.lit(FLOWS_TRACKED)
-    )
-    pair = F.from_json("item", "array<string>")
-    return (
-        in_few_scans(flows)
-        .agg(commonest.alias("commonest"), F.count("*").alias("total_records"))
-        .select(F.inline("commonest"), "total_records")
-        .where(F.col("count") >= F.col("total_records") * cutoff)
-        .select(
-            pair[0].alias("tapjkoodi"),
-            pair[1].alias("tapkaatop"),
-            F.col("count").alias("estimated_records"),
-            "total_records",
-        )
-    )
+    flow = ["tapjkoodi", "tapkaatop"]
+    flows = records.where(in_body() & fields.is_present(F.col(flow[0])) & fields.is_present(F.col(flow[1])))
+    counts = materialize(flows.groupBy(*flow).agg(F.count("*").alias("estimated_records")))
+    all_records = counts.agg(total("estimated_records")).first()[0]
+    frequent = counts.where(F.col("estimated_records") >= all_records * Decimal(str(min_share)))
+    return frequent.withColumn("total_records", F.lit(all_records).cast("bigint"))
 
 
 def arrival_lags(drops: Drops, history: DataFrame) -> DataFrame:

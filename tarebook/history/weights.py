@@ -9,16 +9,13 @@ from tarebook.columns import EVENT_ID, EVENT_KEY
 from tarebook.functions import waste
 from tarebook.operators.joins import attach
 from tarebook.operators.picks import top_per_key
-from tarebook.operators.quantiles import cumulative_counts, median
-from tarebook.operators.sketches import in_few_scans
+from tarebook.operators.quantiles import cumulative_counts, median, percentile
 from tarebook.storage.scratch import materialize
 
 OUTLIER_FACTOR = 100
 SAMPLE_SIZE = 25
 
 PERCENTILES = (50, 90, 99)
-# An estimate stands within 1/10,000 of the group's rows from the true position.
-PERCENTILE_ACCURACY = 10_000
 
 
 def outliers(history: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFrame:
@@ -44,14 +41,17 @@ def outliers(history: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFrame:
 
 
 def estimate_spread(history: DataFrame) -> DataFrame:
-    """Estimated percentiles of positive weights per product group and hazard class, from one pass."""
-    weight = F.col("paino").cast("double")
-    estimates = F.percentile_approx(weight, [percent / 100 for percent in PERCENTILES], PERCENTILE_ACCURACY)
-    return in_few_scans(history.where("paino > 0")).groupBy("tuoteryhma", waste.is_hazardous().alias("hazardous")).agg(
-        F.count("*").alias("weighings"),
-        F.min(weight).alias("min_tonnes"),
-        *(estimates[index].alias(f"p{percent}") for index, percent in enumerate(PERCENTILES)),
-        F.max(weight).alias("max_tonnes"),
+    """Percentiles of positive weights per product group and hazard class.
+
+    Scales have few distinct readings, so one scan that counts them gives exact values at a sketch's cost.
+    """
+    keys, weighed = ["tuoteryhma", "hazardous"], history.where("paino > 0")
+    counts = materialize(weighed.groupBy("tuoteryhma", waste.is_hazardous().alias("hazardous"), "paino").count())
+    return cumulative_counts(counts, keys, "paino").groupBy(*keys).agg(
+        F.sum("count").alias("weighings"),
+        F.min("paino").cast("double").alias("min_tonnes"),
+        *(percentile("paino", percent).cast("double").alias(f"p{percent}") for percent in PERCENTILES),
+        F.max("paino").cast("double").alias("max_tonnes"),
     )
 
 
