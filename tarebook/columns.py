@@ -20,6 +20,8 @@ GROUP_NUMBER_SOURCE = "PARConcern"
 
 # What the weighing system can send beside the base columns: vehicle, bin count and distance.
 OPTIONAL_SOURCES = ("TAPAuto", "TAPAstiat", "TAPMatka")
+# The raw-record column that maps any other source name to its field.
+FURTHER_FIELDS = "further_fields"
 
 # What identifies a weighing in clean rows and in the history.
 EVENT_ID = EVENT_ID_OUTPUT.lower()
@@ -85,13 +87,13 @@ class FeedColumn:
 
 @dataclass(frozen=True)
 class ColumnList:
-    """The ordered base columns, and any further source columns that tenants may ask for.
+    """The ordered base columns. It describes a schema, so it doesn't grow with the data.
 
-    It describes a schema, so it doesn't grow with the data.
+    With ``keeps_further``, raw records also carry all other fields of their file, in one map.
     """
 
     base: tuple[FeedColumn, ...]
-    further_sources: tuple[str, ...] = ()
+    keeps_further: bool = False
 
     def __post_init__(self) -> None:
         if not self.base:
@@ -143,10 +145,10 @@ class ColumnList:
 
     @property
     def raw_names(self) -> dict[str, str]:
-        """The raw-record column of every source name that is read. Any other name reads as null."""
+        """The raw-record column of every source name that has one of its own."""
         names = {source: _column_name(source) for source in self.source_names}
-        for position, source in enumerate((*OPTIONAL_SOURCES, *self.further_sources)):
-            keeps_name = source in OPTIONAL_SOURCES and _column_name(source) not in names.values()
+        for position, source in enumerate(OPTIONAL_SOURCES):
+            keeps_name = _column_name(source) not in names.values()
             names.setdefault(source, _column_name(source) if keeps_name else f"source_{position}")
         return names
 

@@ -2,14 +2,14 @@
 
 Each model learns from the labelled weighings before a cut-off day and scores all others, so later
 labelled ones show how good it is. Weighings with the same clues are merged into one weighted
-example first, so training iterates over far fewer rows than the history has. Clues are hashed into
-a fixed width: the model's size doesn't depend on the data, null and unseen values lose no row, and
-scoring needs no shuffle.
+example first, so training iterates over far fewer rows than the history has. The regressions hash their
+clues into a fixed width, so their size doesn't depend on the data. Product groups are free text, so
+that model is a table of counts. Null and unseen values lose no row.
 """
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -18,11 +18,17 @@ from pyspark.sql import functions as F
 
 from tarebook.columns import EVENT_KEY
 from tarebook.functions import waste
-from tarebook.operators.schema import column_values
+from tarebook.operators.joins import attach
+from tarebook.operators.picks import top_per_key
 from tarebook.storage.scratch import materialize
 
 FEATURE_WIDTH = 1 << 15
 ITERATIONS = 25
+# A weighing's group is chosen among so many of the commonest groups of each of its clues.
+GROUPS_PER_CLUE = 8
+
+# Naive Bayes adds the first to every count, and reserves the second in every group for unseen values.
+_SMOOTHING, _UNSEEN_WEIGHT = 0.01, 64
 
 
 class _Split:
@@ -34,10 +40,18 @@ class _Split:
         self._rows = history.withColumns(self._clues)
         self._trains = (labelled & (F.col("pvm") < F.lit(train_before.isoformat()).cast("date"))).eqNullSafe(True)
 
-    def examples(self, classes: list[Column], means: list[Column]) -> DataFrame:
-        """One row of ``features`` and ``weight`` per combination of clues and classes in the training rows."""
+    def tallies(self, classes: list[Column], means: list[Column]) -> DataFrame:
+        """One row with its ``weight`` per combination of clues and classes in the training rows."""
         alike = self._rows.where(self._trains).groupBy(*self._clues, *classes)
-        return self._hasher.transform(materialize(alike.agg(F.count("*").alias("weight"), *means)))
+        return materialize(alike.agg(F.count("*").alias("weight"), *means))
+
+    def examples(self, classes: list[Column], means: list[Column]) -> DataFrame:
+        """The :meth:`tallies` with their hashed ``features``."""
+        return self._hasher.transform(self.tallies(classes, means))
+
+    @property
+    def clues(self) -> Column:
+        return F.array(*self._clues)
 
     @property
     def others(self) -> DataFrame:
@@ -50,16 +64,41 @@ def suggest_product_groups(history: DataFrame, train_before: date) -> DataFrame:
     rates = F.concat_ws("/", F.floor(F.col("materiaalihyotyaste") / 10), F.floor(F.col("energiahyotyaste") / 10))
     clues = [*_item_clues(), waste.waste_code(), F.col("kasittelytapa"), rates]
     split = _Split(history, label.isNotNull(), train_before, clues)
-    examples = split.examples([label.alias("product_group")], [])
-
-    scored, group, confidence = split.others, F.lit(None).cast("string"), _no_estimate()
-    if known := column_values(examples.select("product_group")):
-        groups = F.lit(known)
-        numbered = examples.withColumn("label", F.array_position(groups, F.col("product_group")) - 1)
-        scored = NaiveBayes(smoothing=0.01, weightCol="weight").fit(numbered).transform(scored)
-        group, confidence = groups[F.col("prediction").cast("int")], F.array_max(_class_probabilities())
-    return scored.select(
-        *EVENT_KEY, label.alias("actual_group"), group.alias("predicted_group"), confidence.alias("confidence")
+    tallies = split.tallies([label.alias("product_group")], []).withColumn("clues", split.clues)
+    others = split.others.select(*EVENT_KEY, label.alias("actual_group"), split.clues.alias("clues"))
+    likeliest = _naive_bayes(tallies, materialize(others.select("clues").distinct()))
+    return attach(others, materialize(likeliest), ["clues"], "left").drop("clues")
+
+
+def _naive_bayes(tallies: DataFrame, cases: DataFrame) -> DataFrame:
+    """The ``predicted_group`` and ``confidence`` for each distinct array of ``clues``, by joins alone.
+
+    Clue 0 is the same in all rows. Its counts are the sizes of the groups, and it gives every case candidates.
+    """
+    each_clue, clue = F.posexplode(F.array_prepend("clues", "")).alias("clue_no", "value"), ["clue_no", "value"]
+    counts = tallies.select(each_clue, "product_group", "weight").groupBy(*clue, "product_group")
+    counts = materialize(counts.agg(F.sum("weight").alias("weight")))
+    commonest = top_per_key(counts, clue, [F.desc("weight"), "product_group"], GROUPS_PER_CLUE, "place")
+    candidates = attach(cases.select("clues", each_clue), commonest, clue).select("clues", "product_group").distinct()
+    evidence = attach(candidates.select("*", each_clue), counts, [*clue, "product_group"], "left")
+    in_order = F.sort_array(F.collect_list(F.struct("clue_no", F.zeroifnull("weight").alias("weight"))))["weight"]
+    size = F.col("weights")[0]
+    likelihood = F.aggregate(
+        F.slice("weights", 2, F.size("weights")),
+        size.cast("double"),
+        lambda product, weight: product * (weight + _SMOOTHING) / (size + _UNSEEN_WEIGHT),
+    )
+    total = F.aggregate("ranking.loss", F.lit(0.0), lambda so_far, loss: so_far + loss)
+    return (
+        evidence.groupBy("clues", "product_group")
+        .agg(in_order.alias("weights"))
+        .groupBy("clues")
+        .agg(F.sort_array(F.collect_list(F.struct((-likelihood).alias("loss"), "product_group"))).alias("ranking"))
+        .select(
+            "clues",
+            F.col("ranking")[0]["product_group"].alias("predicted_group"),
+            (F.col("ranking")[0]["loss"] / total).alias("confidence"),
+        )
     )
 
 

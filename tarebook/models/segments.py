@@ -4,14 +4,15 @@ from functools import partial
 from itertools import batched
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tarebook.functions import waste
 from tarebook.operators.concurrency import side_by_side
 from tarebook.operators.joins import attach
-from tarebook.operators.schema import column_values
+from tarebook.operators.windows import over_groups, row_number
 from tarebook.storage.scratch import materialize
 
 SEGMENTS = 6
@@ -24,38 +25,46 @@ _MAX_STARTS = 12
 def segment_by_waste_mix(history: DataFrame, segments: int = SEGMENTS, seed: int = 0) -> DataFrame:
     """Each site's ``segment``, and its squared distance from the mean profile of that segment.
 
-    A site's profile holds each product group's share of its weighings.
+    A site's profile holds each product group's share of its weighings. Groups are free text and may be
+    any number, so profiles are sparse and no list of groups is ever gathered.
     """
-    sites = _profiles(history)
-    assigned = materialize(_assign(sites, segments, seed))
-    means = (
-        assigned.select("segment", F.posexplode("profile").alias("index", "share"))
-        .groupBy("segment", "index")
-        .agg(F.avg("share").alias("share"))
-        .groupBy("segment")
-        .agg(F.array_sort(F.collect_list(F.struct("index", "share")))["share"].alias("mean"))
+    shares = _shares(history)
+    assigned = materialize(_assign(_profiles(shares), segments, seed).select(*SITE, "segment"))
+    members = shares.join(assigned, SITE)
+    sums = members.groupBy("segment", "group_no").agg(F.sum("share").alias("sum"))
+    sized = attach(sums, assigned.groupBy("segment").count(), ["segment"])
+    means = materialize(sized.select("segment", "group_no", (F.col("sum") / F.col("count")).alias("mean")))
+
+    # A group that a site lacks adds its squared mean. So all start from the sum of those, and correct their own.
+    own, mean = F.col("share"), F.col("mean")
+    corrections = attach(members, means, ["segment", "group_no"]).groupBy(*SITE, "weighings", "segment").agg(
+        F.sum(own * (own - 2 * mean)).alias("correction")
     )
-    squares = F.zip_with("profile", "mean", lambda own, mean: (own - mean) * (own - mean))
-    distance = F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square).alias("squared_distance")
-    return attach(assigned, means, ["segment"]).select(*SITE, "weighings", "segment", distance)
+    starts = means.groupBy("segment").agg(F.sum(mean * mean).alias("start"))
+    distance = F.greatest(F.col("start") + F.col("correction"), F.lit(0.0)).alias("squared_distance")
+    return attach(corrections, starts, ["segment"]).select(*SITE, "weighings", "segment", distance)
 
 
-def _profiles(history: DataFrame) -> DataFrame:
+def _shares(history: DataFrame) -> DataFrame:
+    """One row per site and product group that it has. The groups are numbered from 1."""
     counts = materialize(
         history.dropna(subset=["asiakasnro", "tuoteryhma"])
         .groupBy(*SITE, waste.tidy_product_group().alias("product_group"))
         .count()
     )
-    groups = F.lit(column_values(counts.select("product_group"))).cast("array<string>")
-    profile = F.transform(groups, lambda group: F.zeroifnull(F.col("mix")[group]) / F.col("weighings"))
-    return materialize(
-        counts.groupBy(*SITE)
-        .agg(
-            F.sum("count").alias("weighings"),
-            F.map_from_entries(F.collect_list(F.struct("product_group", "count"))).alias("mix"),
-        )
-        .select(*SITE, "weighings", profile.alias("profile"))
-    )
+    groups = counts.select("product_group", F.lit(True).alias("all")).distinct()
+    numbered = attach(counts, over_groups(groups, ["all"], ["product_group"], group_no=row_number()), ["product_group"])
+    sized = attach(numbered, counts.groupBy(*SITE).agg(F.sum("count").alias("weighings")), SITE)
+    return materialize(sized.selectExpr(*SITE, "weighings", "group_no", "count / weighings AS share"))
+
+
+def _profiles(shares: DataFrame) -> DataFrame:
+    """Each site's ``profile``, and the same as a sparse vector. JSON is SQL's only way to spell one of those."""
+    width = (shares.agg(F.max("group_no")).first()[0] or 0) + 1
+    sites = shares.groupBy(*SITE).agg(F.sort_array(F.collect_list(F.struct("group_no", "share"))).alias("profile"))
+    sparse = F.expr(f"struct(0 AS type, {width} AS size, profile.group_no AS indices, profile.share AS values)")
+    vector = F.from_json(F.to_json(F.struct(sparse.alias("vector"))), StructType().add("vector", VectorUDT()))
+    return materialize(sites.withColumn("features", vector["vector"]))
 
 
 def _assign(sites: DataFrame, segments: int, seed: int) -> DataFrame:
@@ -66,11 +75,10 @@ def _assign(sites: DataFrame, segments: int, seed: int) -> DataFrame:
     wanted = min(segments, sites.select("profile").distinct().count())
     if wanted < 2:
         return sites.withColumn("segment", F.lit(1))
-    points = sites.withColumn("features", array_to_vector(F.col("profile")))
     k_means = partial(KMeans, k=wanted, initSteps=wanted - 1, maxIter=100)
     for seeds in batched(range(seed, seed + _MAX_STARTS), _STARTS):
-        models = side_by_side(sites.sparkSession, *(partial(k_means(seed=start).fit, points) for start in seeds))
+        models = side_by_side(sites.sparkSession, *(partial(k_means(seed=start).fit, sites) for start in seeds))
         if full := [model for model in models if sum(size > 0 for size in model.summary.clusterSizes) == wanted]:
             best = min(full, key=lambda model: model.summary.trainingCost)
-            return best.transform(points).select(*sites.columns, (F.col("prediction") + 1).alias("segment"))
+            return best.transform(sites).select(*sites.columns, (F.col("prediction") + 1).alias("segment"))
     raise RuntimeError(f"K-means found no {wanted} non-empty segments in {_MAX_STARTS} starts")

@@ -1,10 +1,14 @@
-"""Joining a summary back to the rows that it summarises."""
+"""Joining a summary back to the rows that it summarises, and thinning wide rows ahead of a join."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Spark's bitmap functions work in pages of this size. A filter has at most so many, 16 MiB in all.
+_PAGE_BYTES, _MAX_PAGES = 4096, 4096
+_BYTES_PER_KEY = 8
+
 
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a table with one row per key to rows in which one key may be very common.
@@ -16,3 +20,17 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     aliases = {key: f"summary_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(summary.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
+def may_be_among(keys: DataFrame, name: str) -> Column:
+    """A test for a scan that passes every value of the column in ``keys``, and few others.
+
+    It is a hashed bitmap of bounded size, so it spares wide rows a shuffle even if the keys can't be broadcast.
+    """
+    pages = min(keys.count() * _BYTES_PER_KEY // _PAGE_BYTES + 1, _MAX_PAGES)
+    bit = F.pmod(F.xxhash64(name), F.lit(8 * _PAGE_BYTES * pages))
+    by_page = keys.groupBy(F.bitmap_bucket_number(bit + 1))
+    filled = dict(by_page.agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit + 1))).collect())
+    bitmap = b"".join(filled.get(page + 1, bytes(_PAGE_BYTES)) for page in range(pages))
+    byte = F.conv(F.hex(F.substring(F.lit(bitmap), F.shiftright(bit, 3) + 1, 1)), 16, 10).cast("int")
+    return F.getbit(byte, bit % 8) == 1

@@ -1,8 +1,8 @@
 """Picking the first or top rows of each group, with the groups thinned before the shuffle."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 Order = Sequence[Column | str]
@@ -29,3 +29,10 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, count: int,
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """The row of each key that comes first in ``order``."""
     return top_per_key(rows, keys, order, 1, "place").drop("place")
+
+
+def name_some(rows: DataFrame, order: str, describe: Callable[[Row], str], count: int = 10) -> str:
+    """A line for each of the first rows and one with the total if there are more, for an error message."""
+    first = rows.orderBy(order).take(count + 1)
+    more = [f"... {rows.count()} in all"] if len(first) > count else []
+    return "\n".join([*map(describe, first[:count]), *more])

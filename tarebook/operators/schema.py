@@ -15,15 +15,3 @@ def require_columns(rows: DataFrame, needed: Iterable[str], purpose: str) -> Non
     absent = [name for name in dict.fromkeys(needed) if name.lower() not in present]
     if absent:
         raise MissingColumnsError(f"{purpose} lacks required columns: {', '.join(absent)}")
-
-
-def column_values(values: DataFrame) -> list:
-    """The sorted distinct values of a one-column table, for a code list that becomes columns or dimensions.
-
-    Like a pivot, this fails beyond ``spark.sql.pivotMaxValues`` instead of collecting without bound.
-    """
-    limit = int(values.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    found = values.distinct().take(limit + 1)
-    if len(found) > limit:
-        raise ValueError(f"{values.columns[0]} has more than spark.sql.pivotMaxValues ({limit}) different values")
-    return sorted(value for (value,) in found)

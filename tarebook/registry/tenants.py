@@ -8,10 +8,9 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarebook.columns import MAX_DECIMALS, ColumnList, FeedColumn, Kind
+from tarebook.columns import FURTHER_FIELDS, MAX_DECIMALS, ColumnList, FeedColumn, Kind
 from tarebook.functions import naming
 from tarebook.operators.joins import attach
-from tarebook.operators.schema import column_values
 
 EXTRAS_TYPE = "array<struct<source_name string, output_name string, dtype string, decimals int>>"
 TENANT_SCHEMA = (
@@ -49,6 +48,14 @@ class Reading:
     def raw(self) -> Column:
         return F.col(self.raw_name) if self.raw_name else F.lit(None).cast("string")
 
+    @property
+    def is_further(self) -> bool:
+        """Whether this reading serves all source names that lie in the map of further fields."""
+        return self.raw_name == FURTHER_FIELDS
+
+    def raw_of(self, source_name: Column) -> Column:
+        return self.raw[source_name] if self.is_further else self.raw
+
 
 class Registry:
     """One row of settings per tenant, and the column list that all of them share."""
@@ -62,7 +69,7 @@ class Registry:
         return self.tenants.where("enabled")
 
     def reading_key(self, extra: Column) -> Column:
-        """The :attr:`Reading.key` of an extra column. Sources that are never read share one name."""
+        """The :attr:`Reading.key` of an extra column. Sources without a column of their own share one name."""
         is_float = extra.dtype.startswith("float")
         dtype = F.when(is_float, "float").when(extra.dtype.startswith("int"), "int").otherwise("string")
         decimals = F.coalesce(F.when(is_float, usable_decimals(extra)).cast("string"), F.lit(""))
@@ -73,7 +80,7 @@ class Registry:
     def readings(self) -> tuple[Reading, ...]:
         """The distinct readings among all extras.
 
-        There are at most 19 per source column, however many tenants use them. So each becomes one
+        There are at most 19 per raw column, however many tenants and names there are. So each becomes one
         fixed expression, and a tenant's row only has to say which of them it wants.
         """
         extras = self.tenants.select(F.explode("extra_columns").alias("extra"))
@@ -89,16 +96,16 @@ class Registry:
         dtype, decimals, source = key.split(":", 2)
         output_name = next((column.output_name for column in self.columns if column.source_name == source), "")
         column = FeedColumn(source, output_name, dtype, decimals=int(decimals) if decimals else None)
-        return Reading(key, self.columns.raw_names.get(source), column)
+        elsewhere = FURTHER_FIELDS if self.columns.keeps_further else None
+        return Reading(key, self.columns.raw_names.get(source, elsewhere), column)
 
     def with_all_sources(self) -> Registry:
         """This registry, set to read every source column that any tenant names as an extra."""
-        names = column_values(self.tenants.select(F.explode("extra_columns.source_name").alias("source_name")))
-        return Registry(self.tenants, replace(self.columns, further_sources=tuple(names)))
+        return Registry(self.tenants, replace(self.columns, keeps_further=True))
 
     @property
     def recipients(self) -> DataFrame:
-        """The enabled tenants, each with the ``destination`` folder of its files.
+        """The enabled tenants, each with its tidied ``container`` and the ``destination`` folder of its files.
 
         File names don't include the tenant. Where tenants share a container, each therefore gets a
         subfolder of it, so that none overwrites another's export or report.
@@ -108,4 +115,4 @@ class Registry:
         shared = tenants.groupBy("container").count().where("count > 1")
         subfolder = F.when(F.isnotnull("count"), F.format_string("tenant=%s/", F.url_encode("tenant")))
         destination = F.concat_ws("", "container", subfolder).alias("destination")
-        return attach(tenants, shared, ["container"], "left").select(*self.tenants.columns, destination)
+        return attach(tenants, shared, ["container"], "left").select(*self.tenants.columns, "container", destination)

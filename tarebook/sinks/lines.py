@@ -1,14 +1,14 @@
 """One row as a line in its tenant's own columns.
 
 A tenant's layout travels as data beside its rows: ``shown`` has a flag for each base column, and
-``extras`` the ``name`` and ``reading`` of each further column. One expression per format therefore
-renders every tenant, however many layouts there are.
+``extras`` the ``name``, ``source_name`` and ``reading`` of each other column. One expression per format
+therefore renders every tenant, however many layouts there are.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tarebook.columns import ColumnList
+from tarebook.columns import FURTHER_FIELDS, ColumnList
 from tarebook.functions import fields
 from tarebook.functions.reuse import built_once
 from tarebook.functions.spelling import Spelling
@@ -17,13 +17,15 @@ from tarebook.registry.tenants import Reading
 
 @built_once
 def extra_values(readings: tuple[Reading, ...]) -> list[Column]:
-    """Each reading of a raw record that its tenant wants, typed, as ``extra_<n>``."""
+    """Each reading of a raw record that its tenant wants, typed, as ``extra_<n>``. Further fields stay raw."""
     wanted = F.col("extras")["reading"]
-    values = (
-        F.when(F.array_contains(wanted, reading.key), fields.read_faultless(reading.raw, reading.column))
-        for reading in readings
-    )
-    return [value.alias(f"extra_{index}") for index, value in enumerate(values)]
+    values = {
+        index: F.when(F.array_contains(wanted, reading.key), fields.read_faultless(reading.raw, reading.column))
+        for index, reading in enumerate(readings)
+        if not reading.is_further
+    }
+    further = [F.col(FURTHER_FIELDS)] if len(values) < len(readings) else []
+    return [*(value.alias(f"extra_{index}") for index, value in values.items()), *further]
 
 
 @built_once
@@ -39,9 +41,14 @@ def base_fields(columns: ColumnList, spelling: Spelling) -> list[Column]:
 def full_line(columns: ColumnList, readings: tuple[Reading, ...], spelling: Spelling) -> Column:
     """The base fields of a typed row, followed by those of its :func:`extra_values`."""
 
+    def typed(extra: Column, index: int, reading: Reading) -> Column:
+        if reading.is_further:
+            return fields.read_faultless(reading.raw_of(extra["source_name"]), reading.column)
+        return F.col(f"extra_{index}")
+
     def extra_field(extra: Column) -> Column:
         choices = (
-            F.when(extra["reading"] == reading.key, spelling.value(F.col(f"extra_{index}"), reading.column))
+            F.when(extra["reading"] == reading.key, spelling.value(typed(extra, index, reading), reading.column))
             for index, reading in enumerate(readings)
         )
         return spelling.field(extra["name"], F.coalesce(*choices, F.lit(None).cast("string")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tarebook.columns import MAX_DECIMALS, ColumnList
 from tarebook.functions import naming
-from tarebook.operators.picks import first_per_key
+from tarebook.operators.picks import first_per_key, name_some
 from tarebook.operators.tasks import Rows, map_rows
 from tarebook.registry.tenants import TENANT_SCHEMA, Registry
 from tarebook.sources.file_stores import WHOLE_FILE, FileStore, FolderStore
@@ -21,7 +21,6 @@ DOCUMENT_FOLDER = "customer_config/"
 _DOCUMENT_SCHEMA = f"doc_path string, saved_at timestamp_ntz, status string, {TENANT_SCHEMA}"
 _TEXT_FIELDS = ("name", "source_container", "destination_container", "file_format", "file_encoding")
 _REQUIRED_FIELDS = {*_TEXT_FIELDS, "enabled", "konserni", "extra_columns"}
-_FAULTS_NAMED = 10
 
 
 class SettingsError(ValueError):
@@ -41,9 +40,9 @@ def read_documents(store: FileStore, strict: bool = False) -> DataFrame:
     documents = map_rows(store.blocks(files, WHOLE_FILE), _parse_documents, _DOCUMENT_SCHEMA)
     if strict:
         documents = materialize(documents)
-        faulty = documents.where("status != 'ok'").orderBy("doc_path").take(_FAULTS_NAMED)
-        if faulty:
-            raise SettingsError("; ".join(f"{row.doc_path} is {row.status}" for row in faulty))
+        faulty = documents.where("status != 'ok'")
+        if faults := name_some(faulty, "doc_path", lambda row: f"{row.doc_path} is {row.status}"):
+            raise SettingsError(faults)
     return documents
 
 

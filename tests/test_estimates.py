@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tarebook.history.weights import assurance_sample
 from tarebook.models import gaps
 from tarebook.models.forecast import forecast_tonnage
+from tarebook.models.segments import segment_by_waste_mix
 from tarebook.queries import audits, estimates, feed
 from tarebook.queries.sql import complete
 from tarebook.sources.tables import Tables
@@ -207,3 +208,19 @@ def test_few_distinct_profiles_get_a_segment_each(spark, make_tables, distinct):
     sites = estimates.segment_sites(spark, make_tables(history=history).folder).collect()
     assert sorted(row.segment for row in sites) == sorted(list(range(1, distinct + 1)) * 3)
     assert all(row.squared_distance == 0 for row in sites)
+
+
+def test_product_groups_may_be_any_number(spark):
+    history = spark.range(40_000).selectExpr(
+        "'a' AS tenant", "string(id) AS tapahtumaid", "string(id % 12) AS asiakasnro",
+        "concat('G', id % 20000) AS tuoteryhma", "concat('item ', id % 20000) AS nimike",
+        "if(id < 20000, DATE '2024-01-01', DATE '2024-12-01') AS pvm",
+        "'' AS ewckoodi", "'' AS kasittelytapa", "0 AS materiaalihyotyaste", "0 AS energiahyotyaste",
+    )
+    suggested = gaps.suggest_product_groups(history, estimates.TRAIN_BEFORE)
+    assert suggested.where("predicted_group = actual_group").count() == 20_000
+
+    usual = history.withColumn("tuoteryhma", F.expr("string(int(asiakasnro) % 6)"))
+    segments = dict(rows_of(segment_by_waste_mix(history.union(usual)), "asiakasnro", "segment"))
+    assert sorted(segments[str(site)] for site in range(6)) == [1, 2, 3, 4, 5, 6]
+    assert all(segments[str(site)] == segments[str(site + 6)] for site in range(6))

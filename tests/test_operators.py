@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from tarebook.functions.sums import rounded_ratio
 from tarebook.operators.components import connected_components
 from tarebook.operators.concurrency import side_by_side
-from tarebook.operators.picks import top_per_key
+from tarebook.operators.joins import may_be_among
+from tarebook.operators.picks import name_some, top_per_key
 from tarebook.operators.quantiles import cumulative_counts, median
-from tarebook.operators.schema import column_values
 from tarebook.operators.windows import Following, Previous, RunningSum, over_groups, row_number
 from tests.builders import assert_same_rows, rows_of
 
@@ -72,16 +72,18 @@ def test_ratios_round_half_to_even_only_on_true_ties(spark):
         assert Fraction(ratio) == (round(Fraction(a) / Fraction(b), 2) if b else 0)
 
 
-def test_an_unbounded_code_list_is_refused_not_cut(spark):
-    own = spark.newSession()
-    own.conf.set("spark.sql.pivotMaxValues", 3)
-    assert column_values(own.range(3)) == [0, 1, 2]
-    with pytest.raises(ValueError, match="pivotMaxValues"):
-        column_values(own.range(4))
-
-
 def test_a_failing_step_is_raised_after_the_others_have_finished(spark):
     counts = []
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, lambda: 1 / 0, lambda: counts.append(spark.range(5).count()))
     assert counts == [5]
+
+
+def test_a_key_filter_passes_all_its_keys_and_few_others(spark):
+    keys = spark.range(0, 100_000, 50)
+    passed = spark.range(100_000).where(may_be_among(keys, "id"))
+    assert keys.exceptAll(passed).isEmpty() and passed.count() < 4000
+
+
+def test_a_long_list_of_faults_ends_with_their_total(spark):
+    assert name_some(spark.range(30), "id", lambda row: str(row.id), 2) == "0\n1\n... 30 in all"
