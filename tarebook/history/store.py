@@ -1,6 +1,7 @@
 """All tenants' weighings in one typed Parquet table, with the newest version of each event."""
 
 from collections.abc import Collection
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tarebook.feed.drops import DROP_ORDER
 from tarebook.functions import fields
 from tarebook.functions.sums import total_as_double
 from tarebook.history.versions import newest_versions
+from tarebook.operators.concurrency import side_by_side
 from tarebook.operators.schema import require_columns
 from tarebook.operators.windows import Groups, RunningSum
 from tarebook.storage.scratch import materialize
@@ -18,6 +20,7 @@ from tarebook.storage.snapshots import SnapshotTable, TenantTable
 
 # The merge that wrote a row (0 for opening rows), and that which wrote the version it replaces.
 _LINEAGE = {"merge_no": "int", "replaces": "int"}
+_ALREADY_SHED = -1
 
 
 class HistoryStore:
@@ -25,7 +28,7 @@ class HistoryStore:
 
     A row has the surrogate ``id``, the base columns, and the ``modified_at`` and ``drop_id`` of the
     drop that wrote it. A merge appends only the rows that it inserts or updates, and readers leave out
-    the versions that these replace. Now and then a merge rewrites the table without those.
+    the versions that these replace. A bucket in which they have piled up is rewritten without them.
 
     ``opening`` holds rows kept elsewhere so far: until the store is first written it reads as those
     rows, and the first write takes them over.
@@ -37,13 +40,14 @@ class HistoryStore:
         self.refused = SnapshotTable(spark, f"{path}/refused")
         self._opening = spark.createDataFrame([], "tenant string") if opening is None else opening
 
-    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
-        """The whole history, or at least the rows of some of the table's buckets."""
-        return self._current(buckets).drop(*_LINEAGE)
+    def read(self, tenants: DataFrame | None = None) -> DataFrame:
+        """The whole history, or that of some tenants, read from their own buckets only."""
+        return self._current(tenants).drop(*_LINEAGE)
 
     def read_tenant(self, tenant: str) -> DataFrame:
-        """One tenant's rows, read from its own bucket only."""
-        return self.read({self.table.bucket_of(tenant)}).where(F.col("tenant") == tenant)
+        """One tenant's rows. The name reaches the scan, so its neighbours in the bucket are skipped too."""
+        versions = self._versions({self.table.bucket_of(tenant)}).where(F.col("tenant") == tenant)
+        return _without(versions, _replaced_in(versions)).drop(*_LINEAGE)
 
     def read_with_actions(self, merge_no: int) -> DataFrame:
         """The whole history, with whether a merge ``inserted``, ``updated`` or ``kept`` each row."""
@@ -71,41 +75,56 @@ class HistoryStore:
             columns = (f"`{name}` {sql_type}" for name, sql_type in self._types().items())
             self.table.add_columns(StructType.fromDDL(", ".join(columns)))
 
-    def merge(self, incoming: DataFrame, tenants: DataFrame | None = None) -> int:
+    def merge(self, incoming: DataFrame, tenants: DataFrame | None = None, whatever_age: bool = False) -> int:
         """Upsert rows by tenant and event id in one step, and return the number of this merge.
 
         The newest version of an event overwrites all base columns, nulls included, and keeps the
-        stored ``id``; an older one changes nothing. New events count on from their tenant's greatest
-        id. Nothing is deleted, so merging the same rows again changes no value. ``tenants`` may name
-        the incoming tenants, where that is cheaper than finding them in the rows.
+        stored ``id``; one older than the stored row changes nothing, unless ``whatever_age`` is set. New
+        events count on from their tenant's greatest id. Nothing is deleted, so merging the same rows
+        again changes no value. Only the incoming tenants' keys are read. ``tenants`` may name them, where
+        that is cheaper than finding them in the rows.
         """
         require_columns(incoming, [*EVENT_KEY, *self.columns.stored_names, *DROP_ORDER], "The batch")
         self.widen()
         state = self.table.snapshot
-        merge_no, rewriting = state.number + 1, self.table.is_due_for_rewrite()
-        stored = self._current(None if rewriting else self.table.buckets_of(incoming if tenants is None else tenants))
-
-        changes = materialize(_winning_rows(self._conformed(incoming), stored)).withColumn("merge_no", F.lit(merge_no))
-        updated, inserted = changes.where(F.isnotnull("replaces")), changes.where(F.isnull("replaces"))
-        written = self._conformed(updated.unionByName(with_new_ids(inserted, stored)))
-        self.table.require_state(state)
-        if rewriting:
-            kept = stored.join(updated, EVENT_KEY, "left_anti").drop("replaces")
-            self.table.overwrite(written.unionByName(kept, allowMissingColumns=True))
+        merge_no, stored = max(state.number, 1) + 1, self._current(incoming if tenants is None else tenants)
+
+        def changed_rows() -> DataFrame:
+            changes = materialize(_winning_rows(self._conformed(incoming), stored, whatever_age))
+            updated, inserted = changes.where(F.isnotnull("replaces")), changes.where(F.isnull("replaces"))
+            numbered = updated.unionByName(with_new_ids(inserted, stored))
+            return materialize(self._conformed(numbered.withColumn("merge_no", F.lit(merge_no))))
+
+        if state.number:
+            written = changed_rows()
         else:
-            self.table.append(written)
+            written, _ = side_by_side(self.table.spark, changed_rows, lambda: self.create(enforce_columns=False))
+        self.table.require_state(replace(state, number=merge_no - 1))
+        self.table.append(written)
+        self.table.compact(_shed)
         return merge_no
 
-    def _current(self, buckets: Collection[int] | None = None) -> DataFrame:
+    def replace_tenants(self, tenants: DataFrame, rows: DataFrame | None = None, batch_id: int | None = None) -> None:
+        """In one step, take out all that some tenants have stored, and put in ``rows`` of those tenants."""
+        buckets = self.table.with_neighbours(self.table.buckets_of(tenants))
+        content = _shed(self._versions(buckets).join(tenants, "tenant", "left_anti"))
+        if rows is not None:
+            content = content.unionByName(self._conformed(rows.withColumn("merge_no", F.lit(0))), True)
+        self.table.replace_buckets(buckets, materialize(content), batch_id)
+
+    def _versions(self, buckets: Collection[int]) -> DataFrame:
+        """The rows of some buckets, replaced ones included."""
+        if self.table.exists():
+            return self.table.read_buckets(buckets)
+        return self._conformed(self._opening.withColumn("merge_no", F.lit(0)))
+
+    def _current(self, tenants: DataFrame | None = None) -> DataFrame:
         """The rows that no later merge has replaced. The few replaced ones are broadcast if they fit."""
-        if not self.table.exists():
-            return self._conformed(self._opening.withColumn("merge_no", F.lit(0)))
-        state = self.table.snapshot
-        rows = self.table.read_buckets(self.table.buckets if buckets is None else buckets, state)
-        if not state.appends:
-            return rows
-        replaced = rows.where(F.isnotnull("replaces")).select(*EVENT_KEY, F.col("replaces").alias("merge_no"))
-        return rows.join(materialize(replaced), replaced.columns, "left_anti").select(*rows.columns)
+        if tenants is None:
+            versions = self._versions(self.table.buckets)
+        else:
+            versions = self._versions(self.table.buckets_of(tenants)).join(tenants, "tenant", "left_semi")
+        return _without(versions, materialize(_replaced_in(versions))) if self.table.snapshot.appends else versions
 
     def _types(self) -> dict[str, str]:
         """The table's columns as they are, followed by those that it should have and lacks."""
@@ -132,7 +151,21 @@ class HistoryStore:
         return F.concat_ws(",", *broken)
 
 
-def _winning_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+def _replaced_in(versions: DataFrame) -> DataFrame:
+    return versions.where(F.col("replaces") > _ALREADY_SHED).select(*EVENT_KEY, F.col("replaces").alias("merge_no"))
+
+
+def _without(versions: DataFrame, replaced: DataFrame) -> DataFrame:
+    return versions.join(replaced, replaced.columns, "left_anti").select(*versions.columns)
+
+
+def _shed(versions: DataFrame) -> DataFrame:
+    """The current rows of whole tenants. An update stays known as one, but has nothing left to hide."""
+    current = _without(versions, _replaced_in(versions))
+    return current.withColumn("replaces", F.when(F.isnotnull("replaces"), _ALREADY_SHED))
+
+
+def _winning_rows(incoming: DataFrame, stored: DataFrame, whatever_age: bool) -> DataFrame:
     """Each event's newest incoming row, unless the stored one is newer still, with any stored ``id``.
 
     Of the history, only keys and versions are read.
@@ -143,7 +176,7 @@ def _winning_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     return (
         newest_versions(incoming.drop("id", *_LINEAGE))
         .join(known, EVENT_KEY, "left")
-        .where(F.isnull("replaces") | (F.struct(*DROP_ORDER) >= F.col("stored_drop")))
+        .where(F.lit(whatever_age) | F.isnull("replaces") | (F.struct(*DROP_ORDER) >= F.col("stored_drop")))
         .drop("stored_drop")
     )
 

@@ -2,12 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarebook.columns import ColumnList
+from tarebook.columns import EVENT_KEY, ColumnList
 from tarebook.feed.quarantine import Quarantine
 from tarebook.history.store import HistoryStore
+from tarebook.reports.figures import tenant_figures
 from tarebook.storage.filesystem import qualify
+from tarebook.storage.scratch import materialize
 from tarebook.storage.snapshots import SnapshotTable, TenantTable
 
+CONSUMED_FILES, ARCHIVE = "ledgers/consumed_files", "archive"
+
 
 class Workspace:
     """All state lies under ``root``, so a job that opens the same root carries on where another stopped.
@@ -23,7 +27,20 @@ class Workspace:
         self.quarantine = Quarantine(spark, f"{self.root}/quarantine")
         self.figures = TenantTable(spark, f"{self.root}/figures", ["tenant", "hazardous"])
         self.tenants = SnapshotTable(spark, f"{self.root}/tenants")
-        self.consumed_files = SnapshotTable(spark, f"{self.root}/ledgers/consumed_files")
+        self.consumed_files = SnapshotTable(spark, f"{self.root}/{CONSUMED_FILES}")
         self.loaded_drops = SnapshotTable(spark, f"{self.root}/ledgers/loaded_drops")
+        self.rejections = SnapshotTable(spark, f"{self.root}/rejections")
+        self.retired = TenantTable(spark, f"{self.root}/retired", EVENT_KEY)
         self.deliveries = f"{self.root}/deliveries"
-        self.archive = f"{self.root}/archive"
+        self.archive = f"{self.root}/{ARCHIVE}"
+
+    def refresh_figures(self, touched: DataFrame) -> None:
+        """Recompute the figures of the touched tenants, or all figures the first time.
+
+        They come from the history and not from increments, so a repeated batch can't count twice and a
+        redated weighing can shorten the reporting period.
+        """
+        if self.figures.exists():
+            self.figures.replace_tenants(touched, tenant_figures(self.history.read(touched)))
+        else:
+            self.figures.overwrite(materialize(tenant_figures(self.history.read())))

@@ -41,9 +41,9 @@ BLOCK_BYTES = Setting("spark.tarebook.blockBytes", 1 << 20)
 PART_LINES = Setting("spark.tarebook.partLines", 20_000)
 # A group up to this size is left to one task even if it holds most of a table.
 SMALL_GROUP_ROWS = Setting("spark.tarebook.smallGroupRows", 20_000)
-# Folders of a newly created tenant table; 0 means one for each core of the cluster.
-TENANT_BUCKETS = Setting("spark.tarebook.tenantBuckets", 0)
-# After this many appends a table is rewritten, which merges small files and sheds replaced rows.
+# A tenant table doubles its buckets when they hold more rows than this on average.
+BUCKET_ROWS = Setting("spark.tarebook.bucketRows", 4_000_000)
+# After this many appends to a table or bucket, its small files are merged.
 APPENDS_PER_REWRITE = Setting("spark.tarebook.appendsPerRewrite", 30)
 
 

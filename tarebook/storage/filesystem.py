@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 from urllib.parse import quote
 
+from py4j.java_gateway import JavaObject
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -23,7 +24,7 @@ def qualify(spark: SparkSession, path: str) -> str:
     Without a scheme Spark uses the cluster's default file system and Arrow the machine's own disk.
     """
     if "://" not in path and not path.startswith("file:"):
-        default = spark.sql("SET fs.defaultFS").first().value
+        default = _hadoop_settings(spark).get("fs.defaultFS")
         if "://" in default and not default.startswith("file:"):
             if not path.startswith("/"):
                 raise ValueError(f"Give an absolute path or a URI instead of {path!r}")
@@ -93,20 +94,37 @@ class Folder:
             raise
         return size
 
-    def make_private(self, prefix: str) -> "PrivateFolder":
-        """Create a subfolder under a name that nothing else knows."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self._files.create_dir(self._path(name))
-        return PrivateFolder(f"{self.uri}/{name}", self._files, self._path(name))
+    def probe(self, name: str) -> None:
+        """Raise if the file could not be written. Below the root, no folder is made and nothing stays."""
+        self._files.create_dir(self._root)
+        path = self._path(name)
+        if self._files.get_file_info(path).type == fs.FileType.Directory:
+            raise IsADirectoryError(f"{path} is a folder")
+        while (kind := self._files.get_file_info(path := posixpath.dirname(path)).type) == fs.FileType.NotFound:
+            pass
+        if kind != fs.FileType.Directory:
+            raise NotADirectoryError(f"{path} is not a folder")
+        draft = f"{path}/.{uuid.uuid4().hex}.draft"
+        self._files.open_output_stream(draft, compression=None).close()
+        self._files.delete_file(draft)
 
 
 class PrivateFolder:
-    """A folder that this process made for itself, and so may remove again."""
+    """A subfolder that this process makes under a name that nothing else knows, and so may remove again.
 
-    def __init__(self, uri: str, files: fs.FileSystem, path: str) -> None:
-        self.uri = uri
-        self._files, self._path = files, path
+    It goes through Hadoop, so it needs no credentials or endpoints beyond Spark's own.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.uri = f"{qualify(spark, parent)}/{prefix}-{uuid.uuid4().hex}"
+        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.uri)
+        self._files = self._path.getFileSystem(_hadoop_settings(spark))
+        self._files.mkdirs(self._path)
 
     def remove(self) -> None:
-        if self._files.get_file_info(self._path).type == fs.FileType.Directory:
-            self._files.delete_dir(self._path)
+        self._files.delete(self._path, True)
+
+
+def _hadoop_settings(spark: SparkSession) -> JavaObject:
+    """PySpark has no public call for these, so this goes to the JVM."""
+    return spark.sparkContext._jsc.hadoopConfiguration()

@@ -11,7 +11,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from tarebook.session import is_single_process
-from tarebook.storage.filesystem import Folder, qualify
+from tarebook.storage.filesystem import PrivateFolder
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -28,7 +28,7 @@ def _shared_folder(spark: SparkSession) -> str:
 @cache
 def _own_folder(shared: str) -> str:
     """This process's own subfolder of the shared one. It is removed when the process ends."""
-    private = Folder(qualify(SparkSession.active(), shared)).make_private("tarebook")
+    private = PrivateFolder(SparkSession.active(), shared, "tarebook")
     atexit.register(private.remove)
     return private.uri
 
@@ -41,7 +41,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch data made inside the block at its end, so a long stream doesn't pile it up."""
-    private = Folder(_own_folder(_shared_folder(spark))).make_private("scope")
+    private = PrivateFolder(spark, _own_folder(_shared_folder(spark)), "scope")
     token = _scope_folder.set(private.uri)
     try:
         yield

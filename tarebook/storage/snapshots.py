@@ -10,15 +10,17 @@ writer at a time; one that finds that another has committed in the meantime fail
 import json
 import uuid
 import zlib
-from collections.abc import Collection, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tarebook.session import APPENDS_PER_REWRITE, TENANT_BUCKETS
+from tarebook.session import APPENDS_PER_REWRITE, BUCKET_ROWS
 from tarebook.storage.filesystem import Folder, qualify
+from tarebook.storage.scratch import materialize
 
 BUCKET = "tenant_bucket"
 
@@ -35,8 +37,11 @@ class Snapshot:
     schema: dict = field(default_factory=StructType().jsonValue)
     folders: Sequence[str] = ()
     appends: int = 0
-    buckets: int | None = None
     last_batch: int = -1
+    # Kept by tenant tables only: their buckets, their rows, and the bytes of each folder.
+    buckets: int = 1
+    rows: int = 0
+    sizes: Mapping[str, int] = field(default_factory=dict)
 
 
 class SnapshotTable:
@@ -138,16 +143,18 @@ class SnapshotTable:
 class TenantTable(SnapshotTable):
     """A table divided by tenant, so that reads and rewrites skip the tenants they don't concern.
 
-    A folder per tenant would mean millions of tiny files. Instead each tenant lives in one of a
-    fixed number of bucket folders, and files are sorted by tenant so that Parquet statistics skip
-    its neighbours. ``keys`` start with the tenant; a large tenant is cut along the others into many
-    files, written by many tasks.
+    A folder per tenant would mean millions of tiny files. Instead a hash of the tenant picks a bucket
+    folder, and files are sorted by tenant so that Parquet statistics skip its neighbours. ``keys`` start
+    with the tenant; a large tenant is cut along the others into many files, written by many tasks.
+
+    The buckets double as the table grows. Nothing is rewritten for that: a folder written as bucket 1
+    of 2 simply serves the buckets 1 and 3 of 4. Rows to be written are counted and sampled first, so
+    they should be stored ones and not a costly plan.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
         super().__init__(spark, path)
         self.keys = list(keys)
-        self._known = Snapshot(buckets=TENANT_BUCKETS.of(spark) or spark.sparkContext.defaultParallelism)
 
     @property
     def buckets(self) -> range:
@@ -158,26 +165,104 @@ class TenantTable(SnapshotTable):
 
     def buckets_of(self, rows: DataFrame) -> set[int]:
         """The buckets in which the rows' tenants live: no more numbers than the table has buckets."""
-        return {row[BUCKET] for row in self._with_bucket(rows).select(BUCKET).distinct().collect()}
+        if len(self.buckets) == 1:
+            return {0}
+        return {bucket for (bucket,) in rows.select(_bucket(len(self.buckets))).distinct().collect()}
 
-    def read_buckets(self, buckets: Collection[int], snapshot: Snapshot | None = None) -> DataFrame:
-        snapshot = snapshot or self.snapshot
-        return self._read(snapshot, [name for name in snapshot.folders if _bucket_in(name) in buckets])
+    def with_neighbours(self, buckets: Collection[int]) -> set[int]:
+        """The buckets and all that still share a folder with one of them. Only such sets can be replaced."""
+        places = set(map(_place, self._folders_of(buckets, self.snapshot)))
+        count = len(self.buckets)
+        return {*buckets, *(bucket for first, step in places for bucket in range(first, count, step))}
 
-    def replace_buckets(self, buckets: Collection[int], rows: DataFrame, batch_id: int | None = None) -> None:
-        """Swap the content of some buckets for ``rows``, whose tenants live in them."""
-        earlier = self.snapshot
-        kept = [name for name in earlier.folders if _bucket_in(name) not in buckets]
-        self._commit(earlier, self._widened(rows.schema), batch_id, folders=[*kept, *self._write(rows)])
+    def read_buckets(self, buckets: Collection[int]) -> DataFrame:
+        snapshot = self.snapshot
+        folders = self._folders_of(buckets, snapshot)
+        rows = self._read(snapshot, folders)
+        is_exact = all(_place(name)[1] == snapshot.buckets for name in folders)
+        return rows if is_exact else rows.where(_bucket(snapshot.buckets).isin(list(buckets)))
 
-    def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(BUCKET, F.crc32(F.col("tenant").cast("binary")) % len(self.buckets))
+    def overwrite(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        self._swap(self.snapshot, self.snapshot.folders, rows, rows.schema, batch_id)
+        return self.read()
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        folder, order = _fresh_folder(), [BUCKET, *self.keys]
-        in_even_ranges = self._with_bucket(rows).repartitionByRange(*order).sortWithinPartitions(*order)
-        in_even_ranges.write.partitionBy(BUCKET).parquet(f"{self.path}/{folder}")
-        return sorted(name for name, _ in self._folder.entries(folder) if f"/{BUCKET}=" in name)
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        self._swap(self.snapshot, [], rows, self._widened(rows.schema), batch_id)
+
+    def replace_buckets(self, buckets: Collection[int], rows: DataFrame, batch_id: int | None = None) -> None:
+        """Swap the content of some buckets, :meth:`with_neighbours`, for ``rows``, whose tenants live in them."""
+        if self.with_neighbours(buckets) != set(buckets):
+            raise ValueError("Buckets that share a folder must be replaced together")
+        earlier = self.snapshot
+        self._swap(earlier, self._folders_of(buckets, earlier), rows, self._widened(rows.schema), batch_id)
+
+    def replace_tenants(self, tenants: DataFrame, rows: DataFrame) -> None:
+        """Swap all that some tenants have for ``rows``."""
+        buckets = self.with_neighbours(self.buckets_of(tenants))
+        others = self.read_buckets(buckets).join(tenants, "tenant", "left_anti")
+        self.replace_buckets(buckets, materialize(others.unionByName(rows)))
+
+    def compact(self, shed: Callable[[DataFrame], DataFrame]) -> None:
+        """Merge the newest writes of the buckets that have had many, and leave all others alone.
+
+        An older write joins in only if the newer ones add up to half its size, so a row is rewritten a
+        logarithmic number of times. Where that takes in a whole bucket, ``shed`` drops its obsolete rows.
+        """
+        whole, partial = _due_for_merging(self.snapshot, APPENDS_PER_REWRITE.of(self.spark))
+        if whole or partial:
+            earlier = self.snapshot
+            rows = shed(self._read(earlier, whole)).unionByName(self._read(earlier, partial))
+            self._swap(earlier, whole + partial, materialize(rows), self.schema, None)
+
+    def _folders_of(self, buckets: Collection[int], snapshot: Snapshot) -> list[str]:
+        counts = {_place(name)[1] for name in snapshot.folders}
+        wanted = {(bucket % count, count) for count in counts for bucket in buckets}
+        return [name for name in snapshot.folders if _place(name) in wanted]
+
+    def _swap(
+        self, earlier: Snapshot, leaving: Sequence[str], rows: DataFrame, schema: StructType, batch_id: int | None
+    ) -> None:
+        gone = set(leaving)
+        sizes = {name: earlier.sizes[name] for name in earlier.folders if name not in gone}
+        staying = (earlier.rows - (self._read(earlier, leaving).count() if gone else 0)) if sizes else 0
+        total, buckets, appends = staying + rows.count(), earlier.buckets, earlier.appends + 1 if sizes else 0
+        while total > buckets * BUCKET_ROWS.of(self.spark):
+            buckets *= 2
+
+        folder, order = f"{_fresh_folder()}-{buckets}", [BUCKET, *self.keys]
+        in_ranges = rows.withColumn(BUCKET, _bucket(buckets)).repartitionByRange(*order).sortWithinPartitions(*order)
+        in_ranges.write.partitionBy(BUCKET).parquet(f"{self.path}/{folder}")
+        written = Counter()
+        for name, details in self._folder.entries(folder, recursive=True):
+            if name.endswith(".parquet"):
+                written[name.rpartition("/")[0]] += details.size
+        sizes |= sorted(written.items())
+        changes = {"folders": list(sizes), "sizes": sizes, "rows": total, "buckets": buckets, "appends": appends}
+        self._commit(earlier, schema, batch_id, **changes)
+
+
+def _bucket(buckets: int) -> Column:
+    return F.crc32(F.col("tenant").cast("binary")) % buckets
+
+
+def _due_for_merging(snapshot: Snapshot, max_appends: int) -> tuple[list[str], list[str]]:
+    """The folders to merge: those that make up whole buckets, and those that are only the newest of theirs."""
+    places, families = set(map(_place, snapshot.folders)), defaultdict(lambda: defaultdict(list))
+    counts = sorted({count for _, count in places})
+    for name in snapshot.folders:
+        widest = next(place for count in counts if (place := (_place(name)[0] % count, count)) in places)
+        families[widest][name.rpartition("/")[0]].append(name)
+
+    def size(folders: list[str]) -> int:
+        return sum(snapshot.sizes[name] for name in folders)
+
+    whole, partial = [], []
+    for writes in (list(family.values()) for family in families.values() if len(family) > max_appends + 1):
+        merging = writes.pop() + writes.pop()
+        while writes and 2 * size(merging) >= size(writes[-1]):
+            merging += writes.pop()
+        (partial if writes else whole).extend(merging)
+    return whole, partial
 
 
 def _snapshot_file(number: int) -> str:
@@ -188,5 +273,7 @@ def _fresh_folder() -> str:
     return f"data/{uuid.uuid4().hex}"
 
 
-def _bucket_in(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
+def _place(folder: str) -> tuple[int, int]:
+    """Which bucket a folder was written as, and of how many."""
+    write, _, bucket = folder.rpartition(f"/{BUCKET}=")
+    return int(bucket), int(write.rpartition("-")[2])

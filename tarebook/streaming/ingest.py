@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tarebook.plans.backfill import load_drops
 from tarebook.plans.workspace import Workspace
 from tarebook.registry.tenants import Registry
-from tarebook.reports.figures import tenant_figures
 from tarebook.streaming.landing import DropLanding, start
 
 
@@ -26,20 +25,6 @@ def start_ingest(
     def handle(batch: DataFrame, batch_id: int) -> None:
         judged = load_drops(landing.drops_of(batch), registry, workspace)
         if keep_figures:
-            refresh_figures(workspace, judged.accepted)
+            workspace.refresh_figures(judged.accepted)
 
     return start(landing.headers.stream(), f"{workspace.root}/progress/ingest", handle, every)
-
-
-def refresh_figures(workspace: Workspace, touched: DataFrame) -> None:
-    """Recompute the figures in the buckets of the touched tenants, or all figures the first time.
-
-    They come from the history and not from increments, so a repeated batch can't count twice and a
-    redated weighing can shorten the reporting period.
-    """
-    figures, history = workspace.figures, workspace.history
-    if figures.exists() and figures.buckets == history.table.buckets:
-        buckets = figures.buckets_of(touched)
-        figures.replace_buckets(buckets, tenant_figures(history.read(buckets)))
-    else:
-        figures.overwrite(tenant_figures(history.read()))

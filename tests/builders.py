@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 
 TABLE_NAMES = (
     "base_columns", "tenants", "tenant_documents", "run_requests",
-    "inbox_files", "drop_files", "drop_rows", "weighing_history",
+    "inbox_files", "drop_files", "drop_rows", "weighing_history", "tenant_renames",
 )
 NOON = datetime(2025, 6, 1, 12)
 
@@ -81,7 +81,7 @@ def stored(name, row_id, event_id, **values):
     return {key: Decimal(value) if key in amounts and value is not None else value for key, value in row.items()}
 
 
-def write_tables(folder, tenants=(), drops=(), history=(), inbox=(), documents=(), requests=()):
+def write_tables(folder, tenants=(), drops=(), history=(), inbox=(), documents=(), requests=(), renames=()):
     """Write all input tables, with the types of the sample tables, and return the folder."""
     contents = {
         "base_columns": base_columns(),
@@ -98,6 +98,10 @@ def write_tables(folder, tenants=(), drops=(), history=(), inbox=(), documents=(
             for row_no, fields in enumerate(sent["records"], 1)
         ],
         "weighing_history": history,
+        "tenant_renames": [
+            dict(rename_id=number, renamed_at=NOON, old_name=old, new_name=new)
+            for number, (old, new) in enumerate(renames, 1)
+        ],
     }
     for name, rows in contents.items():
         pq.write_table(pa.Table.from_pylist(list(rows), pq.read_schema(_sample(name))), folder / f"{name}.parquet")
@@ -126,3 +130,10 @@ def assert_same_rows(actual, expected):
 def files_under(folder):
     """The bytes of every file below a folder, by relative path."""
     return {str(path.relative_to(folder)): path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def block(path):
+    """Put a file where a folder should be, so that nothing can be written below it."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("a file where the folder should be")
+    return path

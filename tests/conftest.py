@@ -4,7 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tarebook import session
 from tarebook.sources.tables import Tables
@@ -62,3 +62,16 @@ def awkward_dir(tmp_path_factory):
 def make_tables(spark, tmp_path_factory):
     """Builds a folder of input tables from the given rows, and opens it."""
     return lambda **rows: Tables(spark, write_tables(tmp_path_factory.mktemp("tables"), **rows))
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plans of all Parquet writes during a test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans

@@ -2,6 +2,8 @@
 
 from collections import Counter
 from datetime import datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -11,7 +13,7 @@ from tarebook.operators.schema import MissingColumnsError
 from tarebook.queries import loads
 from tarebook.queries.outputs import open_workspace
 from tarebook.queries.sql import complete
-from tarebook.session import APPENDS_PER_REWRITE
+from tarebook.session import APPENDS_PER_REWRITE, BUCKET_ROWS
 from tarebook.sources.tables import Tables
 from tests.builders import assert_same_rows, duck, rows_of
 
@@ -53,6 +55,27 @@ def test_a_small_merge_writes_only_its_own_rows(spark, tmp_path):
     assert rows_of(store.read_tenant("t1").dropna(), "id", "a") == [(8, 5), (996, 6)]
 
 
+def test_merges_of_one_tenant_read_and_compact_only_its_bucket(spark, tmp_path):
+    own = spark.newSession()
+    own.conf.set(BUCKET_ROWS.key, 500)
+    own.conf.set(APPENDS_PER_REWRITE.key, 2)
+    opening = own.range(4000).selectExpr("concat('t', id % 40) AS tenant", "id", "string(id) AS tapahtumaid")
+    store = HistoryStore(own, str(tmp_path), COLUMNS, opening)
+    store.create(enforce_columns=False)
+    bucket = store.table.read_buckets({store.table.bucket_of("t1")})
+    bucket_rows, elsewhere = bucket.count(), set(store.table.read().inputFiles()) - set(bucket.inputFiles())
+    assert len(store.table.buckets) == 8 and bucket_rows <= 1000
+    # The other buckets' files are deliberately ruined, so that reading any of them would fail.
+    for uri in elsewhere:
+        Path(urlparse(uri).path).write_bytes(b"")
+
+    for value in range(3):
+        store.merge(own.createDataFrame([("t1", "1", value, LATE, value)], BATCH))
+    in_force = set(store.table.read().inputFiles())
+    assert elsewhere < in_force and own.read.parquet(*in_force - elsewhere).count() == bucket_rows
+    assert rows_of(store.read_tenant("t1").dropna(), "id", "a") == [(1, 2)]
+
+
 def test_a_batch_without_the_key_is_refused_before_any_write(spark, tmp_path):
     store = HistoryStore(spark, str(tmp_path), COLUMNS)
     with pytest.raises(MissingColumnsError, match="tapahtumaid"):

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tarebook.session import APPENDS_PER_REWRITE
+from tarebook.session import APPENDS_PER_REWRITE, BUCKET_ROWS
 from tarebook.storage import scratch
 from tarebook.storage.filesystem import Folder
 from tarebook.storage.snapshots import ConcurrentWriteError, SnapshotTable, TenantTable
@@ -34,6 +34,8 @@ def test_a_writer_that_was_overtaken_fails_instead_of_undoing_the_other(spark, t
 
 
 def test_reading_and_rewriting_one_tenant_leaves_other_buckets_alone(spark, tmp_path):
+    spark = spark.newSession()
+    spark.conf.set(BUCKET_ROWS.key, 30)
     table = TenantTable(spark, str(tmp_path), ["tenant"])
     before = set(table.overwrite(spark.range(200).selectExpr("concat('ö', id) AS tenant", "id")).inputFiles())
     bucket = {table.bucket_of("ö7")}
@@ -46,6 +48,21 @@ def test_reading_and_rewriting_one_tenant_leaves_other_buckets_alone(spark, tmp_
     assert table.read().count() == 200
 
 
+def test_buckets_double_with_the_rows_and_old_folders_stay(spark, tmp_path):
+    own = spark.newSession()
+    own.conf.set(BUCKET_ROWS.key, 50)
+    table, rows = TenantTable(own, str(tmp_path), ["tenant"]), own.range(400).selectExpr("string(id % 40) tenant", "id")
+    first_files = set(table.overwrite(rows.where("id < 100")).inputFiles())
+    assert len(table.buckets) == 2
+    table.append(rows.where("id >= 100"))
+    assert len(table.buckets) == 8 and first_files < set(table.read().inputFiles())
+    assert rows_of(table.read_buckets({3})) == [row for row in rows_of(rows) if table.bucket_of(row[0]) == 3]
+
+    table.replace_tenants(rows.where("id = 7"), rows.where("id = 7"))
+    assert rows_of(table.read()) == rows_of(rows.where("tenant != '7' OR id = 7"))
+    assert table.snapshot.rows == 391
+
+
 def test_many_appends_are_merged_and_the_folders_left_behind_are_listed(spark, tmp_path):
     own = spark.newSession()
     own.conf.set(APPENDS_PER_REWRITE.key, 2)
