@@ -1,15 +1,21 @@
 """Accounting for every record through key cleaning, and checking clean rows against that account."""
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tarebook.columns import EVENT_ID
 from tarebook.feed.drops import RAW_EVENT_ID, Drops, in_body, raw_weight
-from tarebook.feed.verdicts import JudgedDrops
+from tarebook.feed.verdicts import JudgedDrops, judge
 from tarebook.functions import fields
 from tarebook.functions.sums import total
+from tarebook.operators.joins import attach
+from tarebook.operators.picks import name_some
+from tarebook.registry.tenants import Registry
+from tarebook.storage.scratch import materialize
 
-_FAULTS_NAMED = 10
+INCONSISTENT = "inconsistent"
 
 
 class IntegrityError(RuntimeError):
@@ -40,17 +46,14 @@ def account_rows(drops: Drops, raw_event_id: str = RAW_EVENT_ID) -> DataFrame:
 
 def integrity_findings(judged: JudgedDrops, clean_rows: DataFrame) -> DataFrame:
     """Per accepted drop: its clean rows, how many there should be, and its null and repeated ids."""
-    expected = account_rows(judged.drops, judged.registry.columns.event_id.raw).select(
-        "drop_id", "tenant", F.col("kept_rows").alias("expected_rows")
-    )
+    expected = judged.accepted.select("drop_id", "tenant", "expected_rows")
     found = clean_rows.groupBy("drop_id").agg(
         F.count("*").alias("clean_rows"),
         F.count_if(F.isnull(EVENT_ID)).alias("null_ids"),
         (F.count(EVENT_ID) - F.count_distinct(EVENT_ID)).alias("repeated_ids"),
     )
     return (
-        expected.join(judged.accepted, "drop_id", "left_semi")
-        .join(found, "drop_id", "full")
+        expected.join(found, "drop_id", "full")
         .fillna(0, ["expected_rows", *found.columns[1:]])
         .withColumn("sound", F.expr("clean_rows = expected_rows AND null_ids = 0 AND repeated_ids = 0"))
     )
@@ -58,12 +61,28 @@ def integrity_findings(judged: JudgedDrops, clean_rows: DataFrame) -> DataFrame:
 
 def verify_clean_rows(judged: JudgedDrops, clean_rows: DataFrame) -> None:
     """Raise, naming drops and tenants, if the clean rows lost or gained a row or have a bad id."""
-    faults = integrity_findings(judged, clean_rows).where("NOT sound").orderBy("drop_id").take(_FAULTS_NAMED)
-    if faults:
-        raise IntegrityError(
-            "\n".join(
-                f"Drop {fault.drop_id} of {fault.tenant}: {fault.clean_rows} rows where {fault.expected_rows} "
-                f"were expected, {fault.null_ids} null ids, {fault.repeated_ids} repeated ids"
-                for fault in faults
-            )
-        )
+    if faults := name_some(integrity_findings(judged, clean_rows).where("NOT sound"), "drop_id", _describe):
+        raise IntegrityError(faults)
+
+
+def judge_for_writing(drops: Drops, registry: Registry) -> JudgedDrops:
+    """Judge the drops and check their clean rows. A drop that fails is ``inconsistent`` and stops no other."""
+    judged = judge(drops, registry)
+    unsound = integrity_findings(judged, judged.clean_rows()).where("NOT sound").select("drop_id", "sound")
+    if not unsound.count():
+        return judged
+    failed = F.isnotnull("sound")
+    pages = (
+        attach(judged.pages, unsound, ["drop_id"], "left")
+        .where(~failed | F.isnull("page_no"))
+        .withColumn("verdict", F.when(failed, INCONSISTENT).otherwise(F.col("verdict")))
+        .withColumn("kept_rows", F.when(failed, 0).otherwise(F.col("kept_rows")))
+    )
+    return replace(judged, pages=materialize(pages.drop("sound")))
+
+
+def _describe(fault: Row) -> str:
+    return (
+        f"Drop {fault.drop_id} of {fault.tenant}: {fault.clean_rows} rows where {fault.expected_rows} "
+        f"were expected, {fault.null_ids} null ids, {fault.repeated_ids} repeated ids"
+    )

@@ -8,7 +8,7 @@ from tarebook.feed.drops import Drops, raw_group_no
 from tarebook.feed.records import base_faults, has_base_fault
 from tarebook.functions import fields
 from tarebook.registry.ownership import is_foreign, with_owners
-from tarebook.registry.tenants import Registry, extra_columns
+from tarebook.registry.tenants import Reading, Registry, extra_columns
 from tarebook.storage.scratch import materialize
 
 
@@ -18,7 +18,7 @@ def bad_values(drops: Drops, registry: Registry) -> DataFrame:
     Base faults need no settings, so they are found in the scan and only faulty fields are joined.
     Extras are checked in a second scan of just the columns that some tenant reads as a number.
     """
-    found = _base_faults(drops, registry.columns).unionByName(_extra_faults(drops, registry))
+    found = _base_faults(drops, registry.columns).unionByName(extra_faults(drops, registry, registry.numeric_readings))
     return found.select("drop_id", "row_no", "source_name", "reason", "tenant", "raw_value").distinct()
 
 
@@ -38,9 +38,9 @@ def _base_faults(drops: Drops, columns: ColumnList) -> DataFrame:
     )
 
 
-def _extra_faults(drops: Drops, registry: Registry) -> DataFrame:
-    readings = registry.numeric_readings
-    key, extra = F.col("reading"), F.col("extra")
+def extra_faults(drops: Drops, registry: Registry, readings: tuple[Reading, ...]) -> DataFrame:
+    """The body fields that fail one of the readings, where their tenant asks for it."""
+    key, extra, source = F.col("reading"), F.col("extra"), F.col("source_name")
     wanted = (
         drops.files.join(registry.tenants, "tenant")
         .select("drop_id", "tenant", "header_names", F.explode(extra_columns()).alias("extra"))
@@ -49,8 +49,8 @@ def _extra_faults(drops: Drops, registry: Registry) -> DataFrame:
         .where(key.isin([reading.key for reading in readings]))
     )
     nothing = F.lit(None).cast("string")
-    reason = F.coalesce(*(F.when(key == r.key, fields.fault(r.raw, r.column)) for r in readings), nothing)
-    raw_value = F.coalesce(*(F.when(key == r.key, r.raw) for r in readings), nothing)
+    reason = F.coalesce(*(F.when(key == r.key, fields.fault(r.raw_of(source), r.column)) for r in readings), nothing)
+    raw_value = F.coalesce(*(F.when(key == r.key, r.raw_of(source)) for r in readings), nothing)
     return (
         drops.body.join(wanted, "drop_id")
         .select("drop_id", "row_no", "source_name", reason.alias("reason"), raw_value.alias("raw_value"), "tenant")

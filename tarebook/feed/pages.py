@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tarebook.feed.drops import Drops
 from tarebook.functions import fields
+from tarebook.functions.sums import total
 
 _PAGE_BITS = 6
 _PAGE_RECORDS = 1 << _PAGE_BITS
@@ -17,17 +18,18 @@ _PAGE_RECORDS = 1 << _PAGE_BITS
 def kept_masks(drops: Drops, raw_event_id: str) -> DataFrame:
     """Per ``drop_id`` and ``page_no``, the ``kept_mask`` of the records whose id is present and unique.
 
+    The mask is null if there are none. ``repeated_rows`` counts the records of the ids that first repeat there.
     Judging uses the masks twice in one plan. Spelling out the null test that Spark would add to only
     one of the uses keeps both alike, so that they share one scan and shuffle.
     """
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), _place_on_page())
+    copies = F.col("copies")
     return (
         drops.body.where(F.isnotnull("drop_id") & fields.is_present(F.col(raw_event_id)))
         .groupBy("drop_id", raw_event_id)
         .agg(F.count("*").alias("copies"), F.min("row_no").alias("row_no"))
-        .where("copies = 1")
         .groupBy("drop_id", _page_no().alias("page_no"))
-        .agg(F.bit_or(bit).alias("kept_mask"))
+        .agg(F.bit_or(F.when(copies == 1, bit)).alias("kept_mask"), total(copies, copies > 1).alias("repeated_rows"))
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarebook.feed.drops import RAW_GROUP_NO, Drops, in_body, newest_drop_first, raw_group_no
+from tarebook.feed.faults import extra_faults
 from tarebook.feed.pages import is_kept, kept_later_on_page, kept_masks, kept_on_page, with_pages
 from tarebook.feed.records import failing_readings, has_base_fault, typed_values
 from tarebook.functions import fields
@@ -46,7 +47,10 @@ class JudgedDrops:
 
     @property
     def verdicts(self) -> DataFrame:
-        """One row per drop. ``kept_rows`` counts its clean rows, and is 0 unless it is accepted."""
+        """One row per drop. ``kept_rows`` counts its clean rows, and is 0 unless it is accepted.
+
+        ``expected_rows`` is the same by another account: its records less lead-in, missing and repeated ids.
+        """
         return self.pages.where(F.isnull("page_no")).drop("page_no", "kept_mask")
 
     @property
@@ -116,8 +120,9 @@ class JudgedDrops:
 def judge(drops: Drops, registry: Registry) -> JudgedDrops:
     """Judge the drops once, for any number of later uses. See :func:`verdicts` for the rules."""
     masks = kept_masks(drops, registry.columns.event_id.raw)
-    pages = attach(_for_every_drop(drops, masks), _verdicts(drops, registry, masks), ["drop_id"])
-    return JudgedDrops(drops, registry, materialize(pages.where(F.isnull("page_no") | is_accepted())))
+    pages = attach(_for_every_drop(drops, masks.drop("repeated_rows")), _verdicts(drops, registry, masks), ["drop_id"])
+    is_wanted = F.isnull("page_no") | is_accepted() & F.isnotnull("kept_mask")
+    return JudgedDrops(drops, registry, materialize(pages.where(is_wanted)))
 
 
 def verdicts(drops: Drops, registry: Registry) -> DataFrame:
@@ -149,17 +154,19 @@ def _wanted_readings(registry: Registry) -> Column:
 
 def _field_findings(drops: Drops, registry: Registry) -> DataFrame:
     """Per drop and group number, whether a base field is bad and which readings of extras would fail."""
-    failing = failing_readings(registry.numeric_readings)
+    failing = failing_readings(tuple(reading for reading in registry.numeric_readings if not reading.is_further))
     flags = drops.rows.select(
         "drop_id",
         RAW_GROUP_NO,
         in_body().alias("in_body"),
+        fields.is_present(F.col(registry.columns.event_id.raw)).alias("has_id"),
         has_base_fault(registry.columns).alias("bad_base"),
         *(fails.alias(f"fails_{index}") for index, fails in enumerate(failing.values())),
     )
     failed = F.array(*(F.when(F.bool_or(f"fails_{index}"), key) for index, key in enumerate(failing)))
     return flags.groupBy("drop_id", "in_body", RAW_GROUP_NO).agg(
         F.count("*").alias("records"),
+        F.count_if(F.col("in_body") & F.col("has_id")).alias("keyed_rows"),
         F.bool_or("bad_base").alias("bad_base"),
         failed.cast("array<string>").alias("failed_readings"),
     )
@@ -188,7 +195,11 @@ def _drop_settings(drops: Drops, registry: Registry) -> DataFrame:
 def _verdicts(drops: Drops, registry: Registry, masks: DataFrame) -> DataFrame:
     needed = [RAW_GROUP_NO, *(column.raw for column in registry.columns)]
     require_columns(drops.rows, ["drop_id", "row_no", *needed], "The table of raw records")
-    evidence = _for_every_drop(drops, _field_findings(drops, registry).unionByName(masks, allowMissingColumns=True))
+    findings = _field_findings(drops, registry).unionByName(masks, allowMissingColumns=True)
+    if further := tuple(reading for reading in registry.numeric_readings if reading.is_further):
+        faulty = extra_faults(drops, registry, further).selectExpr("drop_id", "true AS in_body", "true AS bad_base")
+        findings = findings.unionByName(faulty.distinct(), allowMissingColumns=True)
+    evidence = _for_every_drop(drops, findings)
     is_bad = F.col("bad_base") | F.arrays_overlap("failed_readings", "wanted_readings")
     checked = (
         _drop_settings(drops, registry)
@@ -199,6 +210,7 @@ def _verdicts(drops: Drops, registry: Registry, masks: DataFrame) -> DataFrame:
             F.bool_or(F.col("in_body") & is_foreign(raw_group_no())).alias("foreign_group"),
             F.bool_or(F.col("in_body") & is_bad).alias("bad_value"),
             F.sum(kept_on_page()).alias("survivors"),
+            (F.sum("keyed_rows") - F.sum("repeated_rows")).alias("expected_rows"),
         )
     )
     verdict = F.coalesce(
@@ -213,5 +225,5 @@ def _verdicts(drops: Drops, registry: Registry, masks: DataFrame) -> DataFrame:
     return (
         checked.withColumn("verdict", verdict)
         .withColumn("kept_rows", F.when(is_accepted(), F.col("survivors")).otherwise(0))
-        .select("drop_id", "tenant", "modified_at", "records", "verdict", "kept_rows")
+        .select("drop_id", "tenant", "modified_at", "records", "verdict", "kept_rows", "expected_rows")
     )

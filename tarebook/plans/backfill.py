@@ -5,8 +5,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarebook.feed.accounting import judge_for_writing
 from tarebook.feed.drops import Drops
-from tarebook.feed.verdicts import JudgedDrops, judge
+from tarebook.feed.verdicts import JudgedDrops
 from tarebook.operators.concurrency import side_by_side
 from tarebook.plans.workspace import Workspace
 from tarebook.registry.tenants import Registry
@@ -18,7 +19,7 @@ def load_drops(drops: Drops, registry: Registry, workspace: Workspace) -> Judged
 
     Every stored row remembers its drop, so drops may be loaded in any order and any number of times.
     """
-    judged = judge(drops, registry)
+    judged = judge_for_writing(drops, registry)
     side_by_side(
         drops.files.sparkSession,
         lambda: workspace.history.merge(judged.newest_storable_rows(), judged.accepted),

@@ -7,6 +7,7 @@ from tarebook.feed.verdicts import judge, verdicts
 from tarebook.operators.concurrency import side_by_side
 from tarebook.queries.outputs import output_folder
 from tarebook.sources.tables import Tables
+from tarebook.storage.scratch import materialize
 from tarebook.storage.snapshots import SnapshotTable
 
 
@@ -20,7 +21,7 @@ def clean_drop_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed, renamed rows of all accepted drops, checked for usable ids and complete counts."""
     tables = Tables(spark, data_dir)
     judged = judge(tables.backlog, tables.registry)
-    clean_rows = judged.clean_rows()
+    clean_rows = materialize(judged.clean_rows())
     accounting.verify_clean_rows(judged, clean_rows)
     return clean_rows.drop("modified_at")
 
@@ -35,7 +36,7 @@ def audit_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write publishable and withheld records apart, and return each withheld one with its reason."""
     tables, output = Tables(spark, data_dir), output_folder(spark, output)
-    judged = judge(tables.backlog, tables.registry)
+    judged = accounting.judge_for_writing(tables.backlog, tables.registry)
     withheld, _ = side_by_side(
         spark,
         lambda: SnapshotTable(spark, f"{output}/withheld_records").overwrite(judged.withheld_records()),
