@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarebook.feed.verdicts import judge
+from tarebook.feed.accounting import judge_for_writing
+from tarebook.feed.verdicts import JudgedDrops
 from tarebook.queries.outputs import output_folder
 from tarebook.sinks import exports
 from tarebook.sinks.files import require_written
@@ -11,22 +12,24 @@ from tarebook.sinks.report_documents import publish_reports
 from tarebook.sources.tables import Tables
 
 
+def _checked_backlog(session: SparkSession, folder: str) -> JudgedDrops:
+    tables = Tables(session, folder)
+    return judge_for_writing(tables.backlog, tables.registry)
+
+
 def export_csv_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each accepted drop of the CSV tenants as a file, and return the lines."""
-    tables = Tables(spark, data_dir)
-    return exports.write_drop_files(judge(tables.backlog, tables.registry), "csv", output_folder(spark, output))
+    return exports.write_drop_files(_checked_backlog(spark, data_dir), "csv", output_folder(spark, output))
 
 
 def export_json_arrays(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each accepted drop of the JSON tenants as a file with one array, and return the lines."""
-    tables = Tables(spark, data_dir)
-    return exports.write_drop_files(judge(tables.backlog, tables.registry), "json", output_folder(spark, output))
+    return exports.write_drop_files(_checked_backlog(spark, data_dir), "json", output_folder(spark, output))
 
 
 def deliver_exports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Deliver every accepted drop in its tenant's format and charset, and return the manifest."""
-    tables = Tables(spark, data_dir)
-    return exports.deliver_drops(judge(tables.backlog, tables.registry), output_folder(spark, output))
+    return exports.deliver_drops(_checked_backlog(spark, data_dir), output_folder(spark, output))
 
 
 def export_full_history(
@@ -41,4 +44,4 @@ def publish_report_documents(spark: SparkSession, data_dir: str, output: str | N
     """Write each enabled tenant's waste report as a JSON document, and return the documents."""
     tables = Tables(spark, data_dir)
     published = publish_reports(tables.history, tables.registry.recipients, output_folder(spark, output))
-    return require_written(published).drop("path", "size_bytes", "error")
+    return require_written(published).drop("path", "error")

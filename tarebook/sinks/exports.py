@@ -5,15 +5,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarebook.feed.drops import DROP_ORDER
+from tarebook.feed.drops import DROP_ORDER, newest_drop_first
 from tarebook.feed.records import typed_values
 from tarebook.feed.verdicts import JudgedDrops
 from tarebook.functions import naming
 from tarebook.functions.spelling import CSV, JSON, SPELLINGS
 from tarebook.operators.joins import attach
+from tarebook.operators.picks import first_per_key
 from tarebook.registry.layouts import base_entries, is_replaced
 from tarebook.registry.tenants import extra_columns, is_exported
-from tarebook.sinks.files import by_part, require_written, write_lines
+from tarebook.sinks.files import by_part, duplicate_files, require_written, write_lines
 from tarebook.sinks.lines import extra_values, full_line
 from tarebook.storage.scratch import materialize
 
@@ -49,13 +50,15 @@ def plan_exports(judged: JudgedDrops, export_name: Column, details: DataFrame |
         return is_exported(extra.output_name) & F.array_contains("header_names", extra.source_name)
 
     def as_field(extra: Column) -> Column:
-        return F.struct(extra.output_name.alias("name"), registry.reading_key(extra).alias("reading"))
+        names = extra.output_name.alias("name"), extra.source_name.alias("source_name")
+        return F.struct(*names, registry.reading_key(extra).alias("reading"))
 
     extras = F.filter(extra_columns(), is_sent)
     return attach(drops, registry.recipients, ["tenant"]).select(
         "drop_id", "tenant", "modified_at", "kept_rows",
         export_name.alias("export_name"),
         F.concat("destination", export_name).alias("path"),
+        F.concat("container", export_name).alias("common_path"),
         F.lower("file_format").alias("file_format"),
         naming.charset("file_encoding").alias("charset"),
         (F.col("kept_rows") + 1).alias("last_line_no"),
@@ -106,6 +109,7 @@ def deliver_drops(judged: JudgedDrops, root: str) -> DataFrame:
     """Deliver every accepted drop under the local minute of its arrival, and return the manifest.
 
     Of a tenant's drops that get the same name only the newest is rendered; it would overwrite the rest.
+    Tenants that share a destination each get their file in a subfolder, and the newest lies in it as well.
     """
     plans = plan_exports(judged, naming.export_name(F.col("modified_at"), "file_format"))
     winners = plans.groupBy("tenant", "export_name").agg(
@@ -113,6 +117,8 @@ def deliver_drops(judged: JudgedDrops, root: str) -> DataFrame:
         (F.count("*") - 1).alias("overwritten"),
     )
     delivered = require_written(render(judged, winners.select("newest.*", "overwritten")).write(root))
+    newest = first_per_key(delivered.where("path != common_path"), ["common_path"], newest_drop_first())
+    require_written(duplicate_files(newest.selectExpr("common_path AS path", "path AS original"), root))
     line_end_after_array = (F.col("file_format") == "json").cast("int")
     return delivered.select(
         "tenant", "export_name", "drop_id", "overwritten",

@@ -17,7 +17,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tarebook.operators.picks import name_some
 from tarebook.operators.tasks import Rows, map_batches, map_rows, spread_work
 from tarebook.session import BLOCK_BYTES, PART_LINES
 from tarebook.sources.file_stores import FILE_COLUMNS, FileStore
@@ -25,7 +27,6 @@ from tarebook.storage.filesystem import Folder, qualify
 from tarebook.storage.scratch import materialize, scratch_path
 
 _RECEIPT_SCHEMA = "path string, part_name string, size_bytes bigint, error string"
-_FAILURES_NAMED = 10
 
 
 class DeliveryError(OSError):
@@ -76,11 +77,38 @@ def copy_files(store: FileStore, files: DataFrame, root: str) -> DataFrame:
     return _write_chunks(chunks, root)
 
 
+def duplicate_files(files: DataFrame, root: str) -> DataFrame:
+    """Copy each ``original`` below ``root`` to its ``path`` there, and return receipts."""
+
+    def duplicate(rows: Rows) -> Rows:
+        folder = Folder(qualified)
+        return ({**row, **_outcome(folder, row["path"], folder.stream(row["original"]))} for row in rows)
+
+    qualified = qualify(files.sparkSession, root)
+    return materialize(map_rows(spread_work(files.select("path", "original")), duplicate, _RECEIPT_SCHEMA))
+
+
+def find_obstacles(files: DataFrame) -> DataFrame:
+    """Those rows whose ``path`` below their qualified ``root`` could not be written now, each with the ``error``."""
+
+    def probe(rows: Rows) -> Rows:
+        for root, own in groupby(rows, itemgetter("root")):
+            folder = Folder(root)
+            for row in own:
+                try:
+                    folder.probe(row["path"])
+                except (OSError, pa.ArrowInvalid) as error:
+                    yield {**row, "error": str(error)}
+
+    schema = StructType(list(files.schema)).add("error", "string")
+    return map_rows(spread_work(files).sortWithinPartitions("root"), probe, schema)
+
+
 def require_written(receipts: DataFrame) -> DataFrame:
     """Return the receipts, or raise if any file failed."""
-    failures = receipts.where(F.isnotnull("error")).select("path", "error").orderBy("path").take(_FAILURES_NAMED)
-    if failures:
-        raise DeliveryError("\n".join(f"{failure.path}: {failure.error}" for failure in failures))
+    failed = receipts.where(F.isnotnull("error")).select("path", "error")
+    if failures := name_some(failed, "path", lambda failure: f"{failure.path}: {failure.error}"):
+        raise DeliveryError(failures)
     return receipts
 
 

@@ -1,5 +1,7 @@
 """Re-delivering whole histories as CSV files of bounded size."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +16,14 @@ from tarebook.sinks.lines import base_fields
 from tarebook.storage.scratch import materialize
 
 PIECE_ROWS = 500
-PIECE_NAME = "historia_%06d.csv"
+PIECE_NAME = "historia_%s_%06d.csv"
 
 
 def deliver_history(history: DataFrame, registry: Registry, root: str, piece_rows: int = PIECE_ROWS) -> DataFrame:
-    """Deliver each enabled tenant's whole history in id order, less its excluded columns; list the pieces."""
+    """Deliver each enabled tenant's whole history in id order, less its excluded columns; list the pieces.
+
+    The names hold the delivery's UTC instant, so its pieces never mix with those of an earlier one.
+    """
     if piece_rows < 1:
         raise ValueError("A piece must hold at least one row")
     recipients, rows = materialize(_recipients(registry)), _cut_into_pieces(history, piece_rows)
@@ -30,7 +35,8 @@ def deliver_history(history: DataFrame, registry: Registry, root: str, piece_row
     )
     pieces = materialize(totals).join(recipients, "tenant")
 
-    path = F.concat("destination", F.format_string(PIECE_NAME, "piece_no"))
+    stamp = datetime.now(UTC).strftime("%Y%m%dT%H%M%S%fZ")
+    path = F.concat("destination", F.format_string(PIECE_NAME, F.lit(stamp), "piece_no"))
     file = [path.alias("path"), "charset", F.lit(piece_rows).alias("last_line_no")]
     headers = pieces.select(*file, F.lit(0).alias("line_no"), F.col("header").alias("line"))
     line = CSV.line(*base_fields(registry.columns, CSV))

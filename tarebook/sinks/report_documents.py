@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarebook.functions import naming
+from tarebook.operators.joins import attach
+from tarebook.operators.picks import first_per_key
 from tarebook.reports.figures import tenant_figures
 from tarebook.sinks.files import write_lines
 from tarebook.storage.scratch import materialize
@@ -36,12 +38,13 @@ def _nested(layout: dict) -> Column:
 def report_documents(history: DataFrame, recipients: DataFrame) -> DataFrame:
     """The document of each recipient over its whole history; one without history gets zeros.
 
-    ``report_path`` is where the settings put it, and ``path`` where it is written.
+    ``report_path`` is where the settings put it, ``common_path`` the same tidied, and ``path`` its own place.
     """
     name, hazardous, sections = F.lit(naming.REPORT_NAME), F.col("hazardous"), _nested(SECTIONS)
     paths = recipients.select(
         "tenant",
         F.concat(naming.folder("destination_container"), name).alias("report_path"),
+        F.concat("container", name).alias("common_path"),
         F.concat("destination", name).alias("path"),
     )
     classes = tenant_figures(history, paths).groupBy(*paths.columns, "reporting_period").agg(
@@ -60,14 +63,22 @@ def report_documents(history: DataFrame, recipients: DataFrame) -> DataFrame:
         "reporting_period",
         F.col("nonHazardous.nonRecycled.percentage").alias("non_hazardous_pct"),
         F.col("hazardous.nonRecycled.percentage").alias("hazardous_pct"),
+        "common_path",
         "path",
     )
 
 
 def publish_reports(history: DataFrame, recipients: DataFrame, root: str) -> DataFrame:
-    """Overwrite the recipients' documents, always in UTF-8, and return them with their receipts."""
+    """Overwrite the recipients' documents, always in UTF-8, and return each with any ``error``.
+
+    ``report_path`` is always overwritten. Where tenants share it, it gets the document of the last
+    recipient in the order of their settings files, and each has its own in its subfolder as well.
+    """
     documents = materialize(report_documents(history, recipients))
-    one_line = documents.selectExpr(
-        "path", "'utf-8' AS charset", "1 AS line_no", "1 AS last_line_no", "report_json AS line"
-    )
-    return documents.join(write_lines(one_line, root), "path")
+    sharing = documents.where("path != common_path")
+    last = first_per_key(sharing, ["common_path"], [F.concat("tenant", F.lit(".json")).desc()])
+    files = documents.selectExpr("path", "report_json AS line").union(last.select("common_path", "report_json"))
+    one_line = files.selectExpr("path", "'utf-8' AS charset", "1 AS line_no", "1 AS last_line_no", "line")
+    receipts = write_lines(one_line, root).select("path", "error")
+    both = attach(documents.join(receipts, "path"), receipts.toDF("common_path", "common_error"), ["common_path"])
+    return both.withColumn("error", F.coalesce("error", "common_error")).drop("common_path", "common_error")

@@ -3,6 +3,8 @@
 import csv
 import io
 import json
+import re
+from collections import Counter
 
 import pytest
 
@@ -22,7 +24,13 @@ def test_files_written_in_parts_hold_exactly_their_lines(finely_cut, awkward_dir
         SELECT drop_id, string_agg(line || chr(10), '' ORDER BY line_no) FROM export_lines GROUP BY drop_id"""
     texts = dict(duck(awkward_dir).sql(complete(stated)).fetchall())
 
-    expected = [(row.export_name, texts[row.drop_id].encode(row.charset, "replace")) for row in manifest]
+    sharing = """SELECT drop_id, rtrim(destination_container, '/') AS container FROM drop_files
+        JOIN (FROM tenants WHERE enabled QUALIFY count(*) OVER (PARTITION BY rtrim(destination_container, '/')) > 1)
+        USING (tenant) ORDER BY modified_at, drop_id"""
+    by_drop, oldest_first = {row.drop_id: row for row in manifest}, duck(awkward_dir).sql(sharing).fetchall()
+    common = {(container, by_drop[n].export_name): by_drop[n] for n, container in oldest_first if n in by_drop}
+    files = [*manifest, *common.values()]
+    expected = [(row.export_name, texts[row.drop_id].encode(row.charset, "replace")) for row in files]
     assert sorted((path.split("/")[-1], content) for path, content in files_under(tmp_path).items()) == sorted(expected)
     for row in manifest:
         if row.export_name.endswith(".json"):
@@ -45,6 +53,8 @@ def test_charsets_quoting_and_shared_destinations(spark, make_tables, tmp_path):
     deliveries.deliver_exports(spark, tables.folder, tmp_path)
     name = "tapahtumat_2025-06-01_1500"
     assert files_under(tmp_path / "out") == {
+        f"{name}.csv": 'Paino;Viite\n1.5;"ä€😀;"""\n3.0;\n'.encode(),
+        f"{name}.json": b'[{"Paino":1.500,"Viite":"\xe4\x80?;\\""}\n,{"Paino":3.000,"Viite":null}\n]\n',
         f"tenant=latin/{name}.csv": b'Paino;Viite\n1.5;"\xe4??;"""\n3.0;\n',
         f"tenant=unknown/{name}.csv": 'Paino;Viite\n1.5;"ä€😀;"""\n3.0;\n'.encode(),
         f"tenant=windows/{name}.json": b'[{"Paino":1.500,"Viite":"\xe4\x80?;\\""}\n,{"Paino":3.000,"Viite":null}\n]\n',
@@ -59,7 +69,7 @@ def test_history_pieces_read_back_as_the_stored_rows(finely_cut, make_tables, tm
     )
     deliveries.export_full_history(finely_cut, tables.folder, tmp_path, piece_rows=10)
     pieces = {
-        path: list(csv.reader(io.StringIO(content.decode()), delimiter=";"))
+        re.sub(r"_\d+T\d+Z", "", path): list(csv.reader(io.StringIO(content.decode()), delimiter=";"))
         for path, content in files_under(tmp_path).items()
     }
     rows = [["2024-01-01", "1.0", note] for note in notes]
@@ -76,6 +86,9 @@ def test_report_documents_hold_the_figures_and_replace_only_the_old_report(spark
 
     written = files_under(tmp_path)
     assert written.pop("a-out/other.txt") == b"old"
+    sharing = [name for name, row in documents.items() if row.report_path == "shared/esrs_report.json"]
+    last = max(sharing, key=lambda name: f"{name}.json")
+    assert written.pop("shared/esrs_report.json") == f"{documents[last].report_json}\n".encode()
     assert sorted(written.values()) == sorted(f"{row.report_json}\n".encode() for row in documents.values())
     assert documents["extras"].report_path == "shared/esrs_report.json"
     assert "off" not in documents
@@ -94,3 +107,25 @@ def test_an_unwritable_destination_is_reported_after_the_others_are_served(spark
     with pytest.raises(DeliveryError, match="a-out/esrs_report.json"):
         deliveries.publish_report_documents(spark, make_tables(tenants=[tenant("a"), tenant("b")]).folder, tmp_path)
     assert "b-out/esrs_report.json" in files_under(tmp_path)
+
+
+def test_a_second_delivery_of_the_history_doesnt_mix_with_the_first(spark, make_tables, tmp_path):
+    tables = make_tables(tenants=[tenant("a")], history=[stored("a", n, f"e{n}") for n in range(10)])
+    for piece_rows in (3, 10):
+        deliveries.export_full_history(spark, tables.folder, tmp_path, piece_rows)
+    rows_by_delivery = Counter()
+    for path, content in files_under(tmp_path).items():
+        rows_by_delivery[path.rpartition("_")[0]] += content.count(b"\n") - 1
+    assert list(rows_by_delivery.values()) == [10, 10]
+
+
+def test_a_newly_shared_report_path_is_still_overwritten(spark, make_tables, tmp_path):
+    def disposal(path):
+        report = json.loads((tmp_path / path / "esrs_report.json").read_text())
+        return report["wasteByHazardousness"]["nonHazardous"]["totalWasteGenerated"]["disposal"]
+
+    for names, tonnes in ((["a"], "1"), (["a", "a-b"], "7")):
+        tenants = [tenant(name, destination_container="out") for name in names]
+        tables = make_tables(tenants=tenants, history=[stored("a", 1, "e", paino=tonnes, tuoteryhma="KAA")])
+        deliveries.publish_report_documents(spark, tables.folder, tmp_path)
+    assert list(map(disposal, ["out", "out/tenant=a", "out/tenant=a-b"])) == [7, 7, 0]
