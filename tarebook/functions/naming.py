@@ -72,6 +72,11 @@ def content_type(file_format: Column | str, charset_name: Column | str) -> Colum
     return F.concat(media_type, F.lit("; charset="), charset_name)
 
 
+def typed_name(name: Column | str) -> Column:
+    """A tenant's name as someone typed it, without outer white space and in lower case."""
+    return F.lower(F.regexp_replace(name, r"(?U)\A[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z", ""))
+
+
 def table_name(tenant: Column | str) -> Column:
     """A tenant's name as a database table: hyphens and spaces become underscores."""
     return F.translate(tenant, "- ", "__")

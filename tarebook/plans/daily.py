@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarebook.history.store import tenant_totals
-from tarebook.plans.inbox_run import DISABLED, FAILED, InboxRun, file_status
+from tarebook.operators.concurrency import side_by_side
+from tarebook.plans.inbox_run import DISABLED, InboxRun, file_status, with_receipts
 from tarebook.storage.scratch import materialize
 
 RETRIES = 2
@@ -19,7 +20,7 @@ def run_daily(run: InboxRun, retries: int = RETRIES) -> DataFrame:
 
     A failure comes with the file's ``verdict`` or the ``error`` of a write, and affects no other tenant.
     A tenant whose file couldn't be read, delivered or archived is tried again, up to ``retries``
-    times. A rejected file isn't, because its verdict can't change.
+    times. A rejected file isn't, because its verdict can't change; the workspace's ``rejections`` say why.
     """
     tenants = run.registry.tenants
     outcomes = _attempt(run, tenants)
@@ -41,9 +42,16 @@ def with_history_totals(outcomes: DataFrame, history: DataFrame) -> DataFrame:
 
 def _attempt(run: InboxRun, tenants: DataFrame) -> DataFrame:
     intake = run.take_newest(tenants)
-    files = intake.verdicts.join(run.publish(intake), "drop_id", "left")
+
+    def publish() -> DataFrame:
+        screened = run.screen(intake)
+        is_clear = screened.where(F.isnotnull("error")).isEmpty()
+        clear = intake if is_clear else intake.only(screened.where(F.isnull("error")))
+        return with_receipts(screened, run.publish(clear))
+
+    files, _ = side_by_side(tenants.sparkSession, publish, lambda: run.record_rejections(intake))
     interrupted = F.isnotnull("error") | F.col("verdict").eqNullSafe("unreadable")
-    status = F.when(~F.col("enabled"), DISABLED).when(interrupted, FAILED).otherwise(file_status())
+    status = F.when(~F.col("enabled"), DISABLED).otherwise(file_status())
     return materialize(
         tenants.join(files, "tenant", "left")
         .fillna(0, ["exported_rows"])

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarebook.columns import EVENT_KEY
-from tarebook.feed.verdicts import is_accepted
+from tarebook.operators.concurrency import side_by_side
 from tarebook.operators.joins import attach
-from tarebook.plans.inbox_run import FAILED, InboxRun, file_status
+from tarebook.plans.inbox_run import SUCCESS, InboxRun, file_status, with_receipts
 from tarebook.sources.inbox import rank_newest_first
 from tarebook.storage.scratch import materialize
 
@@ -16,36 +16,36 @@ def drain(run: InboxRun) -> DataFrame:
 
     A verdict doesn't depend on the history, so all files are judged together and loaded in one
     merge. The work is that of a single run, however long the longest queue is. As in repeated runs,
-    the file loaded last wins, and a rejected file blocks the older ones. One that is stored but can't
-    be delivered fails and stays pending without blocking them.
+    the file loaded last wins, and one that is rejected or can't be delivered blocks the older ones.
     """
     queued = rank_newest_first(materialize(run.pending(run.registry.tenants)))
     intake = run.take(queued.withColumnRenamed("newest_rank", "turn"))
     turn, stuck_at = F.col("turn"), F.col("stuck_at")
-    stops = intake.verdicts.where(~is_accepted()).groupBy("tenant").agg(F.min(turn).alias("stuck_at"))
-    files = attach(intake.verdicts, stops, ["tenant"], "left")
+    screened = run.screen(intake)
+    stops = screened.where(file_status() != SUCCESS).groupBy("tenant").agg(F.min(turn).alias("stuck_at"))
+    files = attach(screened, stops, ["tenant"], "left")
 
     reachable = intake.only(files.where(stuck_at.isNull() | (turn < stuck_at)))
     insertions = (
         reachable.judged.storable_rows()
         .groupBy(*EVENT_KEY)
         .agg(F.min_by("drop_id", "modified_at").alias("drop_id"))
-        .join(run.workspace.history.read(), EVENT_KEY, "left_anti")
+        .join(run.workspace.history.read(reachable.judged.accepted), EVENT_KEY, "left_anti")
         .groupBy("drop_id")
         .agg(F.count("*").alias("inserted_rows"))
     )
-    published = run.publish(reachable)
-
-    outcome = (
-        F.when(turn > stuck_at, "blocked")
-        .when(F.isnotnull("error"), FAILED)
-        .when(is_accepted(), "archived")
-        .otherwise(file_status())
+    published, _ = side_by_side(
+        files.sparkSession,
+        lambda: run.publish(reachable),
+        lambda: run.record_rejections(intake.only(files.where(turn == stuck_at))),
     )
+
+    outcome = F.when(turn > stuck_at, "blocked").when(file_status() == SUCCESS, "archived").otherwise(file_status())
     return (
-        files.join(published.join(insertions, "drop_id", "left"), "drop_id", "left")
+        with_receipts(files, published.join(insertions, "drop_id", "left"))
         .withColumn("outcome", outcome)
         .withColumn("run_no", F.when(F.col("outcome") != "blocked", turn))
+        .withColumn("inserted_rows", F.when(F.col("outcome") == "archived", F.col("inserted_rows")))
         .select("tenant", "file_id", "file_path", "run_no", "outcome", "exported_rows", "inserted_rows")
         .fillna(0, ["exported_rows", "inserted_rows"])
     )

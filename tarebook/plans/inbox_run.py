@@ -1,28 +1,32 @@
 """The steps that take inbox files to history, exports, reports and archive, for all tenants at once.
 
-The order is what makes a run safe to stop anywhere. Files are judged before anything is written,
-and stored before anything is delivered. Both steps can be repeated without harm. A file counts as
-consumed only once the ledger lists it, and the ledger is written last. The inbox is never changed.
+The order is what makes a run safe to stop anywhere. Files are judged and checked, and their
+destinations probed, before anything is written; they are stored before anything is delivered. These
+steps can be repeated without harm. A file counts as consumed only once the ledger lists it, and the
+ledger is written last. The inbox is never changed.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarebook.feed.verdicts import JudgedDrops, is_accepted, judge
+from tarebook.feed.accounting import judge_for_writing
+from tarebook.feed.rejections import rejection_reasons
+from tarebook.feed.verdicts import JudgedDrops, is_accepted
 from tarebook.functions import naming
 from tarebook.history.sql_store import SqlHistory
 from tarebook.operators.concurrency import side_by_side
 from tarebook.operators.joins import attach
 from tarebook.operators.picks import first_per_key
+from tarebook.plans.inbox_state import InboxState
 from tarebook.plans.workspace import Workspace
 from tarebook.registry.tenants import Registry
 from tarebook.sinks.exports import Exports, plan_exports, render
-from tarebook.sinks.files import copy_files
+from tarebook.sinks.files import copy_files, find_obstacles
 from tarebook.sinks.report_documents import publish_reports
 from tarebook.sources import inbox as inboxes
 from tarebook.sources.file_stores import FileStore
@@ -30,30 +34,40 @@ from tarebook.storage.scratch import materialize
 
 DISABLED, NO_DATA, FAILED, SUCCESS = "disabled", "no_data", "failed", "success"
 
-# A file that is sent again under its old name has a new time, and is a new file.
-FILE_IDENTITY = ["tenant", "file_path", "modified_at"]
-
 
 def file_status() -> Column:
-    """The status that follows from the ``verdict`` on a file, or from having no file."""
+    """The status that follows from a file's ``verdict`` and ``error``, or from having no file."""
     has_nothing = F.isnull("verdict") | (F.col("verdict") == NO_DATA)
-    return F.when(is_accepted(), SUCCESS).when(has_nothing, NO_DATA).otherwise(FAILED)
+    return F.when(is_accepted() & F.isnull("error"), SUCCESS).when(has_nothing, NO_DATA).otherwise(FAILED)
 
 
 @dataclass(frozen=True)
 class Intake:
-    """The files that a run has claimed, and the verdicts on them."""
+    """The files that a run has claimed, the store that has their bytes, and the verdicts on them."""
 
+    source: FileStore
     files: DataFrame
     judged: JudgedDrops
 
+    @classmethod
+    def of(cls, inbox: FileStore, files: DataFrame, registry: Registry, loaded_at: Column | None = None) -> Intake:
+        """Read, judge and check files. Their rows are dated ``loaded_at``, or else as the file is."""
+        source, claimed = inboxes.claim(inbox, files)
+        dated = claimed if loaded_at is None else claimed.withColumn("modified_at", loaded_at)
+        return cls(source, claimed, judge_for_writing(inboxes.read_drops(source, dated, registry.columns), registry))
+
     @property
     def verdicts(self) -> DataFrame:
         """Each file with its ``verdict`` and ``kept_rows``."""
         return self.files.join(self.judged.verdicts.select("drop_id", "verdict", "kept_rows"), "drop_id")
 
+    def reasons(self) -> DataFrame:
+        """The :func:`rejection_reasons` of the files that aren't accepted."""
+        files = self.files.select("drop_id", "tenant", "file_id", "file_path", "modified_at")
+        return files.join(rejection_reasons(self.judged), "drop_id").drop("drop_id")
+
     def only(self, chosen: DataFrame) -> Intake:
-        return Intake(self.files, self.judged.only(chosen))
+        return replace(self, judged=self.judged.only(chosen))
 
 
 @dataclass(frozen=True)
@@ -69,10 +83,13 @@ class InboxRun:
     run_at: datetime
     sql_history: SqlHistory | None = None
 
+    @property
+    def state(self) -> InboxState:
+        return InboxState(self.registry.tenants.sparkSession, self.inbox, self.workspace.root)
+
     def pending(self, tenants: DataFrame) -> DataFrame:
         """The files that the enabled ones among some registry rows have not consumed yet."""
-        waiting = inboxes.pending_files(self.inbox, tenants.where("enabled")).drop("enabled")
-        return self.workspace.consumed_files.unseen(waiting, FILE_IDENTITY)
+        return self.state.pending(tenants.where("enabled")).drop("enabled", *self.inbox.costly_columns)
 
     def take_newest(self, tenants: DataFrame) -> Intake:
         """Read and judge each tenant's newest pending file."""
@@ -84,10 +101,28 @@ class InboxRun:
 
     def take(self, files: DataFrame) -> Intake:
         """Read and judge pending files. Of a tenant's files, that with the last ``turn`` wins."""
-        claimed = inboxes.claim(files)
         loaded_at = naming.instant(self.run_at) + (F.col("turn") - 1) * F.expr("INTERVAL 1 MICROSECOND")
-        drops = inboxes.read_drops(self.inbox, claimed.withColumn("modified_at", loaded_at), self.registry.columns)
-        return Intake(claimed, judge(drops, self.registry))
+        return Intake.of(self.inbox, files, self.registry, loaded_at)
+
+    def screen(self, intake: Intake) -> DataFrame:
+        """The intake's verdicts, with an ``error`` where a file's export, report or archive couldn't be written.
+
+        Finding that out first lets a run leave such a tenant, and any that must wait for it, untouched.
+        """
+        paths = self._plan_exports(intake).join(intake.files.select("drop_id", "file_path"), "drop_id")
+        reports = (F.concat(naming.parent_folder(path), F.lit(naming.REPORT_NAME)) for path in ("path", "common_path"))
+        targets = [(self.workspace.deliveries, path) for path in (F.col("path"), *reports)]
+        targets.append((self.workspace.archive, naming.archive_path("file_path")))
+        places = F.array(*(F.struct(F.lit(root).alias("root"), path.alias("path")) for root, path in targets))
+        obstacles = find_obstacles(paths.select("drop_id", F.inline(F.array_distinct(places))))
+        errors = obstacles.groupBy("drop_id").agg(F.min("error").alias("error"))
+        return materialize(intake.verdicts.join(errors, "drop_id", "left"))
+
+    def record_rejections(self, intake: Intake) -> None:
+        """Add the reasons for this run's rejected files to the workspace's ``rejections``, once per file and run."""
+        table = self.workspace.rejections
+        reasons = intake.reasons().withColumn("run_at", naming.instant(self.run_at))
+        table.append(table.unseen(reasons, [*self.state.identity, "run_at"]))
 
     def publish(self, intake: Intake) -> DataFrame:
         """Store, report, export and archive the accepted files.
@@ -99,42 +134,51 @@ class InboxRun:
         reports, receipts = side_by_side(spark, lambda: self.report(intake), lambda: exports.write(root))
         exported = intake.files.join(receipts.select("drop_id", "export_name", "kept_rows", "error"), "drop_id")
         done = F.isnull("error")
-        return self.archive(_with_errors(exported, reports, "tenant")).select(
+        return self.archive(intake, _with_errors(exported, reports, "tenant")).select(
             "drop_id", "error",
             F.when(done, F.col("export_name")).alias("export_name"),
             F.when(done, F.col("kept_rows")).alias("exported_rows"),
         )
 
     def store(self, intake: Intake) -> None:
-        """Upsert the accepted files. Their drop ids mean nothing outside this run and aren't kept."""
+        """Upsert the accepted files over whatever is stored. Their drop ids mean nothing outside this run."""
         rows = intake.judged.newest_storable_rows().withColumn("drop_id", F.lit(None))
         if self.sql_history is not None:
             self.sql_history.start_with(self.workspace.history.read())
             self.sql_history.merge(rows)
-        self.workspace.history.merge(rows, intake.judged.accepted)
+        self.workspace.history.merge(rows, intake.judged.accepted, whatever_age=True)
 
     def prepare_exports(self, intake: Intake) -> Exports:
         """Each accepted file's export, named by the run and any later turn. Nothing is delivered yet."""
-        later_turn = F.when(F.col("turn") > 1, F.col("turn"))
-        name = naming.export_name(naming.instant(self.run_at), "file_format", tag=later_turn)
-        plans = plan_exports(intake.judged, name, intake.files.select("drop_id", "turn"))
-        return render(intake.judged, plans)
+        return render(intake.judged, self._plan_exports(intake))
 
     def report(self, intake: Intake) -> DataFrame:
         """Overwrite the report of each tenant with an accepted file, and return the receipts."""
         store, loaded = self.workspace.history, intake.judged.accepted
         recipients = self.registry.recipients.join(loaded.select("tenant").distinct(), "tenant")
-        return publish_reports(store.read(store.table.buckets_of(loaded)), recipients, self.workspace.deliveries)
+        return publish_reports(store.read(loaded), recipients, self.workspace.deliveries)
 
-    def archive(self, delivered: DataFrame) -> DataFrame:
+    def archive(self, intake: Intake, delivered: DataFrame) -> DataFrame:
         """Copy the files without an ``error`` to the archive, once each, then enter them in the ledger."""
         files = materialize(delivered.withColumn("path", naming.archive_path("file_path")))
         to_copy = first_per_key(files.where(F.isnull("error")), ["path"], ["file_id"])
-        archived = _with_errors(files, copy_files(self.inbox, to_copy, self.workspace.archive), "path")
+        archived = _with_errors(files, copy_files(intake.source, to_copy, self.workspace.archive), "path")
         consumed = archived.where(F.isnull("error")).withColumn("run_at", naming.instant(self.run_at))
-        self.workspace.consumed_files.append(consumed.select(*FILE_IDENTITY, "run_at", "export_name", "kept_rows"))
+        entries = consumed.select(*self.state.identity, "run_at", "export_name", "kept_rows")
+        self.workspace.consumed_files.append(entries)
         return archived
 
+    def _plan_exports(self, intake: Intake) -> DataFrame:
+        later_turn = F.when(F.col("turn") > 1, F.col("turn"))
+        name = naming.export_name(naming.instant(self.run_at), "file_format", tag=later_turn)
+        return plan_exports(intake.judged, name, intake.files.select("drop_id", "turn"))
+
+
+def with_receipts(screened: DataFrame, published: DataFrame) -> DataFrame:
+    """Screened files with what publishing gave, or with the ``error`` of either step."""
+    joined = attach(screened, published.withColumnRenamed("error", "later_error"), ["drop_id"], "left")
+    return joined.withColumn("error", F.coalesce("error", "later_error")).drop("later_error")
+
 
 def _with_errors(files: DataFrame, receipts: DataFrame, key: str) -> DataFrame:
     """Give the files that have no ``error`` yet that of a later step's receipt."""

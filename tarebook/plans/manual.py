@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarebook.operators.joins import attach
-from tarebook.plans.inbox_run import DISABLED, FAILED, NO_DATA, SUCCESS, InboxRun, file_status
+from tarebook.functions import naming
+from tarebook.operators.concurrency import side_by_side
+from tarebook.plans.inbox_run import DISABLED, FAILED, NO_DATA, SUCCESS, InboxRun, file_status, with_receipts
 from tarebook.storage.scratch import materialize
 
 # The answers that the operators' page displays.
@@ -28,38 +29,37 @@ def run_requests(run: InboxRun, requests: DataFrame) -> DataFrame:
     """Answer any number of requests, each a ``request_id`` with a comma-separated ``name_list``.
 
     A request takes its tenants in the order of their settings files and ends with the first whose
-    file is rejected. Each requested file is judged once, however many requests name its tenant, and
-    published once if any request reaches it. A tenant whose files then can't be written is answered
-    as failed too, but doesn't hold back those after it. Nothing is retried.
+    file is rejected or can't be delivered. Each requested file is judged once, however many requests
+    name its tenant, and published once if any request reaches it. Nothing is retried.
     """
     tenants = run.registry.tenants
     selected = requests.select("request_id", F.explode(_names()).alias("tenant")).join(tenants, "tenant")
     intake = run.take_newest(tenants.join(selected.select("tenant").distinct(), "tenant"))
-
-    # A request is one line of text, so its window is small.
-    in_turn = Window.partitionBy("request_id").orderBy(F.concat("tenant", F.lit(".json")))
-    status = F.col("status")
-    failures_before = F.count_if(status == FAILED).over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
-    handled = materialize(
-        selected.join(intake.verdicts, "tenant", "left")
-        .withColumn("status", F.when(F.col("enabled"), file_status()).otherwise(DISABLED))
-        .withColumns({"run": F.row_number().over(in_turn), "failures_before": failures_before})
-        .where("failures_before = 0")
-        .select("request_id", "run", "tenant", "status", "drop_id")
+    handled = materialize(_up_to_first_failure(selected.join(run.screen(intake), "tenant", "left")))
+    published, _ = side_by_side(
+        requests.sparkSession,
+        lambda: run.publish(intake.only(handled.where(F.col("status") == SUCCESS).select("drop_id").distinct())),
+        lambda: run.record_rejections(intake.only(handled.select("drop_id").distinct())),
     )
-    published = run.publish(intake.only(handled.where(status == SUCCESS).select("drop_id").distinct()))
-
-    final_status = F.when(F.isnotnull("error"), FAILED).otherwise(status)
     return (
-        requests.join(attach(handled, published, ["drop_id"], "left"), "request_id", "left")
-        .select("request_id", "run", "tenant", final_status.alias("response"))
+        requests.join(_up_to_first_failure(with_receipts(handled, published)), "request_id", "left")
+        .select("request_id", "run", "tenant", F.col("status").alias("response"))
         .replace(RESPONSES, subset="response")
         .fillna({"run": 0, "response": NO_SUCH_TENANT})
     )
 
 
-def _names() -> Column:
-    def tidy(name: Column) -> Column:
-        return F.lower(F.regexp_replace(name, r"(?U)\A[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z", ""))
+def _up_to_first_failure(selected: DataFrame) -> DataFrame:
+    """Number each request's tenants in ``run``. A request is one line of text, so its window is small."""
+    in_turn = Window.partitionBy("request_id").orderBy(F.concat("tenant", F.lit(".json")))
+    failures_before = F.count_if(F.col("status") == FAILED).over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        selected.withColumn("status", F.when(F.col("enabled"), file_status()).otherwise(DISABLED))
+        .withColumns({"run": F.row_number().over(in_turn), "failures_before": failures_before})
+        .where("failures_before = 0")
+        .select("request_id", "run", "tenant", "enabled", "status", "drop_id", "verdict", "error")
+    )
+
 
-    return F.array_distinct(F.array_remove(F.transform(F.split("name_list", ","), tidy), ""))
+def _names() -> Column:
+    return F.array_distinct(F.array_remove(F.transform(F.split("name_list", ","), naming.typed_name), ""))

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarebook.functions import naming
+from tarebook.plans.inbox_run import Intake
+from tarebook.plans.inbox_state import InboxState
 from tarebook.queries.outputs import output_folder
 from tarebook.sources import inbox as inboxes
 from tarebook.sources.csv_files import CsvFiles, read_csv_files
@@ -14,15 +16,19 @@ from tarebook.storage.scratch import materialize, scratch_path
 from tarebook.storage.snapshots import SnapshotTable
 
 
+def _state(tables: Tables, output: str | None) -> InboxState:
+    return InboxState(tables.spark, tables.inbox, output_folder(tables.spark, output))
+
+
 def _read_every_csv(store: FileStore, tables: Tables) -> CsvFiles:
     files = materialize(inboxes.csv_files(store.files()).withColumn("drop_id", F.col("file_id")))
-    return read_csv_files(store, files, tables.columns.raw_names)
+    return read_csv_files(store, files, tables.columns)
 
 
-def list_pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tenant's waiting CSV files, newest first, with the one that the next run takes."""
+def list_pending_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each tenant's waiting CSV files, newest first, with the one that the next run into ``output`` takes."""
     tables = Tables(spark, data_dir)
-    pending = materialize(inboxes.pending_files(tables.inbox, tables.tenants))
+    pending = materialize(_state(tables, output).pending(tables.tenants))
     return inboxes.rank_newest_first(pending).select(
         "tenant", "file_id",
         naming.file_name("file_path").alias("file_name"),
@@ -50,16 +56,24 @@ def list_malformed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.inbox.files().join(defective, "file_id").select("file_id", "file_path", "defect", "defect_row_no")
 
 
-def audit_inbox_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing, unmapped and repeated columns in the header of every pending file."""
+def audit_inbox_headers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Missing, unmapped and repeated columns in the header of every file that ``output`` hasn't consumed."""
     tables = Tables(spark, data_dir)
-    return inboxes.header_findings(tables.inbox, tables.registry).drop("file_path")
+    return _state(tables, output).header_findings(tables.registry).drop("file_path")
 
 
 def reconcile_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compare every pending file with the archive, and write those still to be consumed as a list."""
-    tables = Tables(spark, data_dir)
-    states = materialize(inboxes.archive_states(tables.inbox, tables.tenants))
+    tables, output = Tables(spark, data_dir), output_folder(spark, output)
+    states = materialize(_state(tables, output).archive_states(tables.tenants))
     to_consume = states.where(F.col("state") != "already_archived")
-    SnapshotTable(spark, f"{output_folder(spark, output)}/files_to_consume").overwrite(to_consume)
+    SnapshotTable(spark, f"{output}/files_to_consume").overwrite(to_consume)
     return states.drop("file_path", "modified_at")
+
+
+def explain_rejected_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write why each pending file can't be loaded: missing columns, foreign groups and unreadable values."""
+    tables, output = Tables(spark, data_dir), output_folder(spark, output)
+    intake = Intake.of(tables.inbox, _state(tables, output).pending(tables.registry.enabled), tables.registry)
+    written = SnapshotTable(spark, f"{output}/pending_rejections").overwrite(intake.reasons())
+    return written.drop("file_path", "modified_at")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tarebook.plans.daily import run_daily, with_history_totals
 from tarebook.plans.drain import drain
 from tarebook.plans.inbox_run import InboxRun
+from tarebook.plans.inbox_state import InboxState
 from tarebook.plans.manual import run_requests
 from tarebook.queries.outputs import open_workspace, output_folder
 from tarebook.reports.figures import tenant_figures
@@ -36,7 +37,7 @@ def inbox_to_waste_report(
     intake = run.take_newest(run.registry.tenants)
     run.store(intake)
     require_written(run.report(intake))
-    return tenant_figures(run.workspace.history.read(), intake.judged.accepted.select("tenant"))
+    return tenant_figures(run.workspace.history.read(intake.judged.accepted), intake.judged.accepted.select("tenant"))
 
 
 def manual_run(spark: SparkSession, data_dir: str, output: str | None = None, run_at: datetime = RUN_AT) -> DataFrame:
@@ -61,3 +62,12 @@ def resume_stopped_run(
 def drain_inbox(spark: SparkSession, data_dir: str, output: str | None = None, run_at: datetime = RUN_AT) -> DataFrame:
     """Load all that repeated daily runs would, and tell for each file whether it was archived or is stuck."""
     return drain(_open_run(Tables(spark, data_dir), output, run_at)).drop("file_path")
+
+
+def inbox_state_after_run(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_at: datetime = RUN_AT
+) -> DataFrame:
+    """Do a daily run, then tell from the output folder alone which files are consumed, archived or still wait."""
+    tables, output = Tables(spark, data_dir), output_folder(spark, output)
+    run_daily(_open_run(tables, output, run_at))
+    return InboxState(spark, tables.inbox, output).overview(tables.registry)

@@ -8,12 +8,12 @@ breaks, and can't condemn a whole file for one bad record. So records and fields
 built-in regular expressions, and the blocks of a large file are parsed by many tasks.
 """
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarebook.columns import FURTHER_FIELDS, ColumnList
 from tarebook.operators.joins import attach
 from tarebook.session import BLOCK_BYTES
 from tarebook.sources.file_stores import FILE_COLUMNS, FileStore
@@ -21,6 +21,7 @@ from tarebook.storage.scratch import materialize
 
 ENCODING = "ISO-8859-1"
 
+_HEAD_BYTES = 2048
 _OPENING_QUOTE = r'(?<![^;\n])"'
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _RECORD = rf'(?:[^"\r\n]++|{_OPENING_QUOTE}{_INSIDE_QUOTES}"?|"|\r(?!\n))++'
@@ -51,20 +52,20 @@ class CsvFiles:
         return attach(self.rows, materialize(self.defective.select("drop_id")), ["drop_id"], "left_anti")
 
 
-def read_csv_files(store: FileStore, files: DataFrame, raw_names: Mapping[str, str]) -> CsvFiles:
+def read_csv_files(store: FileStore, files: DataFrame, columns: ColumnList) -> CsvFiles:
     """Parse listed files that each carry a unique ``drop_id``.
 
-    ``raw_names`` gives the output column of each header name of interest. Of a repeated name the
+    ``columns`` gives the output column of each header name of interest. Of a repeated name the
     first counts. Absent columns, absent trailing fields and empty fields are null.
     """
-    header, record, fields = F.col("header"), F.col("record"), F.col("fields")
+    header, record, fields, raw_names = F.col("header"), F.col("record"), F.col("fields"), columns.raw_names
     positions = F.transform(F.lit(list(raw_names)), lambda name: F.array_position(header, name).cast("int") - 1)
     records = (
         _pieces(store, files)
         .withColumn("header", _split_fields(F.col("header_record")))
         .withColumns({"positions": positions, "width": F.size(header)})
         .select(
-            "drop_id", "unreadable", "records_before", "positions", "width",
+            "drop_id", "unreadable", "records_before", "header", "positions", "width",
             F.posexplode_outer("records").alias("index", "record"),
         )
         .withColumns({"row_no": F.col("records_before") + F.col("index"), "fields": _split_fields(record)})
@@ -79,6 +80,11 @@ def read_csv_files(store: FileStore, files: DataFrame, raw_names: Mapping[str, s
         F.expr(f"nullif(get(fields, positions[{index}]), '') AS `{name}`")
         for index, name in enumerate(raw_names.values())
     ]
+    if columns.keeps_further:
+        others = F.array_except(header, F.lit(list(raw_names)))
+        texts = F.transform(others, lambda name: F.get(fields, F.array_position(header, name).cast("int") - 1))
+        further = F.map_filter(F.map_from_arrays(others, texts), lambda _, text: text != "")
+        values.append(further.alias(FURTHER_FIELDS))
     header_names = F.when(F.col("row_no") == 0, fields)
     parsed = materialize(
         records.select("drop_id", "row_no", header_names.alias("header_names"), defect.alias("defect"), *values)
@@ -96,10 +102,18 @@ def read_csv_files(store: FileStore, files: DataFrame, raw_names: Mapping[str, s
 
 
 def read_headers(store: FileStore, files: DataFrame) -> DataFrame:
-    """Each file's ``header_names``; null if it has no header or ends inside the header's quotes."""
+    """Each file's ``header_names``; null if it has no header or ends inside the header's quotes.
+
+    Only the first bytes of a file are looked at, unless its header goes on beyond them.
+    """
+    heads = store.heads(files, _HEAD_BYTES).withColumn("text", F.decode("content", ENCODING))
+    is_cut = (F.length("content") == _HEAD_BYTES) & ~F.col("text").rlike(rf"\A(?:\r?\n)*+{_RECORD}\r?\n")
+    heads = materialize(heads.select(*files.columns, _first_record().alias("header_record"), is_cut.alias("is_cut")))
+    headers = heads.where("is_cut IS NOT TRUE").select("drop_id", "header_record")
+    if not (cut := heads.where("is_cut").select(*files.columns)).isEmpty():
+        headers = headers.union(_pieces(*store.fetch(cut)).where("records_before = 0").select(*headers.columns))
     header = F.col("header_record")
-    names = F.when(~_ends_in_quotes(header), _split_fields(header))
-    return _pieces(store, files).where("records_before = 0").select("drop_id", names.alias("header_names"))
+    return headers.select("drop_id", F.when(~_ends_in_quotes(header), _split_fields(header)).alias("header_names"))
 
 
 def _ends_in_quotes(text: Column) -> Column:

@@ -6,14 +6,17 @@ tasks, and take the files to read as a DataFrame.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from datetime import UTC
 from functools import partial
+from typing import BinaryIO
 
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
+from tarebook.operators.joins import may_be_among
 from tarebook.operators.tasks import Rows, map_rows, spread_work
 from tarebook.storage.filesystem import Folder, qualify
 from tarebook.storage.scratch import materialize
@@ -29,6 +32,11 @@ _ENTRY_SCHEMA = "file_path string, modified_at timestamp_ntz, size_bytes bigint,
 class FileStore(ABC):
     """Files with a unique ``file_id``, a ``file_path``, ``modified_at`` (UTC) and ``size_bytes``."""
 
+    # What tells a file from all others, also in a later run. One sent again under its old name has a new time.
+    identity = ("file_path", "modified_at")
+    # Listed columns that take reading the contents. :meth:`fetch` gives them back to a choice made without.
+    costly_columns: tuple[str, ...] = ()
+
     @abstractmethod
     def files(self) -> DataFrame:
         """All files, at any depth."""
@@ -37,6 +45,18 @@ class FileStore(ABC):
         """At least the files that lie directly in each ``folder``, if that is cheaper than all."""
         return self.files()
 
+    def fetch(self, files: DataFrame) -> tuple["FileStore", DataFrame]:
+        """A store from which the chosen files are cheap to read repeatedly, and their rows with ``size_bytes``."""
+        return self, files
+
+    @abstractmethod
+    def heads(self, files: DataFrame, head_bytes: int) -> DataFrame:
+        """Add the first bytes of listed files as ``content``, which is null if reading failed."""
+
+    @abstractmethod
+    def ranges(self, files: DataFrame, range_bytes: int) -> DataFrame:
+        """Cut listed files at fixed offsets, adding ``range_no`` (from 0) and ``content``."""
+
     @abstractmethod
     def blocks(self, files: DataFrame, block_bytes: int) -> DataFrame:
         """Cut listed files into blocks of whole lines, adding ``block_no`` (from 0) and ``content``.
@@ -48,12 +68,34 @@ class FileStore(ABC):
 class TableStore(FileStore):
     """Files packed into a table with a ``file_bytes`` column."""
 
+    identity = ("file_id", *FileStore.identity)
+    costly_columns = ("size_bytes",)
+
     def __init__(self, table: DataFrame) -> None:
         self.table = table
 
     def files(self) -> DataFrame:
-        size = F.length("file_bytes").cast("bigint")
-        return self.table.select("file_id", "file_path", "modified_at", size.alias("size_bytes"))
+        return self._sized().select("file_id", "file_path", "modified_at", "size_bytes")
+
+    def fetch(self, files: DataFrame) -> tuple["TableStore", DataFrame]:
+        """One scan copies the chosen files aside. The others are dropped in it and never shuffled."""
+        fetched = materialize(self._sized().where(may_be_among(files, "file_id")))
+        return TableStore(fetched), files.drop("size_bytes").join(fetched.select("file_id", "size_bytes"), "file_id")
+
+    def heads(self, files: DataFrame, head_bytes: int) -> DataFrame:
+        head = F.substring("file_bytes", 1, head_bytes).alias("content")
+        return self.table.select("file_id", head).join(files, "file_id")
+
+    def ranges(self, files: DataFrame, range_bytes: int) -> DataFrame:
+        blobs = self.table.select("file_id", "file_bytes").join(files, "file_id")
+        numbered = blobs.withColumn("range_no", _numbers(F.length("file_bytes"), range_bytes))
+        content = F.substring("file_bytes", F.col("range_no") * range_bytes + 1, range_bytes)
+        return numbered.withColumn("content", content).drop("file_bytes")
+
+    def _sized(self) -> DataFrame:
+        if "size_bytes" in self.table.columns:
+            return self.table
+        return self.table.withColumn("size_bytes", F.length("file_bytes").cast("bigint"))
 
     def blocks(self, files: DataFrame, block_bytes: int) -> DataFrame:
         up_to_line_end = F.lit(rf"(?s)(?=.).{{0,{block_bytes - 1}}}+[^\n]*+\n?")
@@ -90,13 +132,26 @@ class FolderStore(FileStore):
     def files_in(self, folders: DataFrame) -> DataFrame:
         return self._numbered(self._entries(spread_work(folders.select("folder")).distinct(), False))
 
+    def heads(self, files: DataFrame, head_bytes: int) -> DataFrame:
+        return self._with_content(files, lambda source, _: source.read(head_bytes))
+
+    def ranges(self, files: DataFrame, range_bytes: int) -> DataFrame:
+        def read(source: BinaryIO, row: dict) -> bytes:
+            source.seek(row["range_no"] * range_bytes)
+            return source.read(range_bytes)
+
+        return self._with_content(files.withColumn("range_no", _numbers(F.col("size_bytes"), range_bytes)), read)
+
     def blocks(self, files: DataFrame, block_bytes: int) -> DataFrame:
-        last_block = F.floor(F.greatest(F.col("size_bytes") - 1, F.lit(0)) / block_bytes).cast("int")
-        block_no = F.explode(F.sequence(F.lit(0), last_block))
-        ranges = files.select("*", self._location().alias("location"), block_no.alias("block_no"))
-        schema = StructType(list(ranges.schema)).add("content", BinaryType())
-        read = partial(_read_blocks, root=self.root, block_bytes=block_bytes)
-        return map_rows(spread_work(ranges), read, schema).drop("location")
+        ranges = files.withColumn("block_no", _numbers(F.col("size_bytes"), block_bytes))
+        return self._with_content(
+            ranges, lambda source, row: _lines_starting_in(source, row["block_no"] * block_bytes, block_bytes)
+        )
+
+    def _with_content(self, rows: DataFrame, read: Callable[[BinaryIO, dict], bytes]) -> DataFrame:
+        located = rows.withColumn("location", self._location())
+        schema = StructType(list(located.schema)).add("content", BinaryType())
+        return map_rows(spread_work(located), partial(_read_files, root=self.root, read=read), schema).drop("location")
 
     def _location(self) -> Column:
         """Where a listed file lies below the root."""
@@ -112,6 +167,11 @@ class FolderStore(FileStore):
         return materialize(files.select(F.monotonically_increasing_id().alias("file_id"), "*"))
 
 
+def _numbers(size: Column, part_bytes: int) -> Column:
+    """One row for each part of a file; an empty file has one too."""
+    return F.explode(F.sequence(F.lit(0), F.floor(F.greatest(size - 1, F.lit(0)) / part_bytes).cast("int")))
+
+
 def _list_folders(folders: Rows, root: str, recursive: bool) -> Rows:
     tree = Folder(root)
     for row in folders:
@@ -123,21 +183,21 @@ def _list_folders(folders: Rows, root: str, recursive: bool) -> Rows:
                 yield dict(file_path=path, is_folder=True)
 
 
-def _read_blocks(ranges: Rows, root: str, block_bytes: int) -> Rows:
+def _read_files(rows: Rows, root: str, read: Callable[[BinaryIO, dict], bytes]) -> Rows:
     tree = Folder(root)
-    for row in ranges:
+    for row in rows:
         try:
-            content = _lines_starting_in(tree, row["location"], row["block_no"] * block_bytes, block_bytes)
+            with tree.open(row["location"]) as source:
+                content = read(source, row)
         except OSError:
             content = None
         yield {**row, "content": content}
 
 
-def _lines_starting_in(tree: Folder, name: str, start: int, length: int) -> bytes:
-    with tree.open(name) as source:
-        end = min(start + length, source.seek(0, 2))
-        source.seek(max(start - 1, 0))
-        if start and not source.readline(length).endswith(b"\n"):
-            return b""
-        block = source.read(max(end - source.tell(), 0))
-        return block if block.endswith(b"\n") else block + source.readline()
+def _lines_starting_in(source: BinaryIO, start: int, length: int) -> bytes:
+    end = min(start + length, source.seek(0, 2))
+    source.seek(max(start - 1, 0))
+    if start and not source.readline(length).endswith(b"\n"):
+        return b""
+    block = source.read(max(end - source.tell(), 0))
+    return block if block.endswith(b"\n") else block + source.readline()

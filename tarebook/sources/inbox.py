@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tarebook.columns import ColumnList
 from tarebook.feed.drops import Drops
 from tarebook.functions import naming
+from tarebook.operators.joins import attach
 from tarebook.operators.picks import first_per_key
 from tarebook.operators.windows import over_groups, row_number
 from tarebook.registry.tenants import Registry, extra_columns
@@ -41,6 +42,12 @@ def pending_files(inbox: FileStore, tenants: DataFrame) -> DataFrame:
     return _by_folder(inbox.files_in(folders)).join(folders, "folder").drop("folder")
 
 
+def archived_files(inbox: FileStore, tenants: DataFrame) -> DataFrame:
+    """The CSV files directly in the archive of each tenant's folder."""
+    folders = _source_folders(tenants).withColumn("folder", F.concat("folder", F.lit(naming.ARCHIVE_FOLDER)))
+    return _by_folder(inbox.files_in(folders)).join(folders, "folder").drop("folder")
+
+
 def newest_files(files: DataFrame, per: str = "tenant") -> DataFrame:
     """Each tenant's or folder's most recently modified file; of tied ones, that with the smallest path."""
     return first_per_key(files, [per], [F.desc("modified_at"), "file_path", "file_id"])
@@ -60,21 +67,25 @@ def rank_newest_first(pending: DataFrame) -> DataFrame:
     return ranked.withColumn("newest_rank", F.col("newest_rank").cast("int")).drop("age")
 
 
-def claim(pending: DataFrame) -> DataFrame:
-    """Fix a choice of pending files, and give each tenant's copy a ``drop_id`` for this run."""
-    return materialize(pending.withColumn("drop_id", F.monotonically_increasing_id()))
+def claim(inbox: FileStore, pending: DataFrame) -> tuple[FileStore, DataFrame]:
+    """Fix a choice of pending files, give each tenant's copy a ``drop_id`` for this run, and fetch them.
+
+    The choice is made on paths and times alone. Returns the store to read the files from, and their rows.
+    """
+    numbered = pending.drop(*inbox.costly_columns).withColumn("drop_id", F.monotonically_increasing_id())
+    return inbox.fetch(materialize(numbered))
 
 
 def read_drops(inbox: FileStore, claimed: DataFrame, columns: ColumnList) -> Drops:
     """Parse claimed files into drops. A file that can't be parsed becomes a drop with a ``defect``."""
-    parsed = read_csv_files(inbox, claimed, columns.raw_names)
+    parsed = read_csv_files(inbox, claimed, columns)
     return Drops(claimed.join(parsed.files, "drop_id", "left"), parsed.rows)
 
 
-def header_findings(inbox: FileStore, registry: Registry) -> DataFrame:
+def header_findings(inbox: FileStore, registry: Registry, pending: DataFrame) -> DataFrame:
     """How the header of each pending file departs from its tenant's columns, one row per finding."""
-    pending = materialize(pending_files(inbox, registry.tenants))
-    files = pending.select(*FILE_COLUMNS).distinct().withColumn("drop_id", F.col("file_id"))
+    pending = materialize(pending.select("tenant", *FILE_COLUMNS).drop(*inbox.costly_columns))
+    files = pending.drop("tenant").distinct().withColumn("drop_id", F.col("file_id"))
     headers = read_headers(inbox, files).withColumnRenamed("drop_id", "file_id")
     wanted = registry.tenants.select("tenant", extra_columns()["source_name"].alias("extras"))
 
@@ -102,35 +113,35 @@ def _repeated(names: Column) -> Column:
     return F.array_distinct(F.filter(names, lambda name, index: F.array_position(names, name) <= index))
 
 
-def archive_states(inbox: FileStore, tenants: DataFrame) -> DataFrame:
-    """Each pending file with its ``state`` against the archive of its folder.
+def archive_states(inbox: FileStore, pending: DataFrame, archive: FileStore) -> DataFrame:
+    """Each pending file with its ``state`` against the archive of its folder, as ``archive`` holds it.
 
     ``new``: the archive has no such name. ``already_archived``: it has the same bytes, so a move was
-    left half done. ``name_reused``: it has other bytes. Only namesakes of equal size are read.
+    left half done. ``name_reused``: it has other bytes. Only namesakes are read.
     """
-    folders = _source_folders(tenants)
-    archives = folders.select(F.concat("folder", F.lit(naming.ARCHIVE_FOLDER)).alias("folder"))
-    files = materialize(csv_files(inbox.files_in(folders.select("folder").union(archives))))
-    archived = first_per_key(files, ["file_path"], ["file_id"]).select(
-        F.col("file_path").alias("archive_path"), F.struct(*FILE_COLUMNS).alias("archived")
-    )
-    paired = materialize(
-        files.withColumn("archive_path", naming.archive_path("file_path")).join(archived, "archive_path", "left")
-    )
-    compared = _compare_contents(inbox, paired.where("size_bytes = archived.size_bytes"))
-    state = (
-        F.when(F.isnull("archived"), "new").when(F.col("same_bytes"), "already_archived").otherwise("name_reused")
-    )
-    return _by_folder(paired.join(compared, "file_id", "left")).join(folders, "folder").select(
-        "tenant", "file_id", "file_path", "modified_at", "archive_path",
-        F.col("archived.file_id").alias("archived_file_id"),
-        state.alias("state"),
+    files = pending.withColumn("archive_path", naming.archive_path("file_path"))
+    files = materialize(files.drop(*inbox.costly_columns))
+    listed = archive.files_in(files.select(naming.parent_folder("archive_path").alias("folder")).distinct())
+    wanted = files.select(F.col("archive_path").alias("file_path")).distinct()
+    namesakes = listed.drop(*archive.costly_columns).join(wanted, "file_path", "left_semi")
+    namesakes = materialize(first_per_key(namesakes, ["file_path"], ["file_id"]))
+    archived = namesakes.selectExpr("file_path AS archive_path", "file_id AS archived_file_id")
+    paired = files.join(archived, "archive_path", "left")
+
+    pairs = materialize(paired.where(F.isnotnull("archived_file_id")).drop("tenant", "enabled").distinct())
+    own, other = _block_digests(inbox, pairs), _block_digests(archive, namesakes)
+    theirs = other.withColumnRenamed("file_id", "archived_file_id").join(pairs, "archived_file_id").select(*own.columns)
+    copies = own.union(theirs).groupBy(*own.columns).agg(F.count("digest").alias("copies"))
+    compared = copies.groupBy("file_id").agg((F.min("copies") == 2).alias("same_bytes"))
+    state = F.when(F.isnull("archived_file_id"), "new").when(F.col("same_bytes"), "already_archived")
+    return attach(paired, compared, ["file_id"], "left").select(
+        "tenant", "file_id", "file_path", "modified_at", "archive_path", "archived_file_id",
+        state.otherwise("name_reused").alias("state"),
     )
 
 
-def _compare_contents(inbox: FileStore, pairs: DataFrame) -> DataFrame:
-    """Whether each file has the ``same_bytes`` as its ``archived`` namesake, by block-wise digests."""
-    both = pairs.select(F.col("file_id").alias("pair"), F.inline(F.array(F.struct(*FILE_COLUMNS), "archived")))
-    digests = inbox.blocks(both, BLOCK_BYTES.of(pairs.sparkSession)).withColumn("digest", F.sha2("content", 256))
-    copies = digests.groupBy("pair", "block_no", "digest").agg(F.count("digest").alias("copies"))
-    return copies.groupBy(F.col("pair").alias("file_id")).agg((F.min("copies") == 2).alias("same_bytes"))
+def _block_digests(store: FileStore, files: DataFrame) -> DataFrame:
+    """The ``digest`` of each file's bytes, by ``range_no``. All stores cut the same ranges."""
+    store, files = store.fetch(files)
+    ranges = store.ranges(files.select(*FILE_COLUMNS), BLOCK_BYTES.of(files.sparkSession))
+    return ranges.select("file_id", "range_no", F.sha2("content", 256).alias("digest"))

@@ -7,15 +7,17 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tarebook.columns import ColumnList, FeedColumn
 from tarebook.session import BLOCK_BYTES
 from tarebook.sinks.files import copy_files
-from tarebook.sources.csv_files import read_csv_files
+from tarebook.sources.csv_files import read_csv_files, read_headers
 from tarebook.sources.file_stores import FolderStore, TableStore
 from tarebook.sources.unpacking import UnpackedStore
 from tarebook.streaming.landing import FILE_SCHEMA
 from tests.builders import NOON, assert_same_rows, files_under, rows_of
 
-RAW_NAMES = {"A": "a", "B": "b", "C": "c"}
+COLUMNS = ColumnList(tuple(FeedColumn(name, name) for name in "ABC"))
+RAW_NAMES = COLUMNS.raw_names
 
 
 def random_files():
@@ -55,7 +57,7 @@ def test_random_files_are_parsed_and_copied_exactly(spark, tmp_path, make_store,
     own.conf.set(BLOCK_BYTES.key, block_bytes)
     store = make_store(own, files, tmp_path / "in")
     listed = store.files().withColumns({"drop_id": F.col("file_path"), "path": F.col("file_path")})
-    parsed = read_csv_files(store, listed, RAW_NAMES)
+    parsed = read_csv_files(store, listed, COLUMNS)
 
     expected = {path: parse(content) for path, content in files.items()}
     assert 50 < sum(records is None for records in expected.values()) < 250
@@ -76,7 +78,7 @@ def test_a_file_that_vanishes_after_listing_stops_no_other(finely_cut, tmp_path)
     listed = store.files().withColumn("drop_id", F.col("file_path"))
     (tmp_path / "small").unlink()
     (tmp_path / "large").unlink()
-    defects = rows_of(read_csv_files(store, listed, RAW_NAMES).files, "drop_id", "defect")
+    defects = rows_of(read_csv_files(store, listed, COLUMNS).files, "drop_id", "defect")
     assert defects == [("kept", None), ("large", "unreadable"), ("small", "unreadable")]
 
 
@@ -86,3 +88,12 @@ def test_unpacking_keeps_files_apart_that_a_file_system_would_merge(spark, tmp_p
     store = UnpackedStore(TableStore(spark.createDataFrame(rows, FILE_SCHEMA)), str(tmp_path / "tree"))
     assert rows_of(store.blocks(store.files(), 100), "file_id", "file_path", "modified_at", "content") == rows
     assert [entry.name for entry in tmp_path.iterdir()] == ["tree"]
+
+
+@pytest.mark.parametrize("make_store", [table_store, folder_store])
+def test_a_header_beyond_the_first_bytes_is_still_read_whole(spark, tmp_path, make_store):
+    long = "x\n" * 3000
+    files = {"late": b"\n" * 5000 + b"A;B\n1", "long": f'A;"{long}"\n1'.encode(), "short": b"A\r\n" + b"1\n" * 5000}
+    store = make_store(spark, files, tmp_path)
+    headers = read_headers(store, store.files().withColumn("drop_id", F.col("file_path")))
+    assert rows_of(headers) == [("late", ["A", "B"]), ("long", ["A", long]), ("short", ["A"])]

@@ -1,14 +1,16 @@
 """Whole runs over an inbox: what they write, what they leave pending, and how they recover."""
 
+import re
 from datetime import datetime
 
 import pytest
 
+from tarebook.feed.verdicts import JudgedDrops
 from tarebook.plans.daily import run_daily
 from tarebook.plans.inbox_run import InboxRun
-from tarebook.queries import runs
+from tarebook.queries import inbox, loads, runs
 from tarebook.queries.outputs import open_workspace
-from tests.builders import csv_bytes, files_under, inbox_file, record, rows_of, stored, tenant
+from tests.builders import block, csv_bytes, drop, files_under, inbox_file, record, rows_of, stored, tenant
 
 EXPORT = "tapahtumat_2025-11-15_0600.csv"
 OLDER = datetime(2025, 1, 1)
@@ -85,7 +87,7 @@ def test_nothing_is_delivered_or_consumed_if_the_history_cannot_be_written(table
 
     with pytest.raises(OSError, match="history is full"):
         run_daily(Unstorable(tables.inbox, tables.registry, open_workspace(tables, tmp_path), runs.RUN_AT))
-    assert not files_under(tmp_path)
+    assert {path.split("/")[0] for path in files_under(tmp_path)} == {"rejections"}
 
 
 def test_a_manual_run_leaves_tenants_after_the_first_failure_untouched(spark, tables, tmp_path):
@@ -101,3 +103,73 @@ def test_draining_lets_the_file_loaded_last_win_and_consumes_nothing_twice(spark
     assert len(files_under(tmp_path / "deliveries" / "a-out")) == 3
     again = runs.drain_inbox(spark, tables.folder, tmp_path)
     assert rows_of(again, "file_id", "run_no", "outcome") == [(3, 1, "failed"), (4, None, "blocked")]
+
+
+@pytest.mark.parametrize(
+    ("first_load", "run_at"),
+    [(runs.drain_inbox, runs.RUN_AT), (runs.daily_run, OLDER), (loads.backfill_history, runs.RUN_AT)],
+    ids=["after a drain", "at an earlier instant", "after a later-dated backfill"],
+)
+def test_a_correction_always_overwrites(spark, make_tables, tmp_path, first_load, run_at):
+    sent = [inbox_file(f"a/{number}.csv", csv_bytes([record("e", tappaino="3")]), OLDER) for number in (1, 2)]
+    future = drop(1, "a", [record("e", tappaino="3")], modified_at=datetime(2030, 1, 1))
+    first_load(spark, make_tables(tenants=[tenant("a")], inbox=sent, drops=[future]).folder, tmp_path)
+    correction = inbox_file("a/3.csv", csv_bytes([record("e", tappaino="99")]))
+    tables = make_tables(tenants=[tenant("a")], inbox=[*sent, correction])
+    outcome = runs.daily_run(spark, tables.folder, tmp_path, run_at)
+    assert rows_of(outcome, "status", "history_tonnes") == [("success", 99)]
+
+
+def consumed(tables, output):
+    return rows_of(open_workspace(tables, output).consumed_files.read(), "file_path")
+
+
+@pytest.mark.parametrize("blocked", ["deliveries/a-out", "archive/a", "deliveries/a-out/esrs_report.json/x"])
+def test_a_manual_run_ends_at_a_tenant_that_cannot_be_served(spark, make_tables, tmp_path, blocked):
+    sent = [inbox_file(f"{name}/1.csv", csv_bytes([record("e")])) for name in "ab"]
+    tables = make_tables(tenants=[tenant("a"), tenant("b")], inbox=sent, requests=["a,b"])
+    block(tmp_path / blocked)
+    assert rows_of(runs.manual_run(spark, tables.folder, tmp_path)) == [(1, 1, "a", "Ajo epäonnistui")]
+    assert [path for path in files_under(tmp_path) if path.startswith(("deliveries", "archive"))] == [blocked]
+    assert weights(tables, tmp_path) == consumed(tables, tmp_path) == []
+
+
+def test_a_file_that_cannot_be_delivered_blocks_the_older_ones(spark, tables, tmp_path):
+    block(tmp_path / "deliveries/a-out")
+    drained = runs.drain_inbox(spark, tables.folder, tmp_path).where("tenant = 'a'")
+    assert rows_of(drained) == [("a", 1, 1, "failed", 0, 0), ("a", 2, None, "blocked", 0, 0)]
+    assert weights(tables, tmp_path) == [("a", "e", 9), ("c", "e", 1.5)]
+    assert consumed(tables, tmp_path) == [("c/only.csv",)]
+    assert list(files_under(tmp_path / "archive")) == ["c/history/only.csv"]
+
+
+def test_a_doubled_clean_row_stops_only_its_tenant_and_the_reasons_are_written(spark, tables, tmp_path, monkeypatch):
+    kept = JudgedDrops._kept_records
+    monkeypatch.setattr(JudgedDrops, "_kept_records", lambda self: kept(self).union(kept(self).where("tenant = 'a'")))
+    outcomes = runs.daily_run(spark, tables.folder, tmp_path)
+    assert rows_of(outcomes, "tenant", "status")[:3] == [("a", "failed"), ("b", "failed"), ("c", "success")]
+    assert weights(tables, tmp_path) == [("a", "e", 9), ("c", "e", 1.5)]
+    assert not (tmp_path / "deliveries/a-out").exists()
+    reasons = open_workspace(tables, tmp_path).rejections.read()
+    assert rows_of(reasons, "file_path", "reason", "offending_value", "first_row_no") == [
+        ("a/new.csv", "inconsistent", None, None),
+        ("b/foreign.csv", "foreign_group", "999", 2),
+    ]
+
+
+def scanning_the_inboxs_bytes(plans):
+    return [plan for plan in plans if re.search(r"FileScan parquet \[[^]]*file_bytes.*inbox_files", plan)]
+
+
+def test_the_inboxs_bytes_are_scanned_once_and_filtered_before_any_shuffle(spark, tables, tmp_path, written_plans):
+    own = spark.newSession()
+    own.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    own.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    runs.daily_run(own, tables.folder, tmp_path)
+    (fetch,) = scanning_the_inboxs_bytes(written_plans)
+    assert "Filter" in fetch and "Exchange" not in fetch
+
+    written_plans.clear()
+    inbox.audit_inbox_headers(own, tables.folder)
+    (heads,) = scanning_the_inboxs_bytes(written_plans)
+    assert "substring(file_bytes" in heads and "regexp_extract_all" not in heads
