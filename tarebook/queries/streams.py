@@ -4,6 +4,8 @@ Arrivals are dealt by hash, so they come out of time order. The stream is stoppe
 and started again from its saved progress.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -71,12 +73,14 @@ def stream_inbox_deliveries(
 def stream_feed_quality(spark: SparkSession, data_dir: str, arrivals: int = ARRIVALS) -> DataFrame:
     """Stream the backlog's records, and return their faults per tenant and week."""
     tables = Tables(spark, data_dir)
-    monitor = FeedQuality(spark, output_folder(spark, None), tables.backlog.files, tables.tenants)
+    drop_files, tenants = partial(tables.read, "drop_files"), partial(tables.read, "tenants")
+    monitor = FeedQuality(spark, output_folder(spark, None), drop_files, tenants)
     return _replay_records(tables, monitor, arrivals)
 
 
 def stream_daily_tonnage(spark: SparkSession, data_dir: str, arrivals: int = ARRIVALS) -> DataFrame:
     """Stream the backlog's records, and return the provisional tonnage per tenant and weighing day."""
     tables = Tables(spark, data_dir)
-    totals = _replay_records(tables, DailyTonnage(spark, output_folder(spark, None), tables.backlog.files), arrivals)
+    monitor = DailyTonnage(spark, output_folder(spark, None), partial(tables.read, "drop_files"))
+    totals = _replay_records(tables, monitor, arrivals)
     return totals.withColumns({name: F.col(name).cast("double") for name in ("tonnes", "hazardous_tonnes")})

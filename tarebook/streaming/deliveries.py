@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tarebook.feed.verdicts import judge
+from tarebook.feed.accounting import judge_for_writing
 from tarebook.functions import naming
 from tarebook.functions.sums import total_as_double
 from tarebook.registry.tenants import Registry
 from tarebook.sinks.exports import plan_exports, render
-from tarebook.sinks.files import require_written
 from tarebook.sources import inbox as inboxes
 from tarebook.sources.file_stores import TableStore
 from tarebook.storage.filesystem import qualify
@@ -21,30 +20,40 @@ class InboxDeliveries:
     """One export per accepted file, and a ``ledger`` with the verdict on every tenant's every file.
 
     An export is named after its file, so it replaces no other, and a batch that is repeated after a
-    stop rewrites the same bytes under the same name. The ledger entry follows the export.
+    stop rewrites the same bytes under the same name. The ledger entry follows the export. A file whose
+    export can't be written gets none and stops no other: it is ``held``, and tried again with every
+    later batch and at every start.
     """
 
     def __init__(self, spark: SparkSession, root: str, registry: Registry) -> None:
         self.root = qualify(spark, root)
         self.registry = registry
         self.ledger = SnapshotTable(spark, f"{self.root}/ledgers/delivered_files")
+        self.held = SnapshotTable(spark, f"{self.root}/held_files")
 
     def start(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
+        if self.held.exists():
+            self.handle(self.held.read().limit(0))
         return start(files, f"{self.root}/progress/deliveries", self.handle, every)
 
-    def handle(self, files: DataFrame, batch_id: int) -> None:
-        store = TableStore(files)
-        pending = inboxes.pending_files(store, self.registry.enabled)
-        claimed = inboxes.claim(self.ledger.unseen(pending, ["tenant", "file_id"]))
-        judged = judge(inboxes.read_drops(store, claimed, self.registry.columns), self.registry)
+    def handle(self, files: DataFrame, batch_id: int | None = None) -> None:
+        if self.held.exists():
+            files = files.unionByName(self.held.read().join(files, "file_id", "left_anti"))
+        pending = inboxes.pending_files(TableStore(files), self.registry.enabled)
+        store, claimed = inboxes.claim(TableStore(files), self.ledger.unseen(pending, ["tenant", "file_id"]))
+        judged = judge_for_writing(inboxes.read_drops(store, claimed, self.registry.columns), self.registry)
 
         file_ids = claimed.select("drop_id", "file_id")
         name = naming.export_name(F.col("modified_at"), "file_format", tag=F.col("file_id"))
-        require_written(render(judged, plan_exports(judged, name, file_ids)).write(f"{self.root}/deliveries"))
+        receipts = render(judged, plan_exports(judged, name, file_ids)).write(f"{self.root}/deliveries")
+        failed = file_ids.join(receipts.where(F.isnotnull("error")), "drop_id", "left_semi")
+        if self.held.exists() or not failed.isEmpty():
+            self.held.overwrite(store.table.join(failed, "file_id", "left_semi").select(*files.columns))
 
         tonnes = judged.clean_rows().groupBy("drop_id").agg(total_as_double("paino").alias("exported_tonnes"))
         self.ledger.append(
             judged.verdicts.join(file_ids, "drop_id")
+            .join(failed, "drop_id", "left_anti")
             .join(tonnes, "drop_id", "left")
             .selectExpr("tenant", "file_id", "verdict", "kept_rows AS exported_rows", "exported_tonnes")
             .fillna(0, ["exported_tonnes"])

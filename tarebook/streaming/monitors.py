@@ -1,6 +1,7 @@
 """Running totals over single records as they stream in, before their drops are complete or judged."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tarebook.operators.picks import first_per_key
 from tarebook.registry.ownership import is_foreign
 from tarebook.storage.filesystem import qualify
 from tarebook.storage.scratch import materialize
-from tarebook.storage.snapshots import TenantTable
+from tarebook.storage.snapshots import SnapshotTable, TenantTable
 from tarebook.streaming.landing import start
 
 # The fields of a record that the monitors look at.
@@ -23,22 +24,26 @@ RECORD_SCHEMA = (
     "tappvm string, tappaino string, tapjkoodi string"
 )
 
+# Gives a table as it is now.
+Reread = Callable[[], DataFrame]
+
 
 class Monitor(ABC):
     """A table of ``totals`` to which each batch adds its changes exactly once.
 
     The table records the last batch in the same step as the new totals, so a repeated batch is
-    skipped. A record of a drop that ``drop_files`` lacks fails its batch, which a restart with newer
-    ``drop_files`` then takes up again.
+    skipped. ``drop_files`` is called for every batch, so drops may be registered while the stream runs.
+    Records that come before their drop are ``held`` and count in the first batch that knows it.
     """
 
     keys: list[str]
     counter: str
 
-    def __init__(self, spark: SparkSession, root: str, drop_files: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, root: str, drop_files: Reread) -> None:
         self.root = qualify(spark, root)
         self.drop_files = drop_files
         self.totals = TenantTable(spark, f"{self.root}/totals", self.keys)
+        self.held = SnapshotTable(spark, f"{self.root}/held")
 
     def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
         return start(records, f"{self.root}/progress", self.handle, every)
@@ -46,24 +51,38 @@ class Monitor(ABC):
     def handle(self, records: DataFrame, batch_id: int) -> None:
         if batch_id <= self.totals.snapshot.last_batch:
             return
-        rows = materialize(self.changes(records, batch_id))
+        drops = self.drop_files()
+        rows = materialize(self.changes(self._with_held(records, drops, batch_id), drops, batch_id))
         touched = set()
         if self.totals.exists():
-            touched = self.totals.buckets_of(rows)
+            touched = self.totals.with_neighbours(self.totals.buckets_of(rows))
             rows = rows.unionByName(self.totals.read_buckets(touched))
         amounts = [column for column in rows.schema if column.name not in self.keys]
         summed = rows.groupBy(*self.keys).agg(
             *(F.sum(column.name).cast(column.dataType).alias(column.name) for column in amounts)
         )
-        self.totals.replace_buckets(touched, summed.where(F.col(self.counter) > 0), batch_id)
+        self.totals.replace_buckets(touched, materialize(summed.where(F.col(self.counter) > 0)), batch_id)
 
     @abstractmethod
-    def changes(self, records: DataFrame, batch_id: int) -> DataFrame:
-        """What a batch adds to the totals, one row per key. A key whose ``counter`` falls to 0 goes."""
-
-    def _with_drop(self, rows: DataFrame) -> DataFrame:
-        unknown = F.raise_error(F.format_string("Records arrived for the unknown drop %s", "drop_id"))
-        return rows.join(self.drop_files, "drop_id", "left").withColumn("tenant", F.coalesce("tenant", unknown))
+    def changes(self, records: DataFrame, drops: DataFrame, batch_id: int) -> DataFrame:
+        """What the records of known drops add to the totals, per key. A key whose ``counter`` falls to 0 goes."""
+
+    def _with_held(self, records: DataFrame, drops: DataFrame, batch_id: int) -> DataFrame:
+        """Add what the last finished batch held over, and hold what is still early.
+
+        The former stays in the table beside the latter, in case this batch has to be repeated.
+        """
+        before = None
+        if self.held.exists():
+            before = self.held.read().where(F.col("batch_id") == self.totals.snapshot.last_batch)
+            records = records.unionByName(before.drop("batch_id"))
+        unknown = records.select("drop_id").distinct().join(drops, "drop_id", "left_anti")
+        early = records.join(unknown, "drop_id", "left_semi").withColumn("batch_id", F.lit(batch_id))
+        if before is not None:
+            self.held.overwrite(before.unionByName(early))
+        elif not unknown.isEmpty():
+            self.held.overwrite(early)
+        return records
 
 
 class FeedQuality(Monitor):
@@ -72,10 +91,11 @@ class FeedQuality(Monitor):
     keys = ["tenant", "week_start"]
     counter = "records"
 
-    def __init__(self, spark: SparkSession, root: str, drop_files: DataFrame, tenants: DataFrame) -> None:
-        super().__init__(spark, root, drop_files.join(tenants.select("tenant", "konserni"), "tenant", "left"))
+    def __init__(self, spark: SparkSession, root: str, drop_files: Reread, tenants: Reread) -> None:
+        super().__init__(spark, root, drop_files)
+        self.tenants = tenants
 
-    def changes(self, records: DataFrame, batch_id: int) -> DataFrame:
+    def changes(self, records: DataFrame, drops: DataFrame, batch_id: int) -> DataFrame:
         counts = records.where(in_body()).groupBy("drop_id", raw_group_no().alias("group_no")).agg(
             F.count("*").alias("records"),
             F.count_if(fields.is_missing(F.col(RAW_EVENT_ID))).alias("blank_keys"),
@@ -83,7 +103,8 @@ class FeedQuality(Monitor):
             F.count_if(F.isnull(raw_date())).alias("no_date"),
         )
         week_start = F.trunc(F.col("modified_at").cast("date"), "week").alias("week_start")
-        return self._with_drop(counts).groupBy("tenant", week_start).agg(
+        owned = drops.join(self.tenants().select("tenant", "konserni"), "tenant", "left")
+        return counts.join(owned, "drop_id").groupBy("tenant", week_start).agg(
             total("records").alias("records"),
             total("blank_keys").alias("blank_keys"),
             total("records", is_foreign(F.col("group_no"))).alias("foreign_groups"),
@@ -96,19 +117,24 @@ class DailyTonnage(Monitor):
     """Provisional tonnage per tenant and weighing day, counting only each event's latest record.
 
     A record that becomes its event's latest is appended to a ``log``, and takes back what the one
-    before it had added. A batch searches the log and writes only its own records.
+    before it had added. A batch searches its own tenants' buckets of the log and writes only its own
+    records. Superseded versions are shed when a bucket is compacted.
     """
 
     keys = ["tenant", "pvm"]
     counter = "weighings"
 
-    def __init__(self, spark: SparkSession, root: str, drop_files: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, root: str, drop_files: Reread) -> None:
         super().__init__(spark, root, drop_files)
         self.log = TenantTable(spark, f"{self.root}/log", EVENT_KEY)
 
-    def changes(self, records: DataFrame, batch_id: int) -> DataFrame:
-        latest = materialize(self._with_replaced(self._latest_in(records), batch_id))
-        if batch_id > self.log.snapshot.last_batch:
+    def changes(self, records: DataFrame, drops: DataFrame, batch_id: int) -> DataFrame:
+        # A repeated batch still needs the versions that it superseded the first time.
+        is_repeated = batch_id <= self.log.snapshot.last_batch
+        if not is_repeated:
+            self.log.compact(_latest)
+        latest = self._with_replaced(materialize(self._latest_in(records, drops)), batch_id)
+        if not is_repeated:
             self.log.append(latest.select(*EVENT_KEY, "version", F.lit(batch_id).alias("batch_id")), batch_id)
 
         booked_in = F.col("version").withField("sign", F.lit(1))
@@ -125,7 +151,7 @@ class DailyTonnage(Monitor):
             )
         )
 
-    def _latest_in(self, records: DataFrame) -> DataFrame:
+    def _latest_in(self, records: DataFrame, drops: DataFrame) -> DataFrame:
         """Each event's latest ``version`` in a batch. Versions sort from older to newer."""
         readings = records.where(in_body()).select(
             "drop_id", "row_no",
@@ -135,15 +161,16 @@ class DailyTonnage(Monitor):
             F.col("tapjkoodi").contains("*").alias("hazardous"),
         )
         version = F.struct(*DROP_ORDER, "row_no", "pvm", "paino", "hazardous").alias("version")
-        return _latest(self._with_drop(readings.dropna(subset=EVENT_ID)).select(*EVENT_KEY, version))
+        return _latest(readings.dropna(subset=EVENT_ID).join(drops, "drop_id").select(*EVENT_KEY, version))
 
     def _with_replaced(self, arrived: DataFrame, batch_id: int) -> DataFrame:
         """The arrived versions that beat all of earlier batches, each with the one that it ``replaced``."""
         if not self.log.exists():
             return arrived.withColumn("replaced", F.lit(None).cast(arrived.schema["version"].dataType))
-        earlier = self.log.read().where(F.col("batch_id") < batch_id).join(arrived, EVENT_KEY, "left_semi")
+        logged = self.log.read_buckets(self.log.buckets_of(arrived))
+        earlier = logged.where(F.col("batch_id") < batch_id).join(arrived, EVENT_KEY, "left_semi")
         counted = _latest(earlier).select(*EVENT_KEY, F.col("version").alias("replaced"))
-        return arrived.join(counted, EVENT_KEY, "left").where("replaced IS NULL OR version > replaced")
+        return materialize(arrived.join(counted, EVENT_KEY, "left").where("replaced IS NULL OR version > replaced"))
 
 
 def _latest(versions: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from tarebook.streaming import ingest
 from tarebook.streaming.deliveries import InboxDeliveries
 from tarebook.streaming.landing import DropLanding, Landing
 from tarebook.streaming.monitors import RECORD_SCHEMA, DailyTonnage, FeedQuality
-from tests.builders import csv_bytes, drop, inbox_file, record, rows_of, stored, tenant
+from tests.builders import block, csv_bytes, drop, inbox_file, record, rows_of, stored, tenant
 
 
 def stop(*_):
@@ -36,7 +36,7 @@ def test_ingest_repeats_an_unfinished_batch_and_ignores_a_late_older_drop(spark,
         ingest.start_ingest(landing, tables.registry, workspace, keep_figures=True).awaitTermination()
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="on purpose"):
-        patched.setattr(ingest, "refresh_figures", stop)
+        patched.setattr(workspace, "refresh_figures", stop)
         arrive_and_run("drop_id < 3")
     arrive_and_run("drop_id = 3")
 
@@ -52,7 +52,7 @@ def test_ingest_repeats_an_unfinished_batch_and_ignores_a_late_older_drop(spark,
 
 def test_a_correction_empties_its_old_day_once_even_if_the_batch_is_repeated(spark, make_tables, tmp_path, monkeypatch):
     backlog = make_tables(drops=[drop(1, "a", [record("e"), record("e", tappvm="3.1.2025", tappaino="4")])]).backlog
-    monitor = DailyTonnage(spark, str(tmp_path), backlog.files)
+    monitor = DailyTonnage(spark, str(tmp_path), lambda: backlog.files)
     monitor.handle(backlog.rows.where("row_no < 3"), 0)
     assert rows_of(monitor.totals.read()) == [("a", date(2025, 1, 2), 1, 1.5, 0)]
 
@@ -68,7 +68,7 @@ def test_a_correction_empties_its_old_day_once_even_if_the_batch_is_repeated(spa
 def test_quality_counts_skip_a_repeated_batch(spark, make_tables, tmp_path):
     tables = make_tables(tenants=[tenant("a")], drops=[drop(1, "a", [record(None), record("e", parconcern="9")])])
     for _ in range(2):
-        monitor = FeedQuality(spark, str(tmp_path), tables.backlog.files, tables.tenants)
+        monitor = FeedQuality(spark, str(tmp_path), lambda: tables.backlog.files, lambda: tables.tenants)
         monitor.handle(tables.backlog.rows, 0)
     assert rows_of(monitor.totals.read()) == [("a", date(2025, 5, 26), 2, 1, 1, 0, 0)]
 
@@ -76,7 +76,7 @@ def test_quality_counts_skip_a_repeated_batch(spark, make_tables, tmp_path):
 def test_a_stream_with_an_interval_keeps_taking_arrivals(spark, make_tables, tmp_path):
     backlog = make_tables(drops=[drop(1, "a", [record("e"), record("f")])]).backlog
     landing = Landing(spark, str(tmp_path / "landing"), RECORD_SCHEMA)
-    monitor = DailyTonnage(spark, str(tmp_path / "monitor"), backlog.files)
+    monitor = DailyTonnage(spark, str(tmp_path / "monitor"), lambda: backlog.files)
     landing.put(backlog.rows.where("row_no < 3"))
     running = monitor.start(landing.stream(), every="1 second")
     try:
@@ -91,13 +91,38 @@ def test_a_stream_with_an_interval_keeps_taking_arrivals(spark, make_tables, tmp
         running.stop()
 
 
-def test_records_of_an_unknown_drop_fail_their_batch_instead_of_vanishing(spark, make_tables, tmp_path):
-    backlog = make_tables(drops=[drop(1, "a", [record("e")]), drop(2, "a", [record("f")])]).backlog
-    with pytest.raises(Exception, match="unknown drop 2"):
-        DailyTonnage(spark, str(tmp_path), backlog.files.where("drop_id = 1")).handle(backlog.rows, 0)
-    restarted = DailyTonnage(spark, str(tmp_path), backlog.files)
-    restarted.handle(backlog.rows, 0)
-    assert rows_of(restarted.totals.read(), "weighings") == [(2,)]
+@pytest.mark.parametrize("kind", [DailyTonnage, FeedQuality])
+def test_early_records_count_once_their_drop_is_registered(spark, make_tables, tmp_path, monkeypatch, kind):
+    tables = make_tables(drops=[drop(number, "a", [record(f"e{number}")]) for number in (1, 2, 3)])
+    backlog, registered = tables.backlog, [1]
+    settings = [lambda: tables.tenants] * (kind is FeedQuality)
+    monitor = kind(spark, str(tmp_path), lambda: backlog.files.where(backlog.files.drop_id.isin(registered)), *settings)
+    monitor.handle(backlog.rows.where("drop_id < 3"), 0)
+    assert rows_of(monitor.totals.read(), kind.counter) == [(1,)]
+
+    registered += [2, 3]
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="on purpose"):
+        patched.setattr(monitor.totals, "replace_buckets", stop)
+        monitor.handle(backlog.rows.where("drop_id = 3"), 1)
+    monitor.handle(backlog.rows.where("drop_id = 3"), 1)
+    monitor.handle(backlog.rows.limit(0), 2)
+    assert rows_of(monitor.totals.read(), kind.counter) == [(3,)]
+
+
+def test_an_unwritable_destination_holds_its_file_and_blocks_no_other(spark, make_tables, tmp_path):
+    inbox = [inbox_file(f"{name}/1.csv", csv_bytes([record("e")])) for name in "ab"]
+    tables = make_tables(tenants=[tenant("a"), tenant("b")], inbox=inbox)
+    deliveries, obstacle = InboxDeliveries(spark, str(tmp_path), tables.registry), block(tmp_path / "deliveries/a-out")
+    deliveries.handle(tables.inbox.table, 0)
+    (delivered,) = tmp_path.glob("deliveries/b-out/*")
+    written_at = delivered.stat().st_mtime_ns
+    assert rows_of(deliveries.ledger.read(), "tenant") == [("b",)]
+
+    obstacle.unlink()
+    deliveries.handle(tables.inbox.table.limit(0), 1)
+    assert rows_of(deliveries.ledger.read(), "tenant", "exported_rows") == [("a", 1), ("b", 1)]
+    assert len(list(tmp_path.glob("deliveries/a-out/*"))) == 1 and delivered.stat().st_mtime_ns == written_at
+    assert deliveries.held.read().isEmpty()
 
 
 def test_a_file_in_the_ledger_is_not_delivered_again(spark, make_tables, tmp_path):
