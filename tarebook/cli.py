@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tarebook.history.sql_store import SqlHistory
 from tarebook.plans.daily import run_daily
 from tarebook.plans.drain import drain
-from tarebook.plans.inbox_run import FAILED, InboxRun
+from tarebook.plans.inbox_run import FAILED, InboxRun, Intake
+from tarebook.plans.inbox_state import InboxState
 from tarebook.plans.manual import NO_SUCH_TENANT, RESPONSES, run_for_names
+from tarebook.plans.retirement import retire_deleted, retirement_totals
 from tarebook.plans.workspace import Workspace
 from tarebook.session import open_session
 from tarebook.sinks.files import require_written
 from tarebook.sinks.history_pieces import PIECE_ROWS, deliver_history
 from tarebook.sinks.report_documents import publish_reports
 from tarebook.sources.file_stores import FolderStore
-from tarebook.sources.inbox import header_findings
 from tarebook.sources.settings import SettingsError, read_registry
 from tarebook.storage.database import Database
 from tarebook.storage.snapshots import SnapshotTable
@@ -30,6 +31,8 @@ _OUTCOMES = {
     "manual": ("response", {RESPONSES[FAILED], NO_SUCH_TENANT}),
     "drain": ("outcome", {FAILED}),
     "headers": ("severity", {"error"}),
+    "state": ("state", set()),
+    "explain": ("reason", set()),
 }
 
 
@@ -70,6 +73,9 @@ def _parser() -> argparse.ArgumentParser:
     manual.add_argument("names", nargs="+", help="tenant names")
     commands.add_parser("drain", parents=[load], help="load all pending files, newest first")
     commands.add_parser("headers", parents=[inbox], help="compare pending headers with the configured columns")
+    commands.add_parser("state", parents=[inbox], help="list which files are consumed, archived or pending")
+    commands.add_parser("explain", parents=[inbox], help="say why pending files can't be loaded")
+    commands.add_parser("retire", parents=[folders], help="move deleted tenants' rows out of the history")
     commands.add_parser("reports", parents=[folders], help="rewrite every enabled tenant's waste report")
     history = commands.add_parser("export-history", parents=[folders], help="deliver whole histories as CSV pieces")
     history.add_argument("--piece-rows", type=int, default=PIECE_ROWS)
@@ -82,13 +88,23 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     workspace = Workspace(spark, options.output, registry.columns, opening)
     if options.command == "reports":
         return require_written(publish_reports(workspace.history.read(), registry.recipients, workspace.deliveries))
+    if options.command == "retire":
+        if options.lenient:
+            raise SettingsError("retire can't be lenient: a tenant with a skipped document would pass for deleted")
+        retire_deleted(registry.tenants, workspace)
+        return retirement_totals(registry.tenants, workspace)
     if options.command == "export-history":
         return deliver_history(workspace.history.read(), registry, workspace.deliveries, options.piece_rows)
 
     inbox = FolderStore(spark, options.inbox)
     inbox.require_root()
+    state = InboxState(spark, inbox, workspace.root)
     if options.command == "headers":
-        return header_findings(inbox, registry)
+        return state.header_findings(registry)
+    if options.command == "state":
+        return state.overview(registry)
+    if options.command == "explain":
+        return Intake.of(inbox, state.pending(registry.enabled), registry).reasons()
     sql_history = SqlHistory(Database(spark, options.jdbc_url), registry.columns) if options.jdbc_url else None
     run = InboxRun(inbox, registry, workspace, options.at or datetime.now(UTC), sql_history)
     if options.command == "manual":

@@ -1,17 +1,20 @@
 """Creating the history store, and loading the backlog into it."""
 
-from contextlib import nullcontext
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tarebook.columns import EVENT_KEY, FeedColumn
+from tarebook.feed.accounting import judge_for_writing
 from tarebook.feed.verdicts import judge
 from tarebook.functions.waste import REPORT_INPUTS
 from tarebook.history import versions
-from tarebook.history.sql_store import SqlHistory
+from tarebook.history.sql_store import SqlHistory, describe_columns
 from tarebook.history.store import HistoryStore, reconcile_store
 from tarebook.operators.concurrency import side_by_side
 from tarebook.plans.backfill import backfill, replay_quarantine
+from tarebook.plans.renaming import Renaming
+from tarebook.plans.retirement import retire_deleted, retirement_totals
 from tarebook.queries.outputs import open_workspace, output_folder
 from tarebook.registry.tenants import Registry
 from tarebook.sources.settings import read_documents
@@ -28,6 +31,11 @@ VEHICLE_AND_DISTANCE = (
 )
 
 
+def _open_database(tables: Tables, url: str | None) -> AbstractContextManager[Database]:
+    url = url or tables.spark.conf.get(JDBC_URL_SETTING, None)
+    return nullcontext(Database(tables.spark, url)) if url else embedded_database(tables.spark)
+
+
 def create_history_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Move the stored rows into a typed store that refuses over-long texts, and reconcile it per tenant."""
     tables = Tables(spark, data_dir)
@@ -49,9 +57,10 @@ def fetch_tenant_history(
 def upsert_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge each tenant's newest accepted drop, and return the history with what happened to each row."""
     tables = Tables(spark, data_dir)
-    batch = judge(tables.backlog, tables.registry).newest_accepted().newest_storable_rows()
+    newest = judge_for_writing(tables.backlog, tables.registry).newest_accepted()
     store = open_workspace(tables, output).history
-    return store.read_with_actions(store.merge(batch)).select("tenant", "id", *tables.columns.stored_names, "action")
+    merge_no = store.merge(newest.newest_storable_rows(), newest.accepted)
+    return store.read_with_actions(merge_no).select("tenant", "id", *tables.columns.stored_names, "action")
 
 
 def backfill_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -81,7 +90,7 @@ def evolve_history_schema(
     narrow, columns = open_workspace(tables, output).history, tables.columns.widened(added)
     judged, _ = side_by_side(
         spark,
-        lambda: judge(tables.backlog, Registry(tables.tenants, columns)),
+        lambda: judge_for_writing(tables.backlog, Registry(tables.tenants, columns)),
         lambda: narrow.create(enforce_columns=False),
     )
     wide = HistoryStore(spark, narrow.table.path, columns)
@@ -97,17 +106,48 @@ def merge_through_staging(spark: SparkSession, data_dir: str, url: str | None =
     uses an embedded one.
     """
     tables = Tables(spark, data_dir)
-    url = url or spark.conf.get(JDBC_URL_SETTING, None)
-    with nullcontext(Database(spark, url)) if url else embedded_database(spark) as database:
+    with _open_database(tables, url) as database:
         store = SqlHistory(database, tables.columns)
         newest, _ = side_by_side(
             spark,
-            lambda: judge(tables.backlog, tables.registry).newest_accepted(),
+            lambda: judge_for_writing(tables.backlog, tables.registry).newest_accepted(),
             lambda: store.start_with(tables.history),
         )
         return store.merge_and_count(newest.storable_rows(), newest.accepted)
 
 
+def migrate_history_to_sql(
+    spark: SparkSession, data_dir: str, output: str | None = None, url: str | None = None, tenant: str = LARGEST_TENANT
+) -> DataFrame:
+    """Move the history into an SQL table that enforces the column list, and describe it and one tenant's rows.
+
+    Rows that don't fit go to ``refused_by_database`` in the output folder. The database is chosen as in
+    :func:`merge_through_staging`, which can then merge into this table.
+    """
+    tables = Tables(spark, data_dir)
+    with _open_database(tables, url) as database:
+        store = SqlHistory(database, tables.columns)
+        refused = store.migrate(tables.history)
+        SnapshotTable(spark, f"{output_folder(spark, output)}/refused_by_database").overwrite(refused)
+        return describe_columns(store, tenant)
+
+
+def rename_tenant_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Move renamed tenants' rows, settings and figures to their new names, and return the history."""
+    tables = Tables(spark, data_dir)
+    renaming = Renaming(open_workspace(tables, output))
+    renaming.apply(tables.read("tenant_renames"), tables.tenants)
+    return renaming.history().select("tenant", "id", *tables.columns.stored_names, "former_tenant")
+
+
+def retire_deleted_tenants(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Move the rows of tenants that the registry no longer has to a store of their own, and count both stores."""
+    tables = Tables(spark, data_dir)
+    workspace = open_workspace(tables, output)
+    retire_deleted(tables.tenants, workspace)
+    return retirement_totals(tables.tenants, workspace)
+
+
 def preview_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored value that a backfill would fill, erase or alter."""
     tables = Tables(spark, data_dir)
@@ -118,7 +158,7 @@ def preview_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_versions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write every version of each weighing with its period of validity, and return its report columns."""
     tables = Tables(spark, data_dir)
-    incoming = judge(tables.backlog, tables.registry).storable_rows()
+    incoming = judge_for_writing(tables.backlog, tables.registry).storable_rows()
     periods = versions.version_periods(tables.history, incoming, tables.columns)
     written = SnapshotTable(spark, f"{output_folder(spark, output)}/event_versions").overwrite(periods)
     return written.select(*EVENT_KEY, "version_no", "drop_id", "valid_from", "valid_to", "is_current", *REPORT_INPUTS)

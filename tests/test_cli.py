@@ -62,7 +62,7 @@ def test_a_daily_run_delivers_archives_and_moves_on_to_the_next_file(spark, run,
     status, printed = run("manual", "ÖLJY")
     assert (status, json.loads(printed)["Ajo epäonnistui"]) == (1, 1)
     assert run("export-history", inbox=None)[0] == 0
-    piece = tmp_path / "output/deliveries/öljy-out/historia_000001.csv"
+    (piece,) = tmp_path.glob("output/deliveries/öljy-out/historia_*_000001.csv")
     assert piece.read_text() == "TapahtumaId;Pvm;Paino\ne;2025-01-02;2.5\n"
 
 
@@ -72,3 +72,27 @@ def test_unusable_settings_and_a_mistyped_inbox_stop_before_any_write(run, tmp_p
     assert run("reports", inbox=None) == (2, "tarebook: customer_config/cut-off.json is corrupt\n")
     assert not (tmp_path / "output").exists()
     assert run("reports", "--lenient", inbox=None)[0] == 0
+
+
+def test_any_number_of_extra_names_is_read_and_checked(run, tmp_path):
+    extras = {f"Extra {number}": {"name": f"E{number}", "dtype": "float"} for number in range(10_001)}
+    (tmp_path / "settings/customer_config/wide.json").write_text(document("wide", extra_columns=extras))
+    (tmp_path / "inbox/wide").mkdir()
+    (tmp_path / "inbox/wide/1.csv").write_bytes(csv_bytes([SENT | {"extra 7": "x"}], ["Extra 7", *TEXTS, *NUMBERS]))
+    status, printed = run("daily")
+    assert (status, json.loads(printed)["success"], json.loads(printed)["failed"]) == (1, 1, 1)
+    assert json.loads(run("explain")[1]).keys() == {"result", "bad_number", "malformed"}
+
+
+def test_the_checks_know_what_a_run_consumed_and_archived(spark, run, tmp_path):
+    def result(command, *columns):
+        return rows_of(spark.read.parquet(json.loads(run(command)[1])["result"]), *columns)
+
+    sent = tmp_path / "inbox/öljy/jäte 1.CSV"
+    sent.write_bytes(DROP.replace(b"Route no.", b"Unknown"))
+    run("daily")
+    assert result("headers", "file_path") == [("öljy/empty.csv",)]
+    os.utime(sent, (0, 2e9))
+    assert ("jäte 1.CSV", "already_archived") in result("state", "file_name", "archive_state")
+    sent.write_bytes(DROP)
+    assert ("jäte 1.CSV", "name_reused") in result("state", "file_name", "archive_state")
