@@ -163,7 +163,7 @@ def _warc_rows(files: Rows) -> Rows:
                 names = (fields.get(f"warc-{name}") for name in ("record-id", "target-uri", "date"))
                 row = _capture(*names, head, payload) | {"path": path, "record_type": fields.get("warc-type")}
                 if row["record_type"] == "revisit":
-                    digest = formats.hex_digest(fields.get("warc-payload-digest"))
-                    yield row | {"refers_to": fields.get("warc-refers-to"), "payload_digest": digest, "payload_bytes": None}
+                    row["payload_digest"] = formats.hex_digest(fields.get("warc-payload-digest"))
+                    yield row | {"refers_to": fields.get("warc-refers-to"), "payload_bytes": None}
                 else:
                     yield row | {"payload": payload}

@@ -75,8 +75,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity. A third of the ids is held out from learning, so that accuracy can be measured."""
     docs = read_table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
-    model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic"))
-    return toxicity.with_toxicity(docs, model).select(
+    labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic")
+    return toxicity.with_toxicity(docs, toxicity.fit_toxicity(docs, labels)).select(
         "doc_id",
         held_out.alias("held_out"),
         "score",

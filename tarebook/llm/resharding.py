@@ -25,6 +25,7 @@ BLOCK_BYTES = 32 << 20
 MIN_BLOCKS = 16
 
 _BLOCK = ["version", "shard", "block"]
+_STRETCHES = "shard int, stretches array<struct<target: int, start: long, end: long>>"
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,7 @@ class ShardSet:
         groups = materialize(keyed.groupBy("shard", "group").agg(F.sum("size").alias("size")))
         largest = groups.groupBy("shard").agg(F.sum("size").alias("size")).agg(F.max("size")).first()[0] or 0
         n_blocks = max(MIN_BLOCKS, largest // block_bytes + 1)
-        heavy = materialize(groups.where(F.col("size") > block_bytes).select("shard", "group", F.lit(True).alias("heavy")))
+        heavy = materialize(groups.where(F.col("size") > block_bytes).selectExpr("shard", "group", "true AS heavy"))
         spread_by = F.when(F.col("heavy"), F.xxhash64(F.to_json("row"))).otherwise(F.xxhash64("group"))
         placed = (
             keyed.join(heavy, ["shard", "group"], "left")
@@ -124,7 +125,7 @@ class ShardSet:
             own = sorted(own, key=lambda transfer: transfer.target != transfer.source)
             bounds = arrays.bounds_of([transfer.n_bytes for transfer in own]).tolist()
             stretches.append((source, list(zip([transfer.target for transfer in own], bounds, bounds[1:]))))
-        by_shard = self.spark.createDataFrame(stretches, "shard int, stretches array<struct<target: int, start: long, end: long>>")
+        by_shard = self.spark.createDataFrame(stretches, _STRETCHES)
 
         def overlap(stretch: Column) -> Column:
             end = F.least(stretch["end"], F.col("first_byte") + F.col("n_bytes"))

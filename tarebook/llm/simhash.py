@@ -19,7 +19,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarebook.llm import arrays
 from tarebook.llm.texts import utf8, with_measures
 from tarebook.operators.components import connected_components
 from tarebook.operators.joins import attach

@@ -115,7 +115,8 @@ def _sample(docs: DataFrame, labels: DataFrame, sample_docs: int, sample_bytes:
         .where(F.col("so_far") <= sample_bytes)
         .join(candidates.groupBy("toxic").agg(F.count("*").alias("class_size")), "toxic")
     )
-    found = texts.join(F.broadcast(chosen.select("doc_id")), "doc_id").groupBy("doc_id").agg(F.max("text").alias("text"))
+    wanted = texts.join(F.broadcast(chosen.select("doc_id")), "doc_id")
+    found = wanted.groupBy("doc_id").agg(F.max("text").alias("text"))
     return sorted(found.join(chosen, "doc_id").collect(), key=lambda row: row.doc_id)
 
 

@@ -35,7 +35,7 @@ def prose(seed: int, words: int) -> str:
 
 def documents(spark, texts, ids=None):
     rows = zip(range(len(texts)) if ids is None else ids, texts)
-    return spark.createDataFrame([(number, text, "xx", None, text and len(text) or 0) for number, text in rows], DOCUMENTS)
+    return spark.createDataFrame([(number, text, "xx", None, len(text or "")) for number, text in rows], DOCUMENTS)
 
 
 def with_clashes(rows, *names):

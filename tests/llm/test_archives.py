@@ -56,12 +56,15 @@ def test_both_versions_survive_the_round_trip(spark, source, tmp_path):
     assert records.select("record_id").distinct().count() == 311
     found = by_id(records, "url")
     trap = found["http://a.test/with%20space"]
-    assert (trap.record_type, trap.date, trap.http_head, trap.payload) == ("response", "1996-11-04T14:21:03Z", HEAD.decode(), TRAP)
+    assert (trap.record_type, trap.date) == ("response", "1996-11-04T14:21:03Z")
+    assert (trap.http_head, trap.payload) == (HEAD.decode(), TRAP)
     late = found["http://a.test/late"]
     assert (late.record_type, late.payload, late.original) == ("revisit", None, ("http://b.test/early", COMMON))
     assert late.payload_digest == hashlib.sha1(COMMON).hexdigest()
-    assert (found["http://a.test/small"].record_type, found["http://a.test/small"].date) == ("response", "2005-01-01T01:01:00Z")
-    assert [found[url].record_type for url in (None, "dns:a.test", "ftp://a.test/file")] == ["warcinfo", "response", "resource"]
+    small = found["http://a.test/small"]
+    assert (small.record_type, small.date) == ("response", "2005-01-01T01:01:00Z")
+    others = [found[url].record_type for url in (None, "dns:a.test", "ftp://a.test/file")]
+    assert others == ["warcinfo", "response", "resource"]
     assert found["http://b.test/empty"].payload == b""
     assert found["http://b.test/long"].payload == prose(1, 200).encode() * 5000
 

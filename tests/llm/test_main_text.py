@@ -13,20 +13,22 @@ from tarebook.llm.main_text import TokenWeights, best_region, extract, fit_weigh
 from tests.llm.corpora import by_id, prose, with_clashes
 
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Topic {n}</a>' for n in range(8)) + "</ul>"
+ADVERT = '<div class="ad">Buy now</div>'
 LAYOUTS = {
     "semantic": "<header><h1>Site</h1><nav>{menu}</nav></header><main><article>{article}</article>"
     "<section><article><p>{noise}</p></article></section></main><aside>{noise}</aside><footer>{noise}</footer>",
     "named": '<form><div class="page has-sidebar"><div id="cookieNotice">{noise}</div><div class="main-menu">{menu}'
     '</div><div>{article}</div><div class="comments"><p>{noise}<p>{noise}</div></div></form>',
-    "bare": "<div><div>{menu}</div></div><div><div>{article}</div></div><div><div>{menu}</div><div>Fine print</div></div>",
+    "bare": "<div><div>{menu}</div></div><div><div>{article}</div></div>"
+    "<div><div>{menu}</div><div>Fine print</div></div>",
 }
 
 
 def made_page(layout, seed):
     title, first, second, noise = (prose(4 * seed + part, words) for part, words in enumerate([5, 60, 40, 90]))
-    article = f'<h1>{title}</h1>\n<p>{first} <a href="#">A <b>li</b>nk</a><div class="ad">Buy now</div><p>{second}<p>The end.'
-    page = "<title>Title</title><script>x = '<p>';</script>" + LAYOUTS[layout].format(menu=MENU, article=article, noise=noise)
-    return page, f"{title} {first} A link {second} The end."
+    article = f'<h1>{title}</h1>\n<p>{first} <a href="#">A <b>li</b>nk</a>{ADVERT}<p>{second}<p>The end.'
+    body = LAYOUTS[layout].format(menu=MENU, article=article, noise=noise)
+    return f"<title>Title</title><script>x = '<p>';</script>{body}", f"{title} {first} A link {second} The end."
 
 
 @settings(database=None)
@@ -46,8 +48,8 @@ def test_sample_pages_give_exactly_their_article(spark, sample_dir):
 
 @pytest.mark.parametrize("columns", [["html"], ["html", "main_text"]], ids=["self-labelled", "labelled"])
 def test_held_out_pages_of_every_layout(spark, columns):
-    labelled = spark.createDataFrame([made_page(layout, seed) for layout in LAYOUTS for seed in range(10)], ["html", "main_text"])
-    weights = fit_weights(labelled.select(columns))
+    labelled = [made_page(layout, seed) for layout in LAYOUTS for seed in range(10)]
+    weights = fit_weights(spark.createDataFrame(labelled, ["html", "main_text"]).select(columns))
     assert all((weights.score(kind) < 0) == kind[1] for kind in weights.counts)
     for page, article in (made_page(layout, seed) for layout in LAYOUTS for seed in range(50, 55)):
         assert extract(page, weights) == article

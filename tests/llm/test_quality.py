@@ -48,7 +48,8 @@ def test_distances_of_hand_worked_histograms():
 def test_each_kind_of_junk_is_rejected_by_its_histogram(spark, references):
     text = prose(99, 300)
     keywords = " ".join(word for word in text.split() if len(word) > 4)
-    found = by_id(quality.judge_quality(documents(spark, [text, text.upper(), text.replace(" ", "## "), keywords]), references))
+    docs = documents(spark, [text, text.upper(), text.replace(" ", "## "), keywords])
+    found = by_id(quality.judge_quality(docs, references))
     assert [(found[n].base_failed, found[n].kept) for n in range(4)] == [(False, True)] + [(False, False)] * 3
     assert found[1].class_distance > 0.5 > found[1].word_distance
     assert found[3].word_distance > 0.4 > found[3].class_distance
@@ -63,7 +64,7 @@ def test_languages_without_a_reference(spark, references):
     foreign = re.sub(r"(?i)\b(the|of|and|to|in)\b", r"\1x", prose(7, 300))
     rows = [(0, foreign, "yy"), (1, foreign.upper(), "yy"), (2, foreign, None), (3, prose(7, 300), None)]
     docs = spark.createDataFrame([(*row, None, None) for row in rows], DOCUMENTS)
-    assert [row.kept for row in quality.judge_quality(docs, references).sort("doc_id").collect()] == [True, False, False, True]
+    assert sorted(by_id(quality.judge_quality(docs, references).where("kept"))) == [0, 3]
 
 
 def test_a_third_of_junk_copies_doesnt_spoil_the_reference(spark):

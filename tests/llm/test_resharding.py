@@ -13,12 +13,13 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
 
 
 def create(docs, folder, **options):
-    return ShardSet.create(docs, str(folder), F.crc32(F.col("text").cast("binary")) % 3, F.length("text"), F.col("text"), **options)
+    shard = F.crc32(F.col("text").cast("binary")) % 3
+    return ShardSet.create(docs, str(folder), shard, F.length("text"), F.col("text"), **options)
 
 
 def checked_rows(shards, docs):
     rows, slots = shards.read().collect(), defaultdict(list)
-    assert Counter((row.doc_id, row.text) for row in rows) == Counter(map(tuple, docs.select("doc_id", "text").collect()))
+    assert Counter((row.doc_id, row.text) for row in rows) == Counter(docs.select("doc_id", "text").collect())
     for row in rows:
         slots[row.shard].append(row.slot)
     assert all(sorted(own) == list(range(len(own))) for own in slots.values())
@@ -26,7 +27,9 @@ def checked_rows(shards, docs):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.integers(0, 30), max_size=7), st.lists(st.integers(0, 50), min_size=1, max_size=7), st.integers(1, 3))
+@given(
+    st.lists(st.integers(0, 30), max_size=7), st.lists(st.integers(0, 50), min_size=1, max_size=7), st.integers(1, 3)
+)
 def test_only_the_surplus_moves_and_only_a_sites_surplus_leaves_it(sizes, capacities, n_sites):
     assume(sum(capacities) >= sum(sizes))
     transfers = plan_transfers(dict(enumerate(sizes)), capacities, {shard: shard % n_sites for shard in range(7)})

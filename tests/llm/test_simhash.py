@@ -50,7 +50,8 @@ def test_chains_and_dense_clusters_lose_no_link(spark, distance, cell_size):
     prints += [flipped(2**64 - 1, chance.randint(2, 7)) for _ in range(700)] + [0] * 500
     chance.shuffle(prints)
     rows = list(enumerate(np.array(prints, np.uint64).view(np.int64).tolist()))
-    found = simhash.group_fingerprints(spark.createDataFrame(rows, "doc_id long, fingerprint long"), distance, cell_size)
+    given = spark.createDataFrame(rows, "doc_id long, fingerprint long")
+    found = simhash.group_fingerprints(given, distance, cell_size)
     assert [row.component_id for row in found.sort("doc_id").collect()] == by_all_pairs(prints, distance)
 
 
