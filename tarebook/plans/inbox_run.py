@@ -120,6 +120,8 @@ class InboxRun:
 
     def record_rejections(self, intake: Intake) -> None:
         """Add the reasons for this run's rejected files to the workspace's ``rejections``, once per file and run."""
+        if intake.judged.verdicts.where(~is_accepted()).isEmpty():
+            return
         table = self.workspace.rejections
         reasons = intake.reasons().withColumn("run_at", naming.instant(self.run_at))
         table.append(table.unseen(reasons, [*self.state.identity, "run_at"]))

@@ -73,7 +73,7 @@ def test_a_swap_survives_stops_and_a_second_run(spark, make_tables, tmp_path, mo
         history = loads.rename_tenant_history(spark, tables.folder, tmp_path)
         assert rows_of(history, "tenant", "id", "former_tenant") == [("a", 5, "b"), ("b", 1, "a")]
     renaming = Renaming(open_workspace(tables, tmp_path))
-    assert rows_of(renaming.refused, "rename_id", "refusal") == [(1, "both_registered")]
+    assert rows_of(renaming.refused, "rename_id", "refusal") == [(1, "both_registered"), (6, "blank_name")]
     assert rows_of(renaming.superseded.read(), "former_tenant", "id") == [("gone", 9)]
 
 
