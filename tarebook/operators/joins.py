@@ -34,3 +34,10 @@ def may_be_among(keys: DataFrame, name: str) -> Column:
     bitmap = b"".join(filled.get(page + 1, bytes(_PAGE_BYTES)) for page in range(pages))
     byte = F.conv(F.hex(F.substring(F.lit(bitmap), F.shiftright(bit, 3) + 1, 1)), 16, 10).cast("int")
     return F.getbit(byte, bit % 8) == 1
+
+
+def without_keys(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """The wide rows whose value, null included, isn't among the stored ``keys``. Only suspects take the join."""
+    suspect = may_be_among(keys.select(F.col(name).cast(rows.schema[name].dataType)), name)
+    suspects, unwanted = rows.where(suspect), keys.select(F.col(name).alias("unwanted"))
+    return rows.where(~suspect).union(suspects.join(unwanted, suspects[name].eqNullSafe(unwanted[0]), "left_anti"))

@@ -9,13 +9,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tarebook.feed.drops import Drops
 from tarebook.functions.sums import rounded_ratio
 from tarebook.operators.components import connected_components
 from tarebook.operators.concurrency import side_by_side
-from tarebook.operators.joins import may_be_among
+from tarebook.operators.joins import attach, may_be_among, without_keys
 from tarebook.operators.picks import name_some, top_per_key
 from tarebook.operators.quantiles import cumulative_counts, median
 from tarebook.operators.windows import Following, Previous, RunningSum, over_groups, row_number
+from tarebook.session import configure
 from tests.builders import assert_same_rows, rows_of
 
 
@@ -83,7 +85,22 @@ def test_a_key_filter_passes_all_its_keys_and_few_others(spark):
     keys = spark.range(0, 100_000, 50)
     passed = spark.range(100_000).where(may_be_among(keys, "id"))
     assert keys.exceptAll(passed).isEmpty() and passed.count() < 4000
+    assert without_keys(spark.range(100_000).selectExpr("int(id) AS id"), keys, "id").count() == 98_000
 
 
 def test_a_long_list_of_faults_ends_with_their_total(spark):
     assert name_some(spark.range(30), "id", lambda row: str(row.id), 2) == "0\n1\n... 30 in all"
+
+
+def test_a_common_key_is_split_where_its_join_cannot_broadcast(spark):
+    own = configure(spark.newSession())
+    own.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    own.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100k")
+    own.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
+    own.conf.set("spark.sql.shuffle.partitions", 40)
+    rows = own.range(0, 300_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id % 1000) AS drop_id", "id AS row_no")
+    files = own.range(1000).selectExpr("id AS drop_id", "string(id) AS tenant", "id AS modified_at")
+    for joined in (Drops(files, rows).body_with_origin(), attach(rows, rows.groupBy("drop_id").count(), ["drop_id"])):
+        summed = joined.groupBy("drop_id").sum("row_no")
+        summed.collect()
+        assert "skew=true" in summed._jdf.queryExecution().executedPlan().toString()
