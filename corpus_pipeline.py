@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, with the operators of :mod:`tarebook.llm`.
 
 Every stage takes all that the one before it kept. All but the last return the columns of the documents.
-A null text counts as empty, rows that repeat a ``doc_id`` share the fate of that id in the stages that
-drop by id, further columns pass through whatever their names, and an empty table stays empty.
+A null text counts as empty, texts of any length are handled whole, and ties go to the smaller ``doc_id``.
+Repeated rows become one among the near duplicates; the other stages treat them alike. Further columns
+pass through whatever their names, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
