@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 # These can only be chosen before a session starts. The jobs build many plans, often the same ones.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
