@@ -67,6 +67,12 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts[opens], reach[np.roll(opens, -1)]
 
 
+def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether each of ``size`` positions lies in any of the spans."""
+    edges = np.column_stack(merge_spans(starts, ends)).ravel()
+    return np.repeat(np.arange(len(edges) + 1) % 2 == 1, np.diff(edges, prepend=0, append=size))
+
+
 def span_lists(rows: int, owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """A list of ``(start, end)`` for each row, from spans that are sorted by their owning row."""
     spans = pa.StructArray.from_arrays([starts.astype(np.int64), ends.astype(np.int64)], ["start", "end"])

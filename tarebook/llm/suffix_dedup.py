@@ -21,6 +21,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -35,6 +37,7 @@ MATCH_BYTES = 50
 
 _RESULT = f"n_bytes long, spans {SPANS}, kept binary"
 _PLACES = ("starts", "windows", "twins")
+_MIN_ZIPPED_BYTES = 512
 _SHARED, _CROWDED = 1, 2
 # In place of the position of a twin whose fate a segment shares: the segment is known to be a repeat.
 _REPEATED = -1
@@ -81,7 +84,7 @@ def remove_repeats(
     blocks = rows.groupBy("block")
     anchors = _per_group(blocks, steps.list_anchors, _parcel_type("keys", "counts"))
     verdicts = _per_group(anchors.groupBy("target"), steps.take_census, _parcel_type("verdicts"))
-    suffixes = _per_block(blocks, verdicts, steps.send_suffixes, _parcel_type(*_PLACES, "ages", "text"))
+    suffixes = _per_block(blocks, verdicts, steps.send_suffixes, _parcel_type(*_PLACES, "ages", "text", "zipped"))
     matches = _per_group(suffixes.groupBy("target"), steps.match_suffixes, _parcel_type(*_PLACES))
     cut = _per_block(blocks, matches, steps.cut_matches, StructType(result_type))
     return cut.select("carried.*", "n_bytes", "spans", "kept")
@@ -141,6 +144,22 @@ def _unpack(parcels: pa.Table, **dtypes: type) -> list[np.ndarray]:
     return [senders, *(values for values, _ in opened)]
 
 
+def _zip_texts(parcels: pa.Table) -> pa.Table:
+    """Move each long ``text`` to ``zipped``. The shuffle's own codec gains little on scattered snippets."""
+    is_long = pc.greater_equal(pc.binary_length(parcels["text"]), _MIN_ZIPPED_BYTES)
+    long, compress = parcels.filter(is_long), zstandard.ZstdCompressor(level=1).compress
+    zipped = pa.array(map(compress, long["text"].to_pylist()), pa.binary())
+    long = long.drop_columns("text").append_column("zipped", zipped)
+    return pa.concat_tables([parcels.filter(pc.invert(is_long)), long], promote_options="default")
+
+
+def _unzip_texts(parcels: pa.Table) -> pa.Table:
+    long, decompress = parcels.filter(parcels["zipped"].is_valid()), zstandard.ZstdDecompressor().decompress
+    texts = pa.array(map(decompress, long["zipped"].to_pylist()), parcels["text"].type)
+    long = long.drop_columns("text").append_column("text", texts)
+    return pa.concat_tables([parcels.filter(parcels["zipped"].is_null()), long], promote_options="default")
+
+
 class _Block:
     """A block's texts end to end, oldest first. Positions are the same whenever the block is read."""
 
@@ -225,7 +244,7 @@ class _Steps:
             windows=copies.windows.astype(np.uint8),
             twins=np.concatenate([usual_twins, common_twins, single_twins]).astype(np.int32),
         )
-        return pa.concat_tables([to_shards, to_itself], promote_options="default")
+        return pa.concat_tables([_zip_texts(to_shards), to_itself], promote_options="default")
 
     def match_suffixes(self, parcels: pa.Table) -> pa.Table:
         """Run a shard's family. A target beyond the shards only holds a block's copies, and hands them back."""
@@ -233,7 +252,7 @@ class _Steps:
         if shard >= self.suffix_shards:
             return parcels.select(["sender", *_PLACES]).add_column(0, "target", parcels["sender"])
         blocks, starts, windows, ages, text = _unpack(
-            parcels, starts=np.int32, windows=np.uint8, ages=np.int64, text=np.uint8
+            _unzip_texts(parcels), starts=np.int32, windows=np.uint8, ages=np.int64, text=np.uint8
         )
         windows = windows.astype(np.int64)
         bounds = arrays.bounds_of(windows + self.match_bytes - 1)
@@ -263,8 +282,7 @@ class _Steps:
         block = _Block(rows)
         _, starts, windows, twins = _unpack(parcels, starts=np.int32, windows=np.uint8, twins=np.int32)
         known = twins == _REPEATED
-        repeated = np.zeros(len(block.data), np.bool_)
-        repeated[arrays.ranges(starts[known], windows[known])] = True
+        repeated = arrays.covered(len(block.data), starts[known], starts[known] + windows[known])
         copies, originals = (arrays.ranges(firsts[~known], windows[~known]) for firsts in (starts, twins))
         # Twice, because the twin of a segment may itself consist of windows that have twins.
         for _ in range(2):
@@ -276,8 +294,7 @@ class _Steps:
         firsts, stops = arrays.merge_spans(firsts + owners, stops + owners + self.match_bytes - 1)
         shifted_bounds = block.bounds + np.arange(len(block.bounds))
         owners = arrays.run_at(shifted_bounds, firsts)
-        stays = np.ones(len(block.data), np.bool_)
-        stays[arrays.ranges(firsts - owners, stops - firsts)] = False
+        stays = ~arrays.covered(len(block.data), firsts - owners, stops - owners)
         n_bytes, origins = np.diff(block.bounds), shifted_bounds[owners]
         n_removed = np.bincount(owners, stops - firsts, len(n_bytes)).astype(np.int64)
         return pa.table(
