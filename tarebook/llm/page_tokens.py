@@ -37,6 +37,7 @@ _FURNITURE_WORDS = frozenset(
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _OVERLONG_REFERENCE = re.compile(r"&#(\d{9,})")
 
 
@@ -129,6 +130,11 @@ class _Reader(HTMLParser):
             element.words += words
             self.events.append((element, data, words))
 
+    def close(self) -> None:
+        """Browsers drop a tag or comment that the end of the page cuts off, where the base class makes it text."""
+        if not _MARKUP_START.match(self.rawdata):
+            super().close()
+
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers read ``<![...>`` as a comment, where the base class may raise."""
         return self.parse_bogus_comment(i, report)

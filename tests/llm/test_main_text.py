@@ -74,6 +74,8 @@ def test_odd_repeated_and_very_long_pages(spark):
         ("plain\n\ttext", "plain text"),
         ("<P>a&amp;b &#x41;&eacute;&nbsp;1 < 2<BR>next</b></div>", "a&b Aé 1 < 2 next"),
         ("<p>kept<span hidden>no</span><![odd]> <i style='display: none'>no</i>&#" + "0" * 5000 + "65;", "kept A"),
+        ("<p>cut off " + "<a " * 30_000, "cut off"),
+        ("<p>cut off <!-- in a remark", "cut off"),
         ("<p>first tie</p>" + "<div></div>" * 9 + "<p>second tie</p>", "first tie"),
         ("<div>" * 20_000 + f"<p>{long}", long),
     ] * 2
