@@ -43,8 +43,14 @@ class Segments:
     def texts(self, data: np.ndarray, window_bytes: int) -> pa.Array:
         """The bytes that each segment's windows cover."""
         lengths, widest = self.windows + window_bytes - 1, MAX_SEGMENT_WINDOWS + window_bytes
-        padded = np.lib.stride_tricks.sliding_window_view(np.pad(data, (0, widest)), widest)[self.starts]
-        return to_binary(padded[np.arange(widest) < lengths[:, None]], bounds_of(lengths))
+        from_each_byte = np.lib.stride_tricks.sliding_window_view(np.pad(data, (0, widest)), widest)
+        bounds = bounds_of(lengths)
+        texts = np.empty(bounds[-1], np.uint8)
+        for first in range(0, len(lengths), _STRIP_WINDOWS):
+            strip = slice(first, min(first + _STRIP_WINDOWS, len(lengths)))
+            inside = np.arange(widest) < lengths[strip, None]
+            texts[bounds[strip.start] : bounds[strip.stop]] = from_each_byte[self.starts[strip]][inside]
+        return to_binary(texts, bounds)
 
     def single_windows(self, data: np.ndarray, window_bytes: int) -> "Segments":
         """Every window as a segment of its own, routed by a hash of all its bytes."""
