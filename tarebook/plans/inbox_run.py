@@ -109,9 +109,10 @@ class InboxRun:
 
         Finding that out first lets a run leave such a tenant, and any that must wait for it, untouched.
         """
-        paths = self._plan_exports(intake).join(intake.files.select("drop_id", "file_path"), "drop_id")
-        reports = (F.concat(naming.parent_folder(path), F.lit(naming.REPORT_NAME)) for path in ("path", "common_path"))
-        targets = [(self.workspace.deliveries, path) for path in (F.col("path"), *reports)]
+        paths = attach(intake.verdicts.where(is_accepted()), self.registry.recipients, ["tenant"])
+        reports = (F.concat(folder, F.lit(naming.REPORT_NAME)) for folder in ("destination", "container"))
+        export = F.concat("destination", self._export_name())
+        targets = [(self.workspace.deliveries, path) for path in (export, *reports)]
         targets.append((self.workspace.archive, naming.archive_path("file_path")))
         places = F.array(*(F.struct(F.lit(root).alias("root"), path.alias("path")) for root, path in targets))
         obstacles = find_obstacles(paths.select("drop_id", F.inline(F.array_distinct(places))))
@@ -152,7 +153,8 @@ class InboxRun:
 
     def prepare_exports(self, intake: Intake) -> Exports:
         """Each accepted file's export, named by the run and any later turn. Nothing is delivered yet."""
-        return render(intake.judged, self._plan_exports(intake))
+        plans = plan_exports(intake.judged, self._export_name(), intake.files.select("drop_id", "turn"))
+        return render(intake.judged, plans)
 
     def report(self, intake: Intake) -> DataFrame:
         """Overwrite the report of each tenant with an accepted file, and return the receipts."""
@@ -170,10 +172,9 @@ class InboxRun:
         self.workspace.consumed_files.append(entries)
         return archived
 
-    def _plan_exports(self, intake: Intake) -> DataFrame:
+    def _export_name(self) -> Column:
         later_turn = F.when(F.col("turn") > 1, F.col("turn"))
-        name = naming.export_name(naming.instant(self.run_at), "file_format", tag=later_turn)
-        return plan_exports(intake.judged, name, intake.files.select("drop_id", "turn"))
+        return naming.export_name(naming.instant(self.run_at), "file_format", tag=later_turn)
 
 
 def with_receipts(screened: DataFrame, published: DataFrame) -> DataFrame:

@@ -116,9 +116,11 @@ def deliver_drops(judged: JudgedDrops, root: str) -> DataFrame:
         F.max_by(F.struct(*plans.columns), F.struct(*DROP_ORDER)).alias("newest"),
         (F.count("*") - 1).alias("overwritten"),
     )
-    delivered = require_written(render(judged, winners.select("newest.*", "overwritten")).write(root))
-    newest = first_per_key(delivered.where("path != common_path"), ["common_path"], newest_drop_first())
-    require_written(duplicate_files(newest.selectExpr("common_path AS path", "path AS original"), root))
+    exports, is_shared = render(judged, winners.select("newest.*", "overwritten")), F.expr("path != common_path")
+    delivered = require_written(exports.write(root))
+    if not exports.plans.where(is_shared).isEmpty():
+        newest = first_per_key(exports.plans.where(is_shared), ["common_path"], newest_drop_first())
+        require_written(duplicate_files(newest.selectExpr("common_path AS path", "path AS original"), root))
     line_end_after_array = (F.col("file_format") == "json").cast("int")
     return delivered.select(
         "tenant", "export_name", "drop_id", "overwritten",

@@ -80,7 +80,8 @@ class TableStore(FileStore):
     def fetch(self, files: DataFrame) -> tuple["TableStore", DataFrame]:
         """One scan copies the chosen files aside. The others are dropped in it and never shuffled."""
         fetched = materialize(self._sized().where(may_be_among(files, "file_id")))
-        return TableStore(fetched), files.drop("size_bytes").join(fetched.select("file_id", "size_bytes"), "file_id")
+        sized = files.drop("size_bytes").join(fetched.select("file_id", "size_bytes"), "file_id")
+        return TableStore(fetched), materialize(sized)
 
     def heads(self, files: DataFrame, head_bytes: int) -> DataFrame:
         head = F.substring("file_bytes", 1, head_bytes).alias("content")

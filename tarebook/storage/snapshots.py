@@ -24,6 +24,9 @@ from tarebook.storage.scratch import materialize
 
 BUCKET = "tenant_bucket"
 
+# A tenant table is written by one task for every so many rows.
+_TASK_ROWS = 250_000
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed a table while this one was working from its earlier state."""
@@ -225,13 +228,14 @@ class TenantTable(SnapshotTable):
         gone = set(leaving)
         sizes = {name: earlier.sizes[name] for name in earlier.folders if name not in gone}
         staying = (earlier.rows - (self._read(earlier, leaving).count() if gone else 0)) if sizes else 0
-        total, buckets, appends = staying + rows.count(), earlier.buckets, earlier.appends + 1 if sizes else 0
+        arriving = rows.count()
+        total, buckets, appends = staying + arriving, earlier.buckets, earlier.appends + 1 if sizes else 0
         while total > buckets * BUCKET_ROWS.of(self.spark):
             buckets *= 2
 
         folder, order = f"{_fresh_folder()}-{buckets}", [BUCKET, *self.keys]
-        in_ranges = rows.withColumn(BUCKET, _bucket(buckets)).repartitionByRange(*order).sortWithinPartitions(*order)
-        in_ranges.write.partitionBy(BUCKET).parquet(f"{self.path}/{folder}")
+        in_ranges = rows.withColumn(BUCKET, _bucket(buckets)).repartitionByRange(arriving // _TASK_ROWS + 1, *order)
+        in_ranges.sortWithinPartitions(*order).write.partitionBy(BUCKET).parquet(f"{self.path}/{folder}")
         written = Counter()
         for name, details in self._folder.entries(folder, recursive=True):
             if name.endswith(".parquet"):
