@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tarebook.llm import arrays
 from tarebook.llm.fm_index import Bits, FMIndex, WaveletTree
 from tarebook.llm.texts import SPANS, Shared, Words, slabs, utf8, with_measures
+from tarebook.operators.joins import without_keys
 from tarebook.operators.schema import require_columns
 from tarebook.operators.tasks import Batches, Rows, map_batches, map_rows
 from tarebook.storage.scratch import materialize
@@ -94,8 +95,7 @@ def find_contamination(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents, unchanged, whose ``doc_id`` no contaminated row has."""
     found = find_contamination(index_corpus(docs), benchmark)
-    contaminated = materialize(found.where("contaminated").select("doc_id"))
-    return docs.join(contaminated, docs["doc_id"].eqNullSafe(contaminated["doc_id"]), "left_anti")
+    return without_keys(docs, materialize(found.where("contaminated").select("doc_id")), "doc_id")
 
 
 def cut_spans(docs: DataFrame) -> DataFrame:

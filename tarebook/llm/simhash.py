@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from tarebook.llm.texts import utf8, with_measures
 from tarebook.operators.components import connected_components
-from tarebook.operators.joins import attach
+from tarebook.operators.joins import attach, without_keys
+from tarebook.operators.picks import first_per_key
 from tarebook.operators.schema import require_columns
 from tarebook.operators.tasks import Batches
 from tarebook.storage.scratch import materialize
@@ -76,10 +77,20 @@ def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, cell
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """Keep, unchanged, only the document with the smallest id of each group. Rows with one id share its fate."""
-    groups = near_duplicate_groups(docs)
-    losers = materialize(groups.where("NOT doc_id <=> component_id").select("doc_id"))
-    return docs.join(losers, docs["doc_id"].eqNullSafe(losers["doc_id"]), "left_anti")
+    """Keep, unchanged, only the document with the smallest id of each group.
+
+    If several rows have such an id, one stays for each fingerprint among them.
+    """
+    ids = near_duplicate_groups(docs).groupBy("doc_id").agg(
+        F.count("*").alias("rows"), F.bool_or(F.expr("doc_id <=> component_id")).alias("wins")
+    )
+    unusual = materialize(ids.where("rows > 1 OR NOT wins"))
+    kept = without_keys(docs, unusual, "doc_id")
+    if unusual.where("wins").isEmpty():
+        return kept
+    packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    repeated = with_fingerprints(attach(packed, unusual.where("wins"), ["doc_id"], "left_semi"))
+    return kept.union(first_per_key(repeated, ["doc_id", "fingerprint"], ["text"]).select("row.*"))
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:

@@ -65,7 +65,7 @@ def test_odd_repeated_and_very_long_rows(spark):
     expected = list(zip(range(len(texts)), prints, groups))
     assert sorted((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found) == sorted(expected * 2)
     kept = simhash.drop_near_duplicates(docs)
-    assert (set(by_id(kept)), kept.columns) == (set(groups), docs.columns)
+    assert (sorted(row.doc_id for row in kept.collect()), kept.columns) == (sorted(set(groups)), docs.columns)
     assert groups[:3] == [0, 0, 0] and groups[-3] == 4 and groups[-1] == groups[-2]
 
 
