@@ -23,14 +23,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tarebook.llm import arrays
 from tarebook.llm.anchors import Segments, cut_segments
 from tarebook.llm.suffix_levels import SuffixFamily
-from tarebook.llm.texts import SPANS, quoted, with_measures
+from tarebook.llm.texts import SPANS, quoted
 from tarebook.operators.schema import require_columns
 
 MATCH_BYTES = 50
@@ -41,6 +42,9 @@ _MIN_ZIPPED_BYTES = 512
 _SHARED, _CROWDED = 1, 2
 # In place of the position of a twin whose fate a segment shares: the segment is known to be a repeat.
 _REPEATED = -1
+# The bytes of one UTF-8 character, as they read in a charset with one character per byte.
+_BYTEWISE = "ISO-8859-1"
+_CHARACTER = r"[\x00-\x7F]|[\xC2-\xDF][\x80-\xBF]|[\xE0-\xEF][\x80-\xBF]{2}|[\xF0-\xF4][\x80-\xBF]{3}"
 
 
 @dataclass(frozen=True)
@@ -79,14 +83,16 @@ def remove_repeats(
         text.alias("text"),
         F.struct("doc_id", *carry).alias("carried"),
     )
-    result_type = rows.select("carried").schema.fields + StructType.fromDDL(_RESULT).fields
+    result_type = StructType([*rows.select("carried").schema, *StructType.fromDDL(_RESULT)])
+    # Carried timestamps arrive in the session's time zone, and Spark wants them back in UTC.
+    as_expected = to_arrow_schema(result_type)
     # All three uses of the blocks read one and the same shuffle.
     blocks = rows.groupBy("block")
     anchors = _per_group(blocks, steps.list_anchors, _parcel_type("keys", "counts"))
     verdicts = _per_group(anchors.groupBy("target"), steps.take_census, _parcel_type("verdicts"))
     suffixes = _per_block(blocks, verdicts, steps.send_suffixes, _parcel_type(*_PLACES, "ages", "text", "zipped"))
     matches = _per_group(suffixes.groupBy("target"), steps.match_suffixes, _parcel_type(*_PLACES))
-    cut = _per_block(blocks, matches, steps.cut_matches, StructType(result_type))
+    cut = _per_block(blocks, matches, lambda *both: steps.cut_matches(*both).cast(as_expected), result_type)
     return cut.select("carried.*", "n_bytes", "spans", "kept")
 
 
@@ -98,13 +104,14 @@ def drop_repeated_passages(docs: DataFrame, match_bytes: int = MATCH_BYTES) -> D
     """
     others = [name for name in docs.columns if name not in ("doc_id", "text")]
     packed = docs.select("doc_id", "text", F.struct("doc_id", *map(quoted, others)).alias("row"))
-    cut = remove_repeats(packed, match_bytes, ["row"])
-    mended = with_measures(cut, _whole_characters, "text string", F.col("kept")).where("n_bytes = 0 OR kept != ''")
-    return mended.select("row.*", "text").select(*map(quoted, docs.columns))
+    cut = remove_repeats(packed, match_bytes, ["row"]).where("n_bytes = 0 OR length(kept) > 0")
+    return cut.select("row.*", _whole_characters(F.col("kept")).alias("text")).select(*map(quoted, docs.columns))
 
 
-def _whole_characters(texts: list[bytes]) -> dict[str, list[str]]:
-    return {"text": [text.decode(errors="ignore") for text in texts]}
+def _whole_characters(data: Column) -> Column:
+    text = data.cast("string")
+    mended = F.encode(F.regexp_replace(F.decode(data, _BYTEWISE), rf"(?s)((?:{_CHARACTER})++)|.", "$1"), _BYTEWISE)
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.make_valid_utf8(mended.cast("string")))
 
 
 def _per_group(groups: GroupedData, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:

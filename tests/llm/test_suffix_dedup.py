@@ -89,8 +89,9 @@ def test_cut_documents_keep_their_columns_and_whole_characters(spark):
     shared, long = prose(6, 20), prose(7, 60_000)
     texts = [shared + "é", shared + "è!", shared, None, long, "<" + long + ">"]
     docs = with_clashes(documents(spark, texts, [0, 1, 2, 3, 4, None]), "kept", "block", "row", "age")
+    docs = docs.selectExpr("*", "TIMESTAMP '2020-01-02 03:04' AS at", "map('a', array(1.5)) AS nested")
     cut = drop_repeated_passages(docs)
-    assert cut.columns == docs.columns
+    assert cut.columns == docs.columns and cut.select("at", "nested").first() == docs.select("at", "nested").first()
     assert {row.doc_id: row.text for row in cut.collect()} == {0: texts[0], 1: "!", 3: "", 4: long, None: "<>"}
 
 
