@@ -56,6 +56,8 @@ def with_measures(
             found = measure(*(values[slab].to_pylist() for values in inputs))
             columns = [pa.array(found[field.name], field.type) for field in fields]
             parts.append(pa.StructArray.from_arrays(columns, fields=fields))
+        # Workers outlive their tasks, and Arrow would keep this memory from the next operator.
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(parts)
 
     measured = F.arrow_udf(measure_texts, result_type)(text, *others)
