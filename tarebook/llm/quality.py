@@ -1,9 +1,9 @@
 """Quality rules that compare a document's histograms with those of ordinary text in its language.
 
 Two histograms are taken: of character classes, and of a language's most common words, in bands of
-rank, against all others. Their Jensen-Shannon distances (base 2, so 0 to 1) to the nearest reference expose
-shouting, symbol noise, number tables and keyword lists. Short texts stray further by chance alone,
-so the limits widen by the expected sampling noise, and below a minimum length a rule abstains.
+rank, against all others. Their Jensen-Shannon distances (base 2, so 0 to 1) to the nearest reference
+expose shouting, symbol noise, number tables and keyword lists. Short texts stray further by chance
+alone, so the limits widen by the expected sampling noise, and below a minimum length a rule abstains.
 """
 
 import json
