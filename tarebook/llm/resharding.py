@@ -24,6 +24,8 @@ BLOCK_BYTES = 32 << 20
 # With at least so many blocks in a shard, those that must be split are a small part of it.
 MIN_BLOCKS = 16
 
+# A group up to this size is no burden to any task, however small the blocks are.
+_LIGHT_GROUP_BYTES = 1 << 20
 _BLOCK = ["version", "shard", "block"]
 _STRETCHES = "shard int, stretches array<struct<target: int, start: long, end: long>>"
 
@@ -55,7 +57,8 @@ class ShardSet:
         groups = materialize(keyed.groupBy("shard", "group").agg(F.sum("size").alias("size")))
         largest = groups.groupBy("shard").agg(F.sum("size").alias("size")).agg(F.max("size")).first()[0] or 0
         n_blocks = max(MIN_BLOCKS, largest // block_bytes + 1)
-        heavy = materialize(groups.where(F.col("size") > block_bytes).selectExpr("shard", "group", "true AS heavy"))
+        block_share = min(block_bytes, max(largest // n_blocks, _LIGHT_GROUP_BYTES))
+        heavy = materialize(groups.where(F.col("size") > block_share).selectExpr("shard", "group", "true AS heavy"))
         spread_by = F.when(F.col("heavy"), F.xxhash64(F.to_json("row"))).otherwise(F.xxhash64("group"))
         placed = (
             keyed.join(heavy, ["shard", "group"], "left")
