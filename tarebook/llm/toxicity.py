@@ -7,17 +7,17 @@ contexts instead of occurrences keeps copies of one text from passing for eviden
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarebook.llm import arrays
 from tarebook.llm.crf import ChainCRF, fit_crf
 from tarebook.llm.texts import SPANS, Words, utf8, with_measures
-from tarebook.operators.picks import top_per_key
 from tarebook.operators.schema import require_columns
 from tarebook.storage.scratch import materialize
 
@@ -32,6 +32,15 @@ _PREFIXES, _SUFFIXES = (3, 4, 5, 6, 7, 8), (3, 5)
 _MARKER_EVIDENCE, _MARKER_LIFT = 9, 6
 
 
+class _Example(NamedTuple):
+    """A sampled document, and how many of its class it stands for."""
+
+    text: bytes
+    toxic: bool
+    spans: list
+    weight: float
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The features that the field knows, the field, and the logistic weights that turn marginals into a score."""
@@ -69,7 +78,7 @@ def fit_toxicity(
     require_columns(docs, ["doc_id", "text"], "Fitting a toxicity model")
     require_columns(labels, ["doc_id", "toxic"], "Fitting a toxicity model")
     sample = _sample(docs, labels, sample_docs, sample_bytes)
-    texts, toxic = [bytes(row.text) for row in sample], np.array([row.toxic for row in sample], np.bool_)
+    texts, toxic = [row.text for row in sample], np.array([row.toxic for row in sample], np.bool_)
     words = Words.split(texts, _SEPARATORS)
     names = _feature_names(words.vocabulary).dictionary_encode()
     all_features = _by_word(names.indices)
@@ -88,7 +97,7 @@ def fit_toxicity(
     for first in range(0, len(texts), 100):
         some = Words.split(texts[first : first + 100], _SEPARATORS)
         summaries.append(_summarise(_marginals(features, field, some), some.bounds))
-    class_weights = np.array([row.class_size for row in sample]) / np.bincount(toxic, minlength=2)[toxic.astype(int)]
+    class_weights = np.array([row.weight for row in sample])
     return ToxicityModel(features, field, _fit_logistic(np.vstack(summaries), toxic, class_weights))
 
 
@@ -102,22 +111,24 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_measures(docs, model.score, f"score double, expected_toxic_words double, spans {SPANS}", utf8("text"))
 
 
-def _sample(docs: DataFrame, labels: DataFrame, sample_docs: int, sample_bytes: int) -> list:
+def _sample(docs: DataFrame, labels: DataFrame, sample_docs: int, sample_bytes: int) -> list[_Example]:
     """The choice is made on ids and lengths alone, so only the chosen texts are ever moved."""
     spans = F.flatten(F.collect_set("spans")) if "spans" in labels.columns else F.array().cast(SPANS)
     known = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"), spans.alias("spans"))
     texts = docs.select("doc_id", utf8("text").alias("text"))
     sizes = texts.groupBy("doc_id").agg(F.max(F.length("text")).alias("size")).where(F.col("size") <= sample_bytes)
     candidates = materialize(sizes.join(known.where("toxic IS NOT NULL"), "doc_id"))
-    chosen = materialize(
-        top_per_key(candidates, ["toxic"], [F.xxhash64("doc_id"), "doc_id"], sample_docs, "place")
-        .withColumn("so_far", F.sum("size").over(Window.partitionBy("toxic").orderBy("place")))
-        .where(F.col("so_far") <= sample_bytes)
-        .join(candidates.groupBy("toxic").agg(F.count("*").alias("class_size")), "toxic")
-    )
-    wanted = texts.join(F.broadcast(chosen.select("doc_id")), "doc_id")
-    found = wanted.groupBy("doc_id").agg(F.max("text").alias("text"))
-    return sorted(found.join(chosen, "doc_id").collect(), key=lambda row: row.doc_id)
+    chosen = {}
+    for toxic, class_size in candidates.groupBy("toxic").count().collect():
+        # Thinning by the lot first keeps the top rows of many tasks from piling up in one.
+        lot = F.pmod(F.xxhash64("doc_id"), F.lit(class_size))
+        thinned = candidates.where((F.col("toxic") == toxic) & (lot < sample_docs))
+        drawn = thinned.orderBy(lot, "doc_id").take(sample_docs)
+        drawn = drawn[: np.searchsorted(np.cumsum([row.size for row in drawn]), sample_bytes, "right")]
+        chosen |= {row.doc_id: (toxic, row.spans, class_size / len(drawn)) for row in drawn}
+    ids = docs.sparkSession.createDataFrame([(doc_id,) for doc_id in chosen], texts.select("doc_id").schema)
+    found = texts.join(F.broadcast(ids), "doc_id").groupBy("doc_id").agg(F.max("text")).collect()
+    return [_Example(bytes(text), *chosen[doc_id]) for doc_id, text in sorted(found)]
 
 
 def _feature_names(vocabulary: pa.Array) -> pa.Array:
@@ -143,8 +154,9 @@ def _marginals(features: pa.Array, field: ChainCRF, words: Words) -> np.ndarray:
 
 def _associations(words: Words, features: np.ndarray, flagged: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How strongly each feature tells flagged tokens from the others, and how much more common it is in them."""
-    firsts = np.arange(max(len(words.ids) - 2, 0))
-    centres = 1 + arrays.first_places(words.number_windows(firsts, 3, flagged[firsts + 1]))
+    ids, spread = words.ids.astype(np.uint64), np.uint64(len(words.vocabulary) | 1)
+    with_neighbours = ((ids[:-2] * spread + ids[1:-1]) * spread + ids[2:]) * 2 + flagged[1:-1]
+    centres = 1 + np.unique(with_neighbours, return_index=True)[1]
     share = (flagged[centres].sum() + 1) / (len(centres) + 2)
 
     def contexts(tokens: np.ndarray) -> np.ndarray:
