@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tarebook.llm import arrays
 from tarebook.llm.texts import Words, slabs, utf8, with_measures
-from tarebook.operators.joins import attach
+from tarebook.operators.joins import attach, may_be_among
 from tarebook.operators.picks import top_per_key
 from tarebook.operators.schema import require_columns
 from tarebook.operators.tasks import Batches
@@ -67,12 +67,13 @@ def fit_references(
 ) -> DataFrame:
     """One stored row per ``lang``, learnt from all its documents that pass the base rules.
 
-    ``class_shares`` are medians over those documents, so junk among them doesn't shift them.
+    Equal texts count once, or a page that was crawled a million times would become its language's norm.
+    ``class_shares`` are medians over the texts, so junk among them doesn't shift them.
     ``words`` are the most common ones with their shares. A null ``lang`` is a language of its own, and
     one with fewer than ``min_words`` words gets no reference.
     """
     require_columns(docs, ["text", "lang"], "Fitting language references")
-    rows = docs.select(utf8("text").alias("text"), _language(docs).alias("lang"))
+    rows = _distinct(docs.select("text", _language(docs).alias("lang"))).withColumn("text", utf8("text"))
     tallies = rows.mapInArrow(_tally, "lang string, word string, class int, share int, count long")
     counts = materialize(tallies.groupBy("lang", "word", "class", "share").agg(F.sum("count").alias("count")))
     classes = (
@@ -142,6 +143,14 @@ def _language(docs: DataFrame) -> Column:
     return F.coalesce(docs["lang"].cast("string"), F.lit(""))
 
 
+def _distinct(rows: DataFrame) -> DataFrame:
+    """As ``rows.distinct()``, but only the rows whose hash may occur twice are shuffled."""
+    hashed = rows.withColumn("digest", F.xxhash64(*rows.columns))
+    repeated = materialize(hashed.groupBy("digest").count().where("count > 1").select("digest"))
+    suspect = may_be_among(repeated, "digest")
+    return hashed.where(~suspect).union(hashed.where(suspect).distinct()).drop("digest")
+
+
 def _in_order(order: str, value: str) -> Column:
     return F.sort_array(F.collect_list(F.struct(order, value)))[value]
 

@@ -1,6 +1,8 @@
 """Quality counts against plain Python, and verdicts against labels that the rules never see."""
 
+import random
 import re
+import string
 from collections import Counter
 
 import numpy as np
@@ -72,6 +74,13 @@ def test_a_third_of_junk_copies_doesnt_spoil_the_reference(spark):
     assert sorted(by_id(quality.drop_low_quality(documents(spark, texts)))) == list(range(40))
 
 
+def test_copies_that_hold_most_of_the_words_dont_become_the_norm(spark):
+    clean = [prose(seed, 300) for seed in range(40)]
+    keywords = " ".join("deal" + letter for letter in random.Random(1).choices(string.ascii_lowercase, k=3000))
+    kept = quality.drop_low_quality(documents(spark, clean + [keywords] * 20))
+    assert sorted(by_id(kept)) == [*range(len(clean))]
+
+
 def test_odd_repeated_and_very_long_rows(spark, references):
     texts = [*ODD_TEXTS, "a b\n\n \na b\na b \n \na b", prose(1, 400_000), prose(2, 80), prose(2, 80)]
     docs = with_clashes(documents(spark, texts, [None] * len(texts)), "kept", "own_reference", "reference_lang", "row")
