@@ -4,6 +4,7 @@ import io
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import closing
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -109,20 +110,54 @@ class Folder:
         self._files.delete_file(draft)
 
 
-class PrivateFolder:
-    """A subfolder that this process makes under a name that nothing else knows, and so may remove again.
+class HadoopFolder:
+    """A folder for job code, not for tasks. It needs no credentials or endpoints beyond Spark's own."""
 
-    It goes through Hadoop, so it needs no credentials or endpoints beyond Spark's own.
-    """
+    def __init__(self, spark: SparkSession, uri: str) -> None:
+        self.uri = uri
+        self._new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._files = self._path().getFileSystem(_hadoop_settings(spark))
+
+    def _path(self, name: str = "") -> JavaObject:
+        return self._new_path(f"{self.uri}/{name}")
+
+    def exists(self, name: str = "") -> bool:
+        return self._files.exists(self._path(name))
+
+    def names(self, name: str) -> list[str]:
+        """All that lies directly in a subfolder; nothing if it doesn't exist."""
+        listed = self._files.listStatus(self._path(name)) if self.exists(name) else []
+        return sorted(f"{name}/{status.getPath().getName()}" for status in listed)
+
+    def size(self, name: str) -> int:
+        """The bytes of all files below a subfolder."""
+        return self._files.getContentSummary(self._path(name)).getLength()
+
+    def read(self, name: str) -> bytes:
+        with closing(self._files.open(self._path(name))) as source:
+            return bytes(source.readAllBytes())
+
+    def create(self, name: str, content: bytes) -> None:
+        """Write a new file so that it appears whole or not at all. One that exists is left as it is."""
+        draft = self._path(posixpath.join(posixpath.dirname(name), f".{uuid.uuid4().hex}.draft"))
+        try:
+            with closing(self._files.create(draft)) as sink:
+                sink.write(content)
+            if self.exists(name) or not self._files.rename(draft, self._path(name)):
+                raise (FileExistsError if self.exists(name) else OSError)(f"{self.uri}/{name} could not be created")
+        finally:
+            self._files.delete(draft, False)
+
+
+class PrivateFolder(HadoopFolder):
+    """A subfolder that this process makes under a name that nothing else knows, and so may remove again."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
-        self.uri = f"{qualify(spark, parent)}/{prefix}-{uuid.uuid4().hex}"
-        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.uri)
-        self._files = self._path.getFileSystem(_hadoop_settings(spark))
-        self._files.mkdirs(self._path)
+        super().__init__(spark, f"{qualify(spark, parent)}/{prefix}-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._path())
 
     def remove(self) -> None:
-        self._files.delete(self._path, True)
+        self._files.delete(self._path(), True)
 
 
 def _hadoop_settings(spark: SparkSession) -> JavaObject:

@@ -10,7 +10,7 @@ writer at a time; one that finds that another has committed in the meantime fail
 import json
 import uuid
 import zlib
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarebook.session import APPENDS_PER_REWRITE, BUCKET_ROWS
-from tarebook.storage.filesystem import Folder, qualify
+from tarebook.storage.filesystem import HadoopFolder, qualify
 from tarebook.storage.scratch import materialize
 
 BUCKET = "tenant_bucket"
@@ -57,14 +57,14 @@ class SnapshotTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = qualify(spark, path)
-        self._folder = Folder(self.path)
+        self._folder = HadoopFolder(spark, self.path)
         self._known = Snapshot()
 
     @property
     def snapshot(self) -> Snapshot:
         """The state in force. Once one is known, a single probe tells whether it still is."""
         if not self._known.number or self._folder.exists(_snapshot_file(self._known.number + 1)):
-            if names := [name for name, _ in self._folder.entries("snapshots") if name.endswith(".json")]:
+            if names := [name for name in self._folder.names("snapshots") if name.endswith(".json")]:
                 self._known = Snapshot(**json.loads(self._folder.read(max(names))))
         return self._known
 
@@ -114,7 +114,7 @@ class SnapshotTable:
     def unused_folders(self) -> list[str]:
         """What only earlier states and failed writes refer to. It can go once no job is running."""
         in_use = {"/".join(name.split("/")[:2]) for name in self.snapshot.folders}
-        return sorted(f"{self.path}/{name}" for name, _ in self._folder.entries("data") if name not in in_use)
+        return [f"{self.path}/{name}" for name in self._folder.names("data") if name not in in_use]
 
     def require_state(self, expected: Snapshot) -> None:
         if self.snapshot.number != expected.number:
@@ -140,7 +140,10 @@ class SnapshotTable:
         if batch_id is not None:
             changes["last_batch"] = batch_id
         snapshot = replace(earlier, number=earlier.number + 1, schema=schema.jsonValue(), **changes)
-        self._folder.write(_snapshot_file(snapshot.number), [json.dumps(asdict(snapshot)).encode()])
+        try:
+            self._folder.create(_snapshot_file(snapshot.number), json.dumps(asdict(snapshot)).encode())
+        except FileExistsError as error:
+            raise ConcurrentWriteError(f"Another job has written {self.path} at the same moment") from error
 
 
 class TenantTable(SnapshotTable):
@@ -236,11 +239,7 @@ class TenantTable(SnapshotTable):
         folder, order = f"{_fresh_folder()}-{buckets}", [BUCKET, *self.keys]
         in_ranges = rows.withColumn(BUCKET, _bucket(buckets)).repartitionByRange(arriving // _TASK_ROWS + 1, *order)
         in_ranges.sortWithinPartitions(*order).write.partitionBy(BUCKET).parquet(f"{self.path}/{folder}")
-        written = Counter()
-        for name, details in self._folder.entries(folder, recursive=True):
-            if name.endswith(".parquet"):
-                written[name.rpartition("/")[0]] += details.size
-        sizes |= sorted(written.items())
+        sizes |= {name: self._folder.size(name) for name in self._folder.names(folder) if f"/{BUCKET}=" in name}
         changes = {"folders": list(sizes), "sizes": sizes, "rows": total, "buckets": buckets, "appends": appends}
         self._commit(earlier, schema, batch_id, **changes)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tarebook.session import APPENDS_PER_REWRITE, BUCKET_ROWS
 from tarebook.storage import scratch
-from tarebook.storage.filesystem import Folder
+from tarebook.storage.filesystem import Folder, HadoopFolder
 from tarebook.storage.snapshots import ConcurrentWriteError, SnapshotTable, TenantTable
 from tests.builders import files_under, rows_of
 
@@ -85,6 +85,25 @@ def test_an_interrupted_file_leaves_the_old_one_and_no_draft(tmp_path):
     assert files_under(tmp_path) == {"a/report": b"old"}
 
 
+def test_a_table_needs_no_file_system_but_sparks_own(spark, tmp_path):
+    # A mount table exists only in Hadoop's settings, as credentials and endpoints often do.
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.shelf.link./tables", tmp_path.as_uri())
+    table = TenantTable(spark, "viewfs://shelf/tables/weighings", ["tenant"])
+    rows = spark.range(2).selectExpr("'a' AS tenant", "id")
+    table.overwrite(rows.where("id = 0"))
+    table.append(rows.where("id = 1"))
+    assert rows_of(TenantTable(spark, table.path, ["tenant"]).read()) == [("a", 0), ("a", 1)]
+    assert sum(table.snapshot.sizes.values()) == sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+
+
+def test_creating_a_file_twice_keeps_the_first_and_no_draft(spark, tmp_path):
+    folder = HadoopFolder(spark, str(tmp_path))
+    folder.create("states/1", b"first")
+    with pytest.raises(FileExistsError):
+        folder.create("states/1", b"second")
+    assert (folder.names("states"), folder.read("states/1")) == (["states/1"], b"first")
+
+
 def test_a_name_cannot_leave_its_folder(tmp_path):
     Folder(str(tmp_path / "root")).write("/../x", [b""])
     assert list(files_under(tmp_path)) == ["root/%2E%2E/x"]
