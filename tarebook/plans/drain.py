@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tarebook.columns import EVENT_KEY
 from tarebook.operators.concurrency import side_by_side
 from tarebook.operators.joins import attach
-from tarebook.plans.inbox_run import SUCCESS, InboxRun, file_status, with_receipts
+from tarebook.plans.inbox_run import SUCCESS, InboxRun, Intake, file_status, with_receipts
 from tarebook.sources.inbox import rank_newest_first
 from tarebook.storage.scratch import materialize
 
@@ -22,30 +22,57 @@ def drain(run: InboxRun) -> DataFrame:
     intake = run.take(queued.withColumnRenamed("newest_rank", "turn"))
     turn, stuck_at = F.col("turn"), F.col("stuck_at")
     screened = run.screen(intake)
-    stops = screened.where(file_status() != SUCCESS).groupBy("tenant").agg(F.min(turn).alias("stuck_at"))
-    files = attach(screened, stops, ["tenant"], "left")
+    files = _with_stops(screened)
 
     reachable = intake.only(files.where(stuck_at.isNull() | (turn < stuck_at)))
+    stored_before = run.workspace.history.read(reachable.judged.accepted)
     insertions = (
         reachable.judged.storable_rows()
         .groupBy(*EVENT_KEY)
         .agg(F.min_by("drop_id", "modified_at").alias("drop_id"))
-        .join(run.workspace.history.read(reachable.judged.accepted), EVENT_KEY, "left_anti")
+        .join(stored_before, EVENT_KEY, "left_anti")
         .groupBy("drop_id")
         .agg(F.count("*").alias("inserted_rows"))
     )
     published, _ = side_by_side(
         files.sparkSession,
-        lambda: run.publish(reachable),
+        lambda: _publish_in_turn(run, reachable, stored_before),
         lambda: run.record_rejections(intake.only(files.where(turn == stuck_at))),
     )
 
     outcome = F.when(turn > stuck_at, "blocked").when(file_status() == SUCCESS, "archived").otherwise(file_status())
     return (
-        with_receipts(files, published.join(insertions, "drop_id", "left"))
+        _with_stops(materialize(with_receipts(screened, published)))
+        .join(insertions, "drop_id", "left")
         .withColumn("outcome", outcome)
         .withColumn("run_no", F.when(F.col("outcome") != "blocked", turn))
         .withColumn("inserted_rows", F.when(F.col("outcome") == "archived", F.col("inserted_rows")))
         .select("tenant", "file_id", "file_path", "run_no", "outcome", "exported_rows", "inserted_rows")
         .fillna(0, ["exported_rows", "inserted_rows"])
     )
+
+
+def _with_stops(files: DataFrame) -> DataFrame:
+    """Add ``stuck_at``: the turn of the tenant's first file that doesn't succeed, or null."""
+    return attach(files, _first_turns(files.where(file_status() != SUCCESS)), ["tenant"], "left")
+
+
+def _first_turns(files: DataFrame) -> DataFrame:
+    return files.groupBy("tenant").agg(F.min("turn").alias("stuck_at"))
+
+
+def _publish_in_turn(run: InboxRun, intake: Intake, stored_before: DataFrame) -> DataFrame:
+    """Publish all files at once, and take back those behind a write that failed although its probe had passed.
+
+    They stay pending, and their tenant's history and report return to what the files ahead of them made.
+    """
+    delivered = run.deliver(intake)
+    failed = delivered.where(F.isnotnull("error"))
+    if failed.isEmpty():
+        return run.consume(delivered)
+    stops = materialize(_first_turns(failed))
+    files = attach(delivered, stops, ["tenant"], "left")
+    run.workspace.history.replace_tenants(stops, stored_before.join(stops, "tenant", "left_semi"))
+    run.store(intake.only(files.where("turn < stuck_at")))
+    run.report(intake.only(files.where("turn = stuck_at")))
+    return run.consume(files.where("stuck_at IS NULL OR turn <= stuck_at"))

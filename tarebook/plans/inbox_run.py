@@ -132,12 +132,23 @@ class InboxRun:
 
         Returns each with its ``export_name`` and ``exported_rows``, or with the ``error`` that leaves it pending.
         """
+        return self.consume(self.deliver(intake))
+
+    def deliver(self, intake: Intake) -> DataFrame:
+        """All of :meth:`publish` that can be repeated. Returns the accepted files, each with any ``error``."""
         spark, root = intake.files.sparkSession, self.workspace.deliveries
         _, exports = side_by_side(spark, lambda: self.store(intake), lambda: self.prepare_exports(intake))
         reports, receipts = side_by_side(spark, lambda: self.report(intake), lambda: exports.write(root))
         exported = intake.files.join(receipts.select("drop_id", "export_name", "kept_rows", "error"), "drop_id")
+        return self.archive(intake, _with_errors(exported, reports, "tenant"))
+
+    def consume(self, delivered: DataFrame) -> DataFrame:
+        """Enter the delivered files without an ``error`` in the ledger, and return the receipts of all."""
         done = F.isnull("error")
-        return self.archive(intake, _with_errors(exported, reports, "tenant")).select(
+        consumed = delivered.where(done).withColumn("run_at", naming.instant(self.run_at))
+        entries = consumed.select(*self.state.identity, "run_at", "export_name", "kept_rows")
+        self.workspace.consumed_files.append(entries)
+        return delivered.select(
             "drop_id", "error",
             F.when(done, F.col("export_name")).alias("export_name"),
             F.when(done, F.col("kept_rows")).alias("exported_rows"),
@@ -163,14 +174,10 @@ class InboxRun:
         return publish_reports(store.read(loaded), recipients, self.workspace.deliveries)
 
     def archive(self, intake: Intake, delivered: DataFrame) -> DataFrame:
-        """Copy the files without an ``error`` to the archive, once each, then enter them in the ledger."""
+        """Copy the files without an ``error`` to the archive, once each, and note where that fails."""
         files = materialize(delivered.withColumn("path", naming.archive_path("file_path")))
         to_copy = first_per_key(files.where(F.isnull("error")), ["path"], ["file_id"])
-        archived = _with_errors(files, copy_files(intake.source, to_copy, self.workspace.archive), "path")
-        consumed = archived.where(F.isnull("error")).withColumn("run_at", naming.instant(self.run_at))
-        entries = consumed.select(*self.state.identity, "run_at", "export_name", "kept_rows")
-        self.workspace.consumed_files.append(entries)
-        return archived
+        return _with_errors(files, copy_files(intake.source, to_copy, self.workspace.archive), "path")
 
     def _export_name(self) -> Column:
         later_turn = F.when(F.col("turn") > 1, F.col("turn"))

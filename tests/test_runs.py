@@ -7,6 +7,7 @@ import pytest
 
 from tarebook.feed.verdicts import JudgedDrops
 from tarebook.plans.daily import run_daily
+from tarebook.plans.drain import drain
 from tarebook.plans.inbox_run import InboxRun
 from tarebook.queries import inbox, loads, runs
 from tarebook.queries.outputs import open_workspace
@@ -143,6 +144,34 @@ def test_a_file_that_cannot_be_delivered_blocks_the_older_ones(spark, tables, tm
     assert list(files_under(tmp_path / "archive")) == ["c/history/only.csv"]
 
 
+def test_a_write_that_fails_after_its_probe_still_blocks_the_older_files(make_tables, tmp_path):
+    sent = [inbox_file(f"a/{n}.csv", csv_bytes([record("e", tappaino=f"{n}00"), record(f"f{n}")])) for n in (1, 2, 3)]
+    tables = make_tables(
+        tenants=[tenant("a"), tenant("b")],
+        history=[stored("a", 7, "e", paino="9"), stored("a", 8, "f3", paino="4")],
+        inbox=[*sent, inbox_file("b/1.csv", csv_bytes([record("e")]))],
+    )
+    report, overtaken = tmp_path / "deliveries/a-out/esrs_report.json", []
+
+    class FailingLate(InboxRun):
+        def deliver(self, intake):
+            block(tmp_path / "archive/a/history/2.csv/x")
+            delivered = super().deliver(intake)
+            overtaken.append(report.read_text())
+            return delivered
+
+    drained = drain(FailingLate(tables.inbox, tables.registry, open_workspace(tables, tmp_path), runs.RUN_AT))
+    assert rows_of(drained, "file_path", "run_no", "outcome", "exported_rows", "inserted_rows") == [
+        ("a/1.csv", 1, "archived", 2, 1),
+        ("a/2.csv", 2, "failed", 0, 0),
+        ("a/3.csv", None, "blocked", 0, 0),
+        ("b/1.csv", 1, "archived", 1, 1),
+    ]
+    assert weights(tables, tmp_path) == [("a", "e", 100), ("a", "f1", 1.5), ("a", "f3", 4), ("b", "e", 1.5)]
+    assert consumed(tables, tmp_path) == [("a/1.csv",), ("b/1.csv",)]
+    assert report.read_text() not in overtaken
+
+
 def test_a_doubled_clean_row_stops_only_its_tenant_and_the_reasons_are_written(spark, tables, tmp_path, monkeypatch):
     kept = JudgedDrops._kept_records
     monkeypatch.setattr(JudgedDrops, "_kept_records", lambda self: kept(self).union(kept(self).where("tenant = 'a'")))
