@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarebook.llm import arrays
+from tarebook.llm.simhash import near_duplicate_groups
 from tarebook.llm.texts import Words, slabs, utf8, with_measures
 from tarebook.operators.joins import attach, may_be_among
 from tarebook.operators.picks import top_per_key
@@ -38,6 +39,8 @@ CLASSES = ("letter", "capital", "digit", "space", "stop", "symbol", "punctuation
 
 _REPEAT_WINDOW = 3
 _SHARE_STEPS = 1000
+# Summed weights are kept in whole steps, so that the order of adding them breaks no tie.
+_WEIGHT_STEPS = 1_000_000
 _RESULT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "base_failed boolean, kept boolean, class_distance double, word_distance double"
@@ -67,32 +70,33 @@ def fit_references(
 ) -> DataFrame:
     """One stored row per ``lang``, learnt from all its documents that pass the base rules.
 
-    Equal texts count once, or a page that was crawled a million times would become its language's norm.
+    Every text has the same weight whatever its length, and a group of equal or nearly equal ones shares one
+    text's weight. Otherwise one huge page, or one crawled a million times, would become its language's norm.
     ``class_shares`` are medians over the texts, so junk among them doesn't shift them.
-    ``words`` are the most common ones with their shares. A null ``lang`` is a language of its own, and
+    ``words`` are the most common ones with their mean shares. A null ``lang`` is a language of its own, and
     one with fewer than ``min_words`` words gets no reference.
     """
     require_columns(docs, ["text", "lang"], "Fitting language references")
-    rows = _distinct(docs.select("text", _language(docs).alias("lang"))).withColumn("text", utf8("text"))
-    tallies = rows.mapInArrow(_tally, "lang string, word string, class int, share int, count long")
-    counts = materialize(tallies.groupBy("lang", "word", "class", "share").agg(F.sum("count").alias("count")))
+    rows = _weighted(docs.select("text", _language(docs).alias("lang"))).withColumn("text", utf8("text"))
+    tallies = rows.mapInArrow(_tally, "lang string, word string, class int, share int, weight double, n_words double")
+    steps = F.round(F.sum("weight") * _WEIGHT_STEPS).cast("long").alias("steps")
+    sums = materialize(tallies.groupBy("lang", "word", "class", "share").agg(steps, F.sum("n_words").alias("n_words")))
+    median = (F.expr("percentile(share, 0.5, steps)") / _SHARE_STEPS).alias("share")
     classes = (
-        counts.where("class IS NOT NULL")
+        sums.where("class IS NOT NULL")
         .groupBy("lang", "class")
-        .agg((F.expr("percentile(share, 0.5, count)") / _SHARE_STEPS).alias("share"), F.sum("count").alias("n_docs"))
+        .agg(median, (F.sum("steps") / _WEIGHT_STEPS).alias("n_docs"), F.round(F.sum("n_words")).alias("n_words"))
+        .where(F.col("n_words") >= min_words)
         .groupBy("lang")
         .agg(F.max("n_docs").alias("n_docs"), _in_order("class", "share").alias("class_shares"))
     )
-    words = counts.where("word IS NOT NULL")
-    totals = words.groupBy("lang").agg(F.sum("count").alias("n_words")).where(F.col("n_words") >= min_words)
     common = (
-        top_per_key(words.where("word != ''"), ["lang"], [F.desc("count"), "word"], common_words, "place")
-        .join(totals, "lang")
-        .withColumn("share", F.col("count") / F.col("n_words"))
+        top_per_key(sums.where("word != ''"), ["lang"], [F.desc("steps"), "word"], common_words, "place")
         .groupBy("lang")
-        .agg(_in_order("place", "word").alias("words"), _in_order("place", "share").alias("word_shares"))
+        .agg(_in_order("place", "word").alias("words"), _in_order("place", "steps").alias("steps"))
     )
-    return materialize(attach(classes, common, ["lang"]))
+    word_shares = F.transform("steps", lambda total: total / _WEIGHT_STEPS / F.col("n_docs"))
+    return materialize(attach(classes, common, ["lang"]).withColumn("word_shares", word_shares).drop("steps"))
 
 
 def judge_quality(
@@ -143,12 +147,16 @@ def _language(docs: DataFrame) -> Column:
     return F.coalesce(docs["lang"].cast("string"), F.lit(""))
 
 
-def _distinct(rows: DataFrame) -> DataFrame:
-    """As ``rows.distinct()``, but only the rows whose hash may occur twice are shuffled."""
-    hashed = rows.withColumn("digest", F.xxhash64(*rows.columns))
-    repeated = materialize(hashed.groupBy("digest").count().where("count > 1").select("digest"))
-    suspect = may_be_among(repeated, "digest")
-    return hashed.where(~suspect).union(hashed.where(suspect).distinct()).drop("digest")
+def _weighted(rows: DataFrame) -> DataFrame:
+    """Add ``weight``: one over the size of the row's group of near duplicates. Only rows in groups take the join."""
+    hashed = rows.withColumn("doc_id", F.xxhash64("text"))
+    by_text = near_duplicate_groups(hashed).groupBy("doc_id")
+    texts = materialize(by_text.agg(F.min("component_id").alias("group"), F.count("*").alias("rows")))
+    sizes = texts.groupBy("group").agg(F.sum("rows").alias("size")).where("size > 1")
+    grouped = materialize(attach(texts, sizes, ["group"]).select("doc_id", (1 / F.col("size")).alias("weight")))
+    suspect = may_be_among(grouped, "doc_id")
+    suspects = attach(hashed.where(suspect), grouped, ["doc_id"], "left")
+    return hashed.where(~suspect).unionByName(suspects, allowMissingColumns=True).fillna({"weight": 1.0}).drop("doc_id")
 
 
 def _in_order(order: str, value: str) -> Column:
@@ -213,33 +221,42 @@ class _Slab:
 
 
 def _tally(batches: Batches) -> Batches:
-    """Count, per language, the words and the documents that have each share of each class."""
+    """Sum, per language, the weight of each word and that of the documents that have each share of each class."""
     for batch in batches:
         for rows in slabs(batch["text"]):
             slab, langs = _Slab(batch["text"][rows].to_pylist()), batch["lang"][rows].dictionary_encode()
             passed, lang_of = ~slab.base_failed, langs.indices.to_numpy().astype(np.int64)
+            weights, lengths = batch["weight"][rows].to_numpy(), slab.words.counts
 
             shape = (len(langs.dictionary), max(len(slab.plain_words), 1))
             counted = passed[slab.owners]
-            (lang, word), counts = _count_cells(shape, lang_of[slab.owners[counted]], slab.words.ids[counted])
-            none = pa.nulls(len(counts), pa.int32())
-            yield _tallies(langs.dictionary.take(lang), slab.plain_words.take(word), none, none, counts)
+            owners, ids = slab.owners[counted], slab.words.ids[counted]
+            (lang, word), sums = _sum_cells(shape, (lang_of[owners], ids), weights[owners] / lengths[owners])
+            none, no_words = pa.nulls(len(lang), pa.int32()), pa.nulls(len(lang), pa.float64())
+            yield _tallies(langs.dictionary.take(lang), slab.plain_words.take(word), none, none, *sums, no_words)
 
             classes = slab.class_counts[passed]
             shares = np.rint(_SHARE_STEPS * classes / classes.sum(1, keepdims=True)).astype(np.int64)
             shape = (len(langs.dictionary), len(CLASSES), _SHARE_STEPS + 1)
-            (lang, kind, share), counts = _count_cells(shape, lang_of[passed, None], np.arange(len(CLASSES)), shares)
-            none = pa.nulls(len(counts), pa.string())
-            yield _tallies(langs.dictionary.take(lang), none, kind.astype(np.int32), share.astype(np.int32), counts)
+            places = (lang_of[passed, None], np.arange(len(CLASSES)), shares)
+            (lang, *cell), sums = _sum_cells(shape, places, weights[passed, None], (weights * lengths)[passed, None])
+            none = pa.nulls(len(lang), pa.string())
+            yield _tallies(langs.dictionary.take(lang), none, *np.array(cell, np.int32), *sums)
+        pa.default_memory_pool().release_unused()
 
 
-def _count_cells(shape: tuple[int, ...], *coordinates: np.ndarray) -> tuple[tuple[np.ndarray, ...], np.ndarray]:
-    cells, counts = np.unique(np.ravel_multi_index(coordinates, shape), return_counts=True)
-    return np.unravel_index(cells, shape), counts
+def _sum_cells(
+    shape: tuple[int, ...], coordinates: tuple[np.ndarray, ...], *amounts: np.ndarray
+) -> tuple[tuple[np.ndarray, ...], list[np.ndarray]]:
+    """The coordinates of the cells that occur, and each amount's sum in them."""
+    flat = np.ravel_multi_index(coordinates, shape)
+    numbers = arrays.numbered(flat.ravel())
+    sums = [np.bincount(numbers, np.broadcast_to(amount, flat.shape).ravel()).astype(float) for amount in amounts]
+    return np.unravel_index(flat.ravel()[arrays.first_places(numbers)], shape), sums
 
 
 def _tallies(*columns: pa.Array | np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch(list(columns), ["lang", "word", "class", "share", "count"])
+    return pa.record_batch(list(columns), ["lang", "word", "class", "share", "weight", "n_words"])
 
 
 def _in_bands(by_rank: np.ndarray) -> np.ndarray:

@@ -81,6 +81,29 @@ def test_copies_that_hold_most_of_the_words_dont_become_the_norm(spark):
     assert sorted(by_id(kept)) == [*range(len(clean))]
 
 
+def test_near_copies_that_hold_most_of_a_language_dont_become_the_norm(spark):
+    clean = [prose(seed, 300) for seed in range(40)]
+    shouted = [f"{prose(77, 400).upper()} PAGE{number}" for number in range(120)]
+    assert sorted(by_id(quality.drop_low_quality(documents(spark, clean + shouted)))) == [*range(len(clean))]
+
+
+def test_one_very_long_text_doesnt_become_the_norm(spark):
+    clean = [prose(seed, 300) for seed in range(40)]
+    part_list = " ".join(f"part{number}" for number in range(100_000))
+    assert sorted(by_id(quality.drop_low_quality(documents(spark, [*clean, part_list])))) == [*range(len(clean))]
+
+
+def test_a_reference_is_the_plain_average_of_the_distinct_texts(spark):
+    texts = [prose(seed, 100 + 50 * seed) for seed in range(9)]
+    (reference,) = quality.fit_references(documents(spark, texts + texts[:2] * 6), common_words=3).collect()
+    words = [text.lower().replace(".", "").split() for text in texts]
+    assert (reference.n_docs, reference.words) == (pytest.approx(9), ["the", "of", "and"])
+    shares = [np.mean([own.count(word) / len(own) for own in words]) for word in reference.words]
+    assert reference.word_shares == pytest.approx(shares, abs=1e-6)
+    spaces = np.median([text.count(" ") / len(text) for text in texts])
+    assert reference.class_shares[quality.CLASSES.index("space")] == pytest.approx(spaces, abs=1e-3)
+
+
 def test_odd_repeated_and_very_long_rows(spark, references):
     texts = [*ODD_TEXTS, "a b\n\n \na b\na b \n \na b", prose(1, 400_000), prose(2, 80), prose(2, 80)]
     docs = with_clashes(documents(spark, texts, [None] * len(texts)), "kept", "own_reference", "reference_lang", "row")
