@@ -39,7 +39,7 @@ CLASSES = ("letter", "capital", "digit", "space", "stop", "symbol", "punctuation
 
 _REPEAT_WINDOW = 3
 _SHARE_STEPS = 1000
-# Summed weights are kept in whole steps, so that the order of adding them breaks no tie.
+# Weights leave a task in whole steps, which add up exactly and shuffle fewer bytes than fractions.
 _WEIGHT_STEPS = 1_000_000
 _RESULT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -79,7 +79,7 @@ def fit_references(
     require_columns(docs, ["text", "lang"], "Fitting language references")
     rows = _weighted(docs.select("text", _language(docs).alias("lang"))).withColumn("text", utf8("text"))
     tallies = rows.mapInArrow(_tally, "lang string, word string, class int, share int, weight double, n_words double")
-    steps = F.round(F.sum("weight") * _WEIGHT_STEPS).cast("long").alias("steps")
+    steps = F.sum(F.rint(F.col("weight") * _WEIGHT_STEPS).cast("long")).alias("steps")
     sums = materialize(tallies.groupBy("lang", "word", "class", "share").agg(steps, F.sum("n_words").alias("n_words")))
     median = (F.expr("percentile(share, 0.5, steps)") / _SHARE_STEPS).alias("share")
     classes = (
