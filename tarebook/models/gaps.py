@@ -19,16 +19,15 @@ from pyspark.sql import functions as F
 from tarebook.columns import EVENT_KEY
 from tarebook.functions import waste
 from tarebook.operators.joins import attach
-from tarebook.operators.picks import top_per_key
+from tarebook.operators.tasks import spread_work
 from tarebook.storage.scratch import materialize
 
 FEATURE_WIDTH = 1 << 15
 ITERATIONS = 25
-# A weighing's group is chosen among so many of the commonest groups of each of its clues.
-GROUPS_PER_CLUE = 8
 
 # Naive Bayes adds the first to every count, and reserves the second in every group for unseen values.
 _SMOOTHING, _UNSEEN_WEIGHT = 0.01, 64
+_CLUE = ["clue_no", "value"]
 
 
 class _Split:
@@ -66,42 +65,75 @@ def suggest_product_groups(history: DataFrame, train_before: date) -> DataFrame:
     split = _Split(history, label.isNotNull(), train_before, clues)
     tallies = split.tallies([label.alias("product_group")], []).withColumn("clues", split.clues)
     others = split.others.select(*EVENT_KEY, label.alias("actual_group"), split.clues.alias("clues"))
-    likeliest = _naive_bayes(tallies, materialize(others.select("clues").distinct()))
+    likeliest = _naive_bayes(tallies, materialize(others.select("clues").distinct()), len(clues))
     return attach(others, materialize(likeliest), ["clues"], "left").drop("clues")
 
 
-def _naive_bayes(tallies: DataFrame, cases: DataFrame) -> DataFrame:
-    """The ``predicted_group`` and ``confidence`` for each distinct array of ``clues``, by joins alone.
+def _naive_bayes(tallies: DataFrame, cases: DataFrame, clue_count: int) -> DataFrame:
+    """The ``predicted_group`` and ``confidence`` among all groups for each distinct array of ``clues``, by joins alone.
 
-    Clue 0 is the same in all rows. Its counts are the sizes of the groups, and it gives every case candidates.
+    A case takes in its clues one step at a time, from the value seen with the most groups to that seen with
+    the fewest; those still to come count as unseen. A step changes only the scores of the groups seen with
+    its value, and only upwards. So the best score of any step is the best of all groups, and the steps' gains
+    add up to the sum over all groups. Cases that begin alike share those steps, which are the costly ones.
+
+    Clue 0 is the same in all rows. Its counts are the sizes of the groups, and it is every case's first step.
     """
-    each_clue, clue = F.posexplode(F.array_prepend("clues", "")).alias("clue_no", "value"), ["clue_no", "value"]
-    counts = tallies.select(each_clue, "product_group", "weight").groupBy(*clue, "product_group")
+    each_clue = F.posexplode(F.array_prepend("clues", "")).alias(*_CLUE)
+    counts = tallies.select(each_clue, "product_group", "weight").groupBy(*_CLUE, "product_group")
     counts = materialize(counts.agg(F.sum("weight").alias("weight")))
-    commonest = top_per_key(counts, clue, [F.desc("weight"), "product_group"], GROUPS_PER_CLUE, "place")
-    candidates = attach(cases.select("clues", each_clue), commonest, clue).select("clues", "product_group").distinct()
-    evidence = attach(candidates.select("*", each_clue), counts, [*clue, "product_group"], "left")
-    in_order = F.sort_array(F.collect_list(F.struct("clue_no", F.zeroifnull("weight").alias("weight"))))["weight"]
-    size = F.col("weights")[0]
-    likelihood = F.aggregate(
-        F.slice("weights", 2, F.size("weights")),
-        size.cast("double"),
-        lambda product, weight: product * (weight + _SMOOTHING) / (size + _UNSEEN_WEIGHT),
-    )
-    total = F.aggregate("ranking.loss", F.lit(0.0), lambda so_far, loss: so_far + loss)
+    known = attach(cases.select("clues", each_clue), counts.groupBy(*_CLUE).count(), _CLUE)
+    widest_first = F.sort_array(F.collect_list(F.struct((-F.col("count")).alias("narrowness"), *_CLUE)))
+    beginnings = F.transform("chain", lambda _, place: F.slice("chain", 1, place + 1))
+    chains = known.groupBy("clues").agg(widest_first.alias("chain"))
+    steps = materialize(chains.select("clues", F.explode(beginnings).alias("step")))
     return (
-        evidence.groupBy("clues", "product_group")
-        .agg(in_order.alias("weights"))
+        attach(steps, _score_steps(steps.select("step").distinct(), counts, clue_count), ["step"])
         .groupBy("clues")
-        .agg(F.sort_array(F.collect_list(F.struct((-likelihood).alias("loss"), "product_group"))).alias("ranking"))
+        .agg(F.min("best").alias("best"), _sum_in_order("gain").alias("total"))
         .select(
             "clues",
-            F.col("ranking")[0]["product_group"].alias("predicted_group"),
-            (F.col("ranking")[0]["loss"] / total).alias("confidence"),
+            F.col("best.product_group").alias("predicted_group"),
+            # Rounding can leave the sum of a lone group's gains just below its score.
+            F.least(-F.col("best.loss") / F.col("total"), F.lit(1.0)).alias("confidence"),
         )
     )
 
 
+def _score_steps(steps: DataFrame, counts: DataFrame, clue_count: int) -> DataFrame:
+    """For each ``step``, an array of clues: the ``best`` group seen with the last one, and the ``gain`` of all such."""
+    last_clues = spread_work(steps).select("step", F.inline(F.slice("step", -1, 1)))
+    raised = attach(last_clues, counts, _CLUE).select("step", "product_group")
+    evidence = attach(raised.select("*", F.inline("step")), counts, [*_CLUE, "product_group"])
+    by_clue = F.map_from_entries(F.collect_list(F.struct("clue_no", "weight")))
+
+    def weight(clue_no: Column | int) -> Column:
+        return F.zeroifnull(F.try_element_at("weights", F.lit(clue_no)))
+
+    score, last = weight(0).cast("double"), F.element_at("step", -1)["clue_no"]
+    for clue_no in range(1, clue_count + 1):
+        score = score * (weight(clue_no) + _SMOOTHING) / (weight(0) + _UNSEEN_WEIGHT)
+    gain = score * F.when(last == 0, 1.0).otherwise(weight(last) / (weight(last) + _SMOOTHING))
+    # Gains of one magnitude are added as whole multiples of their last bit, so their order can't show in the sum.
+    unit = F.pow(2.0, F.floor(F.log2("gain")) - 52)
+    exact_sum = F.sum((F.col("gain") / F.col("unit")).cast("long").cast("decimal(38, 0)")).cast("double")
+    return (
+        evidence.groupBy("step", "product_group")
+        .agg(by_clue.alias("weights"))
+        .select("step", F.struct((-score).alias("loss"), "product_group").alias("best"), gain.alias("gain"))
+        .withColumn("unit", unit)
+        .groupBy("step", "unit")
+        .agg(F.min("best").alias("best"), (exact_sum * F.col("unit")).alias("gain"))
+        .groupBy("step")
+        .agg(F.min("best").alias("best"), _sum_in_order("gain").alias("gain"))
+    )
+
+
+def _sum_in_order(name: str) -> Column:
+    """The sum of a few doubles, the same to the last bit however the rows are partitioned."""
+    return F.aggregate(F.sort_array(F.collect_list(name)), F.lit(0.0), lambda so_far, value: so_far + value)
+
+
 def estimate_hazard(history: DataFrame, train_before: date) -> DataFrame:
     """The probability that each weighing outside the training rows is hazardous, by logistic regression."""
     label = F.when(waste.waste_code().isNotNull(), waste.is_hazardous())

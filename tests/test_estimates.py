@@ -3,6 +3,7 @@
 import math
 import random
 from bisect import bisect_left, bisect_right
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -106,6 +107,44 @@ def test_product_groups_beat_the_commonest_group_of_the_item(spark, folder):
     assert (held_out.predicted_group == held_out.group).mean() >= (guesses == held_out.group).mean()
 
 
+def by_scoring_every_group(examples, cases):
+    """The group and confidence of each (item, code, method) under naive Bayes. An example adds its group."""
+
+    def clues(item, code, method):
+        return enumerate([item, item, code, method, "no rates"])
+
+    sizes = Counter(group for *_, group in examples)
+    counts = Counter((clue, group) for *case, group in examples for clue in clues(*case))
+    for case in cases:
+        scores = dict(sorted(sizes.items()))
+        for group, size in sizes.items():
+            for clue in clues(*case):
+                scores[group] = scores[group] * (counts[clue, group] + 0.01) / (size + 64)
+        best = max(scores, key=scores.get)
+        yield best, scores[best] / sum(scores.values())
+
+
+@pytest.mark.parametrize("groups", ["one for each pair of clues", "uneven"])
+def test_product_groups_are_those_of_scoring_every_group(make_tables, groups):
+    chance, items, codes = random.Random(5), list("abcdefghijklmnopqrst"), [str(200100 + n) for n in range(20)]
+    examples = [(item, code, None, item.upper() + code) for item in items for code in codes]
+    cases = [example[:3] for example in examples] + [("new", None, "new"), ("a", "999999", "R1"), (None, None, None)]
+    if groups == "uneven":
+        values = [[*items, None], [*codes, None], ["R1", "D1", None]]
+        examples = [(*map(chance.choice, values), f"G{int(chance.expovariate(0.05))}") for _ in range(1500)]
+    history = [
+        stored("a", n, f"known {n}", nimike=item, ewckoodi=code, kasittelytapa=method, tuoteryhma=group)
+        for n, (item, code, method, group) in enumerate(examples)
+    ] + [
+        stored("b", n, f"{n:03}", nimike=item, ewckoodi=code, kasittelytapa=method, pvm=None)
+        for n, (item, code, method) in enumerate(cases)
+    ]
+    found = sorted(gaps.suggest_product_groups(make_tables(history=history).history, estimates.TRAIN_BEFORE).collect())
+    likeliest, confidences = zip(*by_scoring_every_group(examples, cases))
+    assert sum(row.predicted_group != group for row, group in zip(found, likeliest, strict=True)) == 0
+    assert [row.confidence for row in found] == pytest.approx(confidences, rel=1e-9)
+
+
 def test_hazard_probabilities_halve_the_error_of_the_overall_share(spark, folder):
     history = history_of(folder)
     history["label"] = history.ewckoodi.str.contains("*", regex=False, na=False)
