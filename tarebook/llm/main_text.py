@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarebook.llm import page_tokens as page
-from tarebook.llm.page_tokens import Token, page_tokens
+from tarebook.llm.page_tokens import Mark, Token, page_tokens
 from tarebook.llm.texts import utf8, with_measures
 from tarebook.operators.schema import require_columns
 from tarebook.operators.tasks import Rows, map_rows
@@ -45,8 +45,9 @@ def fit_weights(pages: DataFrame, sample_pages: int | None = SAMPLE_PAGES) -> To
     """Learn from about ``sample_pages`` pages, drawn by a hash of their ``html``; from all if it is ``None``.
 
     A page's label is its ``main_text`` if there is such a column and value. Otherwise a page that marks
-    its article with ``<article>`` or ``<main>`` labels itself, and the rest teach nothing. Each marked
-    page is also counted with its marks hidden, which gives the weights for pages that have none.
+    its article with ``<article>`` or ``<main>`` labels itself, by its best region under the prior beliefs,
+    and the rest teach nothing. Each marked page is also counted with its marks hidden, which gives the
+    weights for pages that have none.
     """
     require_columns(pages, ["html"], "Fitting extraction weights")
     label = F.col("main_text") if "main_text" in pages.columns else F.lit(None)
@@ -77,8 +78,7 @@ def with_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
 
 def extract(html: str, weights: TokenWeights) -> str:
     tokens = page_tokens(html)
-    scores = {kind: weights.score(kind) for kind in {token[:3] for token in tokens}}
-    region = tokens[best_region(scores[token[:3]] * token.weight for token in tokens)]
+    region = tokens[_scan(tokens, weights)]
     return " ".join("".join(token.text for token in region if token.zone != page.FURNITURE).split())
 
 
@@ -94,22 +94,41 @@ def best_region(scores: Iterable[float]) -> slice:
     return region
 
 
+def _scan(tokens: list[Token], weights: TokenWeights) -> slice:
+    scores = {kind: weights.score(kind) for kind in {token[:3] for token in tokens}}
+    return best_region(scores[token[:3]] * token.weight for token in tokens)
+
+
 def _prior(zone: str, is_tag: bool, name: str) -> float:
-    if zone != page.UNMARKED:
-        return 1 - _UNLIKELY if zone == page.MAIN else _UNLIKELY
+    if zone in (page.OUTSIDE, page.FURNITURE):
+        return _UNLIKELY
+    if mark := Mark.of(zone):
+        if not is_tag:
+            return _word_prior(mark)
+        if mark.length == "long" or mark.title == "own":
+            return 1 - _UNLIKELY
     if is_tag:
         return 0.8 if name in page.INLINE_TAGS else 0.6 if name in page.PROSE_TAGS else 0.005
     return 0.1 if name == "a" else 0.9 if name in page.PROSE_TAGS else 0.5
 
 
+def _word_prior(mark: Mark) -> float:
+    """Length and the title speak for a mark. An article away from the title is mostly a teaser or a comment."""
+    if mark.length == "long":
+        return 0.15 if mark.claim == "article" and mark.title == "elsewhere" else 1 - _UNLIKELY
+    return 0.5 if mark.title == "own" or mark.claim == "article" and mark.title != "elsewhere" else 0.05
+
+
 def _labelled_region(tokens: list[Token], main_text: str | None) -> range:
     """The tokens from the first to the last run of the article."""
+    if main_text is None:
+        is_marked = any(map(Mark.of, {token.zone for token in tokens}))
+        return range(len(tokens))[_scan(tokens, TokenWeights())] if is_marked else range(0)
 
     def agreement(token: Token) -> int:
         if token.is_tag or token.zone == page.FURNITURE:
             return 0
-        agrees = token.zone == page.MAIN if main_text is None else " ".join(token.text.split()) in main_text
-        return token.weight if agrees else -token.weight
+        return token.weight if " ".join(token.text.split()) in main_text else -token.weight
 
     return range(len(tokens))[best_region(map(agreement, tokens))]
 

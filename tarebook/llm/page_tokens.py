@@ -5,8 +5,8 @@ from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# Where a token stands. MAIN and OUTSIDE exist only on pages that mark their article.
-MAIN, OUTSIDE, UNMARKED, FURNITURE = "main", "outside", "unmarked", "furniture"
+# Where a token stands, unless it is in a :class:`Mark`. The first two exist only on pages that have marks.
+OUTSIDE, BETWEEN, UNMARKED, FURNITURE = "outside", "between", "unmarked", "furniture"
 
 # HTML's elements, by how they bear on the text.
 INLINE_TAGS = frozenset(
@@ -41,6 +41,27 @@ _MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _OVERLONG_REFERENCE = re.compile(r"&#(\d{9,})")
 
 
+class Mark(NamedTuple):
+    """The features of an element that claims to hold the story. Their ``zone`` is that of the tokens in it.
+
+    ``claim`` is ``article`` or ``main``. ``title`` says where an ``<h1>`` is: in the mark itself (``own``),
+    ``near`` it in a sibling article or a shorter ``<main>`` around it, in a mark ``elsewhere``, or ``nowhere``.
+    ``length`` is ``long`` from half the words of the page's longest mark, and ``short`` below.
+    """
+
+    claim: str
+    title: str
+    length: str
+
+    @property
+    def zone(self) -> str:
+        return " ".join(self)
+
+    @classmethod
+    def of(cls, zone: str) -> "Mark | None":
+        return cls(*zone.split()) if " " in zone else None
+
+
 class Token(NamedTuple):
     """A tag, whose ``name`` is the element's, or a run of words, whose ``name`` is that of what holds it."""
 
@@ -63,13 +84,13 @@ def page_tokens(html: str) -> list[Token]:
             tokens.append(Token(element.zone, False, element.holder, text, words))
         elif element.parent.zone != FURNITURE:
             # A piece of furniture costs only its outer tags, so that an advert doesn't cut an article in two.
-            zone = element.parent.zone
+            zone = element.tag_zone or element.parent.zone
             tokens.append(Token(zone, True, element.name, "" if element.tag in INLINE_TAGS else " ", 1))
     return tokens
 
 
 class _Element:
-    __slots__ = "tag name parent holder unseen named_furniture rank words has_heading has_main zone".split()
+    __slots__ = "tag name parent holder unseen named_furniture rank words has_heading has_main zone tag_zone".split()
 
     def __init__(self, tag: str, attributes: dict[str, str | None], parent: "_Element | None") -> None:
         self.tag, self.parent = tag, parent
@@ -81,6 +102,7 @@ class _Element:
         if attributes:
             self._read(attributes)
         self.words, self.has_heading, self.has_main, self.zone = 0, tag == "h1", self.rank == 1, UNMARKED
+        self.tag_zone = None
 
     def _read(self, attributes: dict[str, str | None]) -> None:
         self.unseen |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
@@ -141,7 +163,7 @@ class _Reader(HTMLParser):
 
 
 def _assign_zones(elements: list[_Element]) -> None:
-    """Mark the furniture, and then the element with the most other words among those that claim to be the article."""
+    """Mark the furniture, and then every element with other words that claims to hold the story."""
     root, *others = elements
     own_words = {element: element.words for element in elements}
     for element in reversed(others):
@@ -160,13 +182,46 @@ def _assign_zones(elements: list[_Element]) -> None:
             or (element.named_furniture and not wraps_page)
         ):
             element.zone, own_words[element] = FURNITURE, 0
-    for element in reversed(others):
-        own_words[element.parent] += own_words[element]
-
-    claimants = [element for element in others if element.rank and own_words[element]]
-    if claimants:
-        article = max(claimants, key=lambda element: (element.rank, element.has_heading, own_words[element]))
-        root.zone = OUTSIDE
-        for element in others:
-            if element.zone != FURNITURE:
-                element.zone = MAIN if element is article else element.parent.zone
+    if marks := _describe_marks(elements, own_words):
+        _assign_marked_zones(elements, marks)
+
+
+def _describe_marks(elements: list[_Element], own_words: dict[_Element, int]) -> dict[_Element, Mark]:
+    """An article owns all that is in it. A ``<main>`` owns what is in no mark within it."""
+    root, *others = elements
+    owners, words, titled = {root: root}, Counter(), set()
+    for element in others:
+        owner = owners[element.parent]
+        owners[element] = owner = element if element.rank and owner.rank < 2 else owner
+        if owner is not root and element.zone != FURNITURE:
+            words[owner] += own_words[element]
+            if element.tag == "h1" and element.words:
+                titled.add(owner)
+
+    longest, titled_parents = max(words.values(), default=0), {owner.parent for owner in titled if owner.rank == 2}
+
+    def describe(owner: _Element) -> Mark:
+        around = owners[owner.parent]
+        is_headed = around in titled and words[around] < words[owner]
+        is_near = is_headed or owner.rank == 2 and owner.parent in titled_parents
+        title = "own" if owner in titled else "near" if is_near else "elsewhere" if titled else "nowhere"
+        return Mark("article" if owner.rank == 2 else "main", title, "long" if 2 * words[owner] >= longest else "short")
+
+    return {owner: describe(owner) for owner in words if words[owner]}
+
+
+def _assign_marked_zones(elements: list[_Element], marks: dict[_Element, Mark]) -> None:
+    """A mark's own tags are OUTSIDE, but those of sibling articles are BETWEEN, as is what parts them."""
+    root, *others = elements
+    root.zone = OUTSIDE
+    articles, passed = Counter(element.parent for element in marks if element.rank == 2), Counter()
+    for element in others:
+        parent = element.parent
+        if element in marks:
+            element.zone = marks[element].zone
+            element.tag_zone = BETWEEN if element.rank == 2 and articles[parent] > 1 else OUTSIDE
+            passed[parent] += element.rank == 2
+        elif element.zone != FURNITURE:
+            element.zone = parent.zone
+            if 0 < passed[parent] < articles[parent]:
+                element.zone = element.tag_zone = BETWEEN

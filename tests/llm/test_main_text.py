@@ -55,6 +55,37 @@ def test_held_out_pages_of_every_layout(spark, columns):
         assert extract(page, weights) == article
 
 
+STORY_LAYOUTS = [
+    "<article><h1>{title}</h1><p>{first}</article><article><p>{second}</article>",
+    "<main><article><p>{title}<p>{first}</article>" + ADVERT + "<article><p>{second}</article></main>",
+    "<main><h1>{title}</h1><p>{first}<p>{second}</main><article><p>{teaser}</article>",
+    "<article><h1>{teaser}</h1></article><main><h2>{title}</h2><p>{first}<p>{second}</main>",
+    "<main><h1>{title}</h1><p>{first}<p>{second}<article><p>{teaser}</article></main>",
+    "<main><p>{teaser}<article><h1>{title}</h1><p>{first}<article><p>{second}</article></article></main>",
+]
+
+
+def story_page(layout, seed):
+    title, first, second, teaser = (prose(4 * seed + part, words) for part, words in enumerate([5, 60, 40, 12]))
+    body = layout.format(title=title, first=first, second=second, teaser=teaser)
+    return f"<div>{MENU}</div>{body}<div>Fine print</div>", f"{title} {first} {second}"
+
+
+def test_a_story_is_whole_across_sibling_articles_and_beside_a_teaser(spark):
+    pages = [story_page(layout, seed)[:1] for layout in STORY_LAYOUTS for seed in range(10)]
+    held_out = {layout: story_page(layout, 50) for layout in STORY_LAYOUTS}
+    for weights in (TokenWeights(), fit_weights(spark.createDataFrame(pages, ["html"]))):
+        assert [layout for layout, (page, story) in held_out.items() if extract(page, weights) != story] == []
+
+
+def test_labels_decide_between_marks(spark):
+    layout = "<article><h1>{teaser}</h1><p>{teaser} {teaser}</article><div><article>{title} {first} {second}</article>"
+    labelled = [story_page(layout, seed) for seed in range(20)]
+    weights = fit_weights(spark.createDataFrame(labelled, ["html", "main_text"]))
+    page, story = story_page(layout, 50)
+    assert extract(page, weights) == story != extract(page, TokenWeights())
+
+
 def test_labels_change_the_region(spark):
     def listing(seed):
         lines = [prose(10 * seed + line, 3) for line in range(10)]
