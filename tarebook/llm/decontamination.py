@@ -6,9 +6,9 @@ benchmark, so it can be stored and searched again whenever a new one appears.
 Words are the runs of ``a-z``, digits and non-ASCII characters after ``A-Z`` is lower-cased.
 """
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,16 +18,17 @@ from pyspark.sql import functions as F
 
 from tarebook.llm import arrays
 from tarebook.llm.fm_index import Bits, FMIndex, WaveletTree
-from tarebook.llm.texts import SPANS, Shared, Words, slabs, utf8, with_measures
+from tarebook.llm.texts import SPANS, Words, slabs, utf8, with_measures
 from tarebook.operators.joins import without_keys
 from tarebook.operators.schema import require_columns
 from tarebook.operators.tasks import Batches, Rows, map_batches, map_rows
-from tarebook.storage.scratch import materialize
+from tarebook.storage.filesystem import Folder
+from tarebook.storage.scratch import materialize, scratch_path
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
 SHARD_BYTES = 2 << 20
-# The benchmark is broadcast in blocks of at most this much text, plus one item.
+# The benchmark is prepared and searched in blocks of at most this much text, plus one item.
 BLOCK_BYTES = 4 << 20
 
 _SEPARATORS = bytes(byte for byte in range(128) if not (chr(byte).islower() or chr(byte).isdigit()))
@@ -71,9 +72,9 @@ def find_contamination(
     hits nothing. Other columns are ignored.
     """
     require_columns(benchmark, ["item_id", "text"], "A benchmark")
-    searches = [_search(index, block) for block in _phrase_blocks(benchmark, window_words, block_bytes)]
+    folder = scratch_path(index.sparkSession, "benchmark")
     hits = (
-        reduce(DataFrame.union, searches, index.sparkSession.createDataFrame([], _HITS).limit(0))
+        _search(index, folder, _store_blocks(benchmark, folder, window_words, block_bytes))
         .groupBy("shard", "place")
         .agg(*(F.sort_array(F.flatten(F.collect_list(name))).alias(name) for name in ("starts", "ends", "item_ids")))
     )
@@ -157,14 +158,43 @@ class _Phrases:
         by_window = items[np.argsort(numbers)]
         return cls(words.vocabulary, words.ids, starts[firsts], lengths[firsts], by_window, item_bounds, item_ids)
 
+    def pack(self) -> pa.Buffer:
+        """An Arrow stream of one row, with a list for each field."""
+        fields = {name: pa.array(values) for name, values in vars(self).items()}
+        row = pa.table({name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in fields.items()})
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, row.schema) as stream:
+            stream.write_table(row)
+        return sink.getvalue()
 
-def _phrase_blocks(benchmark: DataFrame, window_words: int, block_bytes: int) -> Iterator[_Phrases]:
-    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), utf8("text"))
+    @classmethod
+    def unpack(cls, packed: bytes) -> "_Phrases":
+        row = pa.ipc.open_stream(packed).read_next_batch()
+        vocabulary, *numbers, item_ids = (column.values for column in row.columns)
+        return cls(vocabulary, *(values.to_numpy() for values in numbers), item_ids.to_pylist())
+
+
+def _store_blocks(benchmark: DataFrame, folder: str, window_words: int, block_bytes: int) -> list[str]:
+    """Have tasks write each block's windows to a file, and return the names from the attempts that succeeded."""
+    item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
+    items = benchmark.select(item_id.alias("item_id"), utf8("text").alias("text"))
+    size = items.agg(F.sum(F.length("item_id") + F.length("text") + 1)).first()[0] or 0
+
+    def store(rows: Rows) -> Rows:
+        for phrases in _phrase_blocks(rows, window_words, block_bytes):
+            name = uuid.uuid4().hex
+            Folder(folder).write(name, [phrases.pack()])
+            yield {"name": name}
+
+    return [name for (name,) in map_rows(items.repartition(size // block_bytes + 1), store, "name string").collect()]
+
+
+def _phrase_blocks(items: Rows, window_words: int, block_bytes: int) -> Iterator[_Phrases]:
     item_ids, texts, size = [], [], 0
-    for item_id, text in items.toLocalIterator():
-        item_ids.append(item_id)
-        texts.append(bytes(text))
-        size += len(item_id) + len(text) + 1
+    for item in items:
+        item_ids.append(item["item_id"])
+        texts.append(item["text"])
+        size += len(item["item_id"]) + len(item["text"]) + 1
         if size >= block_bytes:
             yield _Phrases.of(item_ids, texts, window_words)
             item_ids, texts, size = [], [], 0
@@ -172,12 +202,16 @@ def _phrase_blocks(benchmark: DataFrame, window_words: int, block_bytes: int) ->
         yield _Phrases.of(item_ids, texts, window_words)
 
 
-def _search(index: DataFrame, phrases: _Phrases) -> DataFrame:
-    block = Shared(index.sparkSession, phrases)
-    hits = map_rows(index, lambda shards: (hit for shard in shards for hit in _search_shard(shard, block.value)), _HITS)
-    stored = materialize(hits)
-    block.release()
-    return stored
+def _search(index: DataFrame, folder: str, blocks: list[str]) -> DataFrame:
+    """Scan the index once. A task searches each of its shards for one block at a time."""
+
+    def search(shards: Rows) -> Rows:
+        files = Folder(folder)
+        for shard in shards:
+            for name in blocks:
+                yield from _search_shard(shard, _Phrases.unpack(files.read(name)))
+
+    return materialize(map_rows(index, search, _HITS))
 
 
 def _search_shard(shard: dict, phrases: _Phrases) -> Rows:

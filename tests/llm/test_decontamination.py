@@ -10,8 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
-from tarebook.llm import queries
+from tarebook.llm import decontamination, queries
 from tarebook.llm.decontamination import cut_spans, drop_contaminated, find_contamination, index_corpus
 from tarebook.llm.fm_index import FMIndex, suffix_array
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashes
@@ -79,6 +80,23 @@ def test_short_repeated_and_null_items_over_many_shards_and_blocks(spark, shard_
     assert sorted(map(tuple, found)) == sorted(expected * 2)
 
 
+def test_several_tasks_prepare_a_large_benchmark(spark, tmp_path, monkeypatch):
+    items = [(number, prose(number, 40)) for number in range(30)]
+    texts = [text for _, text in items]
+    index, split = index_corpus(documents(spark, texts)), decontamination._words
+
+    def recording(block):
+        task = TaskContext.get()
+        (tmp_path / (str(task.partitionId()) if task else "no task")).touch()
+        return split(block)
+
+    monkeypatch.setattr(decontamination, "_words", recording)
+    found = find_contamination(index, spark.createDataFrame(items, ITEMS).coalesce(1), block_bytes=1000).collect()
+    assert [row[1:] for row in sorted(found)] == list(by_brute_force(texts, items))
+    preparers = [file.name for file in tmp_path.iterdir()]
+    assert "no task" not in preparers and len(preparers) > 1
+
+
 def test_the_threshold_is_a_twentieth_and_no_window_crosses_documents(spark):
     item = [f"w{number}" for number in range(13)]
     texts = [" ".join(words) for words in (item[:6], item[6:], item + ["x"] * 247, item + ["x"] * 248, item)]
