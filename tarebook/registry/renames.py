@@ -1,24 +1,25 @@
 """What a sequence of renames comes to: which are refused, and where each name's settings and rows end up.
 
 Whether a rename is allowed depends on all earlier ones of the names that it is linked to, and on no
-others. So each family of linked names is replayed by itself, as a sorted stream of renames in a task.
-Only names take part; stored rows are moved afterwards, once, however long the chain.
+others. Only a family of linked names with several registered ones can refuse any, so only those are
+replayed, each as a sorted stream in a task, and only to find the refusals. Where the accepted renames
+lead is found by joins. Only names take part; stored rows are moved afterwards, once, however long the chain.
 """
 
-from collections import deque
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarebook.functions import naming
 from tarebook.operators.components import connected_components
 from tarebook.operators.joins import attach
 from tarebook.operators.tasks import Rows, map_rows
+from tarebook.operators.windows import Following, Previous, over_groups
 from tarebook.storage.scratch import materialize
 
-_PLAN = "kind string, rename_id bigint, refusal string, former_tenant string, tenant string, precedence int"
+_ORDER = ["renamed_at", "rename_id", "step"]
 
 
 def tidy_renames(renames: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def names_in(renames: DataFrame) -> DataFrame:
 
 
 def plan_renames(renames: DataFrame, registered: DataFrame, stored: DataFrame) -> DataFrame:
-    """Replay tidied renames over the distinct ``tenant`` names that are registered and that have rows.
+    """Resolve tidied renames over the distinct ``tenant`` names that are registered and that have rows.
 
     A row's ``kind`` is ``rename``, with a ``rename_id`` and its ``refusal``, if any; or ``settings`` or
     ``rows``, with the ``former_tenant`` whose settings or rows end up under ``tenant``. Where rows
@@ -39,7 +40,7 @@ def plan_renames(renames: DataFrame, registered: DataFrame, stored: DataFrame) -
     old, new = F.col("old_name"), F.col("new_name")
     is_blank = (F.coalesce(old, F.lit("")) == "") | (F.coalesce(new, F.lit("")) == "")
     checked = renames.withColumn("refusal", F.when(is_blank, "blank_name").when(old == new, "same_name"))
-    sound = materialize(checked.where(F.isnull("refusal")))
+    sound = materialize(checked.where(F.isnull("refusal")).withColumn("step", F.monotonically_increasing_id()))
 
     families = connected_components(sound.select(old, new)).withColumnRenamed("node", "tenant")
     facts = materialize(
@@ -49,15 +50,32 @@ def plan_renames(renames: DataFrame, registered: DataFrame, stored: DataFrame) -
         .join(stored.select("tenant", F.lit(True).alias("has_rows")), "tenant", "left")
         .withColumn("component", F.coalesce("component", "tenant"))
     )
-    steps = attach(sound, facts.selectExpr("tenant AS old_name", "component"), ["old_name"])
+    refused = materialize(_refusals(sound, facts))
+    ends = _destinations(sound.join(refused, "step", "left_anti"), facts)
+
+    holders = ends.where("has_rows")
+    receivers = holders.where("tenant != former_tenant").select("tenant").distinct()
+    rows = attach(holders, receivers, ["tenant"]).selectExpr("'rows' AS kind", "former_tenant", "tenant", "precedence")
+    settings = ends.where("is_registered").selectExpr("'settings' AS kind", "former_tenant", "tenant")
+    judged = sound.select("step", "rename_id").join(refused, "step", "left").drop("step")
+    malformed = checked.where(F.isnotnull("refusal")).select("rename_id", "refusal")
+    outcomes = judged.unionByName(malformed).select(F.lit("rename").alias("kind"), "rename_id", "refusal")
+    return outcomes.unionByName(settings, allowMissingColumns=True).unionByName(rows, allowMissingColumns=True)
+
+
+def _refusals(renames: DataFrame, facts: DataFrame) -> DataFrame:
+    """The ``step`` and ``refusal`` of each rename whose names are both registered when its turn comes."""
+    contested = facts.where("is_registered").groupBy("component").count().where("count > 1").drop("count")
+    names = attach(facts, contested, ["component"])
+    steps = attach(renames, names.selectExpr("tenant AS old_name", "component"), ["old_name"])
     in_order = (
-        facts.unionByName(steps, allowMissingColumns=True)
+        names.where("is_registered")
+        .unionByName(steps, allowMissingColumns=True)
         .repartition("component")
-        .sortWithinPartitions("component", "renamed_at", "rename_id")
-        .drop("renamed_at")
+        .sortWithinPartitions("component", *_ORDER)
+        .select("component", "tenant", "old_name", "new_name", "step")
     )
-    malformed = checked.where(F.isnotnull("refusal")).select(F.lit("rename").alias("kind"), "rename_id", "refusal")
-    return map_rows(in_order, _replay_families, _PLAN).unionByName(malformed, allowMissingColumns=True)
+    return map_rows(in_order, _replay_families, "step bigint, refusal string")
 
 
 def _replay_families(rows: Rows) -> Rows:
@@ -66,34 +84,57 @@ def _replay_families(rows: Rows) -> Rows:
 
 
 def _replay(family: Rows) -> Rows:
-    """A family's names come first, then its renames in order."""
-    settings: dict[str, str] = {}
-    holders: dict[str, deque[str]] = {}
+    """A family's registered names come first, then its renames in order."""
+    registered: set[str] = set()
     for row in family:
         name, old, new = row["tenant"], row["old_name"], row["new_name"]
         if name is not None:
-            if row["is_registered"]:
-                settings[name] = name
-            if row["has_rows"]:
-                holders[name] = deque([name])
-        elif old in settings and new in settings:
-            yield {"kind": "rename", "rename_id": row["rename_id"], "refusal": "both_registered"}
-        else:
-            if old in settings:
-                settings[new] = settings.pop(old)
-            holders[new] = _joined(holders.get(new, deque()), holders.pop(old, deque()))
-            yield {"kind": "rename", "rename_id": row["rename_id"]}
-    for name, former in settings.items():
-        yield {"kind": "settings", "former_tenant": former, "tenant": name}
-    for name, formers in holders.items():
-        for precedence, former in enumerate(formers if list(formers) != [name] else ()):
-            yield {"kind": "rows", "former_tenant": former, "tenant": name, "precedence": precedence}
-
-
-def _joined(first: deque, second: deque) -> deque:
-    """One after the other, at the cost of the shorter."""
-    if len(first) < len(second):
-        second.extendleft(reversed(first))
-        return second
-    first.extend(second)
-    return first
+            registered.add(name)
+        elif old in registered and new in registered:
+            yield {"step": row["step"], "refusal": "both_registered"}
+        elif old in registered:
+            registered.remove(old)
+            registered.add(new)
+
+
+def _destinations(accepted: DataFrame, facts: DataFrame) -> DataFrame:
+    """The facts of each ``former_tenant``, with the ``tenant`` that it ends up as and its rows' ``precedence``.
+
+    A rename merges what its two names hold, so all that ends up under one name forms a binary tree. A walk
+    around that tree goes *into* a rename, through what the old name held, *across* to what the new name
+    held, and *out*. It meets the latest arrivals first, so a name's precedence is the number of holders ahead.
+    """
+
+    def stop(label: str, key: str = "step") -> Column:
+        return F.concat_ws(" ", F.lit(label), key)
+
+    def link(here: Column, ahead: Column) -> Column:
+        return F.struct(here.alias("stop"), ahead.alias("ahead"))
+
+    start, into, across, out = stop("start", "tenant"), stop("into"), stop("across"), stop("out")
+    moves = accepted.selectExpr(*_ORDER, "stack(2, old_name, false, new_name, true) AS (tenant, arrives)")
+    events = facts.select("tenant", "has_rows").unionByName(moves, allowMissingColumns=True)
+    begins, arrives = F.isnull("step"), F.col("arrives")
+    neighbours = {
+        "before": Previous(F.when(begins, start).when(arrives, into)),
+        "after": Following(F.when(arrives, out).otherwise(across)),
+    }
+    links = (
+        F.when(begins, F.array(link(start, F.col("after"))))
+        .when(arrives, F.array(link(across, F.coalesce("before", out)), link(out, F.col("after"))))
+        .otherwise(F.array(link(into, F.coalesce("before", across))))
+    )
+    holders = F.when(F.col("has_rows"), 1).otherwise(0).alias("holders")
+    walks = over_groups(events, ["tenant"], _ORDER, **neighbours).select(F.inline(links), "tenant", holders)
+    starts = facts.withColumn("stop", start).withColumnRenamed("tenant", "former_tenant")
+    return starts.join(_walked_to_end(walks), "stop").withColumn("precedence", F.col("holders") - 1)
+
+
+def _walked_to_end(walks: DataFrame) -> DataFrame:
+    """Give each ``stop`` its walk's last ``tenant`` and the ``holders`` from it on. Each pass doubles the stride."""
+    walks = materialize(walks)
+    while not (going := walks.where(F.isnotnull("ahead"))).isEmpty():
+        pairs = going.alias("near").join(walks.alias("far"), F.col("near.ahead") == F.col("far.stop"))
+        jumped = pairs.selectExpr("near.stop", "far.ahead", "far.tenant", "near.holders + far.holders AS holders")
+        walks = materialize(walks.where(F.isnull("ahead")).unionByName(jumped).hint("rebalance"))
+    return walks

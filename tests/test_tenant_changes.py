@@ -10,6 +10,7 @@ from tarebook.plans.renaming import Renaming
 from tarebook.plans.workspace import Workspace
 from tarebook.queries import loads
 from tarebook.queries.outputs import open_workspace
+from tarebook.registry.renames import plan_renames
 from tarebook.reports.figures import tenant_figures
 from tarebook.sources.tables import Tables
 from tests.builders import duck, rows_of, stored, tenant, write_tables
@@ -59,6 +60,27 @@ def test_renames_give_what_replaying_them_one_by_one_does(spark, sample_dir, tmp
     assert rows_of(workspace.figures.read()) == rows_of(tenant_figures(workspace.history.read()))
 
 
+def test_a_family_that_can_refuse_nothing_is_resolved_without_a_replay(spark, make_tables, monkeypatch):
+    def forbidden(_):
+        raise AssertionError("the family went to one task")
+
+    monkeypatch.setattr("tarebook.registry.renames._replay", forbidden)
+    chance, names = random.Random(4), [f"n{number}" for number in range(16)]
+    steps = [chance.sample(names, 2) for _ in range(30)] + list(zip(names[:8], names[8:]))
+    holders = {name: [name] for name in names[:12]}
+    for old, new in steps:
+        holders[new] = holders.get(new, []) + holders.pop(old, [])
+    expected = sorted((former, name, place) for name, own in holders.items() for place, former in enumerate(own))
+
+    renames = spark.read.parquet(f"{make_tables(renames=steps).folder}/tenant_renames.parquet")
+    registered, with_rows = (spark.range(count).selectExpr("concat('n', id) AS tenant") for count in (1, 12))
+    plan = plan_renames(renames, registered, with_rows).collect()
+    assert [row.refusal for row in plan if row.kind == "rename"] == [None] * len(steps)
+    assert [row[3:5] for row in plan if row.kind == "settings"] == [expected[0][:2]]
+    moved = [(former, name, place) for former, name, place in expected if holders[name] != [name]]
+    assert sorted(row[3:] for row in plan if row.kind == "rows") == moved
+
+
 def test_a_swap_survives_stops_and_a_second_run(spark, make_tables, tmp_path, monkeypatch):
     tables = make_tables(
         tenants=[tenant("a"), tenant("b")],
