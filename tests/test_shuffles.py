@@ -121,3 +121,8 @@ def test_new_ids_have_no_gaps_across_ranges_and_between_updates(spark, tmp_path,
         greatest[number % 3] += number % 5 > 0
         expected.append((f"t{number % 3}", str(1000 + number), greatest[number % 3] if number % 5 else number, 2))
     assert rows_of(store.read(), "tenant", "tapahtumaid", "id", "drop_id") == sorted(expected)
+
+
+def test_streamed_figures_shuffle_each_whole_row_once(run, shuffled):
+    assert run(streams.stream_waste_report, arrivals=2).count() == 2
+    assert sum(shuffled) <= ONE_PASS
