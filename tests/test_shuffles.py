@@ -7,7 +7,7 @@ from tarebook import session
 from tarebook.columns import ColumnList, FeedColumn
 from tarebook.history.store import HistoryStore
 from tarebook.operators import joins
-from tarebook.queries import streams
+from tarebook.queries import loads, streams
 from tarebook.storage import snapshots
 from tests.builders import csv_bytes, drop, inbox_file, record, rows_of, stored, tenant, write_tables
 
@@ -126,3 +126,8 @@ def test_new_ids_have_no_gaps_across_ranges_and_between_updates(spark, tmp_path,
 def test_streamed_figures_shuffle_each_whole_row_once(run, shuffled):
     assert run(streams.stream_waste_report, arrivals=2).count() == 2
     assert sum(shuffled) <= ONE_PASS
+
+
+def test_a_backfill_shuffles_each_whole_row_once(run, shuffled):
+    assert sorted(row.id for row in run(loads.backfill_history).collect()) == list(range(1, STORED + NEW + 1))
+    assert sum(shuffled) <= ONE_PASS
