@@ -7,7 +7,7 @@ from tarebook import session
 from tarebook.columns import ColumnList, FeedColumn
 from tarebook.history.store import HistoryStore
 from tarebook.operators import joins
-from tarebook.queries import loads, streams
+from tarebook.queries import feed, loads, streams
 from tarebook.storage import snapshots
 from tests.builders import csv_bytes, drop, inbox_file, record, rows_of, stored, tenant, write_tables
 
@@ -131,3 +131,9 @@ def test_streamed_figures_shuffle_each_whole_row_once(run, shuffled):
 def test_a_backfill_shuffles_each_whole_row_once(run, shuffled):
     assert sorted(row.id for row in run(loads.backfill_history).collect()) == list(range(1, STORED + NEW + 1))
     assert sum(shuffled) <= ONE_PASS
+
+
+def test_withholding_records_shuffles_no_whole_row(run, shuffled):
+    reasons = run(feed.quarantine_records).groupBy("reason").count()
+    assert rows_of(reasons) == [("foreign_group", 1), ("lead_in", 4), ("repeated_key", 2)]
+    assert sum(shuffled) == 0
