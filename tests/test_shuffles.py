@@ -137,3 +137,8 @@ def test_withholding_records_shuffles_no_whole_row(run, shuffled):
     reasons = run(feed.quarantine_records).groupBy("reason").count()
     assert rows_of(reasons) == [("foreign_group", 1), ("lead_in", 4), ("repeated_key", 2)]
     assert sum(shuffled) == 0
+
+
+def test_a_replay_shuffles_each_whole_row_once(run, shuffled):
+    assert rows_of(run(loads.replay_rejected_drops)) == [(4, "a", "foreign_group", "foreign_group", 0, 0)]
+    assert sum(shuffled) <= ONE_PASS
