@@ -142,3 +142,9 @@ def test_withholding_records_shuffles_no_whole_row(run, shuffled):
 def test_a_replay_shuffles_each_whole_row_once(run, shuffled):
     assert rows_of(run(loads.replay_rejected_drops)) == [(4, "a", "foreign_group", "foreign_group", 0, 0)]
     assert sum(shuffled) <= ONE_PASS
+
+
+def test_loading_a_widened_history_shuffles_each_whole_row_once(run, shuffled):
+    history = run(loads.evolve_history_schema)
+    assert (history.count(), history.columns[-2:]) == (STORED + NEW, ["ajoneuvo", "matka"])
+    assert sum(shuffled) <= ONE_PASS
