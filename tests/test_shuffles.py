@@ -148,3 +148,9 @@ def test_loading_a_widened_history_shuffles_each_whole_row_once(run, shuffled):
     history = run(loads.evolve_history_schema)
     assert (history.count(), history.columns[-2:]) == (STORED + NEW, ["ajoneuvo", "matka"])
     assert sum(shuffled) <= ONE_PASS
+
+
+def test_only_resent_events_are_shuffled_for_their_versions(run, shuffled):
+    versions = run(loads.event_versions).groupBy("version_no", "is_current").count()
+    assert rows_of(versions) == [(1, False, CORRECTED), (1, True, STORED + NEW - CORRECTED), (2, True, CORRECTED)]
+    assert sum(shuffled) <= 50
