@@ -154,3 +154,9 @@ def test_only_resent_events_are_shuffled_for_their_versions(run, shuffled):
     versions = run(loads.event_versions).groupBy("version_no", "is_current").count()
     assert rows_of(versions) == [(1, False, CORRECTED), (1, True, STORED + NEW - CORRECTED), (2, True, CORRECTED)]
     assert sum(shuffled) <= 50
+
+
+def test_only_repeated_records_are_shuffled_for_their_conflicts(run, shuffled):
+    conflicts = run(feed.repeated_key_conflicts)
+    assert rows_of(conflicts, "tapweightguid", "copies", "differing_columns") == [("twice", 2, "TAPPaino")]
+    assert sum(shuffled) <= 10
