@@ -7,7 +7,7 @@ from tarebook import session
 from tarebook.columns import ColumnList, FeedColumn
 from tarebook.history.store import HistoryStore
 from tarebook.operators import joins
-from tarebook.queries import feed, loads, streams
+from tarebook.queries import feed, loads, runs, streams
 from tarebook.storage import snapshots
 from tests.builders import csv_bytes, drop, inbox_file, record, rows_of, stored, tenant, write_tables
 
@@ -66,6 +66,9 @@ def shuffled(monkeypatch):
         if wide_exchanges(plan := rows.queryExecution().executedPlan()):
             rows.collectAsList()
             counts.extend([step.metrics().apply("shuffleRecordsWritten").value() for step in wide_exchanges(plan)])
+        elif "stored_as" in writer._df.columns:
+            # These bare keys go on to share a merge's shuffle with the whole rows.
+            counts.append(-rows.count())
         write(writer, *arguments, **options)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", counting)
@@ -160,3 +163,19 @@ def test_only_repeated_records_are_shuffled_for_their_conflicts(run, shuffled):
     conflicts = run(feed.repeated_key_conflicts)
     assert rows_of(conflicts, "tapweightguid", "copies", "differing_columns") == [("twice", 2, "TAPPaino")]
     assert sum(shuffled) <= 10
+
+
+def test_a_resumed_run_shuffles_its_file_once_per_merge_and_export(run, shuffled):
+    assert run(runs.resume_stopped_run).count() == STORED + NEW
+    # Two merges, one export, and the versions that the second merge has replaced.
+    assert sum(shuffled) <= STORED + 4 * (NEW + CORRECTED) + 100
+
+
+@pytest.mark.parametrize("length, is_hinted", [(10, True), (1000, False)])
+def test_long_columns_count_against_the_limit_of_a_lookup(spark, length, is_hinted):
+    own = spark.newSession()
+    own.conf.set("spark.sql.autoBroadcastJoinThreshold", 1)
+    own.conf.set(session.LOOKUP_ROWS.key, 20)
+    layouts = own.range(10).selectExpr("id", f"repeat(string(id), {length}) AS layout")
+    joined = own.range(100).join(joins.lookup(layouts, ["layout"]), "id")
+    assert ("BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()) == is_hinted

@@ -1,5 +1,7 @@
 """Tables switch state at once, files appear whole, and scratch space is the shared folder's."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -109,6 +111,20 @@ def test_a_name_cannot_leave_its_folder(tmp_path):
     assert list(files_under(tmp_path)) == ["root/%2E%2E/x"]
 
 
+def test_probing_checks_every_name_but_tries_each_folder_once(tmp_path):
+    (tmp_path / "own").mkdir()
+    (tmp_path / "taken").touch()
+    folder = Folder(str(tmp_path))
+    folder._files = Mock(wraps=folder._files)
+    for name in ("a/export", "b/export", "own/export", "own/report"):
+        folder.probe(name)
+    assert folder._files.open_output_stream.call_count == 2
+    with pytest.raises(NotADirectoryError):
+        folder.probe("taken/export")
+    with pytest.raises(IsADirectoryError):
+        folder.probe("own")
+
+
 def test_a_scope_removes_its_own_scratch_data_only(spark):
     outside = scratch.materialize(spark.range(2))
     with scratch.scratch_scope(spark):
