@@ -1,5 +1,9 @@
 """How many whole rows the jobs shuffle once their tables have outgrown Spark's own broadcasts."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -179,3 +183,17 @@ def test_long_columns_count_against_the_limit_of_a_lookup(spark, length, is_hint
     layouts = own.range(10).selectExpr("id", f"repeat(string(id), {length}) AS layout")
     joined = own.range(100).join(joins.lookup(layouts, ["layout"]), "id")
     assert ("BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()) == is_hinted
+
+
+def test_a_stream_writes_every_copy_of_its_weighings_densely(outgrown, folder, monkeypatch):
+    codecs, write = [], DataFrameWriter.parquet
+
+    def noting(writer, path, **options):
+        write(writer, path, **options)
+        if {"tapahtumaid", "tapweightguid"} & set(writer._df.columns):
+            footers = map(pq.read_metadata, Path(urlparse(path).path).rglob("*.parquet"))
+            codecs.extend([footer.row_group(0).column(0).compression for footer in footers if footer.num_rows])
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    assert streams.stream_waste_report(outgrown, folder, arrivals=1).count() == 2
+    assert set(codecs) == {"ZSTD"}
