@@ -6,12 +6,15 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tarebook import session
 from tarebook.columns import ColumnList, FeedColumn
+from tarebook.feed.pages import kept_masks, kept_on_page
 from tarebook.history.store import HistoryStore
 from tarebook.operators import joins
 from tarebook.queries import feed, loads, runs, streams
+from tarebook.sources.tables import Tables
 from tarebook.storage import snapshots
 from tests.builders import csv_bytes, drop, inbox_file, record, rows_of, stored, tenant, write_tables
 
@@ -197,3 +200,31 @@ def test_a_stream_writes_every_copy_of_its_weighings_densely(outgrown, folder, m
     monkeypatch.setattr(DataFrameWriter, "parquet", noting)
     assert streams.stream_waste_report(outgrown, folder, arrivals=1).count() == 2
     assert set(codecs) == {"ZSTD"}
+
+
+def texts_shuffled(plan):
+    """How many rows with any text an executed plan has shuffled."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return texts_shuffled(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return texts_shuffled(plan.plan())
+    children = plan.children()
+    below = sum(texts_shuffled(children.apply(index)) for index in range(children.size()))
+    has_text = kind == "ShuffleExchangeExec" and '"string"' in plan.schema().json()
+    return below + (plan.metrics().apply("shuffleRecordsWritten").value() if has_text else 0)
+
+
+def test_key_cleaning_shuffles_only_the_ids_that_may_repeat(outgrown, folder):
+    masks = kept_masks(Tables(outgrown, folder).backlog, "tapweightguid").withColumn("kept", kept_on_page())
+    pages = masks.collect()
+    assert sum(page.kept for page in pages) == NEW + 5 + CORRECTED + 1
+    assert [(page.drop_id, page.repeated_rows) for page in pages if page.repeated_rows] == [(3, 2)]
+    assert 0 < texts_shuffled(masks._jdf.queryExecution().executedPlan()) <= 30
+
+
+def test_key_cleaning_keeps_different_ids_that_are_suspected_together(outgrown, folder, monkeypatch):
+    backlog = Tables(outgrown, folder).backlog
+    expected = rows_of(kept_masks(backlog, "tapweightguid"))
+    monkeypatch.setattr(F, "xxhash64", lambda *_: F.lit(7).cast("bigint"))
+    assert rows_of(kept_masks(backlog, "tapweightguid")) == expected
