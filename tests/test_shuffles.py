@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tarebook import session
 from tarebook.columns import ColumnList, FeedColumn
+from tarebook.feed import accounting
 from tarebook.feed.pages import kept_masks, kept_on_page
 from tarebook.history.store import HistoryStore
 from tarebook.operators import joins
@@ -228,3 +229,24 @@ def test_key_cleaning_keeps_different_ids_that_are_suspected_together(outgrown,
     expected = rows_of(kept_masks(backlog, "tapweightguid"))
     monkeypatch.setattr(F, "xxhash64", lambda *_: F.lit(7).cast("bigint"))
     assert rows_of(kept_masks(backlog, "tapweightguid")) == expected
+
+
+def test_checking_sound_rows_shuffles_none_of_their_ids(outgrown, folder, monkeypatch):
+    tables, counts, check = Tables(outgrown, folder), [], accounting.integrity_findings
+
+    def counting(judged, clean_rows):
+        findings = check(judged, clean_rows)
+        findings.collect()
+        counts.append(texts_shuffled(findings._jdf.queryExecution().executedPlan()))
+        return findings
+
+    monkeypatch.setattr(accounting, "integrity_findings", counting)
+    assert accounting.judge_for_writing(tables.backlog, tables.registry).accepted.count() == 3
+    assert counts and sum(counts) <= 30
+
+
+def test_equal_hashes_of_different_ids_make_no_drop_inconsistent(outgrown, folder, monkeypatch):
+    tables = Tables(outgrown, folder)
+    monkeypatch.setattr(F, "xxhash64", lambda *_: F.lit(7).cast("bigint"))
+    judged = accounting.judge_for_writing(tables.backlog, tables.registry)
+    assert rows_of(judged.accepted, "drop_id", "kept_rows") == [(1, 300), (2, 305), (3, CORRECTED)]
