@@ -250,3 +250,11 @@ def test_equal_hashes_of_different_ids_make_no_drop_inconsistent(outgrown, folde
     monkeypatch.setattr(F, "xxhash64", lambda *_: F.lit(7).cast("bigint"))
     judged = accounting.judge_for_writing(tables.backlog, tables.registry)
     assert rows_of(judged.accepted, "drop_id", "kept_rows") == [(1, 300), (2, 305), (3, CORRECTED)]
+
+
+def test_a_key_filter_that_has_stopped_growing_still_passes_few_others(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_MAX_PAGES", 2)
+    rows = spark.range(100_000).selectExpr("id", "nullif(id % 7, 0) AS a", "string(id div 7) AS b")
+    passed = rows.where(joins.may_match(rows.where("id < 2500"), ["a", "b"]))
+    assert passed.where("id < 2500").count() == 2500
+    assert passed.count() < 2500 + 600
